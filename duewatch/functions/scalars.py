@@ -43,5 +43,5 @@ def row_digest(columns: Iterable[str], seed: int = 0) -> Column:
     can pass for two.
     """
     texts = (f"string({quoted(name)})" for name in columns)
-    parts = ", ".join(f"coalesce(octet_length({text}) || ':' || {text}, '-')" for text in texts)
-    return F.expr(f"unhex(sha2(concat('{seed}/', {parts}), 256))")
+    parts = (f"coalesce(octet_length({text}) || ':' || {text}, '-')" for text in texts)
+    return F.expr(f"unhex(sha2(concat({', '.join([literal(f'{seed}/'), *parts])}), 256))")

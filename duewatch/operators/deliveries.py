@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.expressions import literals, named
 
+MONTH_END = "snapshot_date = last_day(snapshot_date)"
+
 
 def latest_date(table: DataFrame) -> Column:
     """The greatest ``snapshot_date``, as a scalar subquery that Spark pushes into scans."""
@@ -32,10 +34,14 @@ def delivery_dates(table: DataFrame) -> list[date]:
     return sorted(row[0] for row in table.select("snapshot_date").distinct().collect())
 
 
+def date_array(dates: Sequence[date]) -> str:
+    """The dates as an array literal, typed even when there are none."""
+    return f"CAST(array({literals(dates)}) AS ARRAY<DATE>)"
+
+
 def dates_from(start: str, dates: Sequence[date]) -> Column:
     """Generate a row for each of the dates on or after ``start``; for all if that is null."""
-    listed = f"CAST(array({literals(dates)}) AS ARRAY<DATE>)"
-    return F.expr(f"explode(filter({listed}, day -> {start} IS NULL OR day >= {start}))")
+    return F.expr(f"explode(filter({date_array(dates)}, day -> {start} IS NULL OR day >= {start}))")
 
 
 def day_column(frame: DataFrame) -> list[str]:

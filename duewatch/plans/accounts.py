@@ -38,12 +38,17 @@ def add_roll_state(accounts: DataFrame, cut_calendar: DataFrame, settings: Setti
 
 
 def add_work_priority(accounts: DataFrame, segment_risk: DataFrame, settings: Settings) -> DataFrame:
-    """Add the amount band, the segment's risk (low if unknown) and the resulting priority."""
-    keys = _keys(segment_risk, "segment")
+    """Add the amount band, the segment's risk and the resulting priority."""
     band = rules.amount_band("overdue_period", settings.low_amount, settings.high_amount)
+    return add_risk(accounts.withColumn("amount_band", band), segment_risk)
+
+
+def add_risk(banded: DataFrame, segment_risk: DataFrame) -> DataFrame:
+    """Add the risk, low if unknown, and the priority to rows that have an amount band."""
+    keys = _keys(segment_risk, "segment")
     return (
-        lookup_join(accounts, segment_risk.selectExpr(*keys, "risk"), keys)
-        .withColumns({"amount_band": band, "risk": fill_null("risk", rules.LOW_RISK)})
+        lookup_join(banded, segment_risk.selectExpr(*keys, "risk"), keys)
+        .withColumn("risk", fill_null("risk", rules.LOW_RISK))
         .withColumn("work_priority", rules.work_priority("risk", "amount_band"))
     )
 

@@ -48,3 +48,13 @@ def flag_outcomes(attempts: DataFrame, response_map: DataFrame) -> DataFrame:
         *named(**{flag: f"bool_or({column} = 1)" for flag, column in flags.items()})
     )
     return lookup_join(attempts, outcomes, ["response"]).fillna(False, list(flags))
+
+
+def attempts_per_day(contacts: DataFrame) -> DataFrame:
+    """Distinct ``attempts`` and ``promises`` per member and contact day, where both are readable."""
+    return (
+        read_values(distinct_attempts(contacts))
+        .where("member_id IS NOT NULL AND contact_day IS NOT NULL")
+        .groupBy("member_id", "contact_day")
+        .agg(*named(attempts="count(*)", promises="count(promise_day)"))
+    )

@@ -76,18 +76,14 @@ def inputs_from_workbooks(
     feeds = ("portfolio", "contacts", *MEMBER_LIST_FEEDS)
     decoded = load_feeds(files, feeds, output_dir, settings)
     sheets = {feed: decoded.where(one_of("feed", [feed])) for feed in feeds}
-    return ReportInputs(
+    return ReportInputs.from_tables(
+        tables,
         portfolio=workbooks.typed_rows(sheets["portfolio"], schemas.PORTFOLIO_SHEET),
         contacts=workbooks.text_rows(sheets["contacts"], schemas.CONTACT_SHEET.names),
         list_revesta=workbooks.typed_rows(sheets["revesta"], MEMBER_LIST),
         list_acr=workbooks.typed_rows(sheets["acr"], MEMBER_LIST),
         profiles=workbooks.text_rows(sheets["profile"], MEMBER_LIST.names),
-        ledger=tables.read("ledger"),
-        cut_calendar=tables.read("cut_calendar"),
-        segment_risk=tables.current("segment_risk"),
-        response_map=tables.read("response_map"),
-        enrolment=tables.read("enrolment"),
-    )
+    ).current()
 
 
 def newest_workbook_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,14 @@ from duewatch.functions.expressions import literal, one_of
 from duewatch.functions.scalars import fill_blank, fill_null
 from duewatch.operators.columns import project
 from duewatch.operators.deliveries import current_rows, day_column
-from duewatch.plans import accounts as stages
+from duewatch.plans.accounts import (
+    add_follow_up,
+    add_offers,
+    add_profile,
+    add_roll_state,
+    add_tenure,
+    add_work_priority,
+)
 from duewatch.plans.contacts import summarise_contacts
 from duewatch.plans.ledger import SavedLedger, extend_ledger, select_cohort
 from duewatch.plans.population import build_population
@@ -29,7 +37,11 @@ DELIVERED = ("portfolio", "segment_risk", "list_revesta", "list_acr", "profiles"
 
 @dataclass(frozen=True)
 class ReportInputs:
-    """The ten inputs of the report, from tables, workbooks or a database alike."""
+    """The ten inputs of the report, from tables, workbooks or a database alike.
+
+    Given a ``contact_summary``, such as the one that the stream keeps up to date, the report
+    does not read the contact log.
+    """
 
     portfolio: DataFrame
     ledger: DataFrame
@@ -41,42 +53,71 @@ class ReportInputs:
     list_acr: DataFrame
     enrolment: DataFrame
     profiles: DataFrame
+    contact_summary: DataFrame | None = None
 
     @classmethod
-    def from_tables(cls, tables: Tables) -> ReportInputs:
-        """All inputs with all their deliveries. A bad schema fails here, before any write."""
-        return cls(**{field.name: tables.read(field.name) for field in fields(cls)})
+    def from_tables(cls, tables: Tables, **given: DataFrame) -> ReportInputs:
+        """Read the inputs that are not given. A bad schema fails here, before any write."""
+        names = [f.name for f in fields(cls) if f.name in schemas.TABLES and f.name not in given]
+        return cls(**tables.read_many(names), **given)
 
     def current(self) -> ReportInputs:
-        """Only the latest delivery of each delivered input."""
-        return replace(self, **{name: current_rows(getattr(self, name)) for name in DELIVERED})
+        """Only the latest delivery of each input that holds several."""
+        delivered = {name: getattr(self, name) for name in DELIVERED}
+        dated = {name: rows for name, rows in delivered.items() if "snapshot_date" in rows.columns}
+        return replace(self, **{name: current_rows(rows) for name, rows in dated.items()})
 
 
-def build_report(inputs: ReportInputs, settings: Settings, summary: DataFrame | None = None) -> DataFrame:
-    """The report, from current deliveries and an already extended ledger.
+# Report rows that are equal before the profile is added count once. Every joined value shows
+# in the report, so the stages make their narrow inputs distinct instead of the wide result.
+Stage = Callable[[DataFrame, ReportInputs, Settings], DataFrame]
 
-    Rows that would be equal before the profile is added collapse into one. Every joined value
-    shows in the report, so it is enough to make each narrow input distinct, and the wide rows
-    need no second shuffle. ``summary`` defaults to that of the whole contact log.
-    """
+
+def with_movement(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    return add_roll_state(accounts, inputs.cut_calendar.distinct(), settings)
+
+
+def with_priority(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    risks = inputs.segment_risk.withColumn("risk", fill_null("risk", rules.LOW_RISK))
+    return add_work_priority(accounts, risks.distinct(), settings)
+
+
+def with_follow_up(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    return add_follow_up(accounts, reported_contacts(inputs, settings).distinct(), settings)
+
+
+def with_offers(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    return add_offers(accounts, inputs.list_revesta, inputs.list_acr, settings)
+
+
+def with_tenure(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    return add_tenure(accounts, inputs.enrolment, settings)
+
+
+def with_profile(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    return add_profile(accounts, inputs.profiles, settings)
+
+
+def reported_accounts(inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """The working population in the campaigns that the contact centre receives."""
+    population = build_population(inputs.portfolio, inputs.ledger, settings)
+    return population.where(one_of("campaign", settings.report_campaigns))
+
+
+def reported_contacts(inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """Each debtor's contact summary as the report shows it, without the id's spelling."""
+    summary = inputs.contact_summary
     if summary is None:
         summary = summarise_contacts(inputs.contacts, inputs.response_map, settings)
-    risks = inputs.segment_risk.withColumn("risk", fill_null("risk", rules.LOW_RISK))
-    contacts = summary.withColumn("response", fill_blank("response", rules.NOT_WORKED))
-
-    report = select_reported(build_population(inputs.portfolio, inputs.ledger, settings), settings)
-    report = stages.add_roll_state(report, inputs.cut_calendar.distinct(), settings)
-    report = stages.add_work_priority(report, risks.distinct(), settings)
-    report = stages.add_follow_up(report, contacts.drop("debtor_id").distinct(), settings)
-    report = stages.add_offers(report, inputs.list_revesta, inputs.list_acr, settings)
-    report = stages.add_profile(report, inputs.profiles, settings)
-    report = stages.add_tenure(report, inputs.enrolment, settings)
-    return project(report, [*day_column(report), *report_schema(inputs).names])
+    return summary.withColumn("response", fill_blank("response", rules.NOT_WORKED)).drop("debtor_id")
 
 
-def select_reported(population: DataFrame, settings: Settings) -> DataFrame:
-    """The distinct population rows in the campaigns that the contact centre receives."""
-    return population.where(one_of("campaign", settings.report_campaigns)).distinct()
+def build_report(inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """The report, from current deliveries and an already extended ledger."""
+    report = reported_accounts(inputs, settings).distinct()
+    for stage in (with_movement, with_priority, with_follow_up, with_offers, with_profile, with_tenure):
+        report = stage(report, inputs, settings)
+    return project(report, [*day_column(report), *report_schema(inputs).names])
 
 
 def report_schema(inputs: ReportInputs) -> StructType:
@@ -111,9 +152,16 @@ def todays_inputs(tables: Tables, settings: Settings) -> ReportInputs:
     return replace(inputs, ledger=extend_ledger(inputs.ledger, inputs.portfolio, settings))
 
 
-def preview_report(tables: Tables, settings: Settings) -> DataFrame:
-    """Today's report as a lazy plan that saves nothing."""
-    return build_report(todays_inputs(tables, settings), settings)
+def report_excerpt(tables: Tables, settings: Settings, *stages: Stage) -> DataFrame:
+    """Today's report with only the given stages' columns, and rows repeated any number of times.
+
+    Views that count members, not rows, start here and skip the inputs they do not need.
+    """
+    inputs = todays_inputs(tables, settings)
+    excerpt = reported_accounts(inputs, settings)
+    for stage in stages:
+        excerpt = stage(excerpt, inputs, settings)
+    return excerpt
 
 
 def daily_report(
@@ -145,7 +193,7 @@ def report_export(
 ) -> DataFrame:
     """Export today's report as CSV with Spanish headers, and return what the files hold."""
     name = f"{settings.export_prefix}{settings.run_date:%d-%m-%Y}"
-    report = preview_report(Tables(spark, tables_dir), settings)
+    report = build_report(todays_inputs(Tables(spark, tables_dir), settings), settings)
     headers = schemas.sheet_headers(report.columns, settings.organisation)
     folder = f"{output_dir or scratch_folder(spark, 'export')}/{name}"
     return export_csv(report, folder, headers).selectExpr(f"{literal(name)} AS export_name", "*")

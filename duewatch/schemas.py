@@ -11,6 +11,7 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
+DATES = T.ArrayType(DATE)
 LOCAL_TIME = T.TimestampNTZType()
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,6 +39,12 @@ class Tables:
         """All rows of a table."""
         return conform(self.spark.read.parquet(escape_glob(self._locations[name])), name)
 
+    def read_many(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables by name. Their files are listed and their schemas read concurrently."""
+        read = inheritable_thread_target(self.spark)(self.read)
+        with ThreadPoolExecutor() as pool:
+            return dict(zip(names, pool.map(read, names), strict=True))
+
     def current(self, name: str) -> DataFrame:
         """The rows of a table's latest delivery."""
         return current_rows(self.read(name))
