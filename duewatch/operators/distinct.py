@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from duewatch.functions.expressions import named
+from duewatch.functions.expressions import named, quoted
 from duewatch.functions.scalars import row_digest
 
 
@@ -26,12 +26,12 @@ def distinct_rows_of(frame: DataFrame, *columns: str) -> DataFrame:
     return count_copies(frame, *columns).drop("copies")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however long after it a repeat arrives.
+def first_arrivals(stream: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, once for each distinct row of a stream, however late a repeat arrives.
 
     There can be no watermark, so the state keeps a 32-byte digest per row instead of the row.
     """
-    digested = stream.withColumn("_digest", row_digest(stream.columns))
+    digested = stream.select(*map(quoted, columns), row_digest(stream.columns).alias("_digest"))
     # Stateful deduplication has no map-side step of its own, and would send every copy of a
     # much repeated row to one task.
     thinned = digested.mapInArrow(_drop_nearby_copies, digested.schema)
