@@ -121,7 +121,7 @@ def segment_risk_refresh(
     tables = Tables(spark, tables_dir)
     earlier = tables.read("segment_risk")
     ratings = rate_segments(tables.read("portfolio"), current_rows(earlier))
-    next_month = (settings.run_date.replace(day=28) + timedelta(days=4)).replace(day=1)
+    next_month = (settings.month_start + timedelta(days=31)).replace(day=1)
     table = deliver_risks(ratings, earlier, next_month, output_dir or scratch_folder(spark, "risk"))
     return table.table(next_month).latest()
 

@@ -97,6 +97,10 @@ class Settings:
         if self.low_amount >= self.high_amount:
             raise ValueError("low_amount must be below high_amount")
 
+    @property
+    def month_start(self) -> date:
+        return self.run_date.replace(day=1)
+
     @property
     def working_campaigns(self) -> tuple[str, ...]:
         return (*self.report_campaigns, *self.unreported_campaigns)
