@@ -1,6 +1,14 @@
 """Daily follow-up of a debt-collection portfolio, as Spark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from duewatch.config import DateMode, Settings
 from duewatch.session import build_session
 
 __all__ = ["DateMode", "Settings", "build_session"]
+
+# The few functions that run on executors travel with their tasks, so the package needs to be
+# installed only where the job is submitted.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

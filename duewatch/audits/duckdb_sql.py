@@ -90,14 +90,16 @@ GROUP BY segment
 UNION ALL
 SELECT 'response_map', response, count(*) FROM {ATTEMPTS} c WHERE {_UNMAPPED} GROUP BY response"""
 
-POPULATION_FUNNEL = f"""
-SELECT snapshot_date,
+FUNNEL_OUTCOME = f"""
     CASE WHEN coalesce(client_type, '') NOT IN {plans.CLIENT_TYPES} THEN 'client_type'
         WHEN {plans.IN_COHORT} THEN 'cohort'
         WHEN coalesce(status, '') NOT IN {plans.STATUSES} THEN 'status'
         WHEN campaign IN {plans.REPORT_CAMPAIGNS} THEN 'reported'
         WHEN campaign IN {plans.WORKING_CAMPAIGNS} THEN 'working_only'
-        ELSE 'campaign' END AS outcome,
+        ELSE 'campaign' END"""
+
+POPULATION_FUNNEL = f"""
+SELECT snapshot_date, {FUNNEL_OUTCOME} AS outcome,
     count(*) AS row_count, count(DISTINCT member_id) AS members,
     sum(coalesce(overdue_today, 0)) AS overdue_total
 FROM portfolio GROUP BY 1, 2"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
 from duewatch.functions.expressions import literal, named, one_of
@@ -15,13 +15,13 @@ from duewatch.plans.ledger import in_cohort
 from duewatch.sources.tables import Tables
 
 
-def trace_funnel(portfolio: DataFrame, settings: Settings) -> DataFrame:
-    """Rows, members and money per snapshot, by the first filter that decides a row's fate."""
+def funnel_outcome(settings: Settings) -> Column:
+    """The first filter that stops or diverts a portfolio row, or else ``reported``."""
 
     def not_among(column: str, values: tuple[str, ...]) -> str:
         return f"({one_of(column, values)}) IS NOT TRUE"
 
-    outcome = first_match(
+    return first_match(
         [
             (not_among("client_type", settings.client_types), "client_type"),
             (in_cohort(settings), "cohort"),
@@ -31,7 +31,11 @@ def trace_funnel(portfolio: DataFrame, settings: Settings) -> DataFrame:
         ],
         "reported",
     )
-    return portfolio.groupBy("snapshot_date", outcome.alias("outcome")).agg(
+
+
+def trace_funnel(portfolio: DataFrame, settings: Settings) -> DataFrame:
+    """Rows, members and overdue money per snapshot and outcome."""
+    return portfolio.groupBy("snapshot_date", funnel_outcome(settings).alias("outcome")).agg(
         *named(
             row_count="count(*)",
             members="count(DISTINCT member_id)",

@@ -79,21 +79,26 @@ def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def finish_tallies(tallies: DataFrame, mode: DateMode, as_of: str) -> DataFrame:
-    """Turn tallies into summary rows, judging promises as of the given date expression."""
-    dated = day_column(tallies)
-    best = tallies.selectExpr(*dated, "debtor_id", "contact_count", "best.*", f"{LAST_CONTACT} AS last")
+def add_promise_status(rows: DataFrame, mode: DateMode, as_of: str) -> DataFrame:
+    """Add where each row's promise stands on the day that the expression ``as_of`` gives."""
     if mode is DateMode.CALENDAR:
-        last = {"last_contact": F.expr("last")}
         due, today = promise_date_value("promise_date"), as_of
     else:
-        last = {"last_contact": date_value("last"), "last_contact_text": F.expr("last")}
         due, today = F.expr("promise_date"), f"date_format({as_of}, 'dd-MM-yyyy')"
-    return (
-        best.withColumns({"member_id": id_value("debtor_id"), "due": due, **last})
-        .withColumn("promise_status", rules.promise_status("promise_date", "due", today))
-        .selectExpr(*dated, *SUMMARY_COLUMNS, *(name for name in last if name not in SUMMARY_COLUMNS))
-    )
+    status = rules.promise_status("promise_date", "_due", today)
+    return rows.withColumn("_due", due).withColumn("promise_status", status).drop("_due")
+
+
+def finish_tallies(tallies: DataFrame, mode: DateMode, as_of: str) -> DataFrame:
+    """Turn tallies into summary rows. Text mode also returns the text behind ``last_contact``."""
+    dated = day_column(tallies)
+    columns = [*dated, *SUMMARY_COLUMNS]
+    derived = {"member_id": id_value("debtor_id")}
+    if mode is DateMode.TEXT:
+        derived.update(last_contact=date_value("last_contact"), last_contact_text=F.expr("last_contact"))
+        columns.append("last_contact_text")
+    best = tallies.selectExpr(*dated, "debtor_id", "contact_count", "best.*", f"{LAST_CONTACT} AS last_contact")
+    return add_promise_status(best.withColumns(derived), mode, as_of).selectExpr(*columns)
 
 
 def summarise_contacts(contacts: DataFrame, response_map: DataFrame, settings: Settings) -> DataFrame:

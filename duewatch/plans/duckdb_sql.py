@@ -18,10 +18,17 @@ CLIENT_TYPES = text_list(config.CLIENT_TYPES)
 STATUSES = text_list(config.STATUSES)
 REPORT_CAMPAIGNS = text_list(config.REPORT_CAMPAIGNS)
 WORKING_CAMPAIGNS = text_list(config.REPORT_CAMPAIGNS + config.UNREPORTED_CAMPAIGNS)
-ACCOUNT_COLUMNS = ", ".join(schemas.ACCOUNT.names)
+ACCOUNT_LIST = ", ".join(schemas.ACCOUNT.names)
 WORKABLE = f"client_type IN {CLIENT_TYPES} AND status IN {STATUSES} AND campaign IN {WORKING_CAMPAIGNS}"
 IN_COHORT = f"""client_type IN {CLIENT_TYPES} AND campaign = 'MORA 0 CR'
     AND portfolio_type = 'M' AND age_today > 0"""
+AMOUNT_BAND = """CASE WHEN overdue_period >= 416235 THEN 'Monto Alto'
+    WHEN overdue_period > 149767.5 THEN 'Monto Medio'
+    WHEN overdue_period IS NOT NULL THEN 'Monto Bajo' END"""
+SMALL_BALANCE = "CASE WHEN overdue_today > 0 THEN if(overdue_today <= 3000, 'SI', 'NO') END"
+TENURE_BAND = """CASE WHEN coalesce(tenure_months, 0) NOT BETWEEN 1 AND 60 THEN 'Mas de 5 Años'
+    WHEN tenure_months <= 6 THEN '0 - 6 meses' WHEN tenure_months <= 12 THEN '6 meses - 1 año'
+    WHEN tenure_months <= 36 THEN '1 año - 3 años' ELSE '3 años - 5 años' END"""
 _NOT_IN_LEDGER = "NOT EXISTS (FROM ledger l WHERE l.member_id IS NOT DISTINCT FROM p.member_id)"
 
 NEW_LEDGER_ROWS = f"""
@@ -48,24 +55,27 @@ def reassigned(ledger: str) -> str:
 
 
 WORKING_POPULATION = f"""
-SELECT {ACCOUNT_COLUMNS} FROM {TODAY} WHERE {WORKABLE}
-UNION ALL SELECT {ACCOUNT_COLUMNS} FROM ({reassigned(f"({LEDGER_UPDATE})")})"""
+SELECT {ACCOUNT_LIST} FROM {TODAY} WHERE {WORKABLE}
+UNION ALL SELECT {ACCOUNT_LIST} FROM ({reassigned(f"({LEDGER_UPDATE})")})"""
 
 RANKED_ATTEMPTS = f"""(
     SELECT c.*, m.* EXCLUDE (response)
     FROM {ATTEMPTS} c LEFT JOIN response_map m ON c.response IS NOT DISTINCT FROM m.response)"""
 
 
+def promise_status(due: str, today: str) -> str:
+    return f"""CASE WHEN promise_date IS NULL THEN 'Sin promesa'
+        WHEN {due} < {today} THEN 'Promesa rota' WHEN {due} = {today} THEN 'Promesa Hoy'
+        WHEN {due} > {today} THEN 'Promesa pendiente' END"""
+
+
 def _summary(attempts: str, debtor: str, day: str, due: str, today: str) -> str:
     return f"""
     SELECT {debtor}, member_id,
         CASE WHEN count(contact_date) OVER debtor = count(*) OVER debtor
             THEN max({day}) OVER debtor END AS last_contact,
         promise_date,
-        CASE WHEN promise_date IS NULL THEN 'Sin promesa'
-            WHEN {due} < {today} THEN 'Promesa rota'
-            WHEN {due} = {today} THEN 'Promesa Hoy'
-            WHEN {due} > {today} THEN 'Promesa pendiente' END AS promise_status,
+        {promise_status(due, today)} AS promise_status,
         action, response, reason, contacted, direct_contact, effective,
         count(*) OVER debtor AS contact_count
     FROM {attempts}
@@ -96,7 +106,7 @@ FROM (
 WINDOW debtor AS (PARTITION BY debtor_id)"""
 
 
-def _dated(rows: str) -> str:
+def dated(rows: str) -> str:
     return f"(SELECT *, {RUN_DATE} AS report_date FROM {rows})"
 
 
@@ -104,7 +114,7 @@ def _same_day_and(key: str, other: str) -> str:
     return f"a.report_date = b.report_date AND a.{key} IS NOT DISTINCT FROM {other}"
 
 
-def _with_roll_state(accounts: str) -> str:
+def with_roll_state(accounts: str) -> str:
     return f"""(
     SELECT a.*, fall_day, fall_day <= day(report_date) AS cut_passed,
         CASE WHEN cut_passed THEN
@@ -128,17 +138,15 @@ def priority(risk: str) -> str:
     return f"'Prioridad ' || [1, 1, 2, 3, 3][{level}]"
 
 
-def _with_priority(accounts: str, risks: str) -> str:
+def with_priority(accounts: str, risks: str) -> str:
     return f"""(
     SELECT a.*, coalesce(b.risk, 'Riesgo bajo') AS risk,
-        CASE WHEN overdue_period >= 416235 THEN 'Monto Alto'
-            WHEN overdue_period > 149767.5 THEN 'Monto Medio'
-            WHEN overdue_period IS NOT NULL THEN 'Monto Bajo' END AS amount_band,
+        {AMOUNT_BAND} AS amount_band,
         {priority("coalesce(b.risk, 'Riesgo bajo')")} AS work_priority
     FROM {accounts} a LEFT JOIN {risks} b ON {_same_day_and("segment", "b.segment")})"""
 
 
-def _with_follow_up(accounts: str, summary: str) -> str:
+def with_follow_up(accounts: str, summary: str) -> str:
     response = "coalesce(nullif(b.response, ''), 'SIN_GESTION')"
     return f"""(
     SELECT a.*, b.* EXCLUDE (report_date, debtor_id, member_id, response), {response} AS response,
@@ -149,12 +157,12 @@ def _with_follow_up(accounts: str, summary: str) -> str:
     FROM {accounts} a LEFT JOIN {summary} b ON {_same_day_and("member_id", "b.member_id")})"""
 
 
-def _with_offers(accounts: str, revesta: str, acr: str) -> str:
+def with_offers(accounts: str, revesta: str, acr: str) -> str:
     listed = _same_day_and("member_id", "b.member_id")
     return f"""(
     SELECT *, if(EXISTS (FROM {revesta} b WHERE {listed}), 'SI', 'NO') AS in_revesta,
         if(EXISTS (FROM {acr} b WHERE {listed}), 'SI', 'NO') AS in_acr, 'NO' AS in_relief,
-        CASE WHEN overdue_today > 0 THEN if(overdue_today <= 3000, 'SI', 'NO') END AS small_balance
+        {SMALL_BALANCE} AS small_balance
     FROM {accounts} a)"""
 
 
@@ -164,69 +172,61 @@ SELECT member_id, max(joined_at) AS joined_at, max(joined_at::DATE) AS joined_on
 FROM (SELECT {id_value("member_id")} AS member_id, joined_at FROM enrolment) GROUP BY 1"""
 
 
-def _with_tenure(accounts: str) -> str:
+def with_tenure(accounts: str) -> str:
     return f"""(
     SELECT a.*, joined_on, floor((report_date - joined_on) / 30)::INT AS tenure_months,
-        CASE WHEN tenure_months IS NULL OR tenure_months NOT BETWEEN 1 AND 60 THEN 'Mas de 5 Años'
-            WHEN tenure_months <= 6 THEN '0 - 6 meses'
-            WHEN tenure_months <= 12 THEN '6 meses - 1 año'
-            WHEN tenure_months <= 36 THEN '1 año - 3 años'
-            ELSE '3 años - 5 años' END AS tenure_band
+        {TENURE_BAND} AS tenure_band
     FROM {accounts} a
     LEFT JOIN ({LATEST_ENROLMENT}) b ON a.member_id IS NOT DISTINCT FROM b.member_id)"""
 
 
-def _with_profile(accounts: str, profiles: str) -> str:
+def with_profile(accounts: str, profiles: str) -> str:
     return f"""(
     SELECT a.*, profile_group FROM {accounts} a
     LEFT JOIN {profiles} b ON {_same_day_and("member_id", id_value("b.member_id"))})"""
 
 
-def _latest(table: str) -> str:
-    return _dated(current(table))
+def latest(table: str) -> str:
+    return dated(current(table))
 
 
 ROLL_STATES = f"""
 SELECT member_id, cut_text, age_initial, age_today, cut_day, fall_day, cut_passed, roll_state,
     age_capped
-FROM {_with_roll_state(_dated(TODAY))}"""
+FROM {with_roll_state(dated(TODAY))}"""
 
 WORK_PRIORITIES = f"""
 SELECT member_id, segment, overdue_period, amount_band, risk, work_priority
-FROM {_with_priority(_dated(TODAY), _latest("segment_risk"))}"""
+FROM {with_priority(dated(TODAY), latest("segment_risk"))}"""
 
 CONTACT_FOLLOW_UP = f"""
 SELECT member_id, roll_state, last_contact, promise_date, promise_status, action, response, reason,
     contacted, direct_contact, effective, contact_count, promise_kept, recent_contact, worked_flag
-FROM {_with_follow_up(_with_roll_state(_dated(TODAY)), _dated(f"({CONTACT_SUMMARY})"))}"""
+FROM {with_follow_up(with_roll_state(dated(TODAY)), dated(f"({CONTACT_SUMMARY})"))}"""
 
 OFFER_ELIGIBILITY = f"""
 SELECT member_id, overdue_today, in_revesta, in_acr, in_relief, small_balance
-FROM {_with_offers(_dated(TODAY), _latest("list_revesta"), _latest("list_acr"))}"""
-
-ACCOUNT_JOININGS = _with_tenure(_dated(TODAY))
-MEMBER_TENURE = f"SELECT member_id, tenure_months, tenure_band FROM {ACCOUNT_JOININGS}"
+FROM {with_offers(dated(TODAY), latest("list_revesta"), latest("list_acr"))}"""
 
-ACCOUNT_PROFILES = f"""
-SELECT member_id, profile_group FROM {_with_profile(_dated(TODAY), _latest("profiles"))}"""
+MEMBER_TENURE = f"SELECT member_id, tenure_months, tenure_band FROM {with_tenure(dated(TODAY))}"
 
 _REPORT_COLUMNS = ", ".join(schemas.REPORT.names)
 
 
-def _report(population: str, summary: str, delivery=_latest) -> str:
-    rows = _with_roll_state(f"(FROM {population} WHERE campaign IN {REPORT_CAMPAIGNS})")
-    rows = _with_follow_up(_with_priority(rows, delivery("segment_risk")), summary)
-    rows = _with_tenure(_with_offers(rows, delivery("list_revesta"), delivery("list_acr")))
-    return _with_profile(f"(SELECT DISTINCT * FROM {rows})", delivery("profiles"))
+def _report(population: str, summary: str, delivery=latest) -> str:
+    rows = with_roll_state(f"(FROM {population} WHERE campaign IN {REPORT_CAMPAIGNS})")
+    rows = with_follow_up(with_priority(rows, delivery("segment_risk")), summary)
+    rows = with_tenure(with_offers(rows, delivery("list_revesta"), delivery("list_acr")))
+    return with_profile(f"(SELECT DISTINCT * FROM {rows})", delivery("profiles"))
 
 
 DAILY_REPORT = f"""
 SELECT {_REPORT_COLUMNS}
-FROM {_report(_dated(f"({WORKING_POPULATION})"), _dated(f"({CONTACT_SUMMARY})"))}"""
+FROM {_report(dated(f"({WORKING_POPULATION})"), dated(f"({CONTACT_SUMMARY})"))}"""
 
 DAILY_REPORT_TEXT_DATES = f"""
 SELECT {_REPORT_COLUMNS}
-FROM {_report(_dated(f"({WORKING_POPULATION})"), _dated(f"({CONTACT_SUMMARY_TEXT_DATES})"))}"""
+FROM {_report(dated(f"({WORKING_POPULATION})"), dated(f"({CONTACT_SUMMARY_TEXT_DATES})"))}"""
 
 _BLANKS_AS_NULL = ", ".join(
     f"nullif({f.name}, '') AS {f.name}" for f in schemas.REPORT if f.dataType == schemas.STRING
@@ -249,8 +249,8 @@ ledgers AS (
     UNION ALL BY NAME SELECT *, unnest((SELECT list(report_date) FROM days)) AS report_date
     FROM ledger),
 populations AS (
-    SELECT snapshot_date AS report_date, {ACCOUNT_COLUMNS} FROM portfolio WHERE {WORKABLE}
-    UNION ALL SELECT report_date, {ACCOUNT_COLUMNS} FROM ({reassigned("ledgers")})),
+    SELECT snapshot_date AS report_date, {ACCOUNT_LIST} FROM portfolio WHERE {WORKABLE}
+    UNION ALL SELECT report_date, {ACCOUNT_LIST} FROM ({reassigned("ledgers")})),
 known AS (FROM {RANKED_ATTEMPTS} JOIN days ON logged_at::DATE <= report_date),
 summaries AS (
     {_summary("known", "report_date, debtor_id", "contact_day", "promise_day", "report_date")})

@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duewatch import schemas
 from duewatch.config import DEFAULT_SETTINGS, Settings
 from duewatch.functions.expressions import named, one_of
+from duewatch.operators.columns import SchemaError
 from duewatch.plans.report import ReportInputs, run_daily_job
 from duewatch.sources import workbooks
-from duewatch.sources.files import materialize, scratch_folder
+from duewatch.sources.files import escape_glob, materialize, scratch_folder
 from duewatch.sources.outputs import publish
 from duewatch.sources.tables import Tables
 from duewatch.sources.workbooks import SheetLayout
@@ -23,6 +25,19 @@ from duewatch.sources.workbooks import SheetLayout
 MEMBER_LIST = schemas.schema(member_id=schemas.LONG, profile_group=schemas.STRING)
 MEMBER_LIST_FEEDS = ("revesta", "acr", "profile")
 
+# The headers of the lookups that the head office keeps by hand, one workbook each.
+LOOKUP_HEADERS = {
+    "cut_calendar": {"cut_day": "Dia_Corte", "fall_day": "Caida"},
+    "segment_risk": {"segment": "Segmentacion", "risk": "Riesgo"},
+    "response_map": {
+        "response": "RESPUESTA",
+        "response_rank": "Prioridad",
+        "contacted": "Contacto",
+        "direct_contact": "Contacto Directo",
+        "effective": "Efectivo",
+    },
+}
+
 
 def feed_layouts(settings: Settings) -> dict[str, SheetLayout]:
     """The sheet and headers of each feed's workbooks."""
@@ -69,21 +84,47 @@ def load_feeds(files: DataFrame, feeds: Sequence[str], folder: str, settings: Se
     return decoded
 
 
-def inputs_from_workbooks(
-    files: DataFrame, tables: Tables, output_dir: str, settings: Settings
-) -> ReportInputs:
-    """The report's inputs, with snapshot, contacts, lists and profiles taken from workbooks."""
+def read_dropped_inputs(files: DataFrame, output_dir: str, settings: Settings) -> dict[str, DataFrame]:
+    """The five report inputs that offices drop as workbooks, by table name."""
     feeds = ("portfolio", "contacts", *MEMBER_LIST_FEEDS)
     decoded = load_feeds(files, feeds, output_dir, settings)
     sheets = {feed: decoded.where(one_of("feed", [feed])) for feed in feeds}
-    return ReportInputs.from_tables(
-        tables,
-        portfolio=workbooks.typed_rows(sheets["portfolio"], schemas.PORTFOLIO_SHEET),
-        contacts=workbooks.text_rows(sheets["contacts"], schemas.CONTACT_SHEET.names),
-        list_revesta=workbooks.typed_rows(sheets["revesta"], MEMBER_LIST),
-        list_acr=workbooks.typed_rows(sheets["acr"], MEMBER_LIST),
-        profiles=workbooks.text_rows(sheets["profile"], MEMBER_LIST.names),
-    ).current()
+    return {
+        "portfolio": workbooks.typed_rows(sheets["portfolio"], schemas.PORTFOLIO_SHEET),
+        "contacts": workbooks.text_rows(sheets["contacts"], schemas.CONTACT_SHEET.names),
+        "list_revesta": workbooks.typed_rows(sheets["revesta"], MEMBER_LIST),
+        "list_acr": workbooks.typed_rows(sheets["acr"], MEMBER_LIST),
+        "profiles": workbooks.text_rows(sheets["profile"], MEMBER_LIST.names),
+    }
+
+
+def read_latest_snapshots(spark: SparkSession, folders: str, settings: Settings) -> DataFrame:
+    """The typed rows of the newest portfolio workbook in each folder that matches a glob."""
+    files = workbooks.scan_drop_folders(spark, folders).withColumn("feed", F.lit("portfolio"))
+    decoded = workbooks.decode_workbooks(workbooks.keep_newest(files), feed_layouts(settings))
+    return workbooks.typed_rows(decoded, schemas.PORTFOLIO_SHEET)
+
+
+def read_kept_workbook(spark: SparkSession, path: str, table: str, settings: Settings) -> DataFrame:
+    """A hand-kept workbook as one of the three lookups, or as the opening ``ledger``.
+
+    No report is right without it, so a bad file is an error. A ledger workbook does not say
+    when its rows were first seen; they get the day on which it was last saved.
+    """
+    if table == "ledger":
+        layout = feed_layouts(settings)["portfolio"]
+    elif table in LOOKUP_HEADERS:
+        layout = SheetLayout(LOOKUP_HEADERS[table])
+    else:
+        raise ValueError(f"{table} is not kept as a single workbook")
+    file = workbooks.scan_drop_folders(spark, escape_glob(path)).withColumn("feed", F.lit(table))
+    decoded = materialize(workbooks.decode_workbooks(file, {table: layout}))
+    found = workbooks.verdicts(decoded).first()
+    if found is None or found.verdict != "ok":
+        raise SchemaError(f"{path} cannot be read as {table}: {found or 'no workbook'}")
+    columns = schemas.schema(*(schemas.TABLES[table][name] for name in layout.headers))
+    dated = ["date(modified_at) AS first_seen"] if table == "ledger" else []
+    return workbooks.typed_rows(decoded, columns, *dated)
 
 
 def newest_workbook_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,10 +187,11 @@ def ingest_named_sheet(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Read every office's newest relief-offer sheet cell by cell, as its layout is not fixed."""
+    """Load every office's newest relief-offer sheet cell by cell, as its layout is not fixed."""
     folder = f"{output_dir or scratch_folder(spark, 'ingest')}/relief_sheets"
     files = Tables(spark, tables_dir).read("workbooks")
-    return workbooks.placed_cells(load_feeds(files, ["relief"], folder, settings))
+    cells = workbooks.placed_cells(load_feeds(files, ["relief"], folder, settings))
+    return publish(cells, f"{folder}/rows")
 
 
 def daily_report_from_workbooks(
@@ -161,5 +203,5 @@ def daily_report_from_workbooks(
     """Run the daily job on the offices' raw file drops and return the published report."""
     tables = Tables(spark, tables_dir)
     output_dir = output_dir or scratch_folder(spark, "daily")
-    inputs = inputs_from_workbooks(tables.read("workbooks"), tables, output_dir, settings)
-    return run_daily_job(inputs, output_dir, settings)
+    dropped = read_dropped_inputs(tables.read("workbooks"), output_dir, settings)
+    return run_daily_job(ReportInputs.from_tables(tables, **dropped).current(), output_dir, settings)

@@ -146,6 +146,14 @@ def run_daily_job(inputs: ReportInputs, output_dir: str, settings: Settings) ->
     return reports.table(settings.run_date).publish(report)
 
 
+def export_report(report: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
+    """Publish a report as CSV files named by the run date; return ``export_name`` and their rows."""
+    name = f"{settings.export_prefix}{settings.run_date:%d-%m-%Y}"
+    headers = schemas.sheet_headers(report.columns, settings.organisation)
+    exported = export_csv(report, f"{output_dir}/export/{name}", headers)
+    return exported.selectExpr(f"{literal(name)} AS export_name", "*")
+
+
 def todays_inputs(tables: Tables, settings: Settings) -> ReportInputs:
     """Current deliveries with the ledger extended but not saved, for jobs that only read."""
     inputs = ReportInputs.from_tables(tables).current()
@@ -192,8 +200,5 @@ def report_export(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export today's report as CSV with Spanish headers, and return what the files hold."""
-    name = f"{settings.export_prefix}{settings.run_date:%d-%m-%Y}"
     report = build_report(todays_inputs(Tables(spark, tables_dir), settings), settings)
-    headers = schemas.sheet_headers(report.columns, settings.organisation)
-    folder = f"{output_dir or scratch_folder(spark, 'export')}/{name}"
-    return export_csv(report, folder, headers).selectExpr(f"{literal(name)} AS export_name", "*")
+    return export_report(report, output_dir or scratch_folder(spark, "export"), settings)

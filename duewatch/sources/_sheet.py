@@ -7,13 +7,14 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from string import ascii_uppercase
 from xml.etree.ElementTree import Element, ParseError, iterparse
 from zipfile import BadZipFile, ZipFile
 
 # What cut-off, encrypted or otherwise broken files raise.
 DAMAGE = (BadZipFile, EOFError, LookupError, OSError, ParseError, RuntimeError, ValueError, zlib.error)
 
+_MAX_ROWS, _MAX_COLUMNS = 2**20, 2**14
 _ESCAPED_CHARACTER = re.compile("_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 
 Row = dict[int, str]
@@ -38,6 +39,8 @@ def read_sheet(content: bytes, name: str | None) -> dict[int, Row] | None:
         rows, number = {}, 0
         for row in _elements(archive, links[link], "row"):
             number = int(row.get("r", number + 1))
+            if not 1 <= number <= _MAX_ROWS:
+                raise ValueError(f"no such row: {number}")
             if cells := _cells(row, strings):
                 rows[number] = cells
         return rows
@@ -88,8 +91,10 @@ def _string(item: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
-@cache
 def _column_number(letters: str) -> int:
-    if not re.fullmatch("[A-Z]{0,3}", letters):
+    number = 0
+    for letter in letters:
+        number = number * 26 + ascii_uppercase.index(letter) + 1
+    if number > _MAX_COLUMNS:
         raise ValueError(f"no such column: {letters}")
-    return sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
+    return number
