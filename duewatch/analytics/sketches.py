@@ -57,6 +57,8 @@ def estimate_heavy_ids(contacts: DataFrame, share: float = 0.0005) -> DataFrame:
         .selectExpr("debtor_id", f"spark_partition_id() % {_SKETCH_MERGERS} AS merger")
         .groupBy("merger")
         .agg(*named(sketch=f"approx_top_k_accumulate(debtor_id, {counters})", n="count(*)"))
+        # Without a grouping key, Spark fails on tasks that have no sketch to combine.
+        .groupBy(*named(scope="'whole log'"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", n="sum(n)"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (debtor_id, attempts)")
         .where(f"attempts >= {literal(0.75 * share)} * n")

@@ -46,8 +46,8 @@ def build_reports(
     """The reports of the ascending days, from inputs that hold all their deliveries."""
     known = {name: rows_in_force(getattr(inputs, name), days) for name in DELIVERED}
     known["ledger"] = ledger.entries().withColumn("report_date", dates_from("added_on", days))
-    summary = summarise_contacts_by_day(inputs, days, settings)
-    return build_report(replace(inputs, **known), settings, summary)
+    known["contact_summary"] = summarise_contacts_by_day(inputs, days, settings)
+    return build_report(replace(inputs, **known), settings)
 
 
 def run_backfill(

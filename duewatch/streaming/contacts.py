@@ -159,8 +159,7 @@ class PromiseFollowUp(ContactAggregate):
     block_days = 63 - follow_up_days
 
     def aggregate(self) -> DataFrame:
-        attempted = f"if(contact_day <= {literal(self.settings.run_date)}, contact_day, NULL)"
-        days = f"stack(2, unix_date(promise_day), true, unix_date({attempted}), false)"
+        days = "stack(2, unix_date(promise_day), true, unix_date(contact_day), false)"
         # An attempt early in a block also counts for promises due at the end of the one before.
         earliest = f"floor(if(is_due, day, day - {self.follow_up_days}) / {self.block_days})"
         blocks = f"explode(sequence({earliest}, floor(day / {self.block_days})))"
@@ -175,20 +174,20 @@ class PromiseFollowUp(ContactAggregate):
         )
 
     def result(self) -> DataFrame:
+        as_of = literal(self.settings.run_date)
         places = f"filter(sequence(0, {self.block_days - 1}), place -> getbit(due, place) = 1)"
-        delays = range(1, self.follow_up_days + 1)
-        delay = first_match((f"getbit(attempted, place + {days}) = 1", days) for days in delays)
-        is_over = f"datediff({literal(self.settings.run_date)}, due_on) > {self.follow_up_days}"
-        status = first_match([("followed_up_on IS NOT NULL", "done"), (is_over, "missed")], "open")
+        due_on = f"date_from_unix_date(int(block * {self.block_days} + place))"
+        delay = first_match(
+            (f"getbit(attempted, place + {days}) = 1 AND due_on + {days} <= {as_of}", days)
+            for days in range(1, self.follow_up_days + 1)
+        )
+        is_over = f"due_on + {self.follow_up_days} < {as_of}"
         promises = super().result().where("due <> 0").selectExpr("*", f"explode({places}) AS place")
         return (
-            promises.withColumn("delay", delay)
-            .selectExpr(
-                "member_id",
-                f"date_from_unix_date(int(block * {self.block_days} + place)) AS due_on",
-                "date_add(due_on, delay) AS followed_up_on",
-            )
-            .withColumn("follow_up", status)
+            promises.selectExpr("*", f"{due_on} AS due_on")
+            .withColumn("delay", delay)
+            .withColumn("follow_up", first_match([("delay > 0", "done"), (is_over, "missed")], "open"))
+            .selectExpr("member_id", "due_on", "due_on + delay AS followed_up_on", "follow_up")
         )
 
 
