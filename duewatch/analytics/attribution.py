@@ -57,7 +57,13 @@ def attribute_effort(contacts: DataFrame, portfolio: DataFrame) -> DataFrame:
     return (
         last_on_or_before(attempts_per_day(contacts), campaigns, "contact_day", "seen")
         .groupBy(*groups)
-        .agg(*named(attempts="sum(attempts)", members="count(DISTINCT member_id)", promises="sum(promises)"))
+        .agg(
+            *named(
+                attempts="sum(attempts)",
+                members="count(DISTINCT member_id)",
+                promises="sum(promises)",
+            )
+        )
     )
 
 

@@ -24,7 +24,9 @@ from duewatch.sources.tables import Tables
 
 def calibrate_thresholds(portfolio: DataFrame, settings: Settings) -> DataFrame:
     """Each snapshot's exact amount quartiles, and the shares that the set thresholds cut off."""
-    owing = distinct_rows_of(portfolio.where("overdue_period > 0"), "snapshot_date", "overdue_period")
+    owing = distinct_rows_of(
+        portfolio.where("overdue_period > 0"), "snapshot_date", "overdue_period"
+    )
     band = rules.amount_band("overdue_period", settings.low_amount, settings.high_amount)
 
     def share(label: str) -> str:
@@ -54,7 +56,9 @@ def rate_segments(portfolio: DataFrame, risks_in_force: DataFrame) -> DataFrame:
         .agg(*named(accounts="count(*)", worsened="count_if(age_today > age_initial)"))
         .selectExpr("*", "worsened / accounts AS worsened_share")
     )
-    ranked = number_rows(segments, [], [*descending("worsened_share"), *ascending("segment")], "rank")
+    ranked = number_rows(
+        segments, [], [*descending("worsened_share"), *ascending("segment")], "rank"
+    )
     thirds = [("3 * rank <= n", rules.HIGH_RISK), ("3 * rank <= 2 * n", rules.MEDIUM_RISK)]
     rated = (
         ranked.withColumn("n", ranked.selectExpr("count(*)").scalar())
@@ -70,7 +74,9 @@ def rate_segments(portfolio: DataFrame, risks_in_force: DataFrame) -> DataFrame:
 def deliver_risks(ratings: DataFrame, earlier: DataFrame, day: date, output_dir: str) -> OutputSet:
     """Publish ratings as the risk table's delivery of a day, beside all earlier deliveries."""
     delivery = ratings.selectExpr("*", f"{literal(day)} AS snapshot_date")
-    table = OutputSet(ratings.sparkSession, f"{output_dir}/segment_risk", delivery.schema, "snapshot_date")
+    table = OutputSet(
+        ratings.sparkSession, f"{output_dir}/segment_risk", delivery.schema, "snapshot_date"
+    )
     published = {str(day), *table.published()}
     carried = [old for old in delivery_dates(earlier) if str(old) not in published]
     rows = append_by_name(delivery, earlier.where(one_of("snapshot_date", carried)))

@@ -16,7 +16,8 @@ _REPORT = f"(FROM ({DAILY_REPORT}) WHERE member_id IS NOT NULL)"
 _ACCOUNTS = "(SELECT DISTINCT * FROM portfolio)"
 _MONTH_END_ACCOUNTS = f"(FROM {_ACCOUNTS} WHERE snapshot_date = last_day(snapshot_date))"
 _CALENDAR = "(SELECT DISTINCT snapshot_date FROM portfolio)"
-_DATED_ATTEMPTS = f"(FROM {FLAGGED_ATTEMPTS} WHERE member_id IS NOT NULL AND contact_day IS NOT NULL)"
+_DATED_ATTEMPTS = f"""(
+    FROM {FLAGGED_ATTEMPTS} WHERE member_id IS NOT NULL AND contact_day IS NOT NULL)"""
 MEMBER_AGES = """(
     SELECT member_id, snapshot_date, max(age_today) AS age_today
     FROM portfolio WHERE member_id IS NOT NULL GROUP BY ALL)"""
@@ -97,7 +98,8 @@ WITH entries AS (
     WHERE member_id IS NOT NULL AND {IN_COHORT} GROUP BY 1),
 cures AS (
     SELECT entry_date, (SELECT min(snapshot_date) FROM {MEMBER_AGES} a
-        WHERE a.member_id = e.member_id AND snapshot_date > entry_date AND age_today = 0) AS cured_on
+        WHERE a.member_id = e.member_id AND snapshot_date > entry_date AND age_today = 0)
+        AS cured_on
     FROM entries e)
 SELECT entry_date, snapshot_date, (snapshot_date - entry_date)::INT AS days_since_entry,
     count(*) AS members, count(*) FILTER (cured_on <= snapshot_date) AS cured,
@@ -177,7 +179,8 @@ SELECT member_id,
     CASE WHEN o.state IS NULL THEN 'entered' WHEN n.state IS NULL THEN 'left' ELSE 'changed' END
         AS change_type,
     o.age AS old_age, n.age AS new_age, o.overdue AS old_overdue, n.overdue AS new_overdue
-FROM {_member_states(_previous("portfolio"))} o FULL JOIN {_member_states(TODAY)} n USING (member_id)
+FROM {_member_states(_previous("portfolio"))} o
+FULL JOIN {_member_states(TODAY)} n USING (member_id)
 WHERE o.state IS DISTINCT FROM n.state"""
 
 MEMBER_MASTER_UPSERT = """

@@ -24,7 +24,9 @@ TRACKED = ("age_today", "overdue_today", "campaign", "status", "assignee")
 
 def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     """The members whose set of tracked values differs between two snapshots."""
-    sides = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    sides = old.selectExpr("*", "false AS is_new").unionByName(
+        new.selectExpr("*", "true AS is_new")
+    )
     change_type = first_match([("NOT in_old", "entered"), ("NOT in_new", "left")], "changed")
     return (
         sides.where("member_id IS NOT NULL")
@@ -61,7 +63,10 @@ class MemberMaster:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         columns = schemas.schema(
-            *(schemas.TABLES["portfolio"][name] for name in ("member_id", "snapshot_date", *TRACKED)),
+            *(
+                schemas.TABLES["portfolio"][name]
+                for name in ("member_id", "snapshot_date", *TRACKED)
+            ),
             seen_on=schemas.DATES,
         )
         self._table = OutputTable(spark, f"{output_dir}/member_master", columns)
@@ -79,7 +84,9 @@ class MemberMaster:
                 seen_on="sort_array(array_distinct(flatten(collect_set(seen_on))))",
             )
         )
-        self._table.publish(merged.selectExpr("member_id", *(f"newest.{name}" for name in values), "seen_on"))
+        self._table.publish(
+            merged.selectExpr("member_id", *(f"newest.{name}" for name in values), "seen_on")
+        )
 
     def read(self) -> DataFrame:
         """One row per member ever seen."""
@@ -102,7 +109,11 @@ def find_arrears_periods(portfolio: DataFrame) -> DataFrame:
     return (
         portfolio.where("member_id IS NOT NULL")
         .groupBy("member_id", "snapshot_date")
-        .agg(*named(age_today="max(age_today)", place=f"int(array_position({calendar}, snapshot_date))"))
+        .agg(
+            *named(
+                age_today="max(age_today)", place=f"int(array_position({calendar}, snapshot_date))"
+            )
+        )
         .selectExpr("*", f"{run} AS run")
         .groupBy("member_id", "age_today", "run")
         .agg(

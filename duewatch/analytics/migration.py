@@ -46,10 +46,13 @@ def project_arrears(portfolio: DataFrame, cap: int, months: int = 12) -> DataFra
         count_moves(month_ends, ["segment", "snapshot_date"], cap)
         .withColumn("latest", latest_date(month_ends))
         .groupBy("segment", "from_age", "to_age")
-        .agg(*named(accounts="sum(accounts)", current="sum(if(snapshot_date = latest, accounts, 0))"))
+        .agg(
+            *named(accounts="sum(accounts)", current="sum(if(snapshot_date = latest, accounts, 0))")
+        )
     )
     ages = f"sequence(0, {cap})"
-    start = f"transform({ages}, age -> {_total('transform(cells, c -> if(c.to_age = age, c.current, 0))')})"
+    ending_at_age = _total("transform(cells, cell -> if(cell.to_age = age, cell.current, 0))")
+    start = f"transform({ages}, age -> {ending_at_age})"
     inflow = _total("zip_with(element_at(path, -1), chances, (held, row) -> held * row[age])")
     path = f"""aggregate(array_repeat(0, {months}), array(start),
         (path, month) -> array_append(path, transform({ages}, age -> {inflow})))"""
@@ -58,7 +61,9 @@ def project_arrears(portfolio: DataFrame, cap: int, months: int = 12) -> DataFra
         .selectExpr("segment", "chances", f"{start} AS start")
         .where("array_max(start) > 0")
         .selectExpr("segment", f"posexplode({path}) AS (months_ahead, expected)")
-        .selectExpr("segment", "months_ahead", "posexplode(expected) AS (arrears_age, expected_accounts)")
+        .selectExpr(
+            "segment", "months_ahead", "posexplode(expected) AS (arrears_age, expected_accounts)"
+        )
     )
 
 
@@ -91,7 +96,8 @@ def solve_cure_chances(portfolio: DataFrame, lost_age: int = LAST_CAMPAIGN_AGE +
 def _transition_matrices(moves: DataFrame, cap: int) -> DataFrame:
     """Per segment, ``counts`` and ``chances`` by from and to age. An unseen age stays put."""
     cell = "get(filter(cells, c -> c.from_age = a AND c.to_age = b), 0).accounts"
-    counts = f"transform(sequence(0, {cap}), a -> transform(sequence(0, {cap}), b -> nvl({cell}, 0)))"
+    ages = f"sequence(0, {cap})"
+    counts = f"transform({ages}, a -> transform({ages}, b -> coalesce({cell}, 0)))"
     chances = f"""transform(counts, (row, a) ->
         transform(row, (n, b) -> coalesce(try_divide(n, {_total("row")}), double(a = b))))"""
     return (

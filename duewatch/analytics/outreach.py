@@ -19,8 +19,9 @@ from duewatch.sources.tables import Tables
 
 def rate_channels(contacts: DataFrame, response_map: DataFrame) -> DataFrame:
     """Attempts and their outcomes per channel and week, starting on Monday."""
+    attempts = read_values(distinct_attempts(contacts), "contact_day", "promise_day")
     return (
-        flag_outcomes(read_values(distinct_attempts(contacts)), response_map)
+        flag_outcomes(attempts, response_map)
         .groupBy(*named(week_start="trunc(contact_day, 'week')"), "action")
         .agg(
             *named(
@@ -41,7 +42,8 @@ def rate_channels(contacts: DataFrame, response_map: DataFrame) -> DataFrame:
 
 def rank_reasons(contacts: DataFrame, profiles: DataFrame, top: int = 3) -> DataFrame:
     """Each profile group's most common reasons, counting each member's latest reason."""
-    stated = read_values(contacts.where("reason <> ''")).where("member_id IS NOT NULL")
+    stated = read_values(contacts.where("reason <> ''"), "member_id", "contact_day")
+    stated = stated.where("member_id IS NOT NULL")
     latest_first = comparable_row(stated, [*descending("contact_day"), *ascending("reason")])
     reasons = stated.groupBy("member_id").agg(*named(reason=f"min({latest_first}).reason"))
     groups = profiles.select(id_value("member_id").alias("member_id"), "profile_group").distinct()
@@ -63,12 +65,13 @@ def find_silent_members(
 ) -> DataFrame:
     """The members on whose last ``min_streak`` or more contact days nobody answered."""
     days = (
-        flag_outcomes(read_values(contacts), response_map)
+        flag_outcomes(read_values(contacts, "member_id", "contact_day"), response_map)
         .where(f"member_id IS NOT NULL AND contact_day <= {literal(settings.run_date)}")
         .groupBy("member_id", "contact_day")
         .agg(*named(answered="bool_or(is_reached)"))
     )
-    since = "max(if(answered, contact_day, NULL)) OVER (PARTITION BY member_id ORDER BY contact_day)"
+    since = """max(if(answered, contact_day, NULL))
+        OVER (PARTITION BY member_id ORDER BY contact_day)"""
     return (
         days.selectExpr("*", f"{since} AS since")
         .groupBy("member_id", "since")

@@ -73,7 +73,9 @@ def trace_cures(portfolio: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def measure_offers(snapshot: DataFrame, revesta: DataFrame, acr: DataFrame, spoken_to: DataFrame) -> DataFrame:
+def measure_offers(
+    snapshot: DataFrame, revesta: DataFrame, acr: DataFrame, spoken_to: DataFrame
+) -> DataFrame:
     """Delinquent members per campaign and mix of offers, and how many are not in ``spoken_to``."""
     delinquent = snapshot.where("member_id IS NOT NULL AND age_today > 0")
     members = (
@@ -82,11 +84,19 @@ def measure_offers(snapshot: DataFrame, revesta: DataFrame, acr: DataFrame, spok
         .agg(*named(overdue="coalesce(sum(overdue_today), 0)"))
     )
     lists = {"revesta": revesta, "acr": acr, "spoken_to": spoken_to}
-    offers = first_match([("revesta AND acr", "both"), ("revesta", "revesta"), ("acr", "acr")], "none")
+    offers = first_match(
+        [("revesta AND acr", "both"), ("revesta", "revesta"), ("acr", "acr")], "none"
+    )
     return (
         flag_listed(members, lists, ["member_id"])
         .groupBy("campaign", offers.alias("offers"))
-        .agg(*named(members="count(*)", overdue_total="sum(overdue)", never_direct="count_if(NOT spoken_to)"))
+        .agg(
+            *named(
+                members="count(*)",
+                overdue_total="sum(overdue)",
+                never_direct="count_if(NOT spoken_to)",
+            )
+        )
     )
 
 
@@ -110,5 +120,5 @@ def offer_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.current("portfolio"),
         tables.current("list_revesta"),
         tables.current("list_acr"),
-        read_values(direct),
+        read_values(direct, "member_id"),
     )

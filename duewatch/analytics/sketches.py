@@ -19,7 +19,7 @@ def estimate_debtors(contacts: DataFrame) -> DataFrame:
     """Different debtors per channel and day, month and overall, from one sketch per day."""
     periods = "stack(3, 'day', contact_day, 'month', trunc(contact_day, 'month'), 'all', NULL)"
     return (
-        read_values(contacts)
+        read_values(contacts, "member_id", "contact_day")
         .where("member_id IS NOT NULL AND contact_day IS NOT NULL")
         .groupBy("contact_day", "action")
         .agg(*named(sketch=f"hll_sketch_agg(member_id, {_HLL_BITS})"))
@@ -60,7 +60,9 @@ def estimate_heavy_ids(contacts: DataFrame, share: float = 0.0005) -> DataFrame:
         # Without a grouping key, Spark fails on tasks that have no sketch to combine.
         .groupBy(*named(scope="'whole log'"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", n="sum(n)"))
-        .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (debtor_id, attempts)")
+        .selectExpr(
+            "n", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (debtor_id, attempts)"
+        )
         .where(f"attempts >= {literal(0.75 * share)} * n")
         .drop("n")
     )

@@ -94,7 +94,9 @@ def cube_outcomes(report: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     ``omitted`` has a bit for each dimension that is not grouped by, the first one highest.
     """
     sizes = range(len(dimensions) + 1)
-    subsets = [["member_id", *subset] for size in sizes for subset in combinations(dimensions, size)]
+    subsets = [
+        ["member_id", *subset] for size in sizes for subset in combinations(dimensions, size)
+    ]
     return (
         report.where("member_id IS NOT NULL")
         .groupingSets(subsets, "member_id", *dimensions)
@@ -141,5 +143,7 @@ def tenure_profile_cube(
 ) -> DataFrame:
     """Cure and deterioration for every combination of tenure band, profile and work priority."""
     tables = Tables(spark, tables_dir)
-    report = report_excerpt(tables, settings, with_movement, with_priority, with_tenure, with_profile)
+    report = report_excerpt(
+        tables, settings, with_movement, with_priority, with_tenure, with_profile
+    )
     return cube_outcomes(report, ("tenure_band", "profile_group", "work_priority"))

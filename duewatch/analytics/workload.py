@@ -33,13 +33,18 @@ def rebalance(snapshot: DataFrame) -> DataFrame:
     # Ranges are cut into blocks, which turns the range lookup into an evenly spread equi-join.
     vacancies = (
         quotas.where("load < quota")
-        .selectExpr("old_assignee AS new_assignee", "waiting + 1 AS low", "waiting + quota - load AS high")
+        .selectExpr(
+            "old_assignee AS new_assignee", "waiting + 1 AS low", "waiting + quota - load AS high"
+        )
         .selectExpr("*", f"explode(sequence({_block('low')}, {_block('high')})) AS block")
     )
     in_range = F.expr(f"{_block('ticket')} = block AND ticket BETWEEN low AND high")
     moving = tickets.join(vacancies, in_range, "left")
     return staying.unionByName(moving, allowMissingColumns=True).selectExpr(
-        "member_id", "old_assignee", "new_assignee", "old_assignee IS DISTINCT FROM new_assignee AS moved"
+        "member_id",
+        "old_assignee",
+        "new_assignee",
+        "old_assignee IS DISTINCT FROM new_assignee AS moved",
     )
 
 

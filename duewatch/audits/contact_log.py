@@ -65,7 +65,9 @@ def find_stray_ids(contacts: DataFrame, portfolio: DataFrame, ledger: DataFrame)
     )
 
 
-def compare_date_modes(contacts: DataFrame, response_map: DataFrame, settings: Settings) -> DataFrame:
+def compare_date_modes(
+    contacts: DataFrame, response_map: DataFrame, settings: Settings
+) -> DataFrame:
     """The debtors whose follow-up differs between calendar and text dates, side by side."""
     compared = ("last_contact", "response", "promise_date", "promise_status")
 

@@ -72,14 +72,18 @@ def find_unmapped(
     cuts = snapshot.groupBy("cut_text").count().withColumn("cut_day", cut_day("cut_text"))
     unmapped = {
         "cut_calendar": without_keys(cuts, cut_calendar, ["cut_day"]).drop("cut_day"),
-        "segment_risk": without_keys(snapshot.groupBy("segment").count(), segment_risk, ["segment"]),
+        "segment_risk": without_keys(
+            snapshot.groupBy("segment").count(), segment_risk, ["segment"]
+        ),
         "response_map": count_unmapped_responses(contacts, response_map),
     }
     tagged = (counts.selectExpr(literal(lookup), "*") for lookup, counts in unmapped.items())
     return reduce(DataFrame.union, tagged).toDF("lookup", "raw_value", "row_count")
 
 
-def suggest_spellings(contacts: DataFrame, response_map: DataFrame, max_edits: int = 3) -> DataFrame:
+def suggest_spellings(
+    contacts: DataFrame, response_map: DataFrame, max_edits: int = 3
+) -> DataFrame:
     """For each unmapped response, the mapped one that is fewest edits away, if any is near.
 
     Texts within ``max_edits`` differ in length by at most that much, so an equi-join on

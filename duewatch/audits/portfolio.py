@@ -105,7 +105,8 @@ def compare_ledger(ledger: DataFrame, snapshot: DataFrame, settings: Settings) -
         ],
         "unknown",
     )
-    return lookup_join(frozen, live, ["member_id"]).withColumn("standing", standing).drop("live_rows")
+    compared = lookup_join(frozen, live, ["member_id"])
+    return compared.withColumn("standing", standing).drop("live_rows")
 
 
 def explain_repeats(inputs: report.ReportInputs, settings: Settings) -> DataFrame:
@@ -115,7 +116,9 @@ def explain_repeats(inputs: report.ReportInputs, settings: Settings) -> DataFram
     multiplied and the repeated rows are never built.
     """
     accounts = report.reported_accounts(inputs, settings).where("member_id IS NOT NULL").distinct()
-    classified = report.with_priority(report.with_movement(accounts, inputs, settings), inputs, settings)
+    classified = report.with_priority(
+        report.with_movement(accounts, inputs, settings), inputs, settings
+    )
     contacts = report.reported_contacts(inputs, settings)
     factors = [
         accounts.groupBy("member_id").agg(*named(population_rows="count(*)")),

@@ -29,7 +29,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in catalog.jobs().items():
-            print(f"{job.__module__.split('.')[1]:10} {name:30} {inspect.getdoc(job).splitlines()[0]}")
+            print(
+                f"{job.__module__.split('.')[1]:10} {name:30} {inspect.getdoc(job).splitlines()[0]}"
+            )
         return
     try:
         settings = Settings.from_mapping(args.run_date, args.settings)
@@ -51,7 +53,9 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace, settings: Settings
         if path.lower().endswith(".xlsx")
     }
     if args.drop_folders:
-        given |= read_dropped_inputs(scan_drop_folders(spark, args.drop_folders), args.output, settings)
+        given |= read_dropped_inputs(
+            scan_drop_folders(spark, args.drop_folders), args.output, settings
+        )
     if args.database:
         columns = args.database.pop("columns", ("member_id", "joined_at"))
         given["enrolment"] = extract_enrolment(spark, DatabaseTable(**args.database), columns)
@@ -66,7 +70,9 @@ def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     job = catalog.jobs()[args.job]
     accepted = inspect.signature(job).parameters
     options = {"settings": settings, "output_dir": args.output}
-    result = job(spark, args.tables, **{name: options[name] for name in options if name in accepted})
+    result = job(
+        spark, args.tables, **{name: options[name] for name in options if name in accepted}
+    )
     return result if "output_dir" in accepted else publish(result, f"{args.output}/{args.job}")
 
 
@@ -80,9 +86,13 @@ def _follow_stream(spark: SparkSession, args: argparse.Namespace, settings: Sett
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--tables", required=True, metavar="DIR", help="folder of the input tables")
-    common.add_argument("--output", required=True, metavar="DIR", help="folder for results and state")
+    common.add_argument(
+        "--output", required=True, metavar="DIR", help="folder for results and state"
+    )
     common.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    common.add_argument("--settings", type=_json_file, default={}, metavar="FILE", help="policy, as JSON")
+    common.add_argument(
+        "--settings", type=_json_file, default={}, metavar="FILE", help="policy, as JSON"
+    )
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     common.add_argument("--show", type=int, metavar="N", help="print the result's first N rows")
 
@@ -90,7 +100,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
 
-    daily = commands.add_parser("daily", parents=[common], help="extend the ledger and publish the report")
+    daily = commands.add_parser(
+        "daily", parents=[common], help="extend the ledger and publish the report"
+    )
     daily.set_defaults(handler=_run_daily)
     daily.add_argument(
         "--location",
@@ -100,18 +112,26 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=PATH",
         help="an input that lies elsewhere; lookups and the opening ledger may be .xlsx files",
     )
-    daily.add_argument("--drop-folders", metavar="GLOB", help="read the offices' workbooks from here")
-    daily.add_argument("--database", type=_json_file, metavar="FILE", help="fetch enrolment over JDBC")
+    daily.add_argument(
+        "--drop-folders", metavar="GLOB", help="read the offices' workbooks from here"
+    )
+    daily.add_argument(
+        "--database", type=_json_file, metavar="FILE", help="fetch enrolment over JDBC"
+    )
     daily.add_argument("--export", action="store_true", help="also export the report as CSV")
 
     run = commands.add_parser("run", parents=[common], help="run one job and save its result")
     run.set_defaults(handler=_run_job)
-    run.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="a name from the list command")
+    run.add_argument(
+        "job", choices=catalog.jobs(), metavar="JOB", help="a name from the list command"
+    )
 
     follow = commands.add_parser("follow", parents=[common], help="run a stream")
     follow.set_defaults(handler=_follow_stream)
     follow.add_argument("stream", choices=catalog.streams())
-    follow.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop")
+    follow.add_argument(
+        "--every", metavar="INTERVAL", help="such as '5 minutes'; default: catch up and stop"
+    )
     follow.add_argument("--files-per-batch", type=int, metavar="N")
     return parser
 
@@ -126,5 +146,7 @@ def _json_file(path: str) -> dict:
 def _assignment(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in schemas.TABLES or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(schemas.TABLES)}")
+        raise argparse.ArgumentTypeError(
+            f"expected TABLE=PATH with one of {', '.join(schemas.TABLES)}"
+        )
     return name, path

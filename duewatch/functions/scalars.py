@@ -39,9 +39,9 @@ def cap_value(column: str, limit: int) -> Column:
 def row_digest(columns: Iterable[str], seed: int = 0) -> Column:
     """A SHA-256 of the columns' whole values, which stands in for a row's identity.
 
-    Each value is written after its length, so null differs from every text and no text
-    can pass for two.
+    The separator and the mark for null are bytes that UTF-8 never uses, so null differs from
+    every text and no text can pass for two.
     """
-    texts = (f"string({quoted(name)})" for name in columns)
-    parts = (f"coalesce(octet_length({text}) || ':' || {text}, '-')" for text in texts)
-    return F.expr(f"unhex(sha2(concat({', '.join([literal(f'{seed}/'), *parts])}), 256))")
+    values = (f"coalesce(string({quoted(name)}), string(X'FE'))" for name in columns)
+    joined = ", ".join([literal(str(seed)), *values])
+    return F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {joined}), 256))")

@@ -28,11 +28,16 @@ class Features:
 
     def add_to(self, frame: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
-        inputs = {f"_{name}": f"coalesce('=' || {sql}, 'missing')" for name, sql in self.categorical.items()}
+        inputs = {
+            f"_{name}": f"coalesce('=' || {sql}, 'missing')"
+            for name, sql in self.categorical.items()
+        }
         for name, sql in self.numeric.items():
             inputs[f"_{name}"] = f"double({sql})"
             inputs[f"_{name}_missing"] = f"if({sql} IS NULL, 1D, NULL)"
-        hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=list(inputs), outputCol="features")
+        hasher = FeatureHasher(
+            numFeatures=_HASH_BUCKETS, inputCols=list(inputs), outputCol="features"
+        )
         prepared = frame.selectExpr("*", *(f"{sql} AS {name}" for name, sql in inputs.items()))
         return hasher.transform(prepared).drop(*inputs)
 

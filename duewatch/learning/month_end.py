@@ -51,7 +51,11 @@ def score_cures(portfolio: DataFrame, settings: Settings) -> DataFrame:
     examples = _examples(portfolio, "age_initial > 0", "age_today", settings)
     scored = predict_chance(examples, "if(is_training, age_today = 0, NULL)", "score")
     return scored.where("is_scored").selectExpr(
-        "snapshot_date", "member_id", "age_initial", "if(is_held_out, age_today = 0, NULL) AS cured", "score"
+        "snapshot_date",
+        "member_id",
+        "age_initial",
+        "if(is_held_out, age_today = 0, NULL) AS cured",
+        "score",
     )
 
 
@@ -83,14 +87,16 @@ def _examples(portfolio: DataFrame, condition: str, outcome: str, settings: Sett
         .where(f"{condition} AND (is_training OR is_scored)")
     )
     roles = ("is_training", "is_held_out", "is_scored")
-    accounts = distinct_rows_of(relevant, "snapshot_date", "member_id", *KNOWN_AT_START, outcome, *roles)
+    accounts = distinct_rows_of(
+        relevant, "snapshot_date", "member_id", *KNOWN_AT_START, outcome, *roles
+    )
     return ACCOUNT_FEATURES.add_to(materialize(accounts))
 
 
 def learn_cure_propensity(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Which delinquent accounts will be clear by month end: an alternative to the priority matrix."""
+    """Each delinquent account's chance of cure, a learned alternative to the priority matrix."""
     return score_cures(Tables(spark, tables_dir).read("portfolio"), settings)
 
 

@@ -28,7 +28,7 @@ def score_attempts(contacts: DataFrame, response_map: DataFrame, settings: Setti
     """Score the attempts logged this month with a model of those logged before."""
 
     def attempts(condition: str) -> DataFrame:
-        rows = read_values(distinct_attempts(contacts.where(condition)))
+        rows = read_values(distinct_attempts(contacts.where(condition)), "member_id")
         return flag_outcomes(rows, response_map).selectExpr("*", "hour(logged_at) AS hour")
 
     is_training = f"logged_at < TIMESTAMP_NTZ {literal(str(settings.month_start))}"
@@ -46,12 +46,16 @@ def score_attempts(contacts: DataFrame, response_map: DataFrame, settings: Setti
         .agg(*named(odds_ratio=f"({above}) / ({below})"))
     )
     odds = "baseline / (1 - baseline) * coalesce(odds_ratio, 1)"
-    scored = lookup_join(_add_baseline(attempts(f"NOT {is_training}"), history), debtors, ["member_id"])
-    return scored.selectExpr("debtor_id", "logged_at", "action", "is_direct", f"1 - 1 / (1 + {odds}) AS score")
+    scored = lookup_join(
+        _add_baseline(attempts(f"NOT {is_training}"), history), debtors, ["member_id"]
+    )
+    return scored.selectExpr(
+        "debtor_id", "logged_at", "action", "is_direct", f"1 - 1 / (1 + {odds}) AS score"
+    )
 
 
 def _add_baseline(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the hour's rate for the channel, shrunk towards the channel's and then the overall one."""
+    """Add the channel's rate at that hour, shrunk towards its own and then the overall rate."""
     overall = history.selectExpr("(coalesce(sum(hits), 0) + 1) / (coalesce(sum(tries), 0) + 2)")
     rows = rows.withColumn("baseline", overall.scalar())
     for keys, prior in ((["action"], _CHANNEL_PRIOR), (["action", "hour"], _HOUR_PRIOR)):

@@ -30,14 +30,19 @@ def classify_notes(contacts: DataFrame, settings: Settings) -> DataFrame:
 
     model = NaiveBayes(smoothing=0.1).fit(labels.transform(_add_terms(labelled.distinct())))
     names = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=labels.labels)
-    return names.transform(model.transform(_add_terms(recent))).selectExpr(*_OUTPUT, "predicted_reason")
+    predicted = names.transform(model.transform(_add_terms(recent)))
+    return predicted.selectExpr(*_OUTPUT, "predicted_reason")
 
 
 def _add_terms(notes: DataFrame) -> DataFrame:
     """Add, as ``features``, which words and word pairs the whole note holds. Digits are noise."""
-    words = notes.selectExpr("*", r"regexp_extract_all(lower(upper(note)), r'[\p{L}\p{M}]+', 0) AS words")
+    words = notes.selectExpr(
+        "*", r"regexp_extract_all(lower(upper(note)), r'[\p{L}\p{M}]+', 0) AS words"
+    )
     pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
+    )
     return hasher.transform(pairs.selectExpr("*", "concat(words, pairs) AS terms"))
 
 

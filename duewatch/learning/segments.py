@@ -24,18 +24,28 @@ def cluster_members(snapshot: DataFrame, clusters: int = 6, seed: int = 1) -> Da
     )
     is_complete = " AND ".join(f"{trait} IS NOT NULL" for trait in TRAITS)
     complete = members.where(is_complete)
-    unplaced = members.where(f"NOT ({is_complete})").selectExpr("member_id", "int(NULL) AS cluster_id")
+    unplaced = members.where(f"NOT ({is_complete})").selectExpr(
+        "member_id", "int(NULL) AS cluster_id"
+    )
     # MLlib needs at least two clusters, and a different point for each.
     clusters = complete.select(*TRAITS).distinct().limit(clusters).count()
     if clusters < 2:
         return complete.selectExpr("member_id", "0 AS cluster_id").union(unplaced)
 
-    moments = ", ".join(f"struct(avg({t}) AS mean, stddev_pop({t}) AS spread) AS {t}" for t in TRAITS)
-    scores = (f"coalesce(try_divide({t} - moments.{t}.mean, moments.{t}.spread), 0)" for t in TRAITS)
-    points = complete.withColumn("moments", complete.selectExpr(f"struct({moments})").scalar()).select(
+    moments = ", ".join(
+        f"struct(avg({t}) AS mean, stddev_pop({t}) AS spread) AS {t}" for t in TRAITS
+    )
+    scores = (
+        f"coalesce(try_divide({t} - moments.{t}.mean, moments.{t}.spread), 0)" for t in TRAITS
+    )
+    with_moments = complete.withColumn(
+        "moments", complete.selectExpr(f"struct({moments})").scalar()
+    )
+    points = with_moments.select(
         "member_id", array_to_vector(F.expr(f"array({', '.join(scores)})")).alias("features")
     )
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
+    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id")
+    model = k_means.fit(points)
     return model.transform(points).drop("features").union(unplaced)
 
 

@@ -45,12 +45,16 @@ def estimate_uplift(
     The effect is that of the share of attempts that got through, so one conversation counts
     for less the more attempts there have been.
     """
-    rows = _FEATURES.add_to(materialize(_member_months(portfolio, contacts, response_map, settings)))
+    rows = _FEATURES.add_to(
+        materialize(_member_months(portfolio, contacts, response_map, settings))
+    )
     rows = predict_chance(rows, "cured", "expected_cure")
     rows = predict_mean(rows, "if(cured IS NULL, NULL, reach)", "expected_reach")
     luck = "(reach - expected_reach)"
     cure_per_luck = f"try_divide(int(cured) - expected_cure, {luck})"
-    rows = predict_mean(materialize(rows), cure_per_luck, "effect", f"pow({luck}, 2)", _EFFECT_PENALTY)
+    rows = predict_mean(
+        materialize(rows), cure_per_luck, "effect", f"pow({luck}, 2)", _EFFECT_PENALTY
+    )
     return rows.where("is_open").selectExpr(
         "member_id",
         "attempts AS attempts_this_month",
@@ -66,9 +70,14 @@ def _member_months(
     members = (
         portfolio.withColumn("latest", latest_date(portfolio))
         .where(f"member_id IS NOT NULL AND ({MONTH_END} OR snapshot_date = latest)")
-        .groupBy("member_id", *named(month="trunc(snapshot_date, 'month')", is_current="snapshot_date = latest"))
+        .groupBy(
+            "member_id",
+            *named(month="trunc(snapshot_date, 'month')", is_current="snapshot_date = latest"),
+        )
         .agg(*named(**{name: f"max({name})" for name in (*KNOWN_AT_START, "age_today")}))
-        .withColumn("first_month", contacts.selectExpr("trunc(date(min(logged_at)), 'month')").scalar())
+        .withColumn(
+            "first_month", contacts.selectExpr("trunc(date(min(logged_at)), 'month')").scalar()
+        )
         .where("if(is_current, age_today > 0, age_initial > 0 AND month >= first_month)")
     )
     effort = _monthly_effort(contacts, response_map, settings.run_date.day)
@@ -89,8 +98,9 @@ def _monthly_effort(contacts: DataFrame, response_map: DataFrame, last_day: int)
 
     Later attempts are left out, so that past months look as the present one does today.
     """
+    attempts = read_values(distinct_attempts(contacts), "member_id", "contact_day")
     return (
-        flag_outcomes(read_values(distinct_attempts(contacts)), response_map)
+        flag_outcomes(attempts, response_map)
         .where("member_id IS NOT NULL AND contact_day IS NOT NULL")
         .selectExpr("*", "explode(array(0, 1)) AS lag")
         .groupBy("member_id", *named(month="add_months(trunc(contact_day, 'month'), lag)"))

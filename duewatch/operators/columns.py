@@ -42,7 +42,9 @@ def append_by_name(first: DataFrame, second: DataFrame) -> DataFrame:
     A column that is text on one side and a number on the other is an error.
     """
     types = {field.name: field.dataType for field in first.schema}
-    clashes = [f.name for f in second.schema if not same_kind(types.get(f.name, f.dataType), f.dataType)]
+    clashes = [
+        f.name for f in second.schema if not same_kind(types.get(f.name, f.dataType), f.dataType)
+    ]
     if clashes:
         raise SchemaError(f"columns of different kinds: {', '.join(clashes)}")
     return first.unionByName(second, allowMissingColumns=True)

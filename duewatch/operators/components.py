@@ -47,6 +47,8 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         lookup_join(lookup_join(links, leaders, ["node"]), other_leaders, ["other"])
         .where("leader <> other_leader")
-        .selectExpr("least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other")
+        .selectExpr(
+            "least(leader, other_leader) AS node", "greatest(leader, other_leader) AS other"
+        )
         .distinct()
     )

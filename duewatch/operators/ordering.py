@@ -42,7 +42,9 @@ def comparable_row(frame: DataFrame, order: Order) -> str:
     for column, is_descending in order:
         fields.append(f"{column} IS NULL AS {column}_missing")
         if is_descending:
-            fields.append(f"{_reversed(column, frame.schema[column].dataType)} AS {column}_reversed")
+            fields.append(
+                f"{_reversed(column, frame.schema[column].dataType)} AS {column}_reversed"
+            )
         fields.append(column)
     return f"struct({', '.join(fields)})"
 
@@ -54,7 +56,8 @@ def top_rows(frame: DataFrame, by: Sequence[str], order: Order, limit: int, rank
     arrives as ``limit`` rows per input task.
     """
     window = f"PARTITION BY {', '.join(by)} ORDER BY {_order_clause(order)}"
-    return frame.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {limit}")
+    ranked = frame.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
+    return ranked.where(f"{rank} <= {limit}")
 
 
 def number_rows(frame: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -83,7 +86,9 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, **weights:
         .selectExpr(*pieces, *(f"{_weight_of_earlier_ranges(by, n)} AS {n}" for n in earlier))
     )
     window = f"PARTITION BY {', '.join(pieces)} ORDER BY _place ROWS UNBOUNDED PRECEDING"
-    totals = (f"_earlier_{name} + sum({w}) OVER ({window}) AS {name}" for name, w in weights.items())
+    totals = (
+        f"_earlier_{name} + sum({w}) OVER ({window}) AS {name}" for name, w in weights.items()
+    )
     joined = keyed_join(ranged, offsets, pieces, "inner")
     return joined.selectExpr("*", *totals).drop("_range", "_place", *earlier)
 
@@ -111,7 +116,9 @@ def _weight_of_earlier_ranges(by: Sequence[str], weight: str = "_weight") -> str
 
 
 def _order_clause(order: Order) -> str:
-    return ", ".join(f"{key.column} {'DESC' if key.descending else 'ASC'} NULLS LAST" for key in order)
+    return ", ".join(
+        f"{key.column} {'DESC' if key.descending else 'ASC'} NULLS LAST" for key in order
+    )
 
 
 def _reversed(column: str, kind: T.DataType) -> str:
@@ -121,6 +128,8 @@ def _reversed(column: str, kind: T.DataType) -> str:
         return f"translate(hex({column}), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'"
     if isinstance(kind, T.DateType):
         return f"-unix_date({column})"
+    if isinstance(kind, T.TimestampNTZType):
+        return f"TIMESTAMP_NTZ '1970-01-01' - {column}"
     if isinstance(kind, T.IntegralType):
         return f"~{column}"
     return f"-{column}"

@@ -18,7 +18,8 @@ def cumulative_counts(frame: DataFrame, by: Sequence[str], value: str) -> DataFr
     ``group_rows`` hold any. Spark's own ``percentile`` would keep all of this in the memory
     of one task per group.
     """
-    counts = frame.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(*named(frequency="count(*)"))
+    known = frame.where(f"{value} IS NOT NULL")
+    counts = known.groupBy(*by, value).agg(*named(frequency="count(*)"))
     running = running_totals(counts, by, ascending(value), cumulative="frequency")
     return lookup_join(running, running.groupBy(*by).agg(*named(group_rows="sum(frequency)")), by)
 

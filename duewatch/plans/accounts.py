@@ -37,7 +37,9 @@ def add_roll_state(accounts: DataFrame, cut_calendar: DataFrame, settings: Setti
     )
 
 
-def add_work_priority(accounts: DataFrame, segment_risk: DataFrame, settings: Settings) -> DataFrame:
+def add_work_priority(
+    accounts: DataFrame, segment_risk: DataFrame, settings: Settings
+) -> DataFrame:
     """Add the amount band, the segment's risk and the resulting priority."""
     band = rules.amount_band("overdue_period", settings.low_amount, settings.high_amount)
     return add_risk(accounts.withColumn("amount_band", band), segment_risk)
@@ -61,13 +63,17 @@ def add_follow_up(accounts: DataFrame, summary: DataFrame, settings: Settings) -
         {
             "response": fill_blank("response", rules.NOT_WORKED),
             "promise_kept": rules.promise_kept("effective", "roll_state"),
-            "recent_contact": rules.recent_contact("last_contact", as_of, settings.recent_contact_days),
+            "recent_contact": rules.recent_contact(
+                "last_contact", as_of, settings.recent_contact_days
+            ),
             "worked_flag": rules.worked_flag("response"),
         }
     )
 
 
-def add_offers(accounts: DataFrame, revesta: DataFrame, acr: DataFrame, settings: Settings) -> DataFrame:
+def add_offers(
+    accounts: DataFrame, revesta: DataFrame, acr: DataFrame, settings: Settings
+) -> DataFrame:
     """Flag the relief offers open to each account, and balances too small to chase.
 
     The third offer, financial relief, is open to nobody, but keeps its column.
@@ -95,7 +101,8 @@ def add_tenure(accounts: DataFrame, enrolment: DataFrame, settings: Settings) ->
 def add_profile(accounts: DataFrame, profiles: DataFrame, settings: Settings) -> DataFrame:
     """Add the profile group, once per profile row of the member, repeated rows included."""
     keys = _keys(profiles, "member_id")
-    groups = profiles.withColumn("member_id", id_value("member_id")).selectExpr(*keys, "profile_group")
+    by_member = profiles.withColumn("member_id", id_value("member_id"))
+    groups = by_member.selectExpr(*keys, "profile_group")
     return lookup_join_folded(accounts, _matchable(groups, settings), keys)
 
 
@@ -135,7 +142,9 @@ def work_priorities(
 ) -> DataFrame:
     """The work priority of every account in today's snapshot, under this month's risks."""
     tables = Tables(spark, tables_dir)
-    ranked = add_work_priority(tables.current("portfolio"), tables.current("segment_risk"), settings)
+    ranked = add_work_priority(
+        tables.current("portfolio"), tables.current("segment_risk"), settings
+    )
     return ranked.selectExpr(
         "member_id", "segment", "overdue_period", "amount_band", "risk", "work_priority"
     )
@@ -157,7 +166,9 @@ def offer_eligibility(
     """The relief offers open to every account in today's snapshot."""
     tables = Tables(spark, tables_dir)
     accounts = tables.current("portfolio").selectExpr("member_id", "overdue_today")
-    return add_offers(accounts, tables.current("list_revesta"), tables.current("list_acr"), settings)
+    return add_offers(
+        accounts, tables.current("list_revesta"), tables.current("list_acr"), settings
+    )
 
 
 def member_tenure(

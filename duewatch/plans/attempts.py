@@ -9,6 +9,12 @@ from duewatch.functions.expressions import named
 from duewatch.functions.parsing import date_value, id_value, promise_date_value
 from duewatch.operators.joins import lookup_join
 
+_VALUES = {
+    "member_id": (id_value, "debtor_id"),
+    "contact_day": (date_value, "contact_date"),
+    "promise_day": (promise_date_value, "promise_date"),
+}
+
 
 def distinct_attempts(contacts: DataFrame) -> DataFrame:
     """One row per distinct log row, for jobs that count attempts but do not read notes.
@@ -22,15 +28,15 @@ def distinct_attempts(contacts: DataFrame) -> DataFrame:
     return contacts.withColumn("note_key", short_note).drop("note").distinct()
 
 
-def read_values(contacts: DataFrame) -> DataFrame:
-    """Add ``member_id``, ``contact_day`` and ``promise_day``, each null if unreadable."""
-    return contacts.withColumns(
-        {
-            "member_id": id_value("debtor_id"),
-            "contact_day": date_value("contact_date"),
-            "promise_day": promise_date_value("promise_date"),
-        }
-    )
+def read_values(contacts: DataFrame, *names: str) -> DataFrame:
+    """Add the named ones, or all, of ``member_id``, ``contact_day`` and ``promise_day``.
+
+    Each is null if its text is unreadable. They come out of a one-row generator, because
+    Spark would copy a projection's parsing into every filter on the result.
+    """
+    wanted = {name: _VALUES[name] for name in names or _VALUES}
+    values = (parse(text).alias(name) for name, (parse, text) in wanted.items())
+    return contacts.select("*", F.inline(F.array(F.struct(*values))))
 
 
 def rank_responses(attempts: DataFrame, response_map: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def flag_outcomes(attempts: DataFrame, response_map: DataFrame) -> DataFrame:
 
 
 def attempts_per_day(contacts: DataFrame) -> DataFrame:
-    """Distinct ``attempts`` and ``promises`` per member and contact day, where both are readable."""
+    """Distinct ``attempts`` and ``promises`` per readable member id and contact day."""
     return (
         read_values(distinct_attempts(contacts))
         .where("member_id IS NOT NULL AND contact_day IS NOT NULL")

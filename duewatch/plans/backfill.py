@@ -18,26 +18,42 @@ from duewatch.functions.expressions import literal
 from duewatch.functions.scalars import first_match
 from duewatch.operators.deliveries import dates_from, delivery_dates, rows_in_force
 from duewatch.plans.attempts import distinct_attempts
-from duewatch.plans.contacts import finish_tallies, merge_tallies, rank_attempts, tally_attempts
+from duewatch.plans.contacts import (
+    accumulate_tallies,
+    finish_tallies,
+    rank_attempts,
+    tally_attempts,
+)
 from duewatch.plans.ledger import SavedLedger, select_first_cohorts
-from duewatch.plans.report import DELIVERED, ReportInputs, build_report, dated_reports, report_schema
+from duewatch.plans.report import (
+    DELIVERED,
+    ReportInputs,
+    build_report,
+    dated_reports,
+    report_schema,
+)
 from duewatch.sources.files import scratch_folder
 from duewatch.sources.tables import Tables
 
 
-def summarise_contacts_by_day(inputs: ReportInputs, days: Sequence[date], settings: Settings) -> DataFrame:
+def summarise_contacts_by_day(
+    inputs: ReportInputs, days: Sequence[date], settings: Settings
+) -> DataFrame:
     """The contact summary as of each of the ascending days.
 
-    Attempts are tallied under the first day that knew of them, and only these tallies, not
-    the attempts, are repeated for the later days.
+    Attempts are tallied under the first day that knew of them. A debtor's few tallies, not the
+    attempts, are then accumulated and repeated for the days on which nothing was added.
     """
-    keys = ["debtor_id", "report_date"]
     known = inputs.contacts.where(f"date(logged_at) <= {literal(days[-1])}")
     first_day = first_match((f"date(logged_at) <= {literal(day)}", day) for day in days)
     ranked = rank_attempts(distinct_attempts(known), inputs.response_map, settings.date_mode)
-    increments = tally_attempts(ranked.withColumn("report_date", first_day), keys)
-    repeated = increments.withColumn("report_date", dates_from("report_date", days))
-    return finish_tallies(merge_tallies(repeated, keys), settings.date_mode, "report_date")
+    dated = ranked.withColumn("report_date", first_day)
+    tallies = (
+        accumulate_tallies(tally_attempts(dated, ["debtor_id", "report_date"]))
+        .withColumn("report_date", dates_from("report_date", days))
+        .where("next_date IS NULL OR report_date < next_date")
+    )
+    return finish_tallies(tallies, settings.date_mode, "report_date")
 
 
 def build_reports(

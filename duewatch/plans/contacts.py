@@ -67,15 +67,15 @@ def tally_attempts(ranked: DataFrame, keys: Sequence[str] = ("debtor_id",)) -> D
     return ranked.groupBy(*keys).agg(*named(best=best, **DEBTOR_TOTALS))
 
 
-def merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the tallies of disjoint sets of attempts."""
-    return tallies.groupBy(*keys).agg(
-        *named(
-            best="min(best)",
-            latest="max(latest)",
-            undated="bool_or(undated)",
-            contact_count="sum(contact_count)",
-        )
+def accumulate_tallies(increments: DataFrame) -> DataFrame:
+    """Turn a debtor's tallies per ``report_date`` into running ones, valid until ``next_date``."""
+    so_far = "OVER (PARTITION BY debtor_id ORDER BY report_date)"
+    merges = {"best": "min", "latest": "max", "undated": "bool_or", "contact_count": "sum"}
+    return increments.selectExpr(
+        "debtor_id",
+        "report_date",
+        f"lead(report_date) {so_far} AS next_date",
+        *(f"{merge}({name}) {so_far} AS {name}" for name, merge in merges.items()),
     )
 
 
@@ -95,14 +95,20 @@ def finish_tallies(tallies: DataFrame, mode: DateMode, as_of: str) -> DataFrame:
     columns = [*dated, *SUMMARY_COLUMNS]
     derived = {"member_id": id_value("debtor_id")}
     if mode is DateMode.TEXT:
-        derived.update(last_contact=date_value("last_contact"), last_contact_text=F.expr("last_contact"))
+        derived.update(
+            last_contact=date_value("last_contact"), last_contact_text=F.expr("last_contact")
+        )
         columns.append("last_contact_text")
-    best = tallies.selectExpr(*dated, "debtor_id", "contact_count", "best.*", f"{LAST_CONTACT} AS last_contact")
+    best = tallies.selectExpr(
+        *dated, "debtor_id", "contact_count", "best.*", f"{LAST_CONTACT} AS last_contact"
+    )
     return add_promise_status(best.withColumns(derived), mode, as_of).selectExpr(*columns)
 
 
-def summarise_contacts(contacts: DataFrame, response_map: DataFrame, settings: Settings) -> DataFrame:
-    """One row per debtor. The count and last date cover all attempts; the rest is the best one's."""
+def summarise_contacts(
+    contacts: DataFrame, response_map: DataFrame, settings: Settings
+) -> DataFrame:
+    """One row per debtor. Count and last date cover all attempts; the rest is the best one's."""
     ranked = rank_attempts(distinct_attempts(contacts), response_map, settings.date_mode)
     return finish_tallies(tally_attempts(ranked), settings.date_mode, literal(settings.run_date))
 
@@ -117,7 +123,9 @@ def sort_attempts(ranked: DataFrame) -> DataFrame:
 
 def rank_history(contacts: DataFrame, response_map: DataFrame) -> DataFrame:
     """The whole log in working order, with each debtor's totals on every row."""
-    ordered = sort_attempts(rank_attempts(distinct_attempts(contacts), response_map, DateMode.CALENDAR))
+    ordered = sort_attempts(
+        rank_attempts(distinct_attempts(contacts), response_map, DateMode.CALENDAR)
+    )
     totals = ordered.groupBy("debtor_id").agg(*named(start="min(sort_position)", **DEBTOR_TOTALS))
     return lookup_join(ordered, totals, ["debtor_id"]).selectExpr(
         "sort_position",

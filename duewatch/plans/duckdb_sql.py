@@ -19,7 +19,8 @@ STATUSES = text_list(config.STATUSES)
 REPORT_CAMPAIGNS = text_list(config.REPORT_CAMPAIGNS)
 WORKING_CAMPAIGNS = text_list(config.REPORT_CAMPAIGNS + config.UNREPORTED_CAMPAIGNS)
 ACCOUNT_LIST = ", ".join(schemas.ACCOUNT.names)
-WORKABLE = f"client_type IN {CLIENT_TYPES} AND status IN {STATUSES} AND campaign IN {WORKING_CAMPAIGNS}"
+WORKABLE = f"""client_type IN {CLIENT_TYPES} AND status IN {STATUSES}
+    AND campaign IN {WORKING_CAMPAIGNS}"""
 IN_COHORT = f"""client_type IN {CLIENT_TYPES} AND campaign = 'MORA 0 CR'
     AND portfolio_type = 'M' AND age_today > 0"""
 AMOUNT_BAND = """CASE WHEN overdue_period >= 416235 THEN 'Monto Alto'

@@ -76,7 +76,9 @@ def list_rejected(files: DataFrame, decoded: DataFrame) -> DataFrame:
     return bad_files.unionByName(empty_folders, allowMissingColumns=True)
 
 
-def load_feeds(files: DataFrame, feeds: Sequence[str], folder: str, settings: Settings) -> DataFrame:
+def load_feeds(
+    files: DataFrame, feeds: Sequence[str], folder: str, settings: Settings
+) -> DataFrame:
     """Decode the feeds' workbooks once, and publish what was rejected at ``<folder>/rejected``."""
     chosen = choose_workbooks(files, feeds)
     decoded = materialize(workbooks.decode_workbooks(chosen, feed_layouts(settings)))
@@ -84,7 +86,9 @@ def load_feeds(files: DataFrame, feeds: Sequence[str], folder: str, settings: Se
     return decoded
 
 
-def read_dropped_inputs(files: DataFrame, output_dir: str, settings: Settings) -> dict[str, DataFrame]:
+def read_dropped_inputs(
+    files: DataFrame, output_dir: str, settings: Settings
+) -> dict[str, DataFrame]:
     """The five report inputs that offices drop as workbooks, by table name."""
     feeds = ("portfolio", "contacts", *MEMBER_LIST_FEEDS)
     decoded = load_feeds(files, feeds, output_dir, settings)
@@ -149,7 +153,9 @@ def ingest_portfolio_workbooks(
 ) -> DataFrame:
     """Load every office's newest portfolio workbook into one typed table."""
     folder = f"{output_dir or scratch_folder(spark, 'ingest')}/portfolio_workbooks"
-    decoded = load_feeds(Tables(spark, tables_dir).read("workbooks"), ["portfolio"], folder, settings)
+    decoded = load_feeds(
+        Tables(spark, tables_dir).read("workbooks"), ["portfolio"], folder, settings
+    )
     rows = workbooks.typed_rows(decoded, schemas.PORTFOLIO_SHEET, "path", "sheet_row")
     return publish(rows, f"{folder}/rows")
 
@@ -162,7 +168,9 @@ def ingest_contact_workbooks(
 ) -> DataFrame:
     """Load all contact exports into one table of text, so that ids keep their leading zeros."""
     folder = f"{output_dir or scratch_folder(spark, 'ingest')}/contact_workbooks"
-    decoded = load_feeds(Tables(spark, tables_dir).read("workbooks"), ["contacts"], folder, settings)
+    decoded = load_feeds(
+        Tables(spark, tables_dir).read("workbooks"), ["contacts"], folder, settings
+    )
     rows = workbooks.text_rows(decoded, schemas.CONTACT_SHEET.names, "path", "sheet_row")
     return publish(rows, f"{folder}/rows")
 
@@ -204,4 +212,6 @@ def daily_report_from_workbooks(
     tables = Tables(spark, tables_dir)
     output_dir = output_dir or scratch_folder(spark, "daily")
     dropped = read_dropped_inputs(tables.read("workbooks"), output_dir, settings)
-    return run_daily_job(ReportInputs.from_tables(tables, **dropped).current(), output_dir, settings)
+    return run_daily_job(
+        ReportInputs.from_tables(tables, **dropped).current(), output_dir, settings
+    )

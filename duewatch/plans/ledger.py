@@ -61,7 +61,9 @@ class SavedLedger:
 
     def __init__(self, output_dir: str, opening: DataFrame) -> None:
         columns = schemas.schema(*schemas.LEDGER, added_on=schemas.DATE)
-        self._table = OutputTable(opening.sparkSession, f"{output_dir}/ledger", columns, ["added_on"])
+        self._table = OutputTable(
+            opening.sparkSession, f"{output_dir}/ledger", columns, ["added_on"]
+        )
         self._opening = conform(opening, "ledger")
 
     def add(self, candidates: DataFrame) -> None:

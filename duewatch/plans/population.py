@@ -33,8 +33,12 @@ def reassign_ledger(ledger: DataFrame, settings: Settings) -> DataFrame:
             "age_initial": fill_null("age_initial", 0),
             "age_today": fill_null("age_today", 0),
             "team": F.lit(settings.ledger_team),
-            "campaign": choose_if(one_bill, settings.one_bill_campaign, settings.other_bills_campaign),
-            "assignee": choose_if(one_bill, settings.one_bill_assignee, settings.other_bills_assignee),
+            "campaign": choose_if(
+                one_bill, settings.one_bill_campaign, settings.other_bills_campaign
+            ),
+            "assignee": choose_if(
+                one_bill, settings.one_bill_assignee, settings.other_bills_assignee
+            ),
         }
     )
 

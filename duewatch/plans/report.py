@@ -109,13 +109,21 @@ def reported_contacts(inputs: ReportInputs, settings: Settings) -> DataFrame:
     summary = inputs.contact_summary
     if summary is None:
         summary = summarise_contacts(inputs.contacts, inputs.response_map, settings)
-    return summary.withColumn("response", fill_blank("response", rules.NOT_WORKED)).drop("debtor_id")
+    shown_response = fill_blank("response", rules.NOT_WORKED)
+    return summary.withColumn("response", shown_response).drop("debtor_id")
 
 
 def build_report(inputs: ReportInputs, settings: Settings) -> DataFrame:
     """The report, from current deliveries and an already extended ledger."""
     report = reported_accounts(inputs, settings).distinct()
-    for stage in (with_movement, with_priority, with_follow_up, with_offers, with_profile, with_tenure):
+    for stage in (
+        with_movement,
+        with_priority,
+        with_follow_up,
+        with_offers,
+        with_profile,
+        with_tenure,
+    ):
         report = stage(report, inputs, settings)
     return project(report, [*day_column(report), *report_schema(inputs).names])
 
@@ -128,7 +136,9 @@ def report_schema(inputs: ReportInputs) -> StructType:
     return schemas.schema(*declared[:split], *extras, *declared[split:])
 
 
-def dated_reports(spark: SparkSession, output_dir: str, columns: StructType = schemas.REPORT) -> OutputSet:
+def dated_reports(
+    spark: SparkSession, output_dir: str, columns: StructType = schemas.REPORT
+) -> OutputSet:
     """The published reports, one output per ``report_date``."""
     dated = schemas.schema(*schemas.schema(report_date=schemas.DATE), *columns)
     return OutputSet(spark, f"{output_dir}/report", dated, "report_date")
@@ -147,7 +157,7 @@ def run_daily_job(inputs: ReportInputs, output_dir: str, settings: Settings) ->
 
 
 def export_report(report: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
-    """Publish a report as CSV files named by the run date; return ``export_name`` and their rows."""
+    """Publish a report as CSV files named by the run date, and return their rows and name."""
     name = f"{settings.export_prefix}{settings.run_date:%d-%m-%Y}"
     headers = schemas.sheet_headers(report.columns, settings.organisation)
     exported = export_csv(report, f"{output_dir}/export/{name}", headers)

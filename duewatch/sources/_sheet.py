@@ -12,7 +12,16 @@ from xml.etree.ElementTree import Element, ParseError, iterparse
 from zipfile import BadZipFile, ZipFile
 
 # What cut-off, encrypted or otherwise broken files raise.
-DAMAGE = (BadZipFile, EOFError, LookupError, OSError, ParseError, RuntimeError, ValueError, zlib.error)
+DAMAGE = (
+    BadZipFile,
+    EOFError,
+    LookupError,
+    OSError,
+    ParseError,
+    RuntimeError,
+    ValueError,
+    zlib.error,
+)
 
 _MAX_ROWS, _MAX_COLUMNS = 2**20, 2**14
 _ESCAPED_CHARACTER = re.compile("_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")

@@ -12,6 +12,7 @@ from duewatch.sources.outputs import OutputTable
 # spaces. The row limit keeps each file within one worksheet.
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",

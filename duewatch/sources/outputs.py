@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from duewatch import schemas
 from duewatch.functions.expressions import literal, quoted
+from duewatch.operators.columns import project
 from duewatch.sources.files import create_marker, escape_glob, list_matching
 
 EDITION = "edition"
@@ -75,7 +76,8 @@ class OutputTable:
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.format(self.file_format).schema(columns)
         frame = reader.options(basePath=self.root, **self.options).load(paths)
-        return frame if frame.columns == columns.names else frame.select(*map(quoted, columns.names))
+        # Spark puts partition columns last.
+        return frame if frame.columns == columns.names else project(frame, columns.names)
 
 
 @dataclass(frozen=True)

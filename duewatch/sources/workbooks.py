@@ -20,6 +20,7 @@ from duewatch import schemas
 from duewatch.functions.expressions import literal, named
 from duewatch.functions.parsing import id_value, int_value, number_value
 from duewatch.operators.joins import keyed_join, lookup_join
+from duewatch.operators.ordering import ascending, comparable_row, descending
 from duewatch.sources._sheet import DAMAGE, read_sheet
 
 # A file's first row holds its verdict and its headers. Data rows follow if the verdict is ok.
@@ -77,13 +78,12 @@ def scan_drop_folders(spark: SparkSession, folders: str) -> DataFrame:
 def find_newest(files: DataFrame, extension: str = ".xlsx") -> DataFrame:
     """Each folder's number of data files and the one modified last; ties go to the first path."""
     wanted = has_extension(extension)
-    age = "timestampdiff(MICROSECOND, modified_at, TIMESTAMP_NTZ '1970-01-01')"
-    return files.groupBy("folder").agg(
-        *named(
-            workbook_count=f"count_if({wanted})",
-            path=f"(min(struct({age}, path)) FILTER (WHERE {wanted})).path",
-            modified_at=f"max(modified_at) FILTER (WHERE {wanted})",
-        )
+    newest_first = comparable_row(files, [*descending("modified_at"), *ascending("path")])
+    newest = f"min({newest_first}) FILTER (WHERE {wanted})"
+    return (
+        files.groupBy("folder")
+        .agg(*named(workbook_count=f"count_if({wanted})", newest=newest))
+        .selectExpr("folder", "workbook_count", "newest.path", "newest.modified_at")
     )
 
 

@@ -19,71 +19,95 @@ from duewatch.sources.tables import Tables
 from duewatch.steps.lookups import ROW
 
 
-def reassigned_ledger(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def reassigned_ledger(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Today's extended ledger as it is worked: with early-arrears campaigns and assignees."""
     tables = Tables(spark, tables_dir)
     ledger = extend_ledger(tables.read("ledger"), tables.current("portfolio"), settings)
     return reassign_ledger(ledger, settings)
 
 
-def intake_assignments(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def intake_assignments(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """To which of the two early-arrears campaigns each member's first cohort rows go."""
     intake = select_first_cohorts(Tables(spark, tables_dir).read("portfolio"), settings)
     rows = reassign_ledger(intake, settings)
     return rows.selectExpr("first_seen", "member_id", "age_today", "campaign", "assignee")
 
 
-def row_outcomes(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def row_outcomes(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """For every portfolio row, the first filter that keeps it out of the report, if any."""
-    rows = Tables(spark, tables_dir).read("portfolio").withColumn("outcome", funnel_outcome(settings))
+    rows = Tables(spark, tables_dir).read("portfolio").withColumn(
+        "outcome", funnel_outcome(settings)
+    )
     return rows.selectExpr(*ROW, "client_type", "status", "campaign", "outcome")
 
 
-def passed_cuts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def passed_cuts(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether each account's billing cut had passed on the day of its snapshot."""
     return _movement(Tables(spark, tables_dir), settings).selectExpr(*ROW, "fall_day", "cut_passed")
 
 
-def roll_state_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def roll_state_history(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each account's roll state in every snapshot."""
     rows = _movement(Tables(spark, tables_dir), settings)
     return rows.selectExpr(*ROW, "cut_passed", "age_initial", "age_today", "roll_state")
 
 
-def amount_bands(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def amount_bands(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each account's amount to collect beside its band."""
     rows = Tables(spark, tables_dir).read("portfolio").selectExpr(*ROW, "segment", "overdue_period")
     band = rules.amount_band("overdue_period", settings.low_amount, settings.high_amount)
     return rows.withColumn("amount_band", band)
 
 
-def priority_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def priority_history(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each account's priority in every snapshot, under this month's risks."""
     risks = Tables(spark, tables_dir).current("segment_risk")
     rows = accounts.add_risk(amount_bands(spark, tables_dir, settings), risks)
     return rows.selectExpr(*ROW, "risk", "amount_band", "work_priority")
 
 
-def promise_statuses(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def promise_statuses(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Where the promise of every logged attempt stands on the run date."""
     rows = Tables(spark, tables_dir).read("contacts").selectExpr("debtor_id", "promise_date")
     return add_promise_status(rows, settings.date_mode, literal(settings.run_date))
 
 
-def kept_promises(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def kept_promises(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether each of today's accounts counts as having kept an agreement, and on what grounds."""
     rows = accounts.contact_follow_up(spark, tables_dir, settings)
     return rows.selectExpr("member_id", "effective", "roll_state", "promise_kept")
 
 
-def recent_contacts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def recent_contacts(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether each debtor's last contact counts as recent."""
     rows = contact_summary(spark, tables_dir, settings).selectExpr("debtor_id", "last_contact")
     as_of, days = literal(settings.run_date), settings.recent_contact_days
     return rows.withColumn("recent_contact", rules.recent_contact("last_contact", as_of, days))
 
 
-def small_balances(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def small_balances(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether each account's balance is too small to chase."""
     rows = Tables(spark, tables_dir).read("portfolio").selectExpr(*ROW, "overdue_today")
     is_small = rules.small_balance("overdue_today", settings.small_balance_limit)
@@ -96,20 +120,26 @@ def worked_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("worked_flag", rules.worked_flag("response"))
 
 
-def tenure_history(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def tenure_history(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each account's joining day, the months derived from it and the band derived from those."""
     tables = Tables(spark, tables_dir)
     rows = accounts.add_tenure(_as_of_snapshots(tables), tables.read("enrolment"), settings)
     return rows.selectExpr(*ROW, "joined_on", "tenure_months", "tenure_band")
 
 
-def enrolment_months(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def enrolment_months(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The months from every joining, the latest or not, to the run date."""
     months = rules.tenure_months("date(joined_at)", literal(settings.run_date))
     return Tables(spark, tables_dir).read("enrolment").withColumn("tenure_months", months)
 
 
-def enrolment_bands(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def enrolment_bands(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The tenure band that every joining, the latest or not, would give."""
     rows = enrolment_months(spark, tables_dir, settings)
     return rows.withColumn("tenure_band", rules.tenure_band("tenure_months"))

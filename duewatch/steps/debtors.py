@@ -15,25 +15,33 @@ from duewatch.sources.tables import Tables
 _ORDERED_BY = [key.column for key in contacts.BEST_FIRST]
 
 
-def attempts_with_last_contact(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def attempts_with_last_contact(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every attempt beside its debtor's last contact, which one undated attempt makes unknown."""
     rows = _with_debtor_totals(_ranked(Tables(spark, tables_dir), settings))
     return rows.selectExpr("debtor_id", "contact_date", f"{contacts.LAST_CONTACT} AS last_contact")
 
 
-def attempts_with_count(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def attempts_with_count(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every attempt beside its debtor's count, which a response that is mapped twice inflates."""
     rows = _with_debtor_totals(_ranked(Tables(spark, tables_dir), settings))
     return rows.selectExpr("debtor_id", "response", "contact_count")
 
 
-def best_attempts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def best_attempts(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each debtor's best attempt, with the rank and day that made it the best."""
     tallies = contacts.tally_attempts(_ranked(Tables(spark, tables_dir), settings))
     return tallies.selectExpr("debtor_id", *(f"best.{name}" for name in _ORDERED_BY))
 
 
-def sorted_attempts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def sorted_attempts(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every attempt's place in the order from which best attempts are picked."""
     ordered = contacts.sort_attempts(_ranked(Tables(spark, tables_dir), settings))
     return ordered.selectExpr("sort_position", "debtor_id", *_ORDERED_BY)

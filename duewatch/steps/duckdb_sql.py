@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 from duewatch.audits.duckdb_sql import FUNNEL_OUTCOME
-from duewatch.functions.duckdb_sql import RUN_DATE, cut_day, date_value, id_value, promise_date_value
+from duewatch.functions.duckdb_sql import (
+    RUN_DATE,
+    cut_day,
+    date_value,
+    id_value,
+    promise_date_value,
+)
 from duewatch.plans import duckdb_sql as plans
 
 _ROW = "snapshot_date, member_id"

@@ -15,14 +15,18 @@ from duewatch.sources.tables import Tables
 ROW = ("snapshot_date", "member_id")
 
 
-def account_fall_days(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def account_fall_days(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every account's billing cut with the fall days that the calendar gives it."""
     tables = Tables(spark, tables_dir)
     rows = accounts.add_roll_state(tables.read("portfolio"), tables.read("cut_calendar"), settings)
     return rows.selectExpr(*ROW, "cut_day", "fall_day")
 
 
-def account_risks(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def account_risks(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every account's segment with the risks that this month's table gives it."""
     tables = Tables(spark, tables_dir)
     risks = tables.current("segment_risk")
@@ -36,27 +40,35 @@ def ranked_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rank_responses(tables.read("contacts"), tables.read("response_map"))
 
 
-def account_contacts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def account_contacts(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every account with the contact summary of each spelling of its id."""
     rows = Tables(spark, tables_dir).read("portfolio").selectExpr(*ROW)
     return lookup_join(rows, contact_summary(spark, tables_dir, settings), ["member_id"])
 
 
-def account_joinings(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def account_joinings(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every account with the day on which its member last joined."""
     tables = Tables(spark, tables_dir)
     rows = accounts.add_tenure(tables.read("portfolio"), tables.read("enrolment"), settings)
     return rows.selectExpr(*ROW, "joined_on")
 
 
-def account_profiles(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def account_profiles(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every account with each current profile row of its member."""
     tables = Tables(spark, tables_dir)
     rows = tables.read("portfolio").selectExpr(*ROW)
     return accounts.add_profile(rows, tables.current("profiles"), settings)
 
 
-def account_listings(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def account_listings(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether each account's member is on the two current eligibility lists."""
     tables = Tables(spark, tables_dir)
     lists = tables.current("list_revesta"), tables.current("list_acr")
@@ -64,7 +76,9 @@ def account_listings(spark: SparkSession, tables_dir: str, settings: Settings =
     return rows.selectExpr(*ROW, "in_revesta", "in_acr")
 
 
-def new_ledger_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def new_ledger_rows(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The rows that today's run would add to the ledger."""
     tables = Tables(spark, tables_dir)
     cohort = select_cohort(tables.current("portfolio"), settings)

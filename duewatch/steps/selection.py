@@ -23,12 +23,16 @@ PERSONAL_DETAILS = (
 )
 
 
-def workable_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def workable_rows(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The portfolio rows that pass the allow-lists for client type, status and campaign."""
     return select_workable(Tables(spark, tables_dir).read("portfolio"), settings)
 
 
-def cohort_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def cohort_rows(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The portfolio rows that qualify for the first-seen ledger."""
     return Tables(spark, tables_dir).read("portfolio").where(in_cohort(settings))
 
@@ -43,26 +47,34 @@ def without_personal_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).read("portfolio").drop(*PERSONAL_DETAILS)
 
 
-def headed_priorities(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def headed_priorities(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Today's priorities, with the three derived columns under their report headers."""
     headers = schemas.sheet_headers(["amount_band", "risk", "work_priority"], settings.organisation)
     return work_priorities(spark, tables_dir, settings).withColumnsRenamed(headers)
 
 
-def arranged_accounts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def arranged_accounts(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Accounts with their movement, and oldest concept and fall day last, as in the report."""
     calendar = Tables(spark, tables_dir).read("cut_calendar")
     accounts = add_roll_state(account_columns(spark, tables_dir), calendar, settings)
     return move_last(accounts, ["oldest_concept", "fall_day"])
 
 
-def ledger_teams(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def ledger_teams(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ledger's members with the one team that handles them all."""
     ledger = reassign_ledger(Tables(spark, tables_dir).read("ledger"), settings)
     return ledger.selectExpr("member_id", "first_seen", "team")
 
 
-def ledger_and_cohort(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def ledger_and_cohort(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ledger followed by today's whole cohort, whose rows have no ``first_seen`` yet."""
     tables = Tables(spark, tables_dir)
     cohort = select_cohort(tables.current("portfolio"), settings).drop("first_seen")

@@ -17,19 +17,25 @@ from duewatch.sources.outputs import OutputSet
 from duewatch.sources.tables import Tables
 
 
-def portfolio_sheet_rows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def portfolio_sheet_rows(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The typed rows of all portfolio workbooks, old ones included."""
     decoded = _decode_feed(Tables(spark, tables_dir), "portfolio", settings)
     return workbooks.typed_rows(decoded, schemas.PORTFOLIO_SHEET, "path", "sheet_row")
 
 
-def portfolio_sheet_texts(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def portfolio_sheet_texts(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The same rows as text, which shows what stood in a cell that typing turned into null."""
     decoded = _decode_feed(Tables(spark, tables_dir), "portfolio", settings)
     return workbooks.text_rows(decoded, schemas.PORTFOLIO_SHEET.names, "path", "sheet_row")
 
 
-def relief_sheet_cells(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def relief_sheet_cells(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The cells of the named sheet in all relief workbooks, old ones included."""
     return workbooks.placed_cells(_decode_feed(Tables(spark, tables_dir), "relief", settings))
 
@@ -53,7 +59,7 @@ def published_workable_rows(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish each snapshot's workable rows as a dated output, as reports are, and read them back."""
+    """Publish each snapshot's workable rows by date, as reports are, and read them back."""
     portfolio = Tables(spark, tables_dir).read("portfolio")
     root = f"{output_dir or scratch_folder(spark, 'workable')}/workable_rows"
     outputs = OutputSet(spark, root, portfolio.schema, "snapshot_date")

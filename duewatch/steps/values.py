@@ -35,22 +35,28 @@ def cut_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def debtor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged id beside the member id read from it."""
-    rows = read_values(Tables(spark, tables_dir).read("contacts"))
+    rows = read_values(Tables(spark, tables_dir).read("contacts"), "member_id")
     return rows.selectExpr("debtor_id", "member_id")
 
 
 def contact_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged contact and promise date beside the day read from it."""
-    rows = read_values(Tables(spark, tables_dir).read("contacts"))
-    return rows.selectExpr("debtor_id", "contact_date", "contact_day", "promise_date", "promise_day")
+    rows = read_values(Tables(spark, tables_dir).read("contacts"), "contact_day", "promise_day")
+    return rows.selectExpr(
+        "debtor_id", "contact_date", "contact_day", "promise_date", "promise_day"
+    )
 
 
 def joining_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every joining time beside its calendar day, which no time zone shifts."""
-    return Tables(spark, tables_dir).read("enrolment").selectExpr("*", "date(joined_at) AS joined_on")
+    return Tables(spark, tables_dir).read("enrolment").selectExpr(
+        "*", "date(joined_at) AS joined_on"
+    )
 
 
-def run_labels(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def run_labels(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """For every ledger row, the day of the month and the export of the run that added it."""
     ledger = Tables(spark, tables_dir).read("ledger")
     return ledger.selectExpr(
@@ -62,14 +68,18 @@ def run_labels(spark: SparkSession, tables_dir: str, settings: Settings = DEFAUL
     )
 
 
-def contact_ages(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def contact_ages(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How many days before the run date each logged attempt was made."""
-    rows = read_values(Tables(spark, tables_dir).read("contacts"))
+    rows = read_values(Tables(spark, tables_dir).read("contacts"), "contact_day")
     days_ago = f"datediff({literal(settings.run_date)}, contact_day)"
     return rows.selectExpr("debtor_id", "contact_day", f"{days_ago} AS days_ago")
 
 
-def capped_ages(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def capped_ages(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every account's age at the start of the month beside its capped age."""
     rows = Tables(spark, tables_dir).read("portfolio").selectExpr(*ROW, "age_initial")
     return rows.withColumn("age_capped", cap_value("age_initial", settings.age_cap))

@@ -59,14 +59,22 @@ class WorkbookArrivals(StreamingJob):
         return self._rejected.appended()
 
     def result(self) -> DataFrame:
-        return self._log.read().selectExpr(*_ATTEMPT, "copies", "files", "first_file.path AS first_path")
+        return self._log.read().selectExpr(
+            *_ATTEMPT, "copies", "files", "first_file.path AS first_path"
+        )
 
 
 def _tally(decoded: DataFrame) -> DataFrame:
     return (
         workbooks.text_rows(decoded, _ATTEMPT, "path", "modified_at")
         .groupBy(*_ATTEMPT)
-        .agg(*named(copies="count(*)", files="count(DISTINCT path)", first_file="min(struct(modified_at, path))"))
+        .agg(
+            *named(
+                copies="count(*)",
+                files="count(DISTINCT path)",
+                first_file="min(struct(modified_at, path))",
+            )
+        )
     )
 
 

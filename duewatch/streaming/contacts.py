@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from duewatch import schemas
 from duewatch.config import DEFAULT_SETTINGS, Settings
 from duewatch.functions.expressions import literal, named
-from duewatch.functions.parsing import promise_date_value
 from duewatch.functions.scalars import first_match
 from duewatch.operators.distinct import first_arrivals
 from duewatch.plans.attempts import flag_outcomes, read_values
@@ -88,8 +87,8 @@ class DailyActivity(ContactAggregate):
     keys = ("contact_day", "agent")
 
     def aggregate(self) -> DataFrame:
-        columns = ("debtor_id", "contact_date", "promise_date", "response", "agent", "logged_at")
-        attempts = read_values(first_arrivals(self.stream, *columns))
+        columns = ("contact_date", "promise_date", "response", "agent", "logged_at")
+        attempts = read_values(first_arrivals(self.stream, *columns), "contact_day", "promise_day")
         return (
             flag_outcomes(attempts, self.tables.read("response_map"))
             .groupBy(*self.keys)
@@ -118,10 +117,12 @@ class AgentSessions(ContactAggregate):
 
     def aggregate(self) -> DataFrame:
         staffed = self.stream.where("agent IS NOT NULL")
-        minutes = "bigint(unix_date(date(logged_at))) * 1440 + hour(logged_at) * 60 + minute(logged_at)"
+        hours = "bigint(unix_date(date(logged_at))) * 24 + hour(logged_at)"
+        minutes = f"({hours}) * 60 + minute(logged_at)"
         return (
-            first_arrivals(staffed, "agent", "logged_at", "promise_date")
-            .withColumn("promise_day", promise_date_value("promise_date"))
+            read_values(
+                first_arrivals(staffed, "agent", "logged_at", "promise_date"), "promise_day"
+            )
             .groupBy("agent", *named(slot=f"floor(({minutes}) / {self.gap_minutes})"))
             .agg(
                 *named(
@@ -140,7 +141,11 @@ class AgentSessions(ContactAggregate):
         return (
             slots.selectExpr("*", f"max(opened_at) {by_slot} AS session_start")
             .groupBy("agent", "session_start")
-            .agg(*named(session_end="max(last_at)", attempts="sum(attempts)", promises="sum(promises)"))
+            .agg(
+                *named(
+                    session_end="max(last_at)", attempts="sum(attempts)", promises="sum(promises)"
+                )
+            )
         )
 
 
@@ -170,7 +175,11 @@ class PromiseFollowUp(ContactAggregate):
             .where("member_id IS NOT NULL AND day IS NOT NULL")
             .selectExpr("*", f"{blocks} AS block")
             .groupBy(*self.keys)
-            .agg(*named(due=f"bit_or(if(is_due, {bit}, 0))", attempted=f"bit_or(if(is_due, 0, {bit}))"))
+            .agg(
+                *named(
+                    due=f"bit_or(if(is_due, {bit}, 0))", attempted=f"bit_or(if(is_due, 0, {bit}))"
+                )
+            )
         )
 
     def result(self) -> DataFrame:
@@ -186,7 +195,9 @@ class PromiseFollowUp(ContactAggregate):
         return (
             promises.selectExpr("*", f"{due_on} AS due_on")
             .withColumn("delay", delay)
-            .withColumn("follow_up", first_match([("delay > 0", "done"), (is_over, "missed")], "open"))
+            .withColumn(
+                "follow_up", first_match([("delay > 0", "done"), (is_over, "missed")], "open")
+            )
             .selectExpr("member_id", "due_on", "due_on + delay AS followed_up_on", "follow_up")
         )
 

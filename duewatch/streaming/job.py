@@ -56,7 +56,9 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().trigger(**trigger)
         cores = str(self.spark.sparkContext.defaultParallelism)
-        with temporary_defaults(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+        with temporary_defaults(
+            self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
+        ):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:

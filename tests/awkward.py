@@ -29,14 +29,31 @@ _PORTFOLIO_VALUES = {
     "region": [None, "CALI", "CALI ", "BOGOTA"],
     "zone": [None, "Z1", "Z2"],
     "client_type": [None, "Solo Cliente", "Mixto (Asociado/Cliente)", *["Solo Asociado"] * 6],
-    "cut_text": [None, "", "15", " 20.0", "4e9", "Al 5 del Mes", "Al 05 del Mes", "Al 05 del Mes\nAl 20 del Mes"],
+    "cut_text": [
+        None,
+        "",
+        "15",
+        " 20.0",
+        "4e9",
+        "Al 5 del Mes",
+        "Al 05 del Mes",
+        "Al 05 del Mes\nAl 20 del Mes",
+    ],
     "status": [None, "Retirado", "Inactivo", "Receso", *["Activo Normal"] * 5],
     "age_initial": _AGES,
     "age_today": _AGES,
     "collected": _AMOUNTS,
     "overdue_period": _AMOUNTS,
     "overdue_today": _AMOUNTS,
-    "campaign": [None, "MORA 0 CR", "MORA 0 CR", "MORA 1 CR", "OTRA", "REG CALI", *["CSS MORA 2"] * 3],
+    "campaign": [
+        None,
+        "MORA 0 CR",
+        "MORA 0 CR",
+        "MORA 1 CR",
+        "OTRA",
+        "REG CALI",
+        *["CSS MORA 2"] * 3,
+    ],
     "auto_debit": [None, "SI", "NO"],
     "stated_tenure": [None, -2.0, 0.0, 3.5, 40.0],
     "member_age": [None, 0, 25, 60, 130],
@@ -67,10 +84,14 @@ def awkward_rows(seed: int) -> dict[str, list]:
     def typed_date() -> str | None:
         day = date(2025, 7, 18) - timedelta(days=int(chance.expovariate(1 / 15)))
         readable = [f"{day:%d/%m/%Y}"] * 20 + [f"{day.day}/{day.month}/{day.year} 10:00"]
-        return pick([*readable, f"{day:%d-%m-%Y}", pick([None, "", "31/02/2025", "45843", str(day)])])
+        return pick(
+            [*readable, f"{day:%d-%m-%Y}", pick([None, "", "31/02/2025", "45843", str(day)])]
+        )
 
     def contact() -> dict:
-        started = pick([datetime(2025, 4, 30, 22), datetime(2025, 6, 30, 20), datetime(2025, 7, 14, 8)])
+        started = pick(
+            [datetime(2025, 4, 30, 22), datetime(2025, 6, 30, 20), datetime(2025, 7, 14, 8)]
+        )
         return {
             "debtor_id": "7" if chance.random() < 1 / 3 else typed_id(pick([*MEMBERS, 500, 501])),
             "contact_date": typed_date(),
@@ -80,7 +101,9 @@ def awkward_rows(seed: int) -> dict[str, list]:
             "reason": pick([None, None, "", "OLVIDO", "SALUD", "VIAJE", "olvido"]),
             "agent": pick([None, "", "ana", "Ana"]),
             "note": pick([None, "", "sin trabajo 🙂", "n" * 200, "n" * 199 + "m"]),
-            "logged_at": started + timedelta(minutes=15 * chance.randrange(180), microseconds=pick([0, 0, 1])),
+            "logged_at": started + timedelta(
+                minutes=15 * chance.randrange(180), microseconds=pick([0, 0, 1])
+            ),
         }
 
     def deliveries(size: int, *columns: list) -> list:
@@ -88,24 +111,46 @@ def awkward_rows(seed: int) -> dict[str, list]:
         return with_repeats([(*map(pick, columns), day) for day in days for _ in range(size)])
 
     def member_row(member: int | None, **dated: date) -> dict:
-        return {name: pick(values) for name, values in _PORTFOLIO_VALUES.items()} | {"member_id": member, **dated}
+        picked = {name: pick(values) for name, values in _PORTFOLIO_VALUES.items()}
+        return {**picked, "member_id": member, **dated}
 
-    joinings = [datetime(2025, 7, 15, 23) - timedelta(days=n) for n in (-1, 0, 29, 30, 209, 210, 400, 1500, 9000)]
+    joinings = [
+        datetime(2025, 7, 15, 23) - timedelta(days=n)
+        for n in (-1, 0, 29, 30, 209, 210, 400, 1500, 9000)
+    ]
     return {
         "portfolio": with_repeats(
-            [member_row(pick(MEMBERS), snapshot_date=day) for day in SNAPSHOT_DATES for _ in range(70)]
+            [
+                member_row(pick(MEMBERS), snapshot_date=day)
+                for day in SNAPSHOT_DATES
+                for _ in range(70)
+            ]
         ),
         "ledger": with_repeats(
-            [member_row(pick([*MEMBERS, 500]), first_seen=pick([date(2025, 1, 9), date(2025, 8, 1)])) for _ in range(12)]
+            [
+                member_row(
+                    pick([*MEMBERS, 500]), first_seen=pick([date(2025, 1, 9), date(2025, 8, 1)])
+                )
+                for _ in range(12)
+            ]
         ),
         "contacts": with_repeats([contact() for _ in range(900)]),
         "response_map": with_repeats(
-            [(pick(_RESPONSES), pick([None, 1, 2, 2]), *chance.choices([None, 0, 0, 1], k=3)) for _ in range(10)]
+            [
+                (pick(_RESPONSES), pick([None, 1, 2, 2]), *chance.choices([None, 0, 0, 1], k=3))
+                for _ in range(10)
+            ]
         ),
         "cut_calendar": [(5, 15), (5, 15), (15, 16), (20, 3), (20, 31), (20, None), (None, 30)],
-        "segment_risk": deliveries(8, _SEGMENTS, [None, "Riesgo Alto", "Riesgo alto", "Riesgo medio", "Riesgo bajo"]),
+        "segment_risk": deliveries(
+            8, _SEGMENTS, [None, "Riesgo Alto", "Riesgo alto", "Riesgo medio", "Riesgo bajo"]
+        ),
         "list_revesta": deliveries(20, [None, None, *MEMBERS]),
         "list_acr": deliveries(15, MEMBERS[1:]),
-        "enrolment": with_repeats([(typed_id(pick(MEMBERS)), pick([None, *joinings])) for _ in range(50)]),
-        "profiles": deliveries(40, [typed_id(member) for member in MEMBERS], [None, "", "Joven", "JOVEN"]),
+        "enrolment": with_repeats(
+            [(typed_id(pick(MEMBERS)), pick([None, *joinings])) for _ in range(50)]
+        ),
+        "profiles": deliveries(
+            40, [typed_id(member) for member in MEMBERS], [None, "", "Joven", "JOVEN"]
+        ),
     }

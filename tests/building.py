@@ -35,17 +35,23 @@ def account(member_id: int | None, **values: object) -> dict:
 
 def newly_delinquent(member_id: int | None, **values: object) -> dict:
     """A row that qualifies for the ledger. It also serves as a row of the opening ledger."""
-    return account(member_id, **{"campaign": "MORA 0 CR", "first_seen": date(2025, 1, 10), **values})
+    return account(
+        member_id, **{"campaign": "MORA 0 CR", "first_seen": date(2025, 1, 10), **values}
+    )
 
 
-def attempt(debtor_id: str | None, contact_date: str | None = "10/07/2025", **values: object) -> dict:
+def attempt(
+    debtor_id: str | None, contact_date: str | None = "10/07/2025", **values: object
+) -> dict:
     logged_at = datetime(2025, 7, 10, 9)
     return {"debtor_id": debtor_id, "contact_date": contact_date, "logged_at": logged_at, **values}
 
 
 def arrow_table(columns: StructType, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows given by name or by position; columns left out are null."""
-    named = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(named, to_arrow_schema(columns))
 
 

@@ -39,7 +39,9 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def database_url(spark: SparkSession) -> str:
     """The embedded database that ships with Spark; it needs no server and keeps no log."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     return "jdbc:derby:memory:members;create=true"
 
 

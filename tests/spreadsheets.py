@@ -35,20 +35,26 @@ def workbook(sheets: dict[str, Iterable[Sequence]], shared: bool = True) -> byte
         return f't="s"><v>{len(strings) - 1}</v>'
 
     def row(number: int, values: Sequence) -> str:
-        cells = (f'<c r="{_letters(n)}{number}" {cell(v)}</c>' for n, v in enumerate(values) if v is not None)
+        cells = (
+            f'<c r="{_letters(n)}{number}" {cell(v)}</c>'
+            for n, v in enumerate(values)
+            if v is not None
+        )
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     parts, tabs, links = {}, [], []
     for index, (name, rows) in enumerate(sheets.items()):
         part = f"worksheets/sheet{len(sheets) - index}.xml"
         body = "".join(row(number, values) for number, values in enumerate(rows, 1))
-        parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        data = f"<sheetData>{body}</sheetData>"
+        parts[f"xl/{part}"] = f'<worksheet xmlns="{_MAIN}">{data}</worksheet>'
         tabs.append(f'<sheet name={quoteattr(name)} sheetId="{index + 1}" r:id="link{index}"/>')
         links.append(("worksheet", part))
     if shared:
         parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'
         links.append(("sharedStrings", "/xl/sharedStrings.xml"))
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><sheets>{"".join(tabs)}</sheets></workbook>'
+    listed = f"<sheets>{''.join(tabs)}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}">{listed}</workbook>'
     parts["xl/_rels/workbook.xml.rels"] = _links(links)
     parts["_rels/.rels"] = _links([("officeDocument", "xl/workbook.xml")])
 
@@ -96,6 +102,9 @@ def _letters(index: int) -> str:
 
 
 def _links(links: list[tuple[str, str]]) -> str:
-    items = (f'<Relationship Id="link{n}" Type="{_LINK}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+    items = (
+        f'<Relationship Id="link{n}" Type="{_LINK}/{kind}" Target="{to}"/>'
+        for n, (kind, to) in enumerate(links)
+    )
     namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
     return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'

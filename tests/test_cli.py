@@ -19,7 +19,9 @@ def run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _master: spark)
 
     def run_command(*arguments):
-        cli.main([*map(str, arguments), "--output", str(tmp_path / "out"), "--run-date", "2025-07-15"])
+        cli.main(
+            [*map(str, arguments), "--output", str(tmp_path / "out"), "--run-date", "2025-07-15"]
+        )
 
     return run_command
 
@@ -31,31 +33,56 @@ def test_the_daily_job_runs_on_workbooks_and_a_database_alone(spark, tmp_path, r
         "drops/contacts/log": contact_sheet(*rows["contacts"]),
         "drops/revesta/list": sheet(["Cedula"], [1]),
         "drops/acr/list": sheet(["ASO_IDENTIFICACION"], [2]),
-        "drops/profile/all": sheet(["strIdentificacion", "strAgrupacionPerfil"], *(row[:2] for row in rows["profiles"])),
+        "drops/profile/all": sheet(
+            ["strIdentificacion", "strAgrupacionPerfil"], *(row[:2] for row in rows["profiles"])
+        ),
         "ledger": portfolio_sheet(*rows["ledger"]),
         "cut_calendar": sheet(["Dia_Corte", "Caida"], *rows["cut_calendar"]),
-        "segment_risk": sheet(["Segmentacion", "Riesgo"], *(row[:2] for row in rows["segment_risk"])),
-        "response_map": sheet(["RESPUESTA", "Prioridad", "Contacto", "Contacto Directo", "Efectivo"], *rows["response_map"]),
+        "segment_risk": sheet(
+            ["Segmentacion", "Riesgo"], *(row[:2] for row in rows["segment_risk"])
+        ),
+        "response_map": sheet(
+            ["RESPUESTA", "Prioridad", "Contacto", "Contacto Directo", "Efectivo"],
+            *rows["response_map"],
+        ),
     }
     for name, content in workbooks.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / f"{name}.xlsx").write_bytes(content)
-    frame(spark, "ID string, JOINED timestamp_ntz", rows["enrolment"]).write.jdbc(database_url, "MEMBERS")
+    joinings = frame(spark, "ID string, JOINED timestamp_ntz", rows["enrolment"])
+    joinings.write.jdbc(database_url, "MEMBERS")
     database = tmp_path / "database.json"
-    database.write_text(json.dumps({"url": database_url, "table": "MEMBERS", "columns": ["ID", "JOINED"]}))
-
-    locations = [f"--location={name}={tmp_path}/{name}.xlsx" for name in workbooks if "/" not in name]
-    run("daily", "--tables", tmp_path, "--drop-folders", tmp_path / "drops/*", "--database", database, "--export", *locations)
+    database.write_text(
+        json.dumps({"url": database_url, "table": "MEMBERS", "columns": ["ID", "JOINED"]})
+    )
+
+    locations = [
+        f"--location={name}={tmp_path}/{name}.xlsx" for name in workbooks if "/" not in name
+    ]
+    run(
+        "daily",
+        "--tables",
+        tmp_path,
+        "--drop-folders",
+        tmp_path / "drops/*",
+        "--database",
+        database,
+        "--export",
+        *locations,
+    )
 
     published = dated_reports(spark, str(tmp_path / "out")).latest()
     assert rows_of(published, *example.CHECKED_COLUMNS) == example.report_rows(example.BY_CALENDAR)
     assert list(tmp_path.glob("out/export/report-15-07-2025/*/*.csv"))
 
 
-def test_a_job_runs_under_a_settings_file_and_saves_its_result(spark, awkward_tables, tmp_path, run):
+def test_a_job_runs_under_a_settings_file_and_saves_its_result(
+    spark, awkward_tables, tmp_path, run
+):
     (tmp_path / "policy.json").write_text('{"age_cap": 2}')
     run("run", "capped_ages", "--tables", awkward_tables, "--settings", tmp_path / "policy.json")
-    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "capped_ages")).selectExpr("max(age_capped)")) == [(2,)]
+    saved = spark.read.parquet(str(tmp_path / "out" / "capped_ages"))
+    assert rows_of(saved.selectExpr("max(age_capped)")) == [(2,)]
 
 
 def test_a_stream_catches_up(awkward_tables, run, capsys):
@@ -65,7 +92,11 @@ def test_a_stream_catches_up(awkward_tables, run, capsys):
 
 @pytest.mark.parametrize(
     ("policy", "message"),
-    [('{"lo_amount": 1}', "unknown settings: lo_amount"), ('{"low_amount": 1e9}', "below high_amount"), ("{", "cannot read")],
+    [
+        ('{"lo_amount": 1}', "unknown settings: lo_amount"),
+        ('{"low_amount": 1e9}', "below high_amount"),
+        ("{", "cannot read"),
+    ],
 )
 def test_bad_settings_are_refused(tmp_path, run, capsys, policy, message):
     (tmp_path / "policy.json").write_text(policy)

@@ -46,7 +46,9 @@ def test_the_worked_example(spark, example_tables, job, expected):
     assert rows_of(result, *example.CHECKED_COLUMNS) == example.report_rows(expected)
 
 
-def test_a_restart_between_the_two_writes_gives_the_same_ledger_and_report(spark, example_tables, tmp_path, monkeypatch):
+def test_a_restart_between_the_two_writes_gives_the_same_ledger_and_report(
+    spark, example_tables, tmp_path, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(report, "build_report", stop)
         report.daily_report(spark, example_tables, SETTINGS, str(tmp_path))
@@ -61,14 +63,23 @@ def test_a_restart_between_the_two_writes_gives_the_same_ledger_and_report(spark
 
 def test_a_rerun_replaces_only_its_own_date(spark, example_tables, tmp_path):
     yesterday = date(2025, 7, 14)
-    for settings in (Settings(yesterday), SETTINGS, Settings(TODAY, report_campaigns=("REG CALI",))):
+    for settings in (
+        Settings(yesterday),
+        SETTINGS,
+        Settings(TODAY, report_campaigns=("REG CALI",)),
+    ):
         report.daily_report(spark, example_tables, settings, str(tmp_path))
     published = report.dated_reports(spark, str(tmp_path)).latest()
     assert rows_of(published.groupBy("report_date").count()) == [(yesterday, 5), (TODAY, 2)]
 
 
 def test_the_policy_comes_from_the_settings(spark, example_tables):
-    policy = {"statuses": ["Retirado"], "one_bill_assignee": "O'Hara", "low_amount": 1, "high_amount": 150000}
+    policy = {
+        "statuses": ["Retirado"],
+        "one_bill_assignee": "O'Hara",
+        "low_amount": 1,
+        "high_amount": 150000,
+    }
     result = build(spark, example_tables, Settings.from_mapping(TODAY, policy))
     expected = [(3, "O'Hara", "Monto Alto"), (4, "assignee_2", "Monto Medio"), (7, None, None)]
     assert rows_of(result, "member_id", "assignee", "amount_band") == expected
@@ -80,7 +91,12 @@ def test_equal_rows_collapse_before_profiles_repeat_them(spark, tmp_path):
         portfolio=[account(7, cut_text="5"), account(7, cut_text="5"), account(8)],
         cut_calendar=[(5, 6), (5, 6)],
         segment_risk=[(None, None, TODAY), (None, "Riesgo bajo", TODAY)],
-        contacts=[attempt("7"), attempt("007", response=""), attempt("8", response="A"), attempt("08", response="B")],
+        contacts=[
+            attempt("7"),
+            attempt("007", response=""),
+            attempt("8", response="A"),
+            attempt("08", response="B"),
+        ],
         profiles=[("7", "P", TODAY), ("7.0", "P", TODAY), ("7", "P", TODAY)],
     )
     expected = [*[(7, "SIN_GESTION", "P")] * 3, (8, "A", None), (8, "B", None)]
@@ -104,7 +120,9 @@ def test_null_ids_match_unless_switched_off(spark, tmp_path):
 
 def test_further_calendar_columns_pass_through(spark, example_tables):
     inputs = report.todays_inputs(Tables(spark, example_tables), SETTINGS)
-    inputs = replace(inputs, cut_calendar=inputs.cut_calendar.selectExpr("*", "cut_day * 2 AS `grace days`"))
+    inputs = replace(
+        inputs, cut_calendar=inputs.cut_calendar.selectExpr("*", "cut_day * 2 AS `grace days`")
+    )
     result = report.build_report(inputs, SETTINGS)
     assert result.columns[25:28] == ["cut_day", "grace days", "cut_passed"]
     assert rows_of(result.where("member_id = 1"), "grace days") == [(10,)]
@@ -114,7 +132,10 @@ def test_further_calendar_columns_pass_through(spark, example_tables):
     ("spoil", "message"),
     [
         (lambda table: table.drop("zone"), "portfolio has no column zone"),
-        (lambda table: table.withColumn("age_today", F.lit("1")), "age_today is string, expected int"),
+        (
+            lambda table: table.withColumn("age_today", F.lit("1")),
+            "age_today is string, expected int",
+        ),
     ],
 )
 def test_a_wrong_schema_is_an_error(spark, example_tables, tmp_path, spoil, message):
@@ -132,7 +153,9 @@ def test_a_backfill_resumes_with_the_missing_days(spark, tmp_path, monkeypatch):
         account(2, snapshot_date=third),
     ]
     contacts = [attempt("1", "01/07/2025", logged_at=datetime(2025, 7, 3))]
-    inputs = ReportInputs.from_tables(Tables(spark, write_tables(tmp_path, portfolio=snapshots, contacts=contacts)))
+    inputs = ReportInputs.from_tables(
+        Tables(spark, write_tables(tmp_path, portfolio=snapshots, contacts=contacts))
+    )
     build_reports, built = backfill.build_reports, []
 
     def build_or_stop(inputs, ledger, days, settings):
@@ -151,13 +174,36 @@ def test_a_backfill_resumes_with_the_missing_days(spark, tmp_path, monkeypatch):
 
 def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
     # Names made up to trip a CSV writer.
-    names = [" a ", '"', '""', 'a"b,c', "\\", '\\"', "l1\nl2", "l1\r\nl2\r", "\n", " ", "#x", "null", "ñ😀" * 40_000, "\ufeffb", "\tz\0"]
-    rows = [account(2**63 - 1 - n, member_name=name, collected=0.1 * 7**n) for n, name in enumerate(names)]
-    built = build(spark, write_tables(tmp_path, portfolio=[*rows, account(1, member_name=""), account(None)]))
+    names = [
+        " a ",
+        '"',
+        '""',
+        'a"b,c',
+        "\\",
+        '\\"',
+        "l1\nl2",
+        "l1\r\nl2\r",
+        "\n",
+        " ",
+        "#x",
+        "null",
+        "ñ😀" * 40_000,
+        "\ufeffb",
+        "\tz\0",
+    ]
+    rows = [
+        account(2**63 - 1 - n, member_name=name, collected=0.1 * 7**n)
+        for n, name in enumerate(names)
+    ]
+    built = build(
+        spark, write_tables(tmp_path, portfolio=[*rows, account(1, member_name=""), account(None)])
+    )
     report.export_report(built, str(tmp_path), SETTINGS)
     exported = report.export_report(built, str(tmp_path), SETTINGS)
 
-    expected = ordered(("report-15-07-2025", *(None if v == "" else v for v in row)) for row in rows_of(built))
+    expected = ordered(
+        ("report-15-07-2025", *(None if v == "" else v for v in row)) for row in rows_of(built)
+    )
     assert rows_of(exported) == expected
 
     newest = max((tmp_path / "export" / "report-15-07-2025").iterdir())
@@ -167,4 +213,8 @@ def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
             records += csv.DictReader(text)
     assert sorted(record["NOMBRE ASOCIADO"] for record in records) == sorted([*names, "", ""])
     headers = list(records[0])
-    assert (len(headers), headers[19], headers[-1]) == (54, "TELÉFONO  OFICINA", "strAgrupacionPerfil")
+    assert (len(headers), headers[19], headers[-1]) == (
+        54,
+        "TELÉFONO  OFICINA",
+        "strAgrupacionPerfil",
+    )

@@ -30,7 +30,11 @@ def cohort(spark, day, *rows):
 
 
 def test_members_are_added_once_and_never_updated(spark, ledger):
-    ledger.add(cohort(spark, MONDAY, newly_delinquent(1, age_today=5), *[newly_delinquent(2)] * 2, account(3)))
+    ledger.add(
+        cohort(
+            spark, MONDAY, newly_delinquent(1, age_today=5), *[newly_delinquent(2)] * 2, account(3)
+        )
+    )
     tuesday = cohort(spark, TUESDAY, newly_delinquent(2, age_today=5), newly_delinquent(None))
     for rerun in (tuesday, tuesday, tuesday.limit(0)):
         ledger.add(rerun)
@@ -50,7 +54,11 @@ def test_a_failed_save_loses_nothing(spark, ledger):
     ledger.add(cohort(spark, MONDAY, newly_delinquent(2)))
     tuesday = cohort(spark, TUESDAY, newly_delinquent(3))
     with pytest.raises(PySparkException, match="stopped"):
-        ledger.add(tuesday.repartition(2).withColumn("zone", F.expr("string(raise_error('stopped' || member_id))")))
+        ledger.add(
+            tuesday.repartition(2).withColumn(
+                "zone", F.expr("string(raise_error('stopped' || member_id))")
+            )
+        )
     assert rows_of(ledger.rows(), "member_id") == [(1,), (2,)]
     ledger.add(tuesday)
     assert rows_of(ledger.rows(), "member_id") == [(1,), (2,), (3,)]
@@ -65,7 +73,11 @@ def test_a_backfill_equals_daily_updates(spark, awkward_tables, tmp_path):
     tables = Tables(spark, awkward_tables)
     daily = SavedLedger(str(tmp_path), tables.read("ledger"))
     for day in SNAPSHOT_DATES:
-        daily.add(select_cohort(tables.read("portfolio").where(F.col("snapshot_date") == day), Settings(day)))
+        daily.add(
+            select_cohort(
+                tables.read("portfolio").where(F.col("snapshot_date") == day), Settings(day)
+            )
+        )
     expected = rows_of(daily.rows())
     assert rows_of(ledger_backfill(spark, awkward_tables)) == expected
     assert rows_of(ledger_backfill(spark, awkward_tables, output_dir=str(tmp_path))) == expected

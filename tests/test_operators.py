@@ -36,24 +36,34 @@ def test_lookup_matches_null_and_repeats_rows(spark):
 
 def test_folded_lookup_restores_every_copy(spark):
     copies = {(1, "a"): 20_001, (1, None): 2, (None, "n"): 10_000, (9, "unused"): 5}
-    lookup = frame(spark, "id long, label string", [row for row, n in copies.items() for _ in range(n)])
+    lookup = frame(
+        spark, "id long, label string", [row for row, n in copies.items() for _ in range(n)]
+    )
     joined = joins.lookup_join_folded(ids(spark, 1, 1, 2, None), lookup, ["id"])
     counts = [(1, "a", 40_002), (1, None, 4), (2, None, 1), (None, "n", 10_000)]
     assert rows_of(joined.groupBy("id", "label").count()) == counts
 
 
 def test_anti_join_keeps_repeats_and_knows_null(spark):
-    assert rows_of(joins.without_keys(ids(spark, 1, 2, 2, None), ids(spark, 1, 1, None), ["id"])) == [(2,), (2,)]
+    kept = joins.without_keys(ids(spark, 1, 2, 2, None), ids(spark, 1, 1, None), ["id"])
+    assert rows_of(kept) == [(2,), (2,)]
 
 
 def test_flags_never_repeat_a_row_and_are_never_null(spark):
     lists = {"first": ids(spark, 1, 1, None), "empty": ids(spark)}
     flagged = joins.flag_listed(ids(spark, 1, 2, 2, None), lists, ["id"], ("SI", "NO"))
-    assert rows_of(flagged) == [(1, "SI", "NO"), (2, "NO", "NO"), (2, "NO", "NO"), (None, "SI", "NO")]
+    assert rows_of(flagged) == [
+        (1, "SI", "NO"),
+        (2, "NO", "NO"),
+        (2, "NO", "NO"),
+        (None, "SI", "NO"),
+    ]
 
 
 def test_append_matches_names_and_refuses_text_for_numbers(spark):
-    first, second = frame(spark, "a int, b int", [(1, 2)]), frame(spark, "c string, b long", [("x", 3)])
+    first, second = frame(spark, "a int, b int", [(1, 2)]), frame(
+        spark, "c string, b long", [("x", 3)]
+    )
     assert rows_of(columns.append_by_name(first, second)) == [(1, 2, None), (None, 3, "x")]
     with pytest.raises(columns.SchemaError, match="kinds: b"):
         columns.append_by_name(first, frame(spark, "b string", [("3",)]))
@@ -95,17 +105,24 @@ def test_comparable_rows_order_like_a_sort_with_nulls_last(spark, kind, values):
 def hot_groups(size=600):
     """Rows of (group, value), with a third of them in the null group."""
     chance = random.Random(3)
-    return [(chance.choice([None, None, "a", "b", "c", f"g{n}"]), chance.randrange(200)) for n in range(size)]
+    return [
+        (chance.choice([None, None, "a", "b", "c", f"g{n}"]), chance.randrange(200))
+        for n in range(size)
+    ]
 
 
 def by_group(rows):
-    return {group: sorted(v for g, v in rows if g == group) for group in {group for group, _ in rows}}
+    return {
+        group: sorted(v for g, v in rows if g == group) for group in {group for group, _ in rows}
+    }
 
 
 def test_numbering_runs_through_ranges(spark, many_ranges):
     rows = hot_groups()
     table = frame(spark, "g string, v int", rows)
-    expected = [(g, v, n) for g, values in by_group(rows).items() for n, v in enumerate(values[::-1], 1)]
+    expected = [
+        (g, v, n) for g, values in by_group(rows).items() for n, v in enumerate(values[::-1], 1)
+    ]
     assert rows_of(ordering.number_rows(table, ["g"], descending("v"), "n")) == ordered(expected)
     overall = [(*row, n) for n, row in enumerate(ordered(rows), 1)]
     assert rows_of(ordering.number_rows(table, [], ascending("g", "v"), "n")) == overall
@@ -113,8 +130,14 @@ def test_numbering_runs_through_ranges(spark, many_ranges):
 
 def test_running_totals_run_through_ranges(spark, many_ranges):
     rows = hot_groups()
-    totals = ordering.running_totals(frame(spark, "g string, v int", rows), ["g"], ascending("v"), total="v")
-    expected = [(g, *pair) for g, vs in by_group(rows).items() for pair in zip(vs, accumulate(vs), strict=True)]
+    totals = ordering.running_totals(
+        frame(spark, "g string, v int", rows), ["g"], ascending("v"), total="v"
+    )
+    expected = [
+        (g, *pair)
+        for g, vs in by_group(rows).items()
+        for pair in zip(vs, accumulate(vs), strict=True)
+    ]
     assert rows_of(totals) == ordered(expected)
 
 
@@ -122,15 +145,21 @@ def test_quantiles_are_exact(spark, many_ranges):
     rows = [(group, value / 7) for group, value in hot_groups()]
     levels = {"least": 0.0, "low": 0.25, "odd": 0.613, "most": 1.0}
     counts = cumulative_counts(frame(spark, "g string, v double", [*rows, ("a", None)]), ["g"], "v")
-    expected = [(g, *np.quantile(vs, list(levels.values())).tolist()) for g, vs in by_group(rows).items()]
+    expected = [
+        (g, *np.quantile(vs, list(levels.values())).tolist()) for g, vs in by_group(rows).items()
+    ]
     assert_same_rows(rows_of(counts.groupBy("g").agg(*named(**quantiles("v", levels)))), expected)
 
 
 def test_as_of_joins_treat_the_same_day_as_before(spark):
     days = [date(2025, 7, day) for day in range(1, 6)]
-    history = frame(spark, "member_id long, snapshot_date date", [(1, days[1]), (1, days[3]), (2, days[0])])
+    history = frame(
+        spark, "member_id long, snapshot_date date", [(1, days[1]), (1, days[3]), (2, days[0])]
+    )
     events = frame(spark, "member_id long, day date", [(1, day) for day in days])
-    joined = asof.first_after(asof.last_on_or_before(events, history, "day", "before"), history, "day", "after")
+    joined = asof.first_after(
+        asof.last_on_or_before(events, history, "day", "before"), history, "day", "after"
+    )
     nearest = joined.selectExpr("day(day)", "day(before.snapshot_date)", "day(after.snapshot_date)")
     assert rows_of(nearest) == [(1, None, 2), (2, 2, 4), (3, 2, 4), (4, 4, None), (5, 4, None)]
 
@@ -140,5 +169,12 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     star = [(1000, n) for n in range(1001, 1200)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-2, -1)]
     links = frame(spark, "node long, other long", [*chain, *star, *ring, (5000, 5000)])
-    found = by_group([(component, node) for node, component in rows_of(connected_components(links))])
-    assert sorted(found.values()) == [[-3, -2, -1], list(range(301)), list(range(1000, 1200)), [5000]]
+    found = by_group(
+        [(component, node) for node, component in rows_of(connected_components(links))]
+    )
+    assert sorted(found.values()) == [
+        [-3, -2, -1],
+        list(range(301)),
+        list(range(1000, 1200)),
+        [5000],
+    ]

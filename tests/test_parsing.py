@@ -17,20 +17,26 @@ from tests.building import frame
 
 
 def read(spark, parser, texts):
-    return dict(frame(spark, "text string", [(text,) for text in texts]).select("text", parser("text")).collect())
+    return dict(frame(spark, "text string", zip(texts)).select("text", parser("text")).collect())
 
 
 def test_id_values(spark):
     expected = {
-        **dict.fromkeys(["7", "007", " 7 ", "+7", "7.", "7.0", "7e0", "70e-1", ".7E1", "0" * 40 + "7"], 7),
+        **dict.fromkeys(
+            ["7", "007", " 7 ", "+7", "7.", "7.0", "7e0", "70e-1", ".7E1", "0" * 40 + "7"], 7
+        ),
         **dict.fromkeys(["0", "-0", "0.000", ".0", "0e99999999999"], 0),
         "-7": -7,
         "1e3": 1000,
         "9007199254740993": 2**53 + 1,
         "9223372036854775807.0": 2**63 - 1,
         "-9223372036854775808": -(2**63),
-        **dict.fromkeys([None, "", " ", ".", "-", "x", "7e", "e7", "1.234.567", "7 7", "7d", "0x7", "٧"]),
-        **dict.fromkeys(["7\n", "\t7", "NaN", "Infinity", "12.5", "7." + "0" * 50 + "1", "0." + "9" * 50]),
+        **dict.fromkeys(
+            [None, "", " ", ".", "-", "x", "7e", "e7", "1.234.567", "7 7", "7d", "0x7", "٧"]
+        ),
+        **dict.fromkeys(
+            ["7\n", "\t7", "NaN", "Infinity", "12.5", "7." + "0" * 50 + "1", "0." + "9" * 50]
+        ),
         **dict.fromkeys(["9223372036854775808", "1e19", "1e99999999999", "1e-99999999999"]),
     }
     assert read(spark, parsing.id_value, expected) == expected
@@ -43,10 +49,18 @@ def exact_id(text):
     return int(value) if value.denominator == 1 and -(2**63) <= value < 2**63 else None
 
 
-NEAR_NUMERALS = st.from_regex(r" ?[+-]?[0019]{0,20}(\.[0005]{0,3})?([eE][+-]?[012]?[0-9]?)? ?", fullmatch=True)
+NEAR_NUMERALS = st.from_regex(
+    r" ?[+-]?[0019]{0,20}(\.[0005]{0,3})?([eE][+-]?[012]?[0-9]?)? ?", fullmatch=True
+)
 
 
-@settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
+)
 @given(st.lists(NEAR_NUMERALS, min_size=100, max_size=100, unique=True))
 def test_id_values_agree_with_exact_arithmetic(spark, texts):
     assert read(spark, parsing.id_value, texts) == {text: exact_id(text) for text in texts}
@@ -55,16 +69,24 @@ def test_id_values_agree_with_exact_arithmetic(spark, texts):
 def test_numbers_must_fit_their_type(spark):
     whole = {"3.0": 3, "2147483647": 2**31 - 1, "2147483648": None, "2.5": None}
     assert read(spark, parsing.int_value, whole) == whole
-    real = {"-1.5e2": -150.0, ".5": 0.5, **dict.fromkeys([None, "1e999", "NaN", "1,5", "5f", "dos"])}
+    real = {
+        "-1.5e2": -150.0,
+        ".5": 0.5,
+        **dict.fromkeys([None, "1e999", "NaN", "1,5", "5f", "dos"]),
+    }
     assert read(spark, parsing.number_value, real) == real
 
 
 def test_dates_are_day_first_and_must_be_real(spark):
     expected = {
-        **dict.fromkeys(["5/7/2025", "05/07/2025 10:00", "05/07/20251", "05/07/2025\nx"], date(2025, 7, 5)),
+        **dict.fromkeys(
+            ["5/7/2025", "05/07/2025 10:00", "05/07/20251", "05/07/2025\nx"], date(2025, 7, 5)
+        ),
         "29/02/2024": date(2024, 2, 29),
         "10/10/1582": date(1582, 10, 10),
-        **dict.fromkeys([None, "", "45843", "2025/07/05", "05-07-2025", " 05/07/2025", "5/7/25", "005/7/2025"]),
+        **dict.fromkeys(
+            [None, "", "45843", "2025/07/05", "05-07-2025", " 05/07/2025", "5/7/25", "005/7/2025"]
+        ),
         **dict.fromkeys(["31/02/2025", "29/02/1500", "00/07/2025", "01/13/2025", "01/01/0000"]),
     }
     assert read(spark, parsing.date_value, expected) == expected
@@ -83,22 +105,49 @@ def test_cut_days(spark):
         "Del 01 Al 05 del Mes": 5,
         "Al 05 del Mes o\nAl 20 del Mes.": 20,
         " 15 ": 15,
-        **dict.fromkeys([None, "Al 5 del Mes", "al 05 del mes", "Al 005 del Mes", "Sin corte", "4e9"]),
+        **dict.fromkeys(
+            [None, "Al 5 del Mes", "al 05 del mes", "Al 005 del Mes", "Sin corte", "4e9"]
+        ),
     }
     assert read(spark, parsing.cut_day, expected) == expected
 
 
 def test_phone_placeholders_are_no_numbers(spark):
-    expected = {"(555) 01-00": "5550100", "0000001": "0000001", **dict.fromkeys([None, "555010", "777 7777"])}
+    expected = {
+        "(555) 01-00": "5550100",
+        "0000001": "0000001",
+        **dict.fromkeys([None, "555010", "777 7777"]),
+    }
     assert read(spark, parsing.phone_number, expected) == expected
 
 
 def test_literals_survive_any_characters(spark):
-    values = ["it's", "back\\slash\\", "${env:HOME}", "año\n😀", date(2025, 7, 15), 1e22, -0.1, 7, True, None]
-    assert list(spark.range(1).select(*(F.expr(literal(value)) for value in values)).first()) == values
+    values = [
+        "it's",
+        "back\\slash\\",
+        "${env:HOME}",
+        "año\n😀",
+        date(2025, 7, 15),
+        1e22,
+        -0.1,
+        7,
+        True,
+        None,
+    ]
+    parsed = spark.range(1).select(*(F.expr(literal(value)) for value in values))
+    assert list(parsed.first()) == values
 
 
 def test_row_digests_tell_apart_rows_that_concatenate_alike(spark):
-    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("-", None), (None, "-"), ("1:a", None), ("a", "-")]
+    rows = [
+        ("a", None),
+        (None, "a"),
+        ("a", ""),
+        ("", "a"),
+        ("-", None),
+        (None, "-"),
+        ("1:a", None),
+        ("a", "-"),
+    ]
     digests = frame(spark, "x string, y string", rows * 2).select(row_digest(["x", "y"]))
     assert digests.distinct().count() == len(rows)

@@ -20,7 +20,9 @@ def check(spark):
     """Assert that a column gives the expected value for each row of arguments."""
 
     def assert_values(column, columns, expected):
-        expected = {key if isinstance(key, tuple) else (key,): value for key, value in expected.items()}
+        expected = {
+            key if isinstance(key, tuple) else (key,): value for key, value in expected.items()
+        }
         rows = frame(spark, columns, expected).withColumn("result", column).collect()
         assert {row[:-1]: row.result for row in rows} == expected
 
@@ -44,7 +46,11 @@ def expected_state(passed, initial, today):
 def test_roll_state_for_every_pair_of_ages(check):
     ages = [None, -(2**31), *range(-1, 10), 2**31 - 1]
     grid = {case: expected_state(*case) for case in product([True, False, None], ages, ages)}
-    check(rules.roll_state("passed", "initial", "today"), "passed boolean, initial int, today int", grid)
+    check(
+        rules.roll_state("passed", "initial", "today"),
+        "passed boolean, initial int, today int",
+        grid,
+    )
 
 
 def test_cut_passes_on_its_fall_day(check):
@@ -63,7 +69,13 @@ def test_amount_bands_include_both_thresholds_in_the_outer_bands(check):
 
 def test_work_priority_for_every_pair_of_labels(check):
     bands = ["Monto Alto", "Monto Medio", "Monto Bajo", None]
-    levels = {"Riesgo Alto": "112-", "Riesgo medio": "123-", "Riesgo bajo": "233-", "Riesgo alto": "----", None: "----"}
+    levels = {
+        "Riesgo Alto": "112-",
+        "Riesgo medio": "123-",
+        "Riesgo bajo": "233-",
+        "Riesgo alto": "----",
+        None: "----",
+    }
     expected = {
         (risk, band): None if level == "-" else f"Prioridad {level}"
         for risk, row in levels.items()
@@ -75,8 +87,20 @@ def test_work_priority_for_every_pair_of_labels(check):
 @pytest.mark.parametrize(
     ("mode", "statuses"),
     [
-        (DateMode.CALENDAR, ["Promesa rota", "Promesa Hoy", "Promesa Hoy", "Promesa pendiente", None]),
-        (DateMode.TEXT, ["Promesa pendiente", "Promesa pendiente", "Promesa Hoy", "Promesa rota", "Promesa rota"]),
+        (
+            DateMode.CALENDAR,
+            ["Promesa rota", "Promesa Hoy", "Promesa Hoy", "Promesa pendiente", None],
+        ),
+        (
+            DateMode.TEXT,
+            [
+                "Promesa pendiente",
+                "Promesa pendiente",
+                "Promesa Hoy",
+                "Promesa rota",
+                "Promesa rota",
+            ],
+        ),
     ],
 )
 def test_promise_status(spark, mode, statuses):
@@ -107,8 +131,16 @@ def test_only_a_debt_can_be_small(check):
 
 
 def test_a_blank_response_is_not_work(check):
-    check(rules.worked_flag("response"), "response string", {None: 0, "": 0, "SIN_GESTION": 0, " ": 1, "X": 1})
-    check(scalars.fill_blank("response", "none"), "response string", {None: "none", "": "none", " ": " "})
+    check(
+        rules.worked_flag("response"),
+        "response string",
+        {None: 0, "": 0, "SIN_GESTION": 0, " ": 1, "X": 1},
+    )
+    check(
+        scalars.fill_blank("response", "none"),
+        "response string",
+        {None: "none", "": "none", " ": " "},
+    )
 
 
 def test_tenure_months_go_down_to_the_whole_period(check):
@@ -130,7 +162,9 @@ def test_tenure_outside_every_band_is_the_oldest(check):
 
 def test_null_is_neither_capped_nor_a_second_choice(check):
     check(scalars.cap_value("age", 4), "age int", {3: 3, 4: 4, 5: 4, None: None})
-    check(scalars.choose_if("age = 1", "one", "other"), "age int", {1: "one", 2: "other", None: None})
+    check(
+        scalars.choose_if("age = 1", "one", "other"), "age int", {1: "one", 2: "other", None: None}
+    )
 
 
 def test_the_first_true_rule_wins(check):

@@ -25,7 +25,9 @@ def test_an_edition_counts_only_when_complete(spark, tmp_path):
     table = OutputTable(spark, str(root), pairs(spark).schema)
     assert rows_of(table.latest()) == []
     table.publish(pairs(spark, ("a", 1)))
-    unmarked = pairs(spark, ("half", 0)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = pairs(spark, ("half", 0)).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(str(root / "edition=0000000002-stopped"))
     assert rows_of(table.latest()) == [("a", 1)]
 
@@ -52,7 +54,10 @@ def test_a_set_replaces_the_named_values_even_by_nothing(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("combine", "expected"),
-    [(None, [("a", None), ("b", 5), (None, 4)]), ({"value": "sum(value)"}, [("a", 3), ("b", 5), (None, 7)])],
+    [
+        (None, [("a", None), ("b", 5), (None, 4)]),
+        ({"value": "sum(value)"}, [("a", 3), ("b", 5), (None, 7)]),
+    ],
 )
 def test_a_change_log_folds_across_compactions(spark, tmp_path, combine, expected):
     log = ChangeLog(spark, str(tmp_path), pairs(spark).schema, ["key"], combine, compact_every=2)
@@ -76,7 +81,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 JOININGS = [
-    *((n, str(n % 20), datetime(2020, 1, 1) + timedelta(days=37 * n, microseconds=n)) for n in range(40)),
+    *(
+        (n, str(n % 20), datetime(2020, 1, 1) + timedelta(days=37 * n, microseconds=n))
+        for n in range(40)
+    ),
     (41, "007", datetime(2025, 3, 9, 23, 59)),
     (None, "7.0", None),
     (43, None, datetime(1970, 1, 1)),
@@ -91,7 +99,9 @@ def joinings_url(spark, database_url):
     return database_url
 
 
-@pytest.mark.parametrize(("split_on", "tasks"), [(None, 1), ("SERIAL", 4), ("JOINED", 4), ("JOINED_DAY", 4)])
+@pytest.mark.parametrize(
+    ("split_on", "tasks"), [(None, 1), ("SERIAL", 4), ("JOINED", 4), ("JOINED_DAY", 4)]
+)
 def test_a_fetch_returns_each_row_once_however_it_is_split(spark, joinings_url, split_on, tasks):
     source = DatabaseTable(joinings_url, "JOININGS", split_on=split_on, connections=4)
     enrolment = extract_enrolment(spark, source, ["IDENT", "JOINED"])
@@ -101,7 +111,9 @@ def test_a_fetch_returns_each_row_once_however_it_is_split(spark, joinings_url,
 
 def test_all_spellings_of_an_id_share_their_latest_joining(spark):
     latest = keep_latest_joining(frame(spark, "enrolment", [row[1:] for row in JOININGS]))
-    found = rows_of(latest.where("member_id <=> 7 OR member_id IS NULL"), "joined_at", "source_rows")
+    found = rows_of(
+        latest.where("member_id <=> 7 OR member_id IS NULL"), "joined_at", "source_rows"
+    )
     assert found == [(datetime(1970, 1, 1), 2), (datetime(2025, 3, 9, 23, 59), 4)]
 
 

@@ -36,7 +36,9 @@ def stop_after_next_save(job, monkeypatch):
         publish(*arguments)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="InterruptedError"
+    ):
         patch.setattr(OutputTable, "publish", publish_and_stop)
         job.catch_up()
 
@@ -58,10 +60,13 @@ def stop_after_next_save(job, monkeypatch):
 )
 def test_three_batches_with_a_restart_and_a_replay(spark, tmp_path, monkeypatch, kind, statement):
     def restarted():
-        return kind(Tables(spark, str(tmp_path)), output_dir=str(tmp_path / "out"), files_per_batch=1)
+        return kind(
+            Tables(spark, str(tmp_path)), output_dir=str(tmp_path / "out"), files_per_batch=1
+        )
 
     first, *later = ARRIVALS[kind.source]
-    for table, rows in {"response_map": ROWS["response_map"], "ledger": ROWS["ledger"], kind.source: first}.items():
+    at_start = {"response_map": ROWS["response_map"], "ledger": ROWS["ledger"], kind.source: first}
+    for table, rows in at_start.items():
         deliver(tmp_path, table, rows)
     restarted().catch_up()
     for rows in later:
@@ -76,12 +81,19 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
     nine = datetime(2025, 7, 1, 9)
     half_past, ten = nine + timedelta(minutes=30), nine + timedelta(minutes=60)
     just_too_late = ten + timedelta(minutes=30, microseconds=1)
-    deliver(tmp_path, "contacts", [attempt("1", agent="a", logged_at=at) for at in (nine, ten, just_too_late)])
+    deliver(
+        tmp_path,
+        "contacts",
+        [attempt("1", agent="a", logged_at=at) for at in (nine, ten, just_too_late)],
+    )
     job = contacts.AgentSessions(Tables(spark, str(tmp_path)))
     assert job.catch_up().count() == 3
 
     deliver(tmp_path, "contacts", [attempt("1", agent="a", logged_at=half_past)])
-    assert rows_of(job.catch_up()) == [("a", nine, ten, 3, 0), ("a", just_too_late, just_too_late, 1, 0)]
+    assert rows_of(job.catch_up()) == [
+        ("a", nine, ten, 3, 0),
+        ("a", just_too_late, just_too_late, 1, 0),
+    ]
 
 
 def test_follow_ups_count_for_every_due_day_of_a_block(spark, tmp_path):
@@ -89,18 +101,28 @@ def test_follow_ups_count_for_every_due_day_of_a_block(spark, tmp_path):
     for member in range(65 * 5):
         due = date(2025, 3, 1) + timedelta(days=member // 5)
         called = due + timedelta(days=member % 5)
-        rows += [attempt(str(member), f"{called:%d/%m/%Y}"), attempt(str(member), None, promise_date=f"{due:%d-%m-%Y}")]
-        expected.append((member, due, called, "done") if member % 5 in (1, 2, 3) else (member, due, None, "missed"))
+        rows += [
+            attempt(str(member), f"{called:%d/%m/%Y}"),
+            attempt(str(member), None, promise_date=f"{due:%d-%m-%Y}"),
+        ]
+        expected.append(
+            (member, due, called, "done") if 1 <= member % 5 <= 3 else (member, due, None, "missed")
+        )
     result = contacts.stream_promise_follow_up(spark, write_tables(tmp_path, contacts=rows))
     assert rows_of(result) == expected
 
 
 def test_promises_are_judged_by_the_run_date_of_the_reader(spark, tmp_path):
-    rows = [attempt("1", "16/07/2025", promise_date="14/07/2025"), attempt("2", promise_date="12/07/2025")]
+    rows = [
+        attempt("1", "16/07/2025", promise_date="14/07/2025"),
+        attempt("2", promise_date="12/07/2025"),
+    ]
     tables_dir, output_dir = write_tables(tmp_path, contacts=rows), str(tmp_path / "out")
     today = contacts.stream_promise_follow_up(spark, tables_dir, Settings(TODAY), output_dir)
     assert rows_of(today, "member_id", "follow_up") == [(1, "open"), (2, "open")]
-    tomorrow = contacts.stream_promise_follow_up(spark, tables_dir, Settings(date(2025, 7, 16)), output_dir)
+    tomorrow = contacts.stream_promise_follow_up(
+        spark, tables_dir, Settings(date(2025, 7, 16)), output_dir
+    )
     assert rows_of(tomorrow, "member_id", "follow_up") == [(1, "done"), (2, "missed")]
 
 
@@ -108,10 +130,17 @@ def test_overlapping_workbooks_merge_in_any_order_of_arrival(spark, tmp_path, mo
     def restarted():
         return WorkbookArrivals(Tables(spark, str(tmp_path)), output_dir=str(tmp_path / "out"))
 
-    deliver(tmp_path, "workbooks", [dropped("a/contacts/late.xlsx", contact_sheet(attempt("1"), attempt("1")), 9)])
+    deliver(
+        tmp_path,
+        "workbooks",
+        [dropped("a/contacts/late.xlsx", contact_sheet(attempt("1"), attempt("1")), 9)],
+    )
     restarted().catch_up()
     early = dropped("b/contacts/early.xlsx", contact_sheet(attempt("1"), attempt(None)), 7)
-    others = [dropped("b/contacts/cut.xlsx", b""), dropped("b/acr/x.xlsx", contact_sheet(attempt("2")))]
+    others = [
+        dropped("b/contacts/cut.xlsx", b""),
+        dropped("b/acr/x.xlsx", contact_sheet(attempt("2"))),
+    ]
     deliver(tmp_path, "workbooks", [early, *others])
     stop_after_next_save(restarted(), monkeypatch)
 

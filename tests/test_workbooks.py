@@ -14,7 +14,15 @@ from duewatch.sources.tables import Tables
 from duewatch.steps import storage
 from tests.building import TODAY, account, attempt, write_tables
 from tests.comparing import assert_matches_sql, ordered, rows_of, sample_tables
-from tests.spreadsheets import RawCell, contact_sheet, dropped, headed_rows, portfolio_sheet, sheet, workbook
+from tests.spreadsheets import (
+    RawCell,
+    contact_sheet,
+    dropped,
+    headed_rows,
+    portfolio_sheet,
+    sheet,
+    workbook,
+)
 
 
 def rejected(spark, folder):
@@ -23,18 +31,28 @@ def rejected(spark, folder):
 
 def test_the_newest_workbook_is_chosen_by_time_and_then_path(spark, tmp_path):
     hours = {"a.xlsx": 1, "c.xlsx": 2, "b.XLSX": 2, "d.csv": 3, "~$b.xlsx": 4}
-    files = [*(dropped(f"o/acr/{name}", b"", hour) for name, hour in hours.items()), dropped("p/acr/x.txt", b"")]
+    files = [
+        *(dropped(f"o/acr/{name}", b"", hour) for name, hour in hours.items()),
+        dropped("p/acr/x.txt", b""),
+    ]
     tables_dir = write_tables(tmp_path, workbooks=files)
     newest = ingestion.newest_workbook_per_folder(spark, tables_dir)
     assert rows_of(newest, "workbook_count", "path") == [(0, None), (3, "o/acr/b.XLSX")]
 
 
 def test_the_newest_file_on_disk(spark, tmp_path):
-    for seconds, name in [(1, "a.xlsx"), (2, "b.XLSX"), (2, "bb.xlsx"), (3, "c.csv"), (4, "~$a.xlsx")]:
+    for seconds, name in [
+        (1, "a.xlsx"),
+        (2, "b.XLSX"),
+        (2, "bb.xlsx"),
+        (3, "c.csv"),
+        (4, "~$a.xlsx"),
+    ]:
         (tmp_path / name).write_bytes(portfolio_sheet(account(1, zone=name)))
         os.utime(tmp_path / name, (seconds, seconds))
     assert workbooks.newest_path(spark, str(tmp_path), ".xlsx").endswith("/b.XLSX")
-    assert rows_of(ingestion.read_latest_snapshots(spark, str(tmp_path), Settings(TODAY)), "zone") == [("b.XLSX",)]
+    snapshot = ingestion.read_latest_snapshots(spark, str(tmp_path), Settings(TODAY))
+    assert rows_of(snapshot, "zone") == [("b.XLSX",)]
     with pytest.raises(FileNotFoundError):
         workbooks.newest_path(spark, str(tmp_path), ".parquet")
 
@@ -46,10 +64,25 @@ def test_every_workbook_gets_a_verdict(spark, tmp_path):
         "o/revesta/empty.xlsx": (b"", "damaged", None, None),
         "o/revesta/cut.xlsx": (good[:-40], "damaged", None, None),
         "o/revesta/flipped.xlsx": (good[:80] + bytes(30) + good[110:], "damaged", None, None),
-        "o/revesta/bad_xml.xlsx": (sheet(["Cedula"], [1], [RawCell("><v>")]), "damaged", None, None),
-        "o/revesta/bad_string.xlsx": (sheet(["Cedula"], [RawCell('t="s"><v>9</v>')]), "damaged", None, None),
+        "o/revesta/bad_xml.xlsx": (
+            sheet(["Cedula"], [1], [RawCell("><v>")]),
+            "damaged",
+            None,
+            None,
+        ),
+        "o/revesta/bad_string.xlsx": (
+            sheet(["Cedula"], [RawCell('t="s"><v>9</v>')]),
+            "damaged",
+            None,
+            None,
+        ),
         "o/revesta/low_header.xlsx": (sheet([], ["Cedula"]), "missing_headers", "Cedula", 1),
-        "o/profile/misspelt.xlsx": (sheet(["stridentificacion"]), "missing_headers", "strAgrupacionPerfil|strIdentificacion", 0),
+        "o/profile/misspelt.xlsx": (
+            sheet(["stridentificacion"]),
+            "missing_headers",
+            "strAgrupacionPerfil|strIdentificacion",
+            0,
+        ),
         "o/relief/misnamed.xlsx": (workbook({"Data Simulador": []}), "missing_sheet", None, None),
         "o/other/any.xlsx": (good, "ok", None, 2),
     }
@@ -59,12 +92,19 @@ def test_every_workbook_gets_a_verdict(spark, tmp_path):
     assert rows_of(verdicts) == ordered((path, *verdict) for path, (_, *verdict) in files.items())
 
 
-def test_a_portfolio_comes_back_whatever_its_column_order_and_string_storage(spark, awkward_tables, tmp_path):
+def test_a_portfolio_comes_back_whatever_its_column_order_and_string_storage(
+    spark, awkward_tables, tmp_path
+):
     columns = schemas.PORTFOLIO_SHEET.names
     rows = Tables(spark, awkward_tables).read("portfolio").toArrow().to_pylist()
     files = [
-        dropped("a/portfolio/new.xlsx", workbook({"Data": headed_rows(columns, rows), "Notes": [["x"]]})),
-        dropped("b/portfolio/new.xlsx", workbook({"Data": headed_rows(columns[::-1], rows)}, shared=False)),
+        dropped(
+            "a/portfolio/new.xlsx", workbook({"Data": headed_rows(columns, rows), "Notes": [["x"]]})
+        ),
+        dropped(
+            "b/portfolio/new.xlsx",
+            workbook({"Data": headed_rows(columns[::-1], rows)}, shared=False),
+        ),
     ]
 
     def cell(value):
@@ -80,7 +120,9 @@ def test_a_portfolio_comes_back_whatever_its_column_order_and_string_storage(spa
 
 
 def test_no_older_file_stands_in_for_a_rejected_one(spark, tmp_path):
-    without_team = headed_rows(schemas.PORTFOLIO_SHEET.names[:-1], [account("007", age_today="dos", member_age=2.5)])
+    without_team = headed_rows(
+        schemas.PORTFOLIO_SHEET.names[:-1], [account("007", age_today="dos", member_age=2.5)]
+    )
     files = [
         dropped("a/portfolio/old.xlsx", portfolio_sheet(account(1)), hour=1),
         dropped("a/portfolio/new.xlsx", b"cut off", hour=2),
@@ -90,16 +132,20 @@ def test_no_older_file_stands_in_for_a_rejected_one(spark, tmp_path):
     tables_dir = write_tables(tmp_path, workbooks=files)
     for _ in range(2):
         loaded = ingestion.ingest_portfolio_workbooks(spark, tables_dir, output_dir=str(tmp_path))
-    assert rows_of(loaded, "member_id", "age_today", "member_age", "team") == [(7, None, None, None)]
+    columns = ("member_id", "age_today", "member_age", "team")
+    assert rows_of(loaded, *columns) == [(7, None, None, None)]
     listed = [("a/portfolio/new.xlsx", "damaged"), ("c/portfolio", "no_workbook")]
     assert rejected(spark, tmp_path / "portfolio_workbooks") == listed
 
     assert rows_of(storage.portfolio_sheet_rows(spark, tables_dir), "member_id") == [(1,), (7,)]
-    assert rows_of(storage.portfolio_sheet_texts(spark, tables_dir), "age_today") == [("1",), ("dos",)]
+    texts = storage.portfolio_sheet_texts(spark, tables_dir)
+    assert rows_of(texts, "age_today") == [("1",), ("dos",)]
 
 
 def test_contact_cells_stay_text(spark, tmp_path):
-    rich = RawCell('t="inlineStr"><is><r><t> NO </t></r><r><t>CONTESTA</t></r><rPh><t>x</t></rPh></is>')
+    rich = RawCell(
+        't="inlineStr"><is><r><t> NO </t></r><r><t>CONTESTA</t></r><rPh><t>x</t></rPh></is>'
+    )
     cells = {
         "007": "007",
         7: "7",
@@ -113,7 +159,14 @@ def test_contact_cells_stay_text(spark, tmp_path):
         RawCell('t="str"><f>A1</f><v> result </v>'): "result",
         RawCell("><f>1+1</f>"): None,
     }
-    twice_headed = [[*row, second] for row, second in zip(headed_rows(schemas.CONTACT_SHEET.names, [attempt("left")]), ["identificacion_deudor", "right"], strict=True)]
+    twice_headed = [
+        [*row, second]
+        for row, second in zip(
+            headed_rows(schemas.CONTACT_SHEET.names, [attempt("left")]),
+            ["identificacion_deudor", "right"],
+            strict=True,
+        )
+    ]
     files = [
         dropped("a/contacts/1.xlsx", contact_sheet(*map(attempt, cells))),
         dropped("a/contacts/2.xlsx", sheet(*twice_headed), hour=9),
@@ -124,22 +177,34 @@ def test_contact_cells_stay_text(spark, tmp_path):
 
 def test_member_lists_share_one_id_column(spark, tmp_path):
     files = [
-        dropped("a/revesta/x.xlsx", sheet(["Cedula", "strAgrupacionPerfil"], [1, "ignored"], ["x"])),
+        dropped(
+            "a/revesta/x.xlsx", sheet(["Cedula", "strAgrupacionPerfil"], [1, "ignored"], ["x"])
+        ),
         dropped("a/acr/x.xlsx", sheet(["ASO_IDENTIFICACION"], ["002"])),
-        dropped("a/profile/x.xlsx", sheet(["strAgrupacionPerfil", "strIdentificacion"], ["P", "3.0"])),
+        dropped(
+            "a/profile/x.xlsx", sheet(["strAgrupacionPerfil", "strIdentificacion"], ["P", "3.0"])
+        ),
         dropped("b/acr/x.xlsx", sheet(["ASO_IDENTIFICACION"])),
     ]
     loaded = ingestion.ingest_member_lists(spark, write_tables(tmp_path, workbooks=files))
-    expected = [("acr", 2, None), ("profile", 3, "P"), ("revesta", 1, None), ("revesta", None, None)]
+    expected = [
+        ("acr", 2, None),
+        ("profile", 3, "P"),
+        ("revesta", 1, None),
+        ("revesta", None, None),
+    ]
     assert rows_of(loaded, "feed", "member_id", "profile_group") == expected
 
 
 def test_the_named_sheet_keeps_each_cells_place(spark, tmp_path):
-    offers = workbook({"Notas": [["n"], [1]], "DATA SIMULADOR": [["A", None, "C"], [], [None, 1.5, False]]})
+    offers = workbook(
+        {"Notas": [["n"], [1]], "DATA SIMULADOR": [["A", None, "C"], [], [None, 1.5, False]]}
+    )
     files = [dropped("a/relief/x.xlsx", offers), dropped("b/relief/x.xlsx", sheet(["A"], [1]))]
     tables_dir = write_tables(tmp_path, workbooks=files)
     expected = [("a/relief/x.xlsx", 3, 2, None, "1.5"), ("a/relief/x.xlsx", 3, 3, "C", "FALSE")]
-    assert rows_of(ingestion.ingest_named_sheet(spark, tables_dir, output_dir=str(tmp_path))) == expected
+    loaded = ingestion.ingest_named_sheet(spark, tables_dir, output_dir=str(tmp_path))
+    assert rows_of(loaded) == expected
     assert rejected(spark, tmp_path / "relief_sheets") == [("b/relief/x.xlsx", "missing_sheet")]
     assert rows_of(storage.relief_sheet_cells(spark, tables_dir)) == expected
 
@@ -147,7 +212,9 @@ def test_the_named_sheet_keeps_each_cells_place(spark, tmp_path):
 def test_a_bad_lookup_workbook_is_an_error(spark, tmp_path):
     (tmp_path / "cuts.xlsx").write_bytes(sheet(["Dia_Corte", "Caída"], [5, 6]))
     with pytest.raises(SchemaError, match="Caida"):
-        ingestion.read_kept_workbook(spark, str(tmp_path / "cuts.xlsx"), "cut_calendar", Settings(TODAY))
+        ingestion.read_kept_workbook(
+            spark, str(tmp_path / "cuts.xlsx"), "cut_calendar", Settings(TODAY)
+        )
 
 
 def test_the_report_from_workbooks_equals_that_from_their_loaded_rows(spark, tmp_path):
@@ -164,7 +231,9 @@ def test_the_report_from_workbooks_equals_that_from_their_loaded_rows(spark, tmp
         contacts=loaded(ingestion.ingest_contact_workbooks),
         list_revesta=[row for row in lists if row["feed"] == "revesta"],
         list_acr=[row for row in lists if row["feed"] == "acr"],
-        profiles=[{**row, "member_id": str(row["member_id"])} for row in lists if row["feed"] == "profile"],
+        profiles=[
+            {**row, "member_id": str(row["member_id"])} for row in lists if row["feed"] == "profile"
+        ],
         **{name: Tables(spark, source).read(name).toArrow().to_pylist() for name in kept},
     )
     report = ingestion.daily_report_from_workbooks(spark, source)
