@@ -7,18 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.functions.expressions import named
 from duewatch.functions.scalars import first_match
 from duewatch.operators.asof import first_after, last_on_or_before
+from duewatch.operators.joins import lookup_join
 from duewatch.plans.attempts import attempts_per_day, read_values
 from duewatch.sources.tables import Tables
 
 
 def check_promises(contacts: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Each promise with the last balance known when it was made and the first after it fell due."""
-    promises = (
-        read_values(contacts.where("promise_date IS NOT NULL"))
-        .selectExpr("member_id", "contact_day AS made_on", "promise_day AS due_on")
-        .where("member_id IS NOT NULL AND due_on >= made_on")
-        .distinct()
-    )
+    promises = _promises(contacts).drop("agent").distinct()
     balances = (
         portfolio.where("member_id IS NOT NULL AND overdue_today IS NOT NULL")
         .groupBy("member_id", "snapshot_date")
@@ -42,6 +38,41 @@ def check_promises(contacts: DataFrame, portfolio: DataFrame) -> DataFrame:
     )
 
 
+def rate_collectors(contacts: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Per collector, the share of checkable promises after which the balance fell.
+
+    ``reliability`` is the lower end of that share's 95% Wilson interval, so that a few lucky
+    promises do not put a collector on top.
+    """
+    taken = _promises(contacts.where("agent IS NOT NULL")).distinct()
+    outcomes = check_promises(contacts, portfolio)
+    z = 1.96
+    margin = f"{z} * sqrt(reduced * (1 - reduced_share) + {z * z / 4}D)"
+    return (
+        lookup_join(taken, outcomes, ["member_id", "made_on", "due_on"])
+        .groupBy("agent")
+        .agg(
+            *named(
+                promises="count(*)",
+                checked="count_if(outcome <> 'unknown')",
+                reduced="count_if(outcome = 'reduced')",
+            )
+        )
+        .selectExpr("*", "try_divide(reduced, checked) AS reduced_share")
+        .selectExpr(
+            "*", f"(reduced + {z * z / 2}D - {margin}) / (checked + {z * z}D) AS reliability"
+        )
+    )
+
+
+def _promises(contacts: DataFrame) -> DataFrame:
+    return (
+        read_values(contacts.where("promise_date IS NOT NULL"))
+        .selectExpr("member_id", "contact_day AS made_on", "promise_day AS due_on", "agent")
+        .where("member_id IS NOT NULL AND due_on >= made_on")
+    )
+
+
 def attribute_effort(contacts: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Monthly effort by the campaign that the member was last seen in on the attempt's day."""
     campaigns = (
@@ -73,6 +104,12 @@ def promise_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_promises(tables.read("contacts"), tables.read("portfolio"))
 
 
+def collector_promise_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whose promises turn into payments, since counting promises alone rewards empty ones."""
+    tables = Tables(spark, tables_dir)
+    return rate_collectors(tables.read("contacts"), tables.read("portfolio"))
+
+
 def contact_effort_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts per month and campaign, each under the campaign the member was in at the time."""
     tables = Tables(spark, tables_dir)

@@ -10,7 +10,14 @@ from duewatch.functions.duckdb_sql import (
     id_value,
     promise_date_value,
 )
-from duewatch.plans.duckdb_sql import DAILY_REPORT, IN_COHORT, TODAY, priority
+from duewatch.plans.duckdb_sql import (
+    BACKFILLED_LEDGER_ROWS,
+    DAILY_REPORT,
+    IN_COHORT,
+    REPORT_BACKFILL,
+    TODAY,
+    priority,
+)
 
 _REPORT = f"(FROM ({DAILY_REPORT}) WHERE member_id IS NOT NULL)"
 _ACCOUNTS = "(SELECT DISTINCT * FROM portfolio)"
@@ -273,3 +280,32 @@ FROM {_DATED_ATTEMPTS} c
 ASOF LEFT JOIN (SELECT member_id, snapshot_date, min(campaign) AS campaign FROM portfolio
     GROUP BY 1, 2) p ON c.member_id = p.member_id AND contact_day >= snapshot_date
 GROUP BY 1, 2, 3"""
+
+COLLECTOR_PROMISE_RELIABILITY = f"""
+SELECT agent, count(*) AS promises, count(*) FILTER (outcome <> 'unknown') AS checked,
+    count(*) FILTER (outcome = 'reduced') AS reduced, reduced / nullif(checked, 0) AS reduced_share,
+    (reduced_share + 1.96 ** 2 / (2 * checked)
+        - 1.96 * sqrt(reduced_share * (1 - reduced_share) / checked + (1.96 / (2 * checked)) ** 2))
+        / (1 + 1.96 ** 2 / checked) AS reliability
+FROM (SELECT DISTINCT agent, member_id, contact_day AS made_on, promise_day AS due_on
+    FROM {ATTEMPTS} WHERE agent IS NOT NULL)
+JOIN ({PROMISE_OUTCOMES}) USING (member_id, made_on, due_on) GROUP BY agent"""
+
+LEDGER_RESPONSE_TIMES = f"""
+SELECT l.member_id, first_seen, ({RUN_DATE} - first_seen)::INT AS days_in_ledger,
+    (min(contact_day) - first_seen)::INT AS days_to_attempt,
+    (min(contact_day) FILTER (is_direct) - first_seen)::INT AS days_to_direct
+FROM ({BACKFILLED_LEDGER_ROWS}) l LEFT JOIN {FLAGGED_ATTEMPTS} c
+    ON l.member_id = c.member_id AND contact_day BETWEEN first_seen AND {RUN_DATE}
+WHERE l.member_id IS NOT NULL GROUP BY 1, 2"""
+
+REPORT_CHANGES = f"""
+WITH labels AS MATERIALIZED (
+    SELECT member_id, field, label,
+        (SELECT count(*) FROM {_CALENDAR} WHERE snapshot_date > report_date) AS days_back
+    FROM (FROM ({REPORT_BACKFILL}) WHERE member_id IS NOT NULL) UNPIVOT (label FOR field IN (
+        campaign, assignee, roll_state, work_priority, promise_status, recent_contact))),
+latest AS (SELECT member_id, field, label FROM labels WHERE days_back = 0),
+earlier AS (SELECT member_id, field, label FROM labels WHERE days_back = 1)
+SELECT *, 'gained' AS change_type FROM (FROM latest EXCEPT FROM earlier)
+UNION ALL SELECT *, 'lost' FROM (FROM earlier EXCEPT FROM latest)"""

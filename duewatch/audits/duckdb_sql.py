@@ -143,3 +143,15 @@ SELECT member_id, count(*) AS report_rows,
     (SELECT count(*) FROM profiled p WHERE p.member_id = r.member_id) AS profile_rows,
     count(DISTINCT [fall_day]) AS fall_days, count(DISTINCT [risk]) AS risks
 FROM ({plans.DAILY_REPORT}) r WHERE member_id IS NOT NULL GROUP BY member_id HAVING count(*) > 1"""
+
+_STATED_TENURES = f"""(
+    SELECT member_id, max(stated_tenure) AS stated_tenure
+    FROM {TODAY} WHERE member_id IS NOT NULL GROUP BY 1)"""
+
+TENURE_BAND_AUDIT = f"""
+SELECT member_id, stated_tenure, joined_on, tenure_months, tenure_band,
+    CASE WHEN joined_on IS NULL THEN 'no_joining' WHEN joined_on > {RUN_DATE} THEN 'future_joining'
+        WHEN joined_on > {RUN_DATE} - 30 THEN 'first_month'
+        WHEN abs(tenure_months * 30 / 365.25 - stated_tenure) > 1 THEN 'differs_from_stated'
+    END AS doubt
+FROM {plans.with_tenure(plans.dated(_STATED_TENURES))} WHERE doubt IS NOT NULL"""

@@ -11,6 +11,7 @@ from duewatch.functions.scalars import first_match
 from duewatch.operators.distinct import count_copies
 from duewatch.operators.joins import lookup_join
 from duewatch.plans import report
+from duewatch.plans.accounts import add_tenure
 from duewatch.plans.ledger import in_cohort
 from duewatch.sources.tables import Tables
 
@@ -150,6 +151,25 @@ def explain_repeats(inputs: report.ReportInputs, settings: Settings) -> DataFram
     ).where("report_rows > 1")
 
 
+def find_doubtful_tenures(
+    snapshot: DataFrame, enrolment: DataFrame, settings: Settings
+) -> DataFrame:
+    """The members whose tenure band rests on a doubtful joining date, with the ``doubt``."""
+    members = (
+        snapshot.where("member_id IS NOT NULL")
+        .groupBy("member_id")
+        .agg(*named(stated_tenure="max(stated_tenure)"))
+    )
+    doubts = [
+        ("joined_on IS NULL", "no_joining"),
+        ("tenure_months < 0", "future_joining"),
+        ("tenure_months = 0", "first_month"),
+        ("abs(tenure_months * 30 / 365.25D - stated_tenure) > 1", "differs_from_stated"),
+    ]
+    tenures = add_tenure(members, enrolment, settings)
+    return tenures.withColumn("doubt", first_match(doubts)).where("doubt IS NOT NULL")
+
+
 def population_funnel(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -175,3 +195,11 @@ def report_repeated_members(
 ) -> DataFrame:
     """The members who appear more than once in today's report, and why."""
     return explain_repeats(report.todays_inputs(Tables(spark, tables_dir), settings), settings)
+
+
+def tenure_band_audit(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Members put in the oldest tenure band by default, or over a year off their stated tenure."""
+    tables = Tables(spark, tables_dir)
+    return find_doubtful_tenures(tables.current("portfolio"), tables.read("enrolment"), settings)

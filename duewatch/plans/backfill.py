@@ -57,11 +57,14 @@ def summarise_contacts_by_day(
 
 
 def build_reports(
-    inputs: ReportInputs, ledger: SavedLedger, days: Sequence[date], settings: Settings
+    inputs: ReportInputs, ledger: DataFrame, days: Sequence[date], settings: Settings
 ) -> DataFrame:
-    """The reports of the ascending days, from inputs that hold all their deliveries."""
+    """The reports of the ascending days, from inputs that hold all their deliveries.
+
+    A ``ledger`` row counts from its ``added_on``, or on every day if that is null.
+    """
     known = {name: rows_in_force(getattr(inputs, name), days) for name in DELIVERED}
-    known["ledger"] = ledger.entries().withColumn("report_date", dates_from("added_on", days))
+    known["ledger"] = ledger.withColumn("report_date", dates_from("added_on", days))
     known["contact_summary"] = summarise_contacts_by_day(inputs, days, settings)
     return build_report(replace(inputs, **known), settings)
 
@@ -79,7 +82,7 @@ def run_backfill(
     published = reports.published()
     missing = [day for day in delivery_dates(inputs.portfolio) if str(day) not in published]
     for days in batched(missing, days_per_job):
-        reports.publish(build_reports(inputs, ledger, days, settings), days)
+        reports.publish(build_reports(inputs, ledger.entries(), days, settings), days)
     return reports.latest()
 
 

@@ -46,10 +46,15 @@ def select_first_cohorts(snapshots: DataFrame, settings: Settings) -> DataFrame:
     return keyed_join(cohorts, earliest, ["member_id", "first_seen"], "left_semi")
 
 
+def select_additions(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The candidate rows whose member is not in the ledger, ``added_on`` the day first seen."""
+    return without_keys(candidates, ledger, ["member_id"]).selectExpr("*", "first_seen AS added_on")
+
+
 def extend_ledger(ledger: DataFrame, snapshot: DataFrame, settings: Settings) -> DataFrame:
     """The ledger plus the snapshot's cohort members who are not in it, without saving it."""
-    added = without_keys(select_cohort(snapshot, settings), ledger, ["member_id"])
-    return append_by_name(ledger, added)
+    added = select_additions(select_cohort(snapshot, settings), ledger)
+    return append_by_name(ledger, added.drop("added_on"))
 
 
 class SavedLedger:
@@ -70,8 +75,7 @@ class SavedLedger:
         """Save the candidate rows whose member is not in the ledger yet; all of them or none."""
         is_new = not self._table.editions()
         known = self._opening if is_new else self._table.appended()
-        added = without_keys(conform(candidates, "ledger"), known, ["member_id"])
-        added = added.selectExpr("*", "first_seen AS added_on")
+        added = select_additions(conform(candidates, "ledger"), known)
         self._table.publish(append_by_name(added, self._opening) if is_new else added)
 
     def entries(self) -> DataFrame:

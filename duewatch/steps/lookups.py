@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.operators.joins import lookup_join, without_keys
+from duewatch.operators.joins import lookup_join
 from duewatch.plans import accounts
 from duewatch.plans.attempts import rank_responses
 from duewatch.plans.contacts import contact_summary
-from duewatch.plans.ledger import select_cohort
+from duewatch.plans.ledger import select_additions, select_cohort
 from duewatch.sources.tables import Tables
 
 ROW = ("snapshot_date", "member_id")
@@ -82,4 +82,4 @@ def new_ledger_rows(
     """The rows that today's run would add to the ledger."""
     tables = Tables(spark, tables_dir)
     cohort = select_cohort(tables.current("portfolio"), settings)
-    return without_keys(cohort, tables.read("ledger"), ["member_id"])
+    return select_additions(cohort, tables.read("ledger")).drop("added_on")
