@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch import schemas
-from duewatch.functions.expressions import named
+from duewatch.functions.expressions import named, one_of
 from duewatch.functions.scalars import first_match
 from duewatch.operators.deliveries import (
     current_rows,
@@ -71,6 +71,13 @@ class MemberMaster:
         )
         self._table = OutputTable(spark, f"{output_dir}/member_master", columns)
 
+    def merge_new(self, portfolio: DataFrame) -> None:
+        """Merge the snapshots of dates that the table does not hold yet."""
+        merged = delivery_dates(
+            self._table.latest().selectExpr("explode(seen_on) AS snapshot_date")
+        )
+        self.merge(portfolio.where(f"NOT {one_of('snapshot_date', merged)}"))
+
     def merge(self, snapshots: DataFrame) -> None:
         """Insert new members and update known ones. The old table stands until that is done."""
         values = ("snapshot_date", *TRACKED)
@@ -136,9 +143,9 @@ def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def member_master_upsert(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge every snapshot into the saved member master, and return it."""
+    """Merge all new snapshots into the saved member master, and return it."""
     master = MemberMaster(spark, output_dir or scratch_folder(spark, "master"))
-    master.merge(Tables(spark, tables_dir).read("portfolio"))
+    master.merge_new(Tables(spark, tables_dir).read("portfolio"))
     return master.read()
 
 

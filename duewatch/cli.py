@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -22,45 +24,54 @@ from duewatch.sources.database import DatabaseTable
 from duewatch.sources.outputs import publish
 from duewatch.sources.tables import Tables
 from duewatch.sources.workbooks import scan_drop_folders
+from duewatch.streaming.contacts import ContactSummary
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in catalog.jobs().items():
-            print(
-                f"{job.__module__.split('.')[1]:10} {name:30} {inspect.getdoc(job).splitlines()[0]}"
-            )
+        _list_jobs()
         return
     try:
         settings = Settings.from_mapping(args.run_date, args.settings)
     except ValueError as error:
         parser.error(str(error))
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("duewatch").setLevel(logging.INFO)
     try:
         result = args.handler(build_session(args.master), args, settings)
-    except SchemaError as error:
+    except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if args.show:
         result.show(args.show)
 
 
+def _list_jobs() -> None:
+    for name, job in catalog.jobs().items():
+        package, purpose = job.__module__.split(".")[1], inspect.getdoc(job).splitlines()[0]
+        print(f"{package:10} {name:30} {purpose}")
+
+
 def _run_daily(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    locations = dict(args.location)
+    tables = Tables(spark, args.tables, dict(args.location))
     given = {
         name: read_kept_workbook(spark, path, name, settings)
-        for name, path in locations.items()
+        for name, path in args.location
         if path.lower().endswith(".xlsx")
     }
     if args.drop_folders:
-        given |= read_dropped_inputs(
-            scan_drop_folders(spark, args.drop_folders), args.output, settings
-        )
+        files = scan_drop_folders(spark, args.drop_folders)
+        given |= read_dropped_inputs(files, args.output, settings)
     if args.database:
         columns = args.database.pop("columns", ("member_id", "joined_at"))
         given["enrolment"] = extract_enrolment(spark, DatabaseTable(**args.database), columns)
-    inputs = ReportInputs.from_tables(Tables(spark, args.tables, locations), **given)
-    report = run_daily_job(inputs.current(), args.output, settings)
+    inputs = ReportInputs.from_tables(tables, **given).current()
+    if args.incremental:
+        summary = ContactSummary(tables, settings, args.output).catch_up()
+        inputs = replace(inputs, contact_summary=summary)
+    report = run_daily_job(inputs, args.output, settings)
     if args.export:
         export_report(report, args.output, settings)
     return report
@@ -68,12 +79,10 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace, settings: Settings
 
 def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     job = catalog.jobs()[args.job]
-    accepted = inspect.signature(job).parameters
-    options = {"settings": settings, "output_dir": args.output}
-    result = job(
-        spark, args.tables, **{name: options[name] for name in options if name in accepted}
-    )
-    return result if "output_dir" in accepted else publish(result, f"{args.output}/{args.job}")
+    offered = {"settings": settings, "output_dir": args.output}
+    options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
+    result = job(spark, args.tables, **options)
+    return result if "output_dir" in options else publish(result, f"{args.output}/{args.job}")
 
 
 def _follow_stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -112,9 +121,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="TABLE=PATH",
         help="an input that lies elsewhere; lookups and the opening ledger may be .xlsx files",
     )
-    daily.add_argument(
-        "--drop-folders", metavar="GLOB", help="read the offices' workbooks from here"
-    )
+    contacts = daily.add_mutually_exclusive_group()
+    contacts.add_argument("--drop-folders", metavar="GLOB", help="read the offices' workbooks")
+    contacts.add_argument("--incremental", action="store_true", help="read only new contact files")
     daily.add_argument(
         "--database", type=_json_file, metavar="FILE", help="fetch enrolment over JDBC"
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from datetime import date
@@ -107,13 +108,23 @@ class Settings:
 
     @classmethod
     def from_mapping(cls, run_date: date, values: Mapping[str, Any]) -> Settings:
-        """Build settings from parsed JSON; a misspelt name is an error, not a silent default."""
-        unknown = sorted(set(values) - {field.name for field in fields(cls)[1:]})
+        """Build settings from parsed JSON. A misspelt name or a wrong type is an error."""
+        defaults = {field.name: field.default for field in fields(cls) if field.name != "run_date"}
+        unknown = sorted(set(values) - set(defaults))
         if unknown:
             raise ValueError(f"unknown settings: {', '.join(unknown)}")
         frozen = {name: tuple(v) if isinstance(v, list) else v for name, v in values.items()}
+        for name, value in frozen.items():
+            if not isinstance(value, _accepted_types(defaults[name])):
+                raise ValueError(f"{name} must look like {json.dumps(defaults[name])}")
         return cls(run_date=run_date, **frozen)
 
 
+def _accepted_types(default: object) -> tuple[type, ...]:
+    if isinstance(default, float):
+        return int, float
+    return (str,) if isinstance(default, str) else (type(default),)
+
+
 # Used when a job is called without settings. Scheduled runs pass their own run date.
 DEFAULT_SETTINGS = Settings(run_date=date(2025, 7, 15))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.functions.expressions import literal
+from duewatch.functions.expressions import literal, literals, one_of
+from duewatch.plans.attempts import distinct_attempts
 from duewatch.sources.tables import Tables
 
+# The model holds a number per reason and bucket, so it stays under 64 MB.
+_MAX_REASONS = 120
 _HASH_BUCKETS = 2**16
 _OUTPUT = ("debtor_id", "logged_at", "note", "reason")
 
@@ -21,17 +25,24 @@ def classify_notes(contacts: DataFrame, settings: Settings) -> DataFrame:
     labelled = notes.where(f"{is_training} AND reason <> ''")
     recent = notes.where(f"NOT {is_training}").distinct()
 
-    # Reasons come from a pick list, so the model is one short vector for each of a few labels.
-    indexer = StringIndexer(inputCol="reason", outputCol="label", stringOrderType="alphabetAsc")
-    labels = indexer.fit(labelled)
-    if len(labels.labels) < 2:
-        only = literal(next(iter(labels.labels), None))
-        return recent.selectExpr(*_OUTPUT, f"string({only}) AS predicted_reason")
-
-    model = NaiveBayes(smoothing=0.1).fit(labels.transform(_add_terms(labelled.distinct())))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=labels.labels)
-    predicted = names.transform(model.transform(_add_terms(recent)))
-    return predicted.selectExpr(*_OUTPUT, "predicted_reason")
+    reasons = _pick_list(labelled)
+    labels = f"CAST(array({literals(reasons)}) AS ARRAY<STRING>)"
+    if len(reasons) < 2:
+        return recent.selectExpr(*_OUTPUT, f"get({labels}, 0) AS predicted_reason")
+
+    training = (
+        labelled.where(one_of("reason", reasons))
+        .distinct()
+        .selectExpr("note", f"array_position({labels}, reason) - 1 AS label")
+    )
+    predicted = NaiveBayes(smoothing=0.1).fit(_add_terms(training)).transform(_add_terms(recent))
+    return predicted.selectExpr(*_OUTPUT, f"{labels}[int(prediction)] AS predicted_reason")
+
+
+def _pick_list(labelled: DataFrame) -> list[str]:
+    """The reasons that the model can give: the most frequent, should people type their own."""
+    counts = distinct_attempts(labelled).groupBy("reason").count()
+    return [row.reason for row in counts.orderBy(F.desc("count"), "reason").take(_MAX_REASONS)]
 
 
 def _add_terms(notes: DataFrame) -> DataFrame:

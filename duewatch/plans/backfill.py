@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from itertools import batched
+from itertools import batched, dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,16 +72,17 @@ def build_reports(
 def run_backfill(
     inputs: ReportInputs, output_dir: str, settings: Settings, days_per_job: int = 31
 ) -> DataFrame:
-    """Publish a report for each snapshot day that has none, and return all published reports.
+    """Publish the reports from the first snapshot day that has none, and return all reports.
 
-    The ledger is caught up first. After a stop, a new run carries on with the missing days.
+    The ledger is caught up first. Since a missed day's cohort shows in every later report,
+    those are rebuilt too. After a stop, a new run carries on with the missing days.
     """
     reports = dated_reports(inputs.portfolio.sparkSession, output_dir, report_schema(inputs))
     ledger = SavedLedger(output_dir, inputs.ledger)
     ledger.add(select_first_cohorts(inputs.portfolio, settings))
     published = reports.published()
-    missing = [day for day in delivery_dates(inputs.portfolio) if str(day) not in published]
-    for days in batched(missing, days_per_job):
+    pending = dropwhile(lambda day: str(day) in published, delivery_dates(inputs.portfolio))
+    for days in batched(pending, days_per_job):
         reports.publish(build_reports(inputs, ledger.entries(), days, settings), days)
     return reports.latest()
 
@@ -92,6 +93,6 @@ def report_backfill(
     settings: Settings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the report of every snapshot day that lacks one, and return all of them."""
+    """Catch the dated reports up with every snapshot day, and return all of them."""
     inputs = ReportInputs.from_tables(Tables(spark, tables_dir))
     return run_backfill(inputs, output_dir or scratch_folder(spark, "backfill"), settings)

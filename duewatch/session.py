@@ -21,6 +21,8 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The daily report alone generates more classes than the default of 100.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **SKEW_SETTINGS,
             **(overrides or {}),
         }

@@ -29,30 +29,30 @@ _ESCAPED_CHARACTER = re.compile("_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 Row = dict[int, str]
 
 
-def read_sheet(content: bytes, name: str | None) -> dict[int, Row] | None:
-    """The non-blank cell texts of the named or else the first sheet, by row and column number.
+class MissingSheetError(Exception):
+    """The workbook has no sheet of the wanted name."""
 
-    Gives None if there is no such sheet. The format limits a sheet to about a million rows.
-    """
+
+def read_sheet(content: bytes, name: str | None) -> Iterator[tuple[int, Row]]:
+    """The non-blank rows of the named or else the first sheet: their numbers and cell texts."""
     with ZipFile(io.BytesIO(content)) as archive:
         book = _links(archive, "")["officeDocument"]
         links = _links(archive, book)
         tabs = [dict(tab.attrib) for tab in _elements(archive, book, "sheet")]
         tab = tabs[0] if name is None else next((t for t in tabs if t["name"] == name), None)
         if tab is None:
-            return None
+            raise MissingSheetError(name)
         [link] = [value for key, value in tab.items() if key.endswith("}id")]
         shared = links.get("sharedStrings")
         strings = [_string(item) for item in _elements(archive, shared, "si")] if shared else []
 
-        rows, number = {}, 0
+        number = 0
         for row in _elements(archive, links[link], "row"):
-            number = int(row.get("r", number + 1))
-            if not 1 <= number <= _MAX_ROWS:
-                raise ValueError(f"no such row: {number}")
+            previous, number = number, int(row.get("r", number + 1))
+            if not previous < number <= _MAX_ROWS:
+                raise ValueError(f"row {number} is out of place")
             if cells := _cells(row, strings):
-                rows[number] = cells
-        return rows
+                yield number, cells
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:

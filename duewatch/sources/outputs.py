@@ -8,6 +8,7 @@ is deleted. Each output expects one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ from duewatch.functions.expressions import literal, quoted
 from duewatch.operators.columns import project
 from duewatch.sources.files import create_marker, escape_glob, list_matching
 
+_LOG = logging.getLogger(__name__)
+
 EDITION = "edition"
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -57,6 +60,7 @@ class OutputTable:
         folder = f"{self.root}/{EDITION}={_edition_name(number)}"
         writer = frame.write.format(self.file_format).options(**self.options)
         writer.option(_WRITE_MARKER, "true").partitionBy(*self.partition_by).save(folder)
+        _LOG.info("published %s", folder)
         return self.read([folder]).drop(EDITION)
 
     def latest(self) -> DataFrame:
@@ -110,7 +114,9 @@ class OutputSet:
         writer = frame.selectExpr("*", f"{literal(edition)} AS {EDITION}").write.mode("append")
         writer.option(_WRITE_MARKER, "false").partitionBy(self.key, EDITION).parquet(self.root)
         for value in values:
-            create_marker(self.spark, f"{self.table(value).root}/{EDITION}={edition}/{_MARKER}")
+            folder = f"{self.table(value).root}/{EDITION}={edition}"
+            create_marker(self.spark, f"{folder}/{_MARKER}")
+            _LOG.info("published %s", folder)
 
     def latest(self) -> DataFrame:
         """The newest rows of every value."""

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,7 +38,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
-        return conform(self.spark.read.parquet(escape_glob(self._locations[name])), name)
+        return conform(self._as_stored(name), name)
 
     def read_many(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed and their schemas read concurrently."""
@@ -53,7 +54,7 @@ class Tables:
         """A table's files as a stream, oldest first."""
         location = self._locations[name]
         pattern = escape_glob(location)
-        reader = self.spark.readStream.schema(self.spark.read.parquet(pattern).schema)
+        reader = self.spark.readStream.schema(self._as_stored(name).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not is_folder(self.spark, location):
@@ -62,6 +63,14 @@ class Tables:
             pattern = f"{parent or '.'}/{{{file_name}}}"
         return conform(reader.parquet(pattern), name)
 
+    def _as_stored(self, name: str) -> DataFrame:
+        try:
+            return self.spark.read.parquet(escape_glob(self._locations[name]))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise FileNotFoundError(f"no {name} table at {self._locations[name]}") from None
+
 
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give a frame the declared columns of a table, by name, in order and with their types.

@@ -6,9 +6,10 @@ A workbook cannot be split, so the work scales with the number of files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,9 @@ from pyspark.sql.types import StructType
 from duewatch import schemas
 from duewatch.functions.expressions import literal, named
 from duewatch.functions.parsing import id_value, int_value, number_value
-from duewatch.operators.joins import keyed_join, lookup_join
+from duewatch.operators.joins import lookup_join
 from duewatch.operators.ordering import ascending, comparable_row, descending
-from duewatch.sources._sheet import DAMAGE, read_sheet
+from duewatch.sources._sheet import DAMAGE, MissingSheetError, Row, read_sheet
 
 # A file's first row holds its verdict and its headers. Data rows follow if the verdict is ok.
 _DECODED = schemas.schema(
@@ -37,6 +38,8 @@ _DECODED = schemas.schema(
 _ROWS_PER_BATCH = 10_000
 _PARSERS = {schemas.LONG: id_value, schemas.INT: int_value, schemas.DOUBLE: number_value}
 
+Cells = list[str | None]
+
 
 @dataclass(frozen=True)
 class SheetLayout:
@@ -51,8 +54,8 @@ class SheetLayout:
 
 def has_extension(extension: str = ".xlsx") -> str:
     """The condition for a data file. ``~$`` marks the lock file of an open spreadsheet."""
-    suffix = literal(extension.lower())
-    return f"(endswith(lower(file_name), {suffix}) AND NOT startswith(file_name, {literal('~$')}))"
+    pattern = rf"(?is)^(?!~\$).*{re.escape(extension)}\z"
+    return f"file_name RLIKE {literal(pattern)}"
 
 
 def scan_drop_folders(spark: SparkSession, folders: str) -> DataFrame:
@@ -90,7 +93,7 @@ def find_newest(files: DataFrame, extension: str = ".xlsx") -> DataFrame:
 def keep_newest(files: DataFrame) -> DataFrame:
     """The newest workbook of each folder."""
     workbooks = files.where(has_extension())
-    return keyed_join(workbooks, find_newest(workbooks).select("path"), ["path"], "left_semi")
+    return workbooks.join(find_newest(workbooks), "path", "left_semi")
 
 
 def newest_path(spark: SparkSession, folder: str, extension: str) -> str:
@@ -154,33 +157,38 @@ def placed_cells(decoded: DataFrame) -> DataFrame:
 
 
 def _decode_file(file: dict, layout: SheetLayout, with_rows: bool) -> Iterator[dict]:
+    # Damage may show only at a file's end, so its rows, a million at most, are held until then.
     try:
-        rows = read_sheet(file.pop("content"), layout.sheet)
+        missing, headers, rows = _read_layout(file.pop("content"), layout)
+    except MissingSheetError:
+        yield {**file, "sheet_row": 1, "verdict": "missing_sheet"}
     except DAMAGE:
         yield {**file, "sheet_row": 1, "verdict": "damaged"}
-        return
-    if rows is None:
-        yield {**file, "sheet_row": 1, "verdict": "missing_sheet"}
-        return
-
-    headers = rows.pop(1, {})
+    else:
+        yield {
+            **file,
+            "sheet_row": 1,
+            "cells": headers,
+            "verdict": "missing_headers" if missing else "ok",
+            "missing_headers": "|".join(missing) or None,
+            "data_rows": len(rows),
+        }
+        if with_rows and not missing:
+            yield from ({**file, "sheet_row": n, "cells": cells} for n, cells in rows.items())
+
+
+def _read_layout(content: bytes, layout: SheetLayout) -> tuple[list[str], Cells, dict[int, Cells]]:
+    """The missing headers, and the wanted cells of the header row and of each data row."""
+    sheet = read_sheet(content, layout.sheet)
+    first = dict(islice(sheet, 1))
+    headers = first.pop(1, {})
     # Of two equal headers the left one counts.
     found = {header: column for column, header in sorted(headers.items(), reverse=True)}
-    needed = (text for name, text in layout.headers.items() if name not in schemas.OPTIONAL_COLUMNS)
-    missing = sorted(set(needed) - set(found))
+    needed = {text for name, text in layout.headers.items() if name not in schemas.OPTIONAL_COLUMNS}
     wanted = [found.get(header) for header in layout.headers.values()]
 
-    def cells(row: dict[int, str]) -> list[str | None]:
+    def cells(row: Row) -> Cells:
         return [row.get(column) for column in wanted or range(1, max(row, default=0) + 1)]
 
-    yield {
-        **file,
-        "sheet_row": 1,
-        "cells": cells(headers),
-        "verdict": "missing_headers" if missing else "ok",
-        "missing_headers": "|".join(missing) or None,
-        "data_rows": len(rows),
-    }
-    if with_rows and not missing:
-        for number, row in rows.items():
-            yield {**file, "sheet_row": number, "cells": cells(row)}
+    rows = {number: cells(row) for number, row in chain(first.items(), sheet)}
+    return sorted(needed - set(found)), cells(headers), rows

@@ -9,7 +9,7 @@ import pytest
 from duewatch import cli
 from duewatch.plans.report import dated_reports
 from tests import worked_example as example
-from tests.building import frame
+from tests.building import deliver, frame, write_tables
 from tests.comparing import rows_of
 from tests.spreadsheets import contact_sheet, portfolio_sheet, sheet
 
@@ -76,6 +76,26 @@ def test_the_daily_job_runs_on_workbooks_and_a_database_alone(spark, tmp_path, r
     assert list(tmp_path.glob("out/export/report-15-07-2025/*/*.csv"))
 
 
+def test_an_incremental_run_reads_only_new_contact_files(spark, tmp_path, run):
+    log = example.TABLES["contacts"]
+    write_tables(tmp_path, **example.TABLES | {"contacts": []})
+    deliver(tmp_path, "contacts", log[:2])
+    run("daily", "--tables", tmp_path, "--incremental")
+    # The file is spoilt on purpose, so that reading it again would fail.
+    (tmp_path / "contacts.parquet" / "part-001.parquet").write_bytes(b"already read")
+    deliver(tmp_path, "contacts", log[2:])
+    run("daily", "--tables", tmp_path, "--incremental")
+
+    published = dated_reports(spark, str(tmp_path / "out")).latest()
+    assert rows_of(published, *example.CHECKED_COLUMNS) == example.report_rows(example.BY_CALENDAR)
+
+
+def test_a_missing_table_is_named(tmp_path, run, capsys):
+    with pytest.raises(SystemExit):
+        run("daily", "--tables", tmp_path)
+    assert f"no portfolio table at {tmp_path}" in capsys.readouterr().err
+
+
 def test_a_job_runs_under_a_settings_file_and_saves_its_result(
     spark, awkward_tables, tmp_path, run
 ):
@@ -95,6 +115,7 @@ def test_a_stream_catches_up(awkward_tables, run, capsys):
     [
         ('{"lo_amount": 1}', "unknown settings: lo_amount"),
         ('{"low_amount": 1e9}', "below high_amount"),
+        ('{"statuses": "Inactivo"}', 'statuses must look like ["Activo Normal"'),
         ("{", "cannot read"),
     ],
 )
