@@ -24,16 +24,15 @@ from duewatch.sources.tables import Tables
 
 def calibrate_thresholds(portfolio: DataFrame, settings: Settings) -> DataFrame:
     """Each snapshot's exact amount quartiles, and the shares that the set thresholds cut off."""
-    owing = distinct_rows_of(
-        portfolio.where("overdue_period > 0"), "snapshot_date", "overdue_period"
-    )
+    owing = portfolio.where("overdue_period > 0")
+    amounts = distinct_rows_of(owing, "snapshot_date", "overdue_period")
     band = rules.amount_band("overdue_period", settings.low_amount, settings.high_amount)
 
     def share(label: str) -> str:
         return f"sum(if(band = {literal(label)}, frequency, 0)) / sum(frequency)"
 
     return (
-        cumulative_counts(owing, ["snapshot_date"], "overdue_period")
+        cumulative_counts(amounts, ["snapshot_date"], "overdue_period")
         .withColumn("band", band)
         .groupBy("snapshot_date")
         .agg(
@@ -56,9 +55,8 @@ def rate_segments(portfolio: DataFrame, risks_in_force: DataFrame) -> DataFrame:
         .agg(*named(accounts="count(*)", worsened="count_if(age_today > age_initial)"))
         .selectExpr("*", "worsened / accounts AS worsened_share")
     )
-    ranked = number_rows(
-        segments, [], [*descending("worsened_share"), *ascending("segment")], "rank"
-    )
+    worst_first = [*descending("worsened_share"), *ascending("segment")]
+    ranked = number_rows(segments, [], worst_first, "rank")
     thirds = [("3 * rank <= n", rules.HIGH_RISK), ("3 * rank <= 2 * n", rules.MEDIUM_RISK)]
     rated = (
         ranked.withColumn("n", ranked.selectExpr("count(*)").scalar())
@@ -98,10 +96,11 @@ def compare_risk_tables(
         .agg(*named(accounts="count(*)", overdue_period="coalesce(sum(overdue_period), 0)"))
     )
     for name, risks in {"old_priority": old_risks, "new_priority": new_risks}.items():
+        carried = {column: f"any_value({column})" for column in totals.columns[2:]}
         totals = (
             add_risk(totals, risks)
-            .groupBy(*totals.columns)
-            .agg(*named(**{name: "min(work_priority)"}))
+            .groupBy("segment", "amount_band")
+            .agg(*named(**carried, **{name: "min(work_priority)"}))
         )
     return (
         totals.where("old_priority IS DISTINCT FROM new_priority")

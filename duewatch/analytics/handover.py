@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,15 @@ from duewatch.operators.columns import append_by_name
 from duewatch.operators.deliveries import delivery_dates
 from duewatch.operators.joins import lookup_join
 from duewatch.plans.attempts import flag_outcomes, read_values
-from duewatch.plans.backfill import build_reports
+from duewatch.plans.backfill import inputs_by_day
 from duewatch.plans.ledger import select_additions, select_first_cohorts
-from duewatch.plans.report import ReportInputs
+from duewatch.plans.report import (
+    ReportInputs,
+    report_excerpt,
+    with_follow_up,
+    with_movement,
+    with_priority,
+)
 from duewatch.sources.tables import Tables
 
 # The report columns whose changes alter what a collector should do.
@@ -77,7 +84,9 @@ def report_changes(
     inputs = ReportInputs.from_tables(Tables(spark, tables_dir))
     days = delivery_dates(inputs.portfolio)[-2:] or [settings.run_date]
     added = select_additions(select_first_cohorts(inputs.portfolio, settings), inputs.ledger)
-    reports = build_reports(inputs, append_by_name(added, inputs.ledger), days, settings)
+    inputs = replace(inputs, ledger=append_by_name(added, inputs.ledger))
+    stages = with_movement, with_priority, with_follow_up
+    reports = report_excerpt(inputs_by_day(inputs, days, settings), settings, *stages)
     return compare_reports(reports, days[-1])
 
 

@@ -81,9 +81,7 @@ class MemberMaster:
     def merge(self, snapshots: DataFrame) -> None:
         """Insert new members and update known ones. The old table stands until that is done."""
         values = ("snapshot_date", *TRACKED)
-        incoming = snapshots.where("member_id IS NOT NULL").selectExpr(
-            "member_id", *values, "array(snapshot_date) AS seen_on"
-        )
+        incoming = snapshots.selectExpr("member_id", *values, "array(snapshot_date) AS seen_on")
         rows = self._table.latest().unionByName(incoming)
         merged = rows.groupBy("member_id").agg(
             *named(
@@ -96,9 +94,10 @@ class MemberMaster:
         )
 
     def read(self) -> DataFrame:
-        """One row per member ever seen."""
+        """One row per member ever seen. Rows without an id count only for the latest date."""
         saved = self._table.latest()
-        return saved.withColumn("latest", latest_date(saved)).selectExpr(
+        members = saved.where("member_id IS NOT NULL")
+        return members.withColumn("latest", latest_date(saved)).selectExpr(
             "member_id",
             "seen_on[0] AS first_snapshot",
             "snapshot_date AS last_snapshot",

@@ -17,6 +17,7 @@ from duewatch.functions.parsing import promise_date_value
 from duewatch.operators.ordering import ascending, descending, top_rows
 from duewatch.plans.report import (
     report_excerpt,
+    todays_inputs,
     with_follow_up,
     with_movement,
     with_priority,
@@ -117,16 +118,16 @@ def campaign_scorecard(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Coverage, contact and promise keeping per campaign and collector in today's report."""
-    tables = Tables(spark, tables_dir)
-    return score_campaigns(report_excerpt(tables, settings, with_movement, with_follow_up))
+    inputs = todays_inputs(Tables(spark, tables_dir), settings)
+    return score_campaigns(report_excerpt(inputs, settings, with_movement, with_follow_up))
 
 
 def assignee_worklist(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each collector's 50 members to call first: neglected ones, and due or broken promises."""
-    tables = Tables(spark, tables_dir)
-    report = report_excerpt(tables, settings, with_movement, with_priority, with_follow_up)
+    inputs = todays_inputs(Tables(spark, tables_dir), settings)
+    report = report_excerpt(inputs, settings, with_movement, with_priority, with_follow_up)
     return list_calls(report, settings)
 
 
@@ -134,16 +135,16 @@ def promise_agenda(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The calendar of open payment promises per campaign."""
-    tables = Tables(spark, tables_dir)
-    return schedule_promises(report_excerpt(tables, settings, with_movement, with_follow_up))
+    inputs = todays_inputs(Tables(spark, tables_dir), settings)
+    return schedule_promises(report_excerpt(inputs, settings, with_movement, with_follow_up))
 
 
 def tenure_profile_cube(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Cure and deterioration for every combination of tenure band, profile and work priority."""
-    tables = Tables(spark, tables_dir)
+    inputs = todays_inputs(Tables(spark, tables_dir), settings)
     report = report_excerpt(
-        tables, settings, with_movement, with_priority, with_tenure, with_profile
+        inputs, settings, with_movement, with_priority, with_tenure, with_profile
     )
     return cube_outcomes(report, ("tenure_band", "profile_group", "work_priority"))

@@ -1,7 +1,7 @@
 """Regularised linear models over hashed features, fitted by MLlib.
 
-Hashing keeps a model's size fixed however many spellings a label has, and gives a label that
-was never seen in training no effect.
+Hashing keeps a model's size fixed however many spellings a label has, and needs no special
+case for a label that was never seen in training.
 """
 
 from __future__ import annotations

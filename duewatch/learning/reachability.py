@@ -37,29 +37,34 @@ def score_attempts(contacts: DataFrame, response_map: DataFrame, settings: Setti
         .groupBy("member_id", "action", "hour")
         .agg(*named(tries="count(*)", hits="count_if(is_direct)"))
     )
-    # A debtor's Mantel-Haenszel odds ratio against the baseline, shrunk towards 1.
+    # Saved, this table has a known size, so Spark can broadcast it without shuffling the log.
+    rates = materialize(
+        history.groupBy("action", "hour").agg(*named(tries="sum(tries)", hits="sum(hits)"))
+    )
+    recent = _add_baseline(attempts(f"NOT {is_training}"), rates)
+    odds = "baseline / (1 - baseline) * coalesce(odds_ratio, 1)"
+    return lookup_join(recent, _debtor_effects(history, rates), ["member_id"]).selectExpr(
+        "debtor_id", "logged_at", "action", "is_direct", f"1 - 1 / (1 + {odds}) AS score"
+    )
+
+
+def _debtor_effects(history: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each debtor's Mantel-Haenszel odds ratio against the baseline, shrunk towards 1."""
     above = f"sum(hits * (1 - baseline)) + {_DEBTOR_PRIOR}"
     below = f"sum((tries - hits) * baseline) + {_DEBTOR_PRIOR}"
-    debtors = (
-        _add_baseline(history.where("member_id IS NOT NULL"), history)
+    return (
+        _add_baseline(history.where("member_id IS NOT NULL"), rates)
         .groupBy("member_id")
         .agg(*named(odds_ratio=f"({above}) / ({below})"))
     )
-    odds = "baseline / (1 - baseline) * coalesce(odds_ratio, 1)"
-    scored = lookup_join(
-        _add_baseline(attempts(f"NOT {is_training}"), history), debtors, ["member_id"]
-    )
-    return scored.selectExpr(
-        "debtor_id", "logged_at", "action", "is_direct", f"1 - 1 / (1 + {odds}) AS score"
-    )
 
 
-def _add_baseline(rows: DataFrame, history: DataFrame) -> DataFrame:
+def _add_baseline(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the channel's rate at that hour, shrunk towards its own and then the overall rate."""
-    overall = history.selectExpr("(coalesce(sum(hits), 0) + 1) / (coalesce(sum(tries), 0) + 2)")
+    overall = rates.selectExpr("(coalesce(sum(hits), 0) + 1) / (coalesce(sum(tries), 0) + 2)")
     rows = rows.withColumn("baseline", overall.scalar())
     for keys, prior in ((["action"], _CHANNEL_PRIOR), (["action", "hour"], _HOUR_PRIOR)):
-        seen = history.groupBy(*keys).agg(*named(seen_tries="sum(tries)", seen_hits="sum(hits)"))
+        seen = rates.groupBy(*keys).agg(*named(seen_tries="sum(tries)", seen_hits="sum(hits)"))
         shrunk = f"coalesce((seen_hits + {prior} * baseline) / (seen_tries + {prior}), baseline)"
         rows = lookup_join(rows, seen, keys).withColumn("baseline", F.expr(shrunk))
         rows = rows.drop("seen_tries", "seen_hits")

@@ -22,33 +22,28 @@ def cluster_members(snapshot: DataFrame, clusters: int = 6, seed: int = 1) -> Da
         .agg(*named(**{trait: f"double(max({trait}))" for trait in TRAITS}))
         .sortWithinPartitions("member_id")
     )
-    is_complete = " AND ".join(f"{trait} IS NOT NULL" for trait in TRAITS)
-    complete = members.where(is_complete)
-    unplaced = members.where(f"NOT ({is_complete})").selectExpr(
-        "member_id", "int(NULL) AS cluster_id"
-    )
+    complete = members.dropna()
+    incomplete = members.where(" OR ".join(f"{trait} IS NULL" for trait in TRAITS))
+    unplaced = incomplete.selectExpr("member_id", "int(NULL) AS cluster_id")
     # MLlib needs at least two clusters, and a different point for each.
     clusters = complete.select(*TRAITS).distinct().limit(clusters).count()
     if clusters < 2:
         return complete.selectExpr("member_id", "0 AS cluster_id").union(unplaced)
 
-    moments = ", ".join(
-        f"struct(avg({t}) AS mean, stddev_pop({t}) AS spread) AS {t}" for t in TRAITS
-    )
-    scores = (
-        f"coalesce(try_divide({t} - moments.{t}.mean, moments.{t}.spread), 0)" for t in TRAITS
-    )
-    with_moments = complete.withColumn(
-        "moments", complete.selectExpr(f"struct({moments})").scalar()
-    )
-    points = with_moments.select(
-        "member_id", array_to_vector(F.expr(f"array({', '.join(scores)})")).alias("features")
-    )
+    points = _standardise(complete)
     k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id")
-    model = k_means.fit(points)
-    return model.transform(points).drop("features").union(unplaced)
+    return k_means.fit(points).transform(points).drop("features").union(unplaced)
+
+
+def _standardise(members: DataFrame) -> DataFrame:
+    """The traits as ``features``, in standard deviations from their mean; 0 if they do not vary."""
+    moments = (f"struct(avg({t}) AS mean, stddev_pop({t}) AS spread) AS {t}" for t in TRAITS)
+    scores = (f"coalesce(try_divide({t} - whole.{t}.mean, whole.{t}.spread), 0)" for t in TRAITS)
+    whole = members.selectExpr(f"struct({', '.join(moments)})").scalar()
+    features = array_to_vector(F.expr(f"array({', '.join(scores)})"))
+    return members.withColumn("whole", whole).select("member_id", features.alias("features"))
 
 
 def learn_member_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Today's members in six groups."""
+    """Today's members in six groups of like age, tenure and arrears, one per strategy."""
     return cluster_members(Tables(spark, tables_dir).current("portfolio"))

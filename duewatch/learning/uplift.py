@@ -45,16 +45,12 @@ def estimate_uplift(
     The effect is that of the share of attempts that got through, so one conversation counts
     for less the more attempts there have been.
     """
-    rows = _FEATURES.add_to(
-        materialize(_member_months(portfolio, contacts, response_map, settings))
-    )
-    rows = predict_chance(rows, "cured", "expected_cure")
-    rows = predict_mean(rows, "if(cured IS NULL, NULL, reach)", "expected_reach")
+    member_months = materialize(_member_months(portfolio, contacts, response_map, settings))
+    rows = predict_chance(_FEATURES.add_to(member_months), "cured", "expected_cure")
+    rows = materialize(predict_mean(rows, "if(cured IS NULL, NULL, reach)", "expected_reach"))
     luck = "(reach - expected_reach)"
     cure_per_luck = f"try_divide(int(cured) - expected_cure, {luck})"
-    rows = predict_mean(
-        materialize(rows), cure_per_luck, "effect", f"pow({luck}, 2)", _EFFECT_PENALTY
-    )
+    rows = predict_mean(rows, cure_per_luck, "effect", f"pow({luck}, 2)", _EFFECT_PENALTY)
     return rows.where("is_open").selectExpr(
         "member_id",
         "attempts AS attempts_this_month",
@@ -67,6 +63,7 @@ def _member_months(
     portfolio: DataFrame, contacts: DataFrame, response_map: DataFrame, settings: Settings
 ) -> DataFrame:
     """The members to score (``is_open``), and past months with their outcome (``cured``)."""
+    first_logged_month = contacts.selectExpr("trunc(date(min(logged_at)), 'month')")
     members = (
         portfolio.withColumn("latest", latest_date(portfolio))
         .where(f"member_id IS NOT NULL AND ({MONTH_END} OR snapshot_date = latest)")
@@ -75,9 +72,7 @@ def _member_months(
             *named(month="trunc(snapshot_date, 'month')", is_current="snapshot_date = latest"),
         )
         .agg(*named(**{name: f"max({name})" for name in (*KNOWN_AT_START, "age_today")}))
-        .withColumn(
-            "first_month", contacts.selectExpr("trunc(date(min(logged_at)), 'month')").scalar()
-        )
+        .withColumn("first_month", first_logged_month.scalar())
         .where("if(is_current, age_today > 0, age_initial > 0 AND month >= first_month)")
     )
     effort = _monthly_effort(contacts, response_map, settings.run_date.day)

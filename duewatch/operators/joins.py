@@ -1,9 +1,9 @@
 """Equi-joins in which null is a key like any other.
 
-No side is hinted. Spark broadcasts one that it measures to be small; otherwise it shuffles
-both, and adaptive execution splits the partition of a hot key. It can do that only when both
-sides come straight from a shuffle. A null-safe key ensures this even against an aggregate on
-the same column, so per-key totals are joined back through here, not computed in a window.
+A side whose size depends on the data is never hinted. Spark broadcasts it if it measures it to
+be small; otherwise it shuffles both, and adaptive execution splits the partition of a hot key.
+It can do that only when both sides come straight from a shuffle, which a null-safe key ensures
+even against an aggregate on the same column.
 """
 
 from __future__ import annotations
@@ -51,6 +51,26 @@ def lookup_join_folded(frame: DataFrame, lookup: DataFrame, keys: Sequence[str])
     )
 
 
+def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+    """Put aggregates of each row's group on the row, as a window would, but with hot groups salted.
+
+    A group is cut into pieces in proportion to its share of the rows, and its totals are
+    repeated for each piece. Ordinary groups have one piece, so they cost nothing extra.
+    """
+    all_pieces = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = frame.groupBy(*keys).agg(*named(_rows="count(*)", **totals))
+    groups = groups.withColumn("_all", groups.selectExpr("sum(_rows)").scalar()).selectExpr(
+        *keys, *totals, f"ceil(_rows / _all * {all_pieces}) AS _pieces"
+    )
+    # Fewer than ``all_pieces`` groups can hold more than that share, which bounds the broadcast.
+    hot = F.broadcast(groups.where("_pieces > 1").select(*keys, "_pieces"))
+    salted = lookup_join(frame, hot, keys).selectExpr(
+        "*", "coalesce(pmod(xxhash64(*), _pieces), 0) AS _salt"
+    )
+    pieces = groups.selectExpr(*keys, *totals, "explode(sequence(0, _pieces - 1)) AS _salt")
+    return lookup_join(salted, pieces, [*keys, "_salt"]).drop("_pieces", "_salt")
+
+
 def without_keys(frame: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``known``, repeats included."""
     return keyed_join(frame, known.select(*keys).distinct(), keys, "left_anti")

@@ -42,9 +42,8 @@ def comparable_row(frame: DataFrame, order: Order) -> str:
     for column, is_descending in order:
         fields.append(f"{column} IS NULL AS {column}_missing")
         if is_descending:
-            fields.append(
-                f"{_reversed(column, frame.schema[column].dataType)} AS {column}_reversed"
-            )
+            kind = frame.schema[column].dataType
+            fields.append(f"{_reversed(column, kind)} AS {column}_reversed")
         fields.append(column)
     return f"struct({', '.join(fields)})"
 
@@ -71,7 +70,7 @@ def number_rows(frame: DataFrame, by: Sequence[str], order: Order, name: str) ->
         .agg(*named(_weight="count(*)", _first="min(_place)"))
         .selectExpr("_range", *by, f"{_weight_of_earlier_ranges(by)} - _first + 1 AS _shift")
     )
-    numbered = keyed_join(ranged, shifts, ["_range", *by], "inner")
+    numbered = _join_pieces(ranged, shifts, by)
     return numbered.selectExpr("*", f"_place + _shift AS {name}").drop("_range", "_place", "_shift")
 
 
@@ -89,7 +88,7 @@ def running_totals(frame: DataFrame, by: Sequence[str], order: Order, **weights:
     totals = (
         f"_earlier_{name} + sum({w}) OVER ({window}) AS {name}" for name, w in weights.items()
     )
-    joined = keyed_join(ranged, offsets, pieces, "inner")
+    joined = _join_pieces(ranged, offsets, by)
     return joined.selectExpr("*", *totals).drop("_range", "_place", *earlier)
 
 
@@ -109,6 +108,11 @@ def _sorted_ranges(frame: DataFrame, by: Sequence[str], order: Order) -> DataFra
     )
 
 
+def _join_pieces(ranged: DataFrame, pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    # Without groups there is one piece per shuffle partition, which bounds the broadcast.
+    return keyed_join(ranged, pieces if by else F.broadcast(pieces), ["_range", *by], "inner")
+
+
 def _weight_of_earlier_ranges(by: Sequence[str], weight: str = "_weight") -> str:
     # A group has one row per range here, so the number of shuffle partitions bounds the window.
     partition = f"PARTITION BY {', '.join(by)}" if by else ""

@@ -14,7 +14,7 @@ from itertools import batched, dropwhile
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.functions.expressions import literal
+from duewatch.functions.expressions import literal, one_of
 from duewatch.functions.scalars import first_match
 from duewatch.operators.deliveries import dates_from, delivery_dates, rows_in_force
 from duewatch.plans.attempts import distinct_attempts
@@ -26,7 +26,7 @@ from duewatch.plans.contacts import (
 )
 from duewatch.plans.ledger import SavedLedger, select_first_cohorts
 from duewatch.plans.report import (
-    DELIVERED,
+    DELIVERED_LOOKUPS,
     ReportInputs,
     build_report,
     dated_reports,
@@ -56,17 +56,19 @@ def summarise_contacts_by_day(
     return finish_tallies(tallies, settings.date_mode, "report_date")
 
 
-def build_reports(
-    inputs: ReportInputs, ledger: DataFrame, days: Sequence[date], settings: Settings
-) -> DataFrame:
-    """The reports of the ascending days, from inputs that hold all their deliveries.
+def inputs_by_day(inputs: ReportInputs, days: Sequence[date], settings: Settings) -> ReportInputs:
+    """From inputs with all their deliveries, what was known on each of ascending snapshot days.
 
-    A ``ledger`` row counts from its ``added_on``, or on every day if that is null.
+    A ledger row counts from its ``added_on``, or on every day if that is null.
     """
-    known = {name: rows_in_force(getattr(inputs, name), days) for name in DELIVERED}
-    known["ledger"] = ledger.withColumn("report_date", dates_from("added_on", days))
-    known["contact_summary"] = summarise_contacts_by_day(inputs, days, settings)
-    return build_report(replace(inputs, **known), settings)
+    snapshots = inputs.portfolio.where(one_of("snapshot_date", days))
+    return replace(
+        inputs,
+        portfolio=snapshots.withColumnRenamed("snapshot_date", "report_date"),
+        ledger=inputs.ledger.withColumn("report_date", dates_from("added_on", days)),
+        contact_summary=summarise_contacts_by_day(inputs, days, settings),
+        **{name: rows_in_force(getattr(inputs, name), days) for name in DELIVERED_LOOKUPS},
+    )
 
 
 def run_backfill(
@@ -80,10 +82,11 @@ def run_backfill(
     reports = dated_reports(inputs.portfolio.sparkSession, output_dir, report_schema(inputs))
     ledger = SavedLedger(output_dir, inputs.ledger)
     ledger.add(select_first_cohorts(inputs.portfolio, settings))
+    inputs = replace(inputs, ledger=ledger.entries())
     published = reports.published()
     pending = dropwhile(lambda day: str(day) in published, delivery_dates(inputs.portfolio))
     for days in batched(pending, days_per_job):
-        reports.publish(build_reports(inputs, ledger.entries(), days, settings), days)
+        reports.publish(build_report(inputs_by_day(inputs, days, settings), settings), days)
     return reports.latest()
 
 

@@ -18,7 +18,7 @@ from duewatch.functions import rules
 from duewatch.functions.expressions import literal, named
 from duewatch.functions.parsing import date_value, id_value, promise_date_value
 from duewatch.operators.deliveries import day_column
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import with_group_totals
 from duewatch.operators.ordering import ascending, comparable_row, descending, number_rows
 from duewatch.plans.attempts import distinct_attempts, rank_responses
 from duewatch.sources.tables import Tables
@@ -123,11 +123,9 @@ def sort_attempts(ranked: DataFrame) -> DataFrame:
 
 def rank_history(contacts: DataFrame, response_map: DataFrame) -> DataFrame:
     """The whole log in working order, with each debtor's totals on every row."""
-    ordered = sort_attempts(
-        rank_attempts(distinct_attempts(contacts), response_map, DateMode.CALENDAR)
-    )
-    totals = ordered.groupBy("debtor_id").agg(*named(start="min(sort_position)", **DEBTOR_TOTALS))
-    return lookup_join(ordered, totals, ["debtor_id"]).selectExpr(
+    ranked = rank_attempts(distinct_attempts(contacts), response_map, DateMode.CALENDAR)
+    totals = {"start": "min(sort_position)", **DEBTOR_TOTALS}
+    return with_group_totals(sort_attempts(ranked), ["debtor_id"], **totals).selectExpr(
         "sort_position",
         "debtor_id",
         "sort_position - start + 1 AS debtor_position",

@@ -81,7 +81,7 @@ def load_feeds(
 ) -> DataFrame:
     """Decode the feeds' workbooks once, and publish what was rejected at ``<folder>/rejected``."""
     chosen = choose_workbooks(files, feeds)
-    decoded = materialize(workbooks.decode_workbooks(chosen, feed_layouts(settings)))
+    decoded = materialize(workbooks.decode_workbooks(chosen, feed_layouts(settings)), ["feed"])
     publish(list_rejected(files.where(one_of("feed", feeds)), decoded), f"{folder}/rejected")
     return decoded
 
@@ -93,8 +93,10 @@ def read_dropped_inputs(
     feeds = ("portfolio", "contacts", *MEMBER_LIST_FEEDS)
     decoded = load_feeds(files, feeds, output_dir, settings)
     sheets = {feed: decoded.where(one_of("feed", [feed])) for feed in feeds}
+    # Both the ledger and the report read the snapshot, so its cells are typed only once.
+    snapshot = materialize(workbooks.typed_rows(sheets["portfolio"], schemas.PORTFOLIO_SHEET))
     return {
-        "portfolio": workbooks.typed_rows(sheets["portfolio"], schemas.PORTFOLIO_SHEET),
+        "portfolio": snapshot,
         "contacts": workbooks.text_rows(sheets["contacts"], schemas.CONTACT_SHEET.names),
         "list_revesta": workbooks.typed_rows(sheets["revesta"], MEMBER_LIST),
         "list_acr": workbooks.typed_rows(sheets["acr"], MEMBER_LIST),
@@ -153,9 +155,8 @@ def ingest_portfolio_workbooks(
 ) -> DataFrame:
     """Load every office's newest portfolio workbook into one typed table."""
     folder = f"{output_dir or scratch_folder(spark, 'ingest')}/portfolio_workbooks"
-    decoded = load_feeds(
-        Tables(spark, tables_dir).read("workbooks"), ["portfolio"], folder, settings
-    )
+    files = Tables(spark, tables_dir).read("workbooks")
+    decoded = load_feeds(files, ["portfolio"], folder, settings)
     rows = workbooks.typed_rows(decoded, schemas.PORTFOLIO_SHEET, "path", "sheet_row")
     return publish(rows, f"{folder}/rows")
 
@@ -168,9 +169,8 @@ def ingest_contact_workbooks(
 ) -> DataFrame:
     """Load all contact exports into one table of text, so that ids keep their leading zeros."""
     folder = f"{output_dir or scratch_folder(spark, 'ingest')}/contact_workbooks"
-    decoded = load_feeds(
-        Tables(spark, tables_dir).read("workbooks"), ["contacts"], folder, settings
-    )
+    files = Tables(spark, tables_dir).read("workbooks")
+    decoded = load_feeds(files, ["contacts"], folder, settings)
     rows = workbooks.text_rows(decoded, schemas.CONTACT_SHEET.names, "path", "sheet_row")
     return publish(rows, f"{folder}/rows")
 
@@ -212,6 +212,5 @@ def daily_report_from_workbooks(
     tables = Tables(spark, tables_dir)
     output_dir = output_dir or scratch_folder(spark, "daily")
     dropped = read_dropped_inputs(tables.read("workbooks"), output_dir, settings)
-    return run_daily_job(
-        ReportInputs.from_tables(tables, **dropped).current(), output_dir, settings
-    )
+    inputs = ReportInputs.from_tables(tables, **dropped).current()
+    return run_daily_job(inputs, output_dir, settings)

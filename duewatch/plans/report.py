@@ -31,8 +31,8 @@ from duewatch.sources.files import scratch_folder
 from duewatch.sources.outputs import OutputSet
 from duewatch.sources.tables import Tables
 
-# Inputs that arrive as dated deliveries.
-DELIVERED = ("portfolio", "segment_risk", "list_revesta", "list_acr", "profiles")
+# Inputs that, like the portfolio, arrive as dated deliveries.
+DELIVERED_LOOKUPS = ("segment_risk", "list_revesta", "list_acr", "profiles")
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class ReportInputs:
 
     def current(self) -> ReportInputs:
         """Only the latest delivery of each input that holds several."""
-        delivered = {name: getattr(self, name) for name in DELIVERED}
+        delivered = {name: getattr(self, name) for name in ("portfolio", *DELIVERED_LOOKUPS)}
         dated = {name: rows for name, rows in delivered.items() if "snapshot_date" in rows.columns}
         return replace(self, **{name: current_rows(rows) for name, rows in dated.items()})
 
@@ -74,30 +74,39 @@ Stage = Callable[[DataFrame, ReportInputs, Settings], DataFrame]
 
 
 def with_movement(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """Add the billing cut, the roll state and the capped age."""
     return add_roll_state(accounts, inputs.cut_calendar.distinct(), settings)
 
 
 def with_priority(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """Add the amount band, the risk and the work priority."""
     risks = inputs.segment_risk.withColumn("risk", fill_null("risk", rules.LOW_RISK))
     return add_work_priority(accounts, risks.distinct(), settings)
 
 
 def with_follow_up(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """Add the best contact and the follow-up flags. This needs ``with_movement`` first."""
     return add_follow_up(accounts, reported_contacts(inputs, settings).distinct(), settings)
 
 
 def with_offers(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """Add the relief offers and the small-balance flag."""
     return add_offers(accounts, inputs.list_revesta, inputs.list_acr, settings)
 
 
 def with_tenure(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """Add the months of membership and their band."""
     return add_tenure(accounts, inputs.enrolment, settings)
 
 
 def with_profile(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    """Add the profile group. Repeated profile rows do repeat report rows."""
     return add_profile(accounts, inputs.profiles, settings)
 
 
+STAGES = (with_movement, with_priority, with_follow_up, with_offers, with_profile, with_tenure)
+
+
 def reported_accounts(inputs: ReportInputs, settings: Settings) -> DataFrame:
     """The working population in the campaigns that the contact centre receives."""
     population = build_population(inputs.portfolio, inputs.ledger, settings)
@@ -116,18 +125,22 @@ def reported_contacts(inputs: ReportInputs, settings: Settings) -> DataFrame:
 def build_report(inputs: ReportInputs, settings: Settings) -> DataFrame:
     """The report, from current deliveries and an already extended ledger."""
     report = reported_accounts(inputs, settings).distinct()
-    for stage in (
-        with_movement,
-        with_priority,
-        with_follow_up,
-        with_offers,
-        with_profile,
-        with_tenure,
-    ):
+    for stage in STAGES:
         report = stage(report, inputs, settings)
     return project(report, [*day_column(report), *report_schema(inputs).names])
 
 
+def report_excerpt(inputs: ReportInputs, settings: Settings, *stages: Stage) -> DataFrame:
+    """The report with only the given stages' columns, and rows repeated any number of times.
+
+    Views that count members, not rows, start here and skip the inputs they do not need.
+    """
+    excerpt = reported_accounts(inputs, settings)
+    for stage in stages:
+        excerpt = stage(excerpt, inputs, settings)
+    return excerpt
+
+
 def report_schema(inputs: ReportInputs) -> StructType:
     """The 54 declared columns, with any further calendar columns after ``cut_day``."""
     declared = schemas.REPORT
@@ -170,18 +183,6 @@ def todays_inputs(tables: Tables, settings: Settings) -> ReportInputs:
     return replace(inputs, ledger=extend_ledger(inputs.ledger, inputs.portfolio, settings))
 
 
-def report_excerpt(tables: Tables, settings: Settings, *stages: Stage) -> DataFrame:
-    """Today's report with only the given stages' columns, and rows repeated any number of times.
-
-    Views that count members, not rows, start here and skip the inputs they do not need.
-    """
-    inputs = todays_inputs(tables, settings)
-    excerpt = reported_accounts(inputs, settings)
-    for stage in stages:
-        excerpt = stage(excerpt, inputs, settings)
-    return excerpt
-
-
 def daily_report(
     spark: SparkSession,
     tables_dir: str,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/duewatch-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into shared storage and continue from there.
 
     This cuts the lineage and pins the result, so that losing an executor can neither lose
@@ -46,7 +47,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder)
     file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(escape_glob(folder))

@@ -16,6 +16,7 @@ from duewatch.operators.columns import SchemaError, same_kind
 from duewatch.operators.deliveries import current_rows
 from duewatch.session import SKEW_SETTINGS, apply_defaults
 from duewatch.sources.files import escape_glob, is_folder
+from duewatch.sources.outputs import EDITION, OutputSet
 
 
 class Tables:
@@ -38,7 +39,12 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
-        return conform(self._as_stored(name), name)
+        stored = self._as_stored(name)
+        if stored.columns[-2:] == ["snapshot_date", EDITION]:
+            # Deliveries that a job published, such as refreshed risks, may have been replaced.
+            columns = stored.drop(EDITION).schema
+            stored = OutputSet(self.spark, self._locations[name], columns, "snapshot_date").latest()
+        return conform(stored, name)
 
     def read_many(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed and their schemas read concurrently."""
@@ -51,7 +57,7 @@ class Tables:
         return current_rows(self.read(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table's files as a stream, oldest first."""
+        """A table's files as a stream with the declared schema, oldest first."""
         location = self._locations[name]
         pattern = escape_glob(location)
         reader = self.spark.readStream.schema(self._as_stored(name).schema)
@@ -67,9 +73,12 @@ class Tables:
         try:
             return self.spark.read.parquet(escape_glob(self._locations[name]))
         except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            raise FileNotFoundError(f"no {name} table at {self._locations[name]}") from None
+            if error.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(f"no {name} table at {self._locations[name]}") from None
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                # The folder is there, but nothing has been delivered yet.
+                return self.spark.createDataFrame([], schemas.TABLES[name])
+            raise
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.functions.expressions import named
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import with_group_totals
 from duewatch.plans import contacts
 from duewatch.plans.attempts import distinct_attempts
 from duewatch.plans.enrolment import keep_latest_joining
@@ -58,5 +57,4 @@ def _ranked(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def _with_debtor_totals(ranked: DataFrame) -> DataFrame:
-    totals = ranked.groupBy("debtor_id").agg(*named(**contacts.DEBTOR_TOTALS))
-    return lookup_join(ranked, totals, ["debtor_id"])
+    return with_group_totals(ranked, ["debtor_id"], **contacts.DEBTOR_TOTALS)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
-from duewatch import cli
+from duewatch import catalog, cli
 from duewatch.plans.report import dated_reports
 from tests import worked_example as example
 from tests.building import deliver, frame, write_tables
@@ -129,3 +130,8 @@ def test_bad_settings_are_refused(tmp_path, run, capsys, policy, message):
 def test_all_jobs_are_listed_with_their_purpose(capsys):
     cli.main(["list"])
     assert "Run the whole daily job" in capsys.readouterr().out
+
+
+def test_all_jobs_are_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.jobs() if f"`{name}`" not in documented] == []

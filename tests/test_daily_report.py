@@ -156,13 +156,13 @@ def test_a_backfill_resumes_with_the_missing_days(spark, tmp_path, monkeypatch):
     inputs = ReportInputs.from_tables(
         Tables(spark, write_tables(tmp_path, portfolio=snapshots, contacts=contacts))
     )
-    build_reports, built = backfill.build_reports, []
+    inputs_by_day, built = backfill.inputs_by_day, []
 
-    def build_or_stop(inputs, ledger, days, settings):
+    def build_or_stop(inputs, days, settings):
         built.append(days)
-        return stop() if len(built) == 2 else build_reports(inputs, ledger, days, settings)
+        return stop() if len(built) == 2 else inputs_by_day(inputs, days, settings)
 
-    monkeypatch.setattr(backfill, "build_reports", build_or_stop)
+    monkeypatch.setattr(backfill, "inputs_by_day", build_or_stop)
     with pytest.raises(InterruptedError):
         backfill.run_backfill(inputs, str(tmp_path / "out"), SETTINGS, days_per_job=2)
     reports = backfill.run_backfill(inputs, str(tmp_path / "out"), SETTINGS, days_per_job=2)

@@ -117,6 +117,16 @@ def by_group(rows):
     }
 
 
+def test_group_totals_spread_a_hot_group_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = hot_groups()
+    result = joins.with_group_totals(frame(spark, "g string, v int", rows), ["g"], total="sum(v)")
+    groups = by_group(rows)
+    assert rows_of(result) == ordered((g, v, sum(groups[g])) for g, v in rows)
+    placed = rows_of(result.selectExpr("g", "total", "spark_partition_id()"))
+    assert len({task for group, _, task in placed if group is None}) >= 4
+
+
 def test_numbering_runs_through_ranges(spark, many_ranges):
     rows = hot_groups()
     table = frame(spark, "g string, v int", rows)

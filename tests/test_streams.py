@@ -77,6 +77,15 @@ def test_three_batches_with_a_restart_and_a_replay(spark, tmp_path, monkeypatch,
     assert_matches_sql(restarted().catch_up(), statement, str(tmp_path))
 
 
+@pytest.mark.parametrize("kind", [contacts.LandedContacts, contacts.PromiseFollowUp])
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path, kind):
+    (tmp_path / "contacts.parquet").mkdir()
+    job = kind(Tables(spark, str(tmp_path)))
+    assert job.catch_up().count() == 0
+    deliver(tmp_path, "contacts", [attempt("1", promise_date="12/07/2025")] * 2)
+    assert job.catch_up().count() == 1
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     nine = datetime(2025, 7, 1, 9)
     half_past, ten = nine + timedelta(minutes=30), nine + timedelta(minutes=60)
