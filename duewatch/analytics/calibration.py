@@ -56,7 +56,7 @@ def rate_segments(portfolio: DataFrame, risks_in_force: DataFrame) -> DataFrame:
         .selectExpr("*", "worsened / accounts AS worsened_share")
     )
     worst_first = [*descending("worsened_share"), *ascending("segment")]
-    ranked = number_rows(segments, [], worst_first, "rank")
+    ranked = number_rows(segments, worst_first, "rank")
     thirds = [("3 * rank <= n", rules.HIGH_RISK), ("3 * rank <= 2 * n", rules.MEDIUM_RISK)]
     rated = (
         ranked.withColumn("n", ranked.selectExpr("count(*)").scalar())

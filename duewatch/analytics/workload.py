@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.expressions import named
 from duewatch.operators.joins import lookup_join
 from duewatch.operators.ordering import ascending, descending, number_rows, running_totals
+from duewatch.sources.files import materialize
 from duewatch.sources.tables import Tables
 
 _TICKETS_PER_BLOCK = 256
@@ -24,9 +25,11 @@ def rebalance(snapshot: DataFrame) -> DataFrame:
         .groupBy("member_id")
         .agg(*named(old_assignee="min(assignee)"))
     )
-    quotas = _set_quotas(members.groupBy("old_assignee").agg(*named(load="count(*)")))
-    seated = number_rows(members, ["old_assignee"], ascending("member_id"), "seat")
-    seated = lookup_join(seated, quotas, ["old_assignee"])
+    lined_up = number_rows(members, ascending("old_assignee", "member_id"), "place")
+    loads = lined_up.groupBy("old_assignee").agg(*named(load="count(*)", start="min(place)"))
+    quotas = materialize(_set_quotas(loads))
+    seated = lookup_join(lined_up, quotas, ["old_assignee"])
+    seated = seated.selectExpr("*", "place - start + 1 AS seat")
 
     staying = seated.where("seat <= quota").selectExpr("*", "old_assignee AS new_assignee")
     tickets = seated.where("seat > quota").selectExpr("*", "waiting - load + seat AS ticket")
@@ -57,7 +60,6 @@ def _set_quotas(loads: DataFrame) -> DataFrame:
     """
     queue = running_totals(
         loads.selectExpr("*", "int(old_assignee IS NOT NULL) AS is_collector"),
-        [],
         [*ascending("is_collector"), *descending("load"), *ascending("old_assignee")],
         collectors_so_far="is_collector",
         members_so_far="load",
@@ -68,6 +70,7 @@ def _set_quotas(loads: DataFrame) -> DataFrame:
     return queue.withColumn("split", queue.selectExpr(even_split).scalar()).selectExpr(
         "old_assignee",
         "load",
+        "start",
         "if(is_collector = 1, split.base + int(collectors_so_far <= split.extra), 0) AS quota",
         f"members_so_far - ({places_so_far}) AS waiting",
     )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from duewatch.functions.expressions import named
-from duewatch.operators.joins import keyed_join
+from duewatch.functions.expressions import literals
 from duewatch.sources.files import materialize
 
 
@@ -59,64 +59,53 @@ def top_rows(frame: DataFrame, by: Sequence[str], order: Order, limit: int, rank
     return ranked.where(f"{rank} <= {limit}")
 
 
-def number_rows(frame: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1 without gaps; all rows if ``by`` is empty.
+def number_rows(frame: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 without gaps.
 
     Rows that tie on the whole order share a task, so end it with a column that spreads them.
     """
-    ranged = _sorted_ranges(frame, by, order)
-    shifts = (
-        ranged.groupBy("_range", *by)
-        .agg(*named(_weight="count(*)", _first="min(_place)"))
-        .selectExpr("_range", *by, f"{_weight_of_earlier_ranges(by)} - _first + 1 AS _shift")
-    )
-    numbered = _join_pieces(ranged, shifts, by)
-    return numbered.selectExpr("*", f"_place + _shift AS {name}").drop("_range", "_place", "_shift")
-
-
-def running_totals(frame: DataFrame, by: Sequence[str], order: Order, **weights: str) -> DataFrame:
-    """Add, for each ``name="weight"``, the weight summed over the group up to and with the row."""
-    ranged = _sorted_ranges(frame, by, order)
-    pieces = ["_range", *by]
-    earlier = {f"_earlier_{name}": weight for name, weight in weights.items()}
-    offsets = (
-        ranged.groupBy(*pieces)
-        .agg(*named(**{name: f"sum({weight})" for name, weight in earlier.items()}))
-        .selectExpr(*pieces, *(f"{_weight_of_earlier_ranges(by, n)} AS {n}" for n in earlier))
-    )
-    window = f"PARTITION BY {', '.join(pieces)} ORDER BY _place ROWS UNBOUNDED PRECEDING"
+    ranged = _sorted_ranges(frame, order)
+    [earlier_rows] = _totals_of_earlier_ranges(ranged, ["1"])
+    return ranged.selectExpr("*", f"{earlier_rows} + _place AS {name}").drop("_range", "_place")
+
+
+def running_totals(frame: DataFrame, order: Order, **weights: str) -> DataFrame:
+    """Add, for each ``name="weight"``, a whole-number weight summed up to and with the row."""
+    ranged = _sorted_ranges(frame, order)
+    earlier = _totals_of_earlier_ranges(ranged, list(weights.values()))
     totals = (
-        f"_earlier_{name} + sum({w}) OVER ({window}) AS {name}" for name, w in weights.items()
+        f"{before} + sum({weight}) OVER (PARTITION BY _range ORDER BY _place) AS {name}"
+        for before, (name, weight) in zip(earlier, weights.items(), strict=True)
     )
-    joined = _join_pieces(ranged, offsets, by)
-    return joined.selectExpr("*", *totals).drop("_range", "_place", *earlier)
+    return ranged.selectExpr("*", *totals).drop("_range", "_place")
 
 
-def _sorted_ranges(frame: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Sort into even ranges, which cut through hot groups, and note where each row fell.
+def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
+    """Sort into even ranges, which cut through hot keys, and number each range's rows from 1.
 
     Range bounds come from sampling, so the result is saved before it is read twice.
     """
-    keys = [
-        F.desc_nulls_last(column) if is_descending else F.asc_nulls_last(column)
-        for column, is_descending in [*ascending(*by), *order]
-    ]
+    keys = (F.desc_nulls_last(name) if down else F.asc_nulls_last(name) for name, down in order)
+    place = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) + 1"
+    ranges = frame.orderBy(*keys)
     return materialize(
-        frame.orderBy(*keys).selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
-        )
+        ranges.selectExpr("*", "spark_partition_id() AS _range", f"{place} AS _place")
     )
 
 
-def _join_pieces(ranged: DataFrame, pieces: DataFrame, by: Sequence[str]) -> DataFrame:
-    # Without groups there is one piece per shuffle partition, which bounds the broadcast.
-    return keyed_join(ranged, pieces if by else F.broadcast(pieces), ["_range", *by], "inner")
-
+def _totals_of_earlier_ranges(ranged: DataFrame, weights: Sequence[str]) -> list[str]:
+    """For each weight, an expression for its sum over all ranges before the row's own.
 
-def _weight_of_earlier_ranges(by: Sequence[str], weight: str = "_weight") -> str:
-    # A group has one row per range here, so the number of shuffle partitions bounds the window.
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    return f"sum({weight}) OVER ({partition} ORDER BY _range) - {weight}"
+    One row per shuffle partition is collected.
+    """
+    sums = ranged.groupBy("_range").agg(*(F.expr(f"sum({weight})") for weight in weights))
+    by_range = {row[0]: row[1:] for row in sums.collect()}
+    nothing = [0] * len(weights)
+    in_order = [by_range.get(number, nothing) for number in range(max(by_range, default=0) + 1)]
+    return [
+        f"CAST(array({literals(accumulate(totals, initial=0))}) AS ARRAY<BIGINT>)[_range]"
+        for totals in zip(*in_order, strict=True)
+    ]
 
 
 def _order_clause(order: Order) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from duewatch.functions.expressions import literal, named
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import with_group_totals
 from duewatch.operators.ordering import ascending, running_totals
 
 
@@ -20,8 +20,11 @@ def cumulative_counts(frame: DataFrame, by: Sequence[str], value: str) -> DataFr
     """
     known = frame.where(f"{value} IS NOT NULL")
     counts = known.groupBy(*by, value).agg(*named(frequency="count(*)"))
-    running = running_totals(counts, by, ascending(value), cumulative="frequency")
-    return lookup_join(running, running.groupBy(*by).agg(*named(group_rows="sum(frequency)")), by)
+    running = running_totals(counts, ascending(*by, value), _running="frequency")
+    totals = {"_earlier_groups": "min(_running - frequency)", "group_rows": "sum(frequency)"}
+    return with_group_totals(running, by, **totals).selectExpr(
+        *by, value, "frequency", "_running - _earlier_groups AS cumulative", "group_rows"
+    )
 
 
 def quantiles(value: str, probabilities: Mapping[str, float]) -> dict[str, str]:

@@ -118,7 +118,7 @@ def sort_attempts(ranked: DataFrame) -> DataFrame:
     spread = ranked.selectExpr("*", "xxhash64(*) AS spread")
     order = [*ascending("debtor_id"), *BEST_FIRST, *ascending("spread")]
     narrow = spread.selectExpr("contact_date", *(key.column for key in order))
-    return number_rows(narrow, [], order, "sort_position").drop("spread")
+    return number_rows(narrow, order, "sort_position").drop("spread")
 
 
 def rank_history(contacts: DataFrame, response_map: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterable
+from fractions import Fraction
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from duewatch import schemas
 
+NUMERAL = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", re.ASCII)
+
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -28,6 +32,14 @@ def sample_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def exact_id(text: str, bits: int = 64) -> int | None:
+    """The whole number that a numeral stands for, if it fits, by exact arithmetic."""
+    if not NUMERAL.fullmatch(text):
+        return None
+    value, limit = Fraction(text), 2 ** (bits - 1)
+    return int(value) if value.denominator == 1 and -limit <= value < limit else None
+
+
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each input table in the folder."""
     connection = duckdb.connect()

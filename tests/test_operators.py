@@ -129,26 +129,18 @@ def test_group_totals_spread_a_hot_group_without_adaptive_execution(spark, confi
 
 def test_numbering_runs_through_ranges(spark, many_ranges):
     rows = hot_groups()
-    table = frame(spark, "g string, v int", rows)
-    expected = [
-        (g, v, n) for g, values in by_group(rows).items() for n, v in enumerate(values[::-1], 1)
-    ]
-    assert rows_of(ordering.number_rows(table, ["g"], descending("v"), "n")) == ordered(expected)
-    overall = [(*row, n) for n, row in enumerate(ordered(rows), 1)]
-    assert rows_of(ordering.number_rows(table, [], ascending("g", "v"), "n")) == overall
+    order = [*ascending("g"), *descending("v")]
+    numbered = ordering.number_rows(frame(spark, "g string, v int", rows), order, "n")
+    expected = [(n, g, -v) for n, (g, v) in enumerate(ordered((g, -v) for g, v in rows), 1)]
+    assert rows_of(numbered, "n", "g", "v") == expected
 
 
 def test_running_totals_run_through_ranges(spark, many_ranges):
-    rows = hot_groups()
-    totals = ordering.running_totals(
-        frame(spark, "g string, v int", rows), ["g"], ascending("v"), total="v"
-    )
-    expected = [
-        (g, *pair)
-        for g, vs in by_group(rows).items()
-        for pair in zip(vs, accumulate(vs), strict=True)
-    ]
-    assert rows_of(totals) == ordered(expected)
+    rows = ordered(hot_groups())
+    table = frame(spark, "g string, v int", rows)
+    totals = ordering.running_totals(table, ascending("g", "v"), n="1", total="v")
+    sums = accumulate(value for _, value in rows)
+    assert rows_of(totals) == [(*row, n, next(sums)) for n, row in enumerate(rows, 1)]
 
 
 def test_quantiles_are_exact(spark, many_ranges):

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from datetime import date
-from fractions import Fraction
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -14,6 +12,7 @@ from duewatch.functions import parsing
 from duewatch.functions.expressions import literal
 from duewatch.functions.scalars import row_digest
 from tests.building import frame
+from tests.comparing import exact_id
 
 
 def read(spark, parser, texts):
@@ -42,13 +41,6 @@ def test_id_values(spark):
     assert read(spark, parsing.id_value, expected) == expected
 
 
-def exact_id(text):
-    if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text):
-        return None
-    value = Fraction(text)
-    return int(value) if value.denominator == 1 and -(2**63) <= value < 2**63 else None
-
-
 NEAR_NUMERALS = st.from_regex(
     r" ?[+-]?[0019]{0,20}(\.[0005]{0,3})?([eE][+-]?[012]?[0-9]?)? ?", fullmatch=True
 )
