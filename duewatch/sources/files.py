@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duewatch.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,8 +26,9 @@ def escape_glob(path: str) -> str:
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at the location."""
     file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).isDirectory()
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -58,7 +61,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="duewatch-"))
     return context.getCheckpointDir()

@@ -57,28 +57,31 @@ class Tables:
         return current_rows(self.read(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table's files as a stream with the declared schema, oldest first."""
+        """A table's files as a stream with the declared schema. Its folder may still be empty."""
         location = self._locations[name]
-        pattern = escape_glob(location)
-        reader = self.spark.readStream.schema(self._as_stored(name).schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if not is_folder(self.spark, location):
+        pattern, in_folder = escape_glob(location), is_folder(self.spark, location)
+        try:
+            stored = self._as_stored(name).schema
+        except FileNotFoundError:
+            if not in_folder:
+                raise
+            stored = schemas.TABLES[name]
+        if not in_folder:
             # The file source takes folders and patterns, but not the path of a single file.
             parent, _, file_name = pattern.rpartition("/")
             pattern = f"{parent or '.'}/{{{file_name}}}"
+        reader = self.spark.readStream.schema(stored)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return conform(reader.parquet(pattern), name)
 
     def _as_stored(self, name: str) -> DataFrame:
         try:
             return self.spark.read.parquet(escape_glob(self._locations[name]))
         except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise FileNotFoundError(f"no {name} table at {self._locations[name]}") from None
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                # The folder is there, but nothing has been delivered yet.
-                return self.spark.createDataFrame([], schemas.TABLES[name])
-            raise
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            raise FileNotFoundError(f"no {name} table at {self._locations[name]}") from None
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:

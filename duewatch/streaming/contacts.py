@@ -65,7 +65,11 @@ class ContactAggregate(StreamingJob):
 
 
 class ContactSummary(ContactAggregate):
-    """Each debtor's contact summary. Promises are judged on reading, so the run date may move."""
+    """Each debtor's contact summary.
+
+    Promises get their status on reading, so the run date may move. An attempt keeps the rank
+    that the response map gave it on arrival; to apply a changed map to all, use a new folder.
+    """
 
     name = "contact_summary"
     keys = ("debtor_id",)
@@ -117,12 +121,11 @@ class AgentSessions(ContactAggregate):
 
     def aggregate(self) -> DataFrame:
         staffed = self.stream.where("agent IS NOT NULL")
+        attempts = first_arrivals(staffed, "agent", "logged_at", "promise_date")
         hours = "bigint(unix_date(date(logged_at))) * 24 + hour(logged_at)"
         minutes = f"({hours}) * 60 + minute(logged_at)"
         return (
-            read_values(
-                first_arrivals(staffed, "agent", "logged_at", "promise_date"), "promise_day"
-            )
+            read_values(attempts, "promise_day")
             .groupBy("agent", *named(slot=f"floor(({minutes}) / {self.gap_minutes})"))
             .agg(
                 *named(
@@ -191,13 +194,12 @@ class PromiseFollowUp(ContactAggregate):
             for days in range(1, self.follow_up_days + 1)
         )
         is_over = f"due_on + {self.follow_up_days} < {as_of}"
+        status = first_match([("delay > 0", "done"), (is_over, "missed")], "open")
         promises = super().result().where("due <> 0").selectExpr("*", f"explode({places}) AS place")
         return (
             promises.selectExpr("*", f"{due_on} AS due_on")
             .withColumn("delay", delay)
-            .withColumn(
-                "follow_up", first_match([("delay > 0", "done"), (is_over, "missed")], "open")
-            )
+            .withColumn("follow_up", status)
             .selectExpr("member_id", "due_on", "due_on + delay AS followed_up_on", "follow_up")
         )
 

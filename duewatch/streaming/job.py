@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.session import temporary_defaults
+from duewatch.session import local_defaults, temporary_defaults
 from duewatch.sources.files import scratch_folder
 from duewatch.sources.tables import Tables
 
@@ -55,10 +55,7 @@ class StreamingJob(ABC):
         """Run every ``interval``, such as ``5 minutes``, or by default until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer().trigger(**trigger)
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with temporary_defaults(
-            self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}
-        ):
+        with temporary_defaults(self.spark, STATE_SETTINGS | local_defaults(self.spark)):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:

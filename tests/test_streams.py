@@ -86,6 +86,19 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, kind):
     assert job.catch_up().count() == 1
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    deliver(tmp_path, "contacts", [attempt("1")] * 25_000)
+    job = contacts.LandedContacts(Tables(spark, str(tmp_path)))
+    query = job.start("1 second")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, "contacts", [attempt("1"), attempt("2")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.result(), "member_id") == [(1,), (2,)]
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     nine = datetime(2025, 7, 1, 9)
     half_past, ten = nine + timedelta(minutes=30), nine + timedelta(minutes=60)
