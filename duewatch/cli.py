@@ -28,6 +28,7 @@ from duewatch.streaming.contacts import ContactSummary
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments, by default those of the process, ask for."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":

@@ -14,14 +14,17 @@ RUN_DATE = f"DATE '{DEFAULT_SETTINGS.run_date}'"
 
 
 def text_list(values: Iterable[str]) -> str:
+    """The right side of an ``IN``."""
     return "(" + ", ".join(f"'{value}'" for value in values) + ")"
 
 
 def current(table: str) -> str:
+    """The rows of a table's latest delivery."""
     return f"(SELECT * FROM {table} WHERE snapshot_date = (SELECT max(snapshot_date) FROM {table}))"
 
 
 def id_value(text: str) -> str:
+    """The whole number that a numeral of up to 18 decimals stands for."""
     numeral = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"TRY_CAST(trim({text}, ' ') AS DECIMAL(38, 18))"
     return f"""CASE WHEN regexp_full_match({text}, '{numeral}') AND {number} = trunc({number})
@@ -29,15 +32,18 @@ def id_value(text: str) -> str:
 
 
 def date_value(text: str) -> str:
+    """The day/month/year that a text starts with."""
     start = f"regexp_extract({text}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')"
     return f"CAST(try_strptime({start}, '%d/%m/%Y') AS DATE)"
 
 
 def promise_date_value(text: str) -> str:
+    """The same, with hyphens read as slashes."""
     return date_value(f"replace({text}, '-', '/')")
 
 
 def cut_day(text: str) -> str:
+    """The day of a billing cut's text."""
     days = f"regexp_extract_all({text}, 'Al ([0-9][0-9]) del Mes', 1)"
     return f"coalesce(CAST({days}[-1] AS INTEGER), TRY_CAST({id_value(text)} AS INTEGER))"
 

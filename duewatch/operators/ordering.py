@@ -25,10 +25,12 @@ Order = Sequence[SortKey]
 
 
 def ascending(*columns: str) -> list[SortKey]:
+    """Sort keys that put the least value first."""
     return [SortKey(column) for column in columns]
 
 
 def descending(*columns: str) -> list[SortKey]:
+    """Sort keys that put the greatest value first."""
     return [SortKey(column, descending=True) for column in columns]
 
 

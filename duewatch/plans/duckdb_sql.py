@@ -47,6 +47,7 @@ LEDGER_BACKFILL = f"({BACKFILLED_LEDGER_ROWS}) UNION ALL BY NAME SELECT * FROM l
 
 
 def reassigned(ledger: str) -> str:
+    """Ledger rows with their early-arrears campaign and assignee."""
     return f"""
     SELECT * REPLACE (
         coalesce(age_initial, 0) AS age_initial, coalesce(age_today, 0) AS age_today,
@@ -65,6 +66,7 @@ RANKED_ATTEMPTS = f"""(
 
 
 def promise_status(due: str, today: str) -> str:
+    """The status of ``promise_date``, comparing two dates or two texts."""
     return f"""CASE WHEN promise_date IS NULL THEN 'Sin promesa'
         WHEN {due} < {today} THEN 'Promesa rota' WHEN {due} = {today} THEN 'Promesa Hoy'
         WHEN {due} > {today} THEN 'Promesa pendiente' END"""
@@ -108,6 +110,7 @@ WINDOW debtor AS (PARTITION BY debtor_id)"""
 
 
 def dated(rows: str) -> str:
+    """Rows with the run date as their ``report_date``."""
     return f"(SELECT *, {RUN_DATE} AS report_date FROM {rows})"
 
 
@@ -116,6 +119,7 @@ def _same_day_and(key: str, other: str) -> str:
 
 
 def with_roll_state(accounts: str) -> str:
+    """Dated accounts with their cut and movement."""
     return f"""(
     SELECT a.*, fall_day, fall_day <= day(report_date) AS cut_passed,
         CASE WHEN cut_passed THEN
@@ -140,6 +144,7 @@ def priority(risk: str) -> str:
 
 
 def with_priority(accounts: str, risks: str) -> str:
+    """Dated accounts with their amount band, risk and priority."""
     return f"""(
     SELECT a.*, coalesce(b.risk, 'Riesgo bajo') AS risk,
         {AMOUNT_BAND} AS amount_band,
@@ -148,6 +153,7 @@ def with_priority(accounts: str, risks: str) -> str:
 
 
 def with_follow_up(accounts: str, summary: str) -> str:
+    """Dated accounts that have a roll state, with their contact summary and flags."""
     response = "coalesce(nullif(b.response, ''), 'SIN_GESTION')"
     return f"""(
     SELECT a.*, b.* EXCLUDE (report_date, debtor_id, member_id, response), {response} AS response,
@@ -159,6 +165,7 @@ def with_follow_up(accounts: str, summary: str) -> str:
 
 
 def with_offers(accounts: str, revesta: str, acr: str) -> str:
+    """Dated accounts with their relief offers."""
     listed = _same_day_and("member_id", "b.member_id")
     return f"""(
     SELECT *, if(EXISTS (FROM {revesta} b WHERE {listed}), 'SI', 'NO') AS in_revesta,
@@ -174,6 +181,7 @@ FROM (SELECT {id_value("member_id")} AS member_id, joined_at FROM enrolment) GRO
 
 
 def with_tenure(accounts: str) -> str:
+    """Dated accounts with their latest joining and tenure."""
     return f"""(
     SELECT a.*, joined_on, floor((report_date - joined_on) / 30)::INT AS tenure_months,
         {TENURE_BAND} AS tenure_band
@@ -182,12 +190,14 @@ def with_tenure(accounts: str) -> str:
 
 
 def with_profile(accounts: str, profiles: str) -> str:
+    """Dated accounts, once per profile row."""
     return f"""(
     SELECT a.*, profile_group FROM {accounts} a
     LEFT JOIN {profiles} b ON {_same_day_and("member_id", id_value("b.member_id"))})"""
 
 
 def latest(table: str) -> str:
+    """A table's latest delivery, as known on the run date."""
     return dated(current(table))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,23 +23,32 @@ def _statement(name: str) -> str | None:
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 # The single steps run the same code as the whole jobs, so one set of tables is enough for them.
 WHOLE_JOBS = [name for name, job in JOBS.items() if ".steps." not in job.__module__]
+CASES = [
+    *(("awkward", name) for name in STATEMENTS),
+    *(("sample", name) for name in WHOLE_JOBS if name in STATEMENTS),
+    *(("empty", name) for name in WHOLE_JOBS),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), STATEMENTS[name], awkward_tables)
+def check(spark, tables_dir, name):
+    result = JOBS[name](spark, tables_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], tables_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name in STATEMENTS])
-def test_on_sample_tables(spark, name):
-    tables_dir = sample_tables("sf0.001")
-    assert_matches_sql(JOBS[name](spark, tables_dir), STATEMENTS[name], tables_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, awkward_tables, empty_tables):
+    """The selected cases, run several at a time, since one tiny job leaves most cores idle."""
+    folders = {"awkward": awkward_tables, "sample": sample_tables("sf0.001"), "empty": empty_tables}
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(check, spark, folders[case[0]], case[1]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_tables)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job(checks, tables, name):
+    checks[tables, name].result()
