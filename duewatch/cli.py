@@ -18,7 +18,7 @@ from duewatch.config import Settings
 from duewatch.operators.columns import SchemaError
 from duewatch.plans.enrolment import extract_enrolment
 from duewatch.plans.ingestion import read_dropped_inputs, read_kept_workbook
-from duewatch.plans.report import ReportInputs, export_report, run_daily_job
+from duewatch.plans.report import ReportInputs, export_report, replaced_reports, run_daily_job
 from duewatch.session import build_session
 from duewatch.sources.database import DatabaseTable
 from duewatch.sources.outputs import publish
@@ -33,7 +33,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "list":
         _list_jobs()
-        return
+    elif args.command == "replaced":
+        for folder in replaced_reports(build_session(), args.output):
+            print(folder)
+    else:
+        _execute(parser, args)
+
+
+def _execute(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     try:
         settings = Settings.from_mapping(args.run_date, args.settings)
     except ValueError as error:
@@ -109,6 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duewatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
+    replaced = commands.add_parser("replaced", help="list report folders that are no longer read")
+    replaced.add_argument("--output", required=True, metavar="DIR")
 
     daily = commands.add_parser(
         "daily", parents=[common], help="extend the ledger and publish the report"

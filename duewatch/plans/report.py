@@ -28,7 +28,7 @@ from duewatch.plans.ledger import SavedLedger, extend_ledger, select_cohort
 from duewatch.plans.population import build_population
 from duewatch.sources.delimited import export_csv
 from duewatch.sources.files import scratch_folder
-from duewatch.sources.outputs import OutputSet
+from duewatch.sources.outputs import OutputSet, replaced_editions
 from duewatch.sources.tables import Tables
 
 # Inputs that, like the portfolio, arrive as dated deliveries.
@@ -157,6 +157,11 @@ def dated_reports(
     return OutputSet(spark, f"{output_dir}/report", dated, "report_date")
 
 
+def replaced_reports(spark: SparkSession, output_dir: str) -> list[str]:
+    """The folders of reports and exports that a rerun has replaced, for a retention job."""
+    return replaced_editions(spark, output_dir, "{report,export}/*")
+
+
 def run_daily_job(inputs: ReportInputs, output_dir: str, settings: Settings) -> DataFrame:
     """Save the extended ledger, then publish the run date's report and return it as read back.
 

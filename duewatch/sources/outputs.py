@@ -9,6 +9,7 @@ is deleted. Each output expects one writer at a time.
 from __future__ import annotations
 
 import logging
+import posixpath
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -46,8 +47,7 @@ class OutputTable:
 
     def editions(self) -> dict[int, str]:
         """The folder of each complete edition, by ascending number."""
-        markers = list_matching(self.spark, self.root, f"{EDITION}=*/{_MARKER}")
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        folders = _complete_editions(self.spark, self.root)
         return {_edition_number(folder): folder for folder in folders}
 
     def publish(self, frame: DataFrame, number: int | None = None) -> DataFrame:
@@ -103,8 +103,7 @@ class OutputSet:
 
     def published(self) -> dict[str, str]:
         """The folder of each value's newest complete edition."""
-        markers = list_matching(self.spark, self.root, f"{self.key}=*/{EDITION}=*/{_MARKER}")
-        folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        folders = _complete_editions(self.spark, self.root, f"{self.key}=*/")
         return {folder.split("/")[-2].partition("=")[2]: folder for folder in folders}
 
     def publish(self, frame: DataFrame, values: Iterable[date | str]) -> None:
@@ -129,6 +128,22 @@ def publish(frame: DataFrame, root: str) -> DataFrame:
     return OutputTable(frame.sparkSession, root, frame.schema).publish(frame)
 
 
+def replaced_editions(spark: SparkSession, folder: str, outputs: str) -> list[str]:
+    """In the outputs that a glob matches, the editions before the newest complete one.
+
+    Where editions replace each other, no reader needs these any more.
+    """
+    complete = _complete_editions(spark, folder, f"{outputs}/")
+    newest = {posixpath.dirname(edition): edition for edition in complete}
+    editions = list_matching(spark, folder, f"{outputs}/{EDITION}=*")
+    return [edition for edition in editions if edition < newest.get(posixpath.dirname(edition), "")]
+
+
+def _complete_editions(spark: SparkSession, folder: str, parents: str = "") -> list[str]:
+    markers = list_matching(spark, folder, f"{parents}{EDITION}=*/{_MARKER}")
+    return [posixpath.dirname(marker) for marker in markers]
+
+
 def _edition_name(number: int) -> str:
     # The random suffix keeps a new attempt apart from the debris of one that was stopped.
     return f"{number:010d}-{uuid.uuid4().hex[:12]}"

@@ -17,7 +17,7 @@ from tests.spreadsheets import contact_sheet, portfolio_sheet, sheet
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda _master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
 
     def run_command(*arguments):
         cli.main(
@@ -91,6 +91,25 @@ def test_an_incremental_run_reads_only_new_contact_files(spark, tmp_path, run):
     assert rows_of(published, *example.CHECKED_COLUMNS) == example.report_rows(example.BY_CALENDAR)
 
 
+@pytest.mark.usefixtures("run")
+def test_only_replaced_reports_are_listed_for_retention(tmp_path, capsys):
+    day = "report/report_date=2025-07-15"
+    replaced = ["export/report-15-07-2025/edition=1", f"{day}/edition=1"]
+    in_use = [
+        "export/report-15-07-2025/edition=2",
+        f"{day}/edition=2",
+        "ledger/edition=1",
+        "ledger/edition=2",
+    ]
+    for edition in replaced + in_use:
+        (tmp_path / edition).mkdir(parents=True)
+        (tmp_path / edition / "_SUCCESS").touch()
+    for being_written in (f"{day}/edition=3", "report/report_date=2025-07-16/edition=1"):
+        (tmp_path / being_written).mkdir(parents=True)
+    cli.main(["replaced", "--output", str(tmp_path)])
+    assert capsys.readouterr().out.split() == [f"file:{tmp_path}/{edition}" for edition in replaced]
+
+
 def test_a_missing_table_is_named(tmp_path, run, capsys):
     with pytest.raises(SystemExit):
         run("daily", "--tables", tmp_path)

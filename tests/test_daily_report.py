@@ -9,13 +9,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch import Settings, schemas
+from duewatch import DateMode, Settings, schemas
 from duewatch.operators.columns import SchemaError
 from duewatch.plans import backfill, report
 from duewatch.plans.ledger import SavedLedger
 from duewatch.plans.report import ReportInputs
 from duewatch.sources.tables import Tables
 from tests import worked_example as example
+from tests.awkward import awkward_rows
 from tests.building import TODAY, account, attempt, newly_delinquent, write_tables
 from tests.comparing import ordered, rows_of
 
@@ -103,6 +104,15 @@ def test_equal_rows_collapse_before_profiles_repeat_them(spark, tmp_path):
     assert rows_of(build(spark, tables_dir), "member_id", "response", "profile_group") == expected
 
 
+def test_only_repeated_profiles_and_responses_change_the_report(spark, tmp_path):
+    rows = awkward_rows(seed=4)
+    copies = {"profiles": 1, "response_map": 1}
+    repeated = {name: table[::-1] * copies.get(name, 2) for name, table in rows.items()}
+    once = build(spark, write_tables(tmp_path / "once", **rows))
+    twice = build(spark, write_tables(tmp_path / "twice", **repeated))
+    assert rows_of(twice) == rows_of(once)
+
+
 def test_null_ids_match_unless_switched_off(spark, tmp_path):
     tables_dir = write_tables(
         tmp_path,
@@ -145,6 +155,26 @@ def test_a_wrong_schema_is_an_error(spark, example_tables, tmp_path, spoil, mess
         ReportInputs.from_tables(Tables(spark, example_tables, {"portfolio": location}))
 
 
+@pytest.mark.parametrize("mode", DateMode)
+def test_a_backfill_equals_daily_runs_on_what_was_known_each_day(spark, tmp_path, mode):
+    days = [date(2025, 5, 20), date(2025, 6, 30), TODAY]
+    rows = awkward_rows(seed=5)
+    rows["portfolio"] = [row for row in rows["portfolio"] if row["snapshot_date"] in days]
+    inputs = ReportInputs.from_tables(Tables(spark, write_tables(tmp_path, **rows)))
+
+    for day in days:
+        delivered = {
+            name: getattr(inputs, name).where(f"snapshot_date <= '{day}'")
+            for name in ("portfolio", *report.DELIVERED_LOOKUPS)
+        }
+        logged = inputs.contacts.where(f"date(logged_at) <= '{day}'")
+        known = replace(inputs, contacts=logged, **delivered).current()
+        report.run_daily_job(known, f"{tmp_path}/daily", Settings(day, mode))
+
+    backfilled = backfill.run_backfill(inputs, f"{tmp_path}/backfill", Settings(TODAY, mode))
+    assert rows_of(backfilled) == rows_of(report.dated_reports(spark, f"{tmp_path}/daily").latest())
+
+
 def test_a_backfill_resumes_with_the_missing_days(spark, tmp_path, monkeypatch):
     first, second, third = (date(2025, 7, day) for day in (1, 2, 3))
     snapshots = [
