@@ -1,4 +1,4 @@
-"""Checks on the contact log: unusable rows, stray ids, date handling and samples for listening."""
+"""Checks on the contact log: unusable rows, stray ids, date handling and audit samples."""
 
 from __future__ import annotations
 

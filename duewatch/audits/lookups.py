@@ -70,11 +70,10 @@ def find_unmapped(
 ) -> DataFrame:
     """The raw values that find no row in their lookup, with the rows each affects."""
     cuts = snapshot.groupBy("cut_text").count().withColumn("cut_day", cut_day("cut_text"))
+    segments = snapshot.groupBy("segment").count()
     unmapped = {
         "cut_calendar": without_keys(cuts, cut_calendar, ["cut_day"]).drop("cut_day"),
-        "segment_risk": without_keys(
-            snapshot.groupBy("segment").count(), segment_risk, ["segment"]
-        ),
+        "segment_risk": without_keys(segments, segment_risk, ["segment"]),
         "response_map": count_unmapped_responses(contacts, response_map),
     }
     tagged = (counts.selectExpr(literal(lookup), "*") for lookup, counts in unmapped.items())

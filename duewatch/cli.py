@@ -21,11 +21,13 @@ from duewatch.plans.ingestion import read_dropped_inputs, read_kept_workbook
 from duewatch.plans.report import ReportInputs, export_report, replaced_reports, run_daily_job
 from duewatch.session import build_session
 from duewatch.sources.database import DatabaseTable
-from duewatch.sources.outputs import publish
+from duewatch.sources.outputs import publish, read_latest
 from duewatch.sources.tables import Tables
 from duewatch.sources.workbooks import scan_drop_folders
 from duewatch.streaming.contacts import ContactSummary
 
+_LOG = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments, by default those of the process, ask for."""
@@ -72,6 +74,8 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace, settings: Settings
     if args.drop_folders:
         files = scan_drop_folders(spark, args.drop_folders)
         given |= read_dropped_inputs(files, args.output, settings)
+        if rejected := read_latest(spark, f"{args.output}/rejected").count():
+            _LOG.warning("the report lacks %d rejected deliveries", rejected)
     if args.database:
         columns = args.database.pop("columns", ("member_id", "joined_at"))
         given["enrolment"] = extract_enrolment(spark, DatabaseTable(**args.database), columns)

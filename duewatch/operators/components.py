@@ -12,16 +12,16 @@ from duewatch.sources.files import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected links ``(node, other)`` as ``(node, component)``.
 
-    In each pass every node merges into whichever of itself and its neighbours has the lowest
-    hash. The graph shrinks by a constant factor on average, so even a chain takes a
-    logarithmic number of passes, and finished components drop out. A component's label is
-    one of its nodes. A node's neighbours are only ever aggregated, never collected.
+    In each pass every node merges into the least of itself and its neighbours. The first pass
+    goes by id, which collapses stars around their least node at once. Later passes go by a new
+    hash each, so that even a chain shrinks by a constant factor on average. Finished components
+    drop out, labelled by one of their nodes. Neighbours are aggregated, never collected.
     """
     merges: list[DataFrame] = []
     links = materialize(links)
     while not merges or not links.isEmpty():
         merges.append(_choose_leaders(links, seed=len(merges)))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_link_leaders(links, merges[-1]))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -33,16 +33,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    # xxhash64 permutes 64-bit integers, so candidates never tie and the choice is repeatable.
-    lower_end = f"if(xxhash64({seed}, node) < xxhash64({seed}, other), node, other)"
+    def rank(node: str) -> str:
+        # xxhash64 permutes 64-bit integers, so candidates never tie and the choice is repeatable.
+        return f"xxhash64({seed}, {node})" if seed else node
+
+    lower_end = f"if({rank('node')} < {rank('other')}, node, other)"
     return (
         links.selectExpr(f"{lower_end} AS candidate", "explode(array(node, other)) AS node")
         .groupBy("node")
-        .agg(*named(leader=f"min_by(candidate, xxhash64({seed}, candidate))"))
+        .agg(*named(leader=f"min_by(candidate, {rank('candidate')})"))
     )
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _link_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     other_leaders = leaders.selectExpr("node AS other", "leader AS other_leader")
     return (
         lookup_join(lookup_join(links, leaders, ["node"]), other_leaders, ["other"])

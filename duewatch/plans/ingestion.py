@@ -122,7 +122,7 @@ def read_kept_workbook(spark: SparkSession, path: str, table: str, settings: Set
     elif table in LOOKUP_HEADERS:
         layout = SheetLayout(LOOKUP_HEADERS[table])
     else:
-        raise ValueError(f"{table} is not kept as a single workbook")
+        raise SchemaError(f"{table} is not kept as a single workbook")
     file = workbooks.scan_drop_folders(spark, escape_glob(path)).withColumn("feed", F.lit(table))
     decoded = materialize(workbooks.decode_workbooks(file, {table: layout}))
     found = workbooks.verdicts(decoded).first()

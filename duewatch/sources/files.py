@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.session import is_local
@@ -31,6 +33,17 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
 
 
+@contextmanager
+def expecting(what: str) -> Iterator[None]:
+    """Turn Spark's error for a missing or empty location into one that says what is missing."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise FileNotFoundError(f"no {what}") from None
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file and its parent folders. An existing file is an error."""
     file_system, path = _resolve(spark, location)

@@ -128,6 +128,14 @@ def publish(frame: DataFrame, root: str) -> DataFrame:
     return OutputTable(frame.sparkSession, root, frame.schema).publish(frame)
 
 
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete edition of a Parquet output, with the columns it was written with."""
+    editions = _complete_editions(spark, root)
+    if not editions:
+        raise FileNotFoundError(f"nothing is published at {root}")
+    return spark.read.parquet(escape_glob(editions[-1]))
+
+
 def replaced_editions(spark: SparkSession, folder: str, outputs: str) -> list[str]:
     """In the outputs that a glob matches, the editions before the newest complete one.
 

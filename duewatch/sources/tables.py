@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,7 +14,7 @@ from duewatch.functions.expressions import quoted
 from duewatch.operators.columns import SchemaError, same_kind
 from duewatch.operators.deliveries import current_rows
 from duewatch.session import SKEW_SETTINGS, apply_defaults
-from duewatch.sources.files import escape_glob, is_folder
+from duewatch.sources.files import escape_glob, expecting, is_folder
 from duewatch.sources.outputs import EDITION, OutputSet
 
 
@@ -76,12 +75,8 @@ class Tables:
         return conform(reader.parquet(pattern), name)
 
     def _as_stored(self, name: str) -> DataFrame:
-        try:
+        with expecting(f"{name} table at {self._locations[name]}"):
             return self.spark.read.parquet(escape_glob(self._locations[name]))
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            raise FileNotFoundError(f"no {name} table at {self._locations[name]}") from None
 
 
 def conform(frame: DataFrame, table: str) -> DataFrame:

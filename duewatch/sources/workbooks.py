@@ -23,6 +23,7 @@ from duewatch.functions.parsing import id_value, int_value, number_value
 from duewatch.operators.joins import lookup_join
 from duewatch.operators.ordering import ascending, comparable_row, descending
 from duewatch.sources._sheet import DAMAGE, MissingSheetError, Row, read_sheet
+from duewatch.sources.files import expecting
 
 # A file's first row holds its verdict and its headers. Data rows follow if the verdict is ok.
 _DECODED = schemas.schema(
@@ -64,17 +65,15 @@ def scan_drop_folders(spark: SparkSession, folders: str) -> DataFrame:
     A folder's name is its feed. Spark leaves out empty files and names starting with ``_``
     or ``.``, and opens a file only if ``content`` is used.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(folders)
-        .selectExpr(
-            "path",
-            "regexp_extract(path, '^(.*)/', 1) AS folder",
-            "substring_index(path, '/', -1) AS file_name",
-            "element_at(split(path, '/'), -2) AS feed",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-            "content",
-        )
+    with expecting(f"files at {folders}"):
+        files = spark.read.format("binaryFile").load(folders)
+    return files.selectExpr(
+        "path",
+        "regexp_extract(path, '^(.*)/', 1) AS folder",
+        "substring_index(path, '/', -1) AS file_name",
+        "element_at(split(path, '/'), -2) AS feed",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
+        "content",
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from duewatch import catalog, cli
 from duewatch.plans.report import dated_reports
+from duewatch.sources.outputs import read_latest
 from tests import worked_example as example
 from tests.building import deliver, frame, write_tables
 from tests.comparing import rows_of
@@ -27,10 +28,13 @@ def run(spark, tmp_path, monkeypatch):
     return run_command
 
 
-def test_the_daily_job_runs_on_workbooks_and_a_database_alone(spark, tmp_path, run, database_url):
+def test_the_daily_job_runs_on_workbooks_and_a_database_alone(
+    spark, tmp_path, run, database_url, caplog
+):
     rows = example.TABLES
     workbooks = {
         "drops/portfolio/today": portfolio_sheet(*rows["portfolio"]),
+        "drops/contacts/unheaded": sheet([1]),
         "drops/contacts/log": contact_sheet(*rows["contacts"]),
         "drops/revesta/list": sheet(["Cedula"], [1]),
         "drops/acr/list": sheet(["ASO_IDENTIFICACION"], [2]),
@@ -75,6 +79,7 @@ def test_the_daily_job_runs_on_workbooks_and_a_database_alone(spark, tmp_path, r
     published = dated_reports(spark, str(tmp_path / "out")).latest()
     assert rows_of(published, *example.CHECKED_COLUMNS) == example.report_rows(example.BY_CALENDAR)
     assert list(tmp_path.glob("out/export/report-15-07-2025/*/*.csv"))
+    assert "lacks 1 rejected deliveries" in caplog.text
 
 
 def test_an_incremental_run_reads_only_new_contact_files(spark, tmp_path, run):
@@ -121,7 +126,7 @@ def test_a_job_runs_under_a_settings_file_and_saves_its_result(
 ):
     (tmp_path / "policy.json").write_text('{"age_cap": 2}')
     run("run", "capped_ages", "--tables", awkward_tables, "--settings", tmp_path / "policy.json")
-    saved = spark.read.parquet(str(tmp_path / "out" / "capped_ages"))
+    saved = read_latest(spark, f"{tmp_path}/out/capped_ages")
     assert rows_of(saved.selectExpr("max(age_capped)")) == [(2,)]
 
 

@@ -10,6 +10,7 @@ from duewatch import Settings, schemas
 from duewatch.operators.columns import SchemaError
 from duewatch.plans import duckdb_sql, ingestion
 from duewatch.sources import workbooks
+from duewatch.sources.outputs import read_latest
 from duewatch.sources.tables import Tables
 from duewatch.steps import storage
 from tests.building import TODAY, account, attempt, write_tables
@@ -26,7 +27,7 @@ from tests.spreadsheets import (
 
 
 def rejected(spark, folder):
-    return rows_of(spark.read.parquet(str(max((folder / "rejected").iterdir()))), "path", "verdict")
+    return rows_of(read_latest(spark, f"{folder}/rejected"), "path", "verdict")
 
 
 def test_the_newest_workbook_is_chosen_by_time_and_then_path(spark, tmp_path):
