@@ -124,8 +124,9 @@ def decode_workbooks(
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     # Decoding costs far more per byte than a shuffle, so files are spread evenly first.
+    # Hashing would pile several of a few large files onto one task; ranges do not.
     workbooks = files.where(has_extension()).selectExpr("path", "feed", "modified_at", "content")
-    return workbooks.repartition("path").mapInArrow(decode, _DECODED)
+    return workbooks.repartitionByRange("path").mapInArrow(decode, _DECODED)
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
