@@ -80,6 +80,19 @@ def test_a_cluster_must_name_its_shared_folder():
         files.scratch_folder(cluster_session({}), "x")
 
 
+def test_a_single_machine_falls_back_to_one_folder_of_its_own():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        getCheckpointDir=lambda: next(iter(chosen), None),
+        setCheckpointDir=chosen.append,
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    folders = {files.scratch_folder(session, "x") for _ in range(2)}
+    assert len(chosen) == 1 and len(folders) == 2
+    assert all(folder.startswith(chosen[0]) for folder in folders)
+
+
 JOININGS = [
     *(
         (n, str(n % 20), datetime(2020, 1, 1) + timedelta(days=37 * n, microseconds=n))
