@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +61,12 @@ def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iter
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    A job that saves each of its steps then needs disk for its largest shuffle, not for their sum.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return temporary_defaults(spark, {setting: "true"})

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.session import is_local
+from duewatch.session import SKEW_SETTINGS, is_local, temporary_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,6 +55,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/duewatch-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new shared folder that goes away when the application ends; return its full URI."""
+    file_system, path = _resolve(spark, scratch_folder(spark, purpose))
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into shared storage and continue from there.
 
@@ -63,7 +71,8 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    with temporary_defaults(spark, SKEW_SETTINGS):
+        frame.write.partitionBy(*partition_by).parquet(folder)
     file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(escape_glob(folder))
