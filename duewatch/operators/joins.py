@@ -1,9 +1,9 @@
 """Equi-joins in which null is a key like any other.
 
-A side whose size depends on the data is never hinted. Spark broadcasts it if it measures it to
-be small; otherwise it shuffles both, and adaptive execution splits the partition of a hot key.
-It can do that only when both sides come straight from a shuffle, which a null-safe key ensures
-even against an aggregate on the same column.
+A side whose size depends on the data is never hinted unchecked. Spark broadcasts it if it
+measures it to be small; otherwise it shuffles both, and adaptive execution splits the partition of
+a hot key. It can do that only when both sides come straight from a shuffle, which a null-safe key
+ensures even against an aggregate on the same column.
 """
 
 from __future__ import annotations
@@ -18,6 +18,16 @@ from duewatch.functions.expressions import Value, literal, named
 from duewatch.functions.scalars import first_match
 
 _COPIES_PER_ROW = 10_000
+_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a saved table of a few fixed-width columns, and hint it if it is tens of megabytes.
+
+    That is worth more than Spark's usual limit where the other side holds whole texts. A larger
+    table is left to a shuffle join.
+    """
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_ROWS else keys
 
 
 def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
