@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 from duewatch.functions.expressions import named
 from duewatch.llm.batches import combine, scramble, sorted_set, split_words, text_function
 from duewatch.operators.components import connected_components
-from duewatch.operators.joins import keyed_join, lookup_join
+from duewatch.operators.joins import broadcast_if_few, keyed_join, lookup_join
 from duewatch.session import releasing_shuffles
 from duewatch.sources.files import materialize
 
 # A group has about so many members and tokens at most, so its matrices take a few megabytes.
 _GROUP_MEMBERS, _GROUP_TOKENS = 512, 2**18
 _TOKENS_PER_PRODUCT = 4096
+_PROBE_MARGIN = Fraction(3, 20)
 
 
 class _Group(NamedTuple):
@@ -66,7 +67,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
         outlines = materialize(_outline_sets(texts, shingle_words, least))
         sets = materialize(_distinct_sets(outlines))
         contenders = materialize(_contenders(sets, outlines, least))
-        shingled = materialize(_with_tokens(texts.join(contenders, "doc_id"), shingle_words))
+        shingled = materialize(_with_tokens(contenders, texts, shingle_words))
         members = materialize(_shared_tokens(shingled, least))
         links = materialize(_open_groups(materialize(_token_group_matrix(members, least)), least))
         classes = materialize(_classes(sets, links))
@@ -99,9 +100,10 @@ def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
 def _outline_sets(texts: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
     """Each set's ``size``, its ``digest``, and as ``probes`` its tokens in a fixed range of hashes.
 
-    The range is half as large again as the share of its tokens that a linked set may have alone.
+    The range exceeds the share of its tokens that a linked set may have alone by a margin, since
+    even an original text shares many of its shingles with some other, by chance.
     """
-    highest = int(min(Fraction(3, 2) * (1 - least), 1) * (2**64 - 1)) - 2**63
+    highest = int(min(1 - least + _PROBE_MARGIN, 1) * (2**64 - 1)) - 2**63
 
     def outline(block: pa.Array) -> pa.Array:
         sets = _shingle_sets(block, shingle_words)
@@ -137,7 +139,7 @@ def _contenders(sets: DataFrame, outlines: DataFrame, least: Fraction) -> DataFr
     that the probes leave undecided go on, and have all their tokens counted.
     """
     own_tokens = (
-        outlines.join(sets, "doc_id", "left_semi")
+        outlines.join(broadcast_if_few(sets.select("doc_id")), "doc_id", "left_semi")
         .selectExpr("doc_id", "explode(probes) AS token")
         .groupBy("token")
         .agg(*named(holders="count(*)", doc_id="min(doc_id)"))
@@ -152,11 +154,12 @@ def _contenders(sets: DataFrame, outlines: DataFrame, least: Fraction) -> DataFr
     )
 
 
-def _with_tokens(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _with_tokens(sets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     tokens = text_function(
         lambda block: _as_lists(_shingle_sets(block, shingle_words)), "ARRAY<BIGINT>"
     )
-    return texts.dropDuplicates(["doc_id"]).withColumn("tokens", tokens("text")).drop("text")
+    chosen = texts.join(broadcast_if_few(sets), "doc_id").dropDuplicates(["doc_id"])
+    return chosen.withColumn("tokens", tokens("text")).drop("text")
 
 
 def _shared_tokens(shingled: DataFrame, least: Fraction) -> DataFrame:
