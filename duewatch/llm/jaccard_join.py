@@ -11,6 +11,8 @@ Three filters keep the matrix sparse, and none of them can lose a link:
 3. Linked sets share one of their rarest tokens (Xiao et al., 2008), so only groups that do meet.
 
 No pairs of documents are emitted: two groups that meet give at most one row for each member.
+A huge family of near copies is first connected through a few leading groups, after which its
+groups need not meet each other, so that its cost grows with its size and not with the square.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from duewatch.sources.files import materialize
 
 # A group has about so many members and tokens at most, so its matrices take a few megabytes.
 _GROUP_MEMBERS, _GROUP_TOKENS = 512, 2**18
+# Fewer connected sets than this are not worth groups of their own.
+_FAMILY_MEMBERS = 64
 _TOKENS_PER_PRODUCT = 4096
 _PROBE_MARGIN = Fraction(3, 20)
 
@@ -49,11 +53,14 @@ class _Group(NamedTuple):
     holders: np.ndarray
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Link the documents whose shingle sets have at least the given Jaccard similarity.
 
-    Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id``, the least id that
-    links lead to, and ``n_links``, the number of documents it is linked to directly.
+    Returns a row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that
+    links lead to. ``count_links`` adds ``n_links``, the number of documents it is linked to
+    directly; for that, all groups of a family have to meet.
 
     Words lie between ASCII white space, with A to Z in lower case, and shingles are compared by
     64-bit hashes. A text with too few words is one shingle. A null text, or one without words,
@@ -62,21 +69,20 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    least, texts = Fraction(str(threshold)).limit_denominator(10**6), docs.select("doc_id", "text")
+    least, texts = Fraction(threshold).limit_denominator(10**6), docs.select("doc_id", "text")
     with releasing_shuffles(docs.sparkSession):
         outlines = materialize(_outline_sets(texts, shingle_words, least))
         sets = materialize(_distinct_sets(outlines))
         contenders = materialize(_contenders(sets, outlines, least))
         shingled = materialize(_with_tokens(contenders, texts, shingle_words))
         members = materialize(_shared_tokens(shingled, least))
-        links = materialize(_open_groups(materialize(_token_group_matrix(members, least)), least))
-        classes = materialize(_classes(sets, links))
+        classes = materialize(_classes(sets, _find_links(members, least, count_links)))
     rows = outlines.select("doc_id", "size", "digest").distinct()
     return lookup_join(rows, classes, ["digest"]).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
@@ -183,12 +189,38 @@ def _shared_tokens(shingled: DataFrame, least: Fraction) -> DataFrame:
             "size",
             "copies",
             *named(tokens="ranked.token", anchor=f"array_min({typical}.token)"),
+            F.lit(None).cast("bigint").alias("family"),
         )
     )
 
 
-def _token_group_matrix(members: DataFrame, least: Fraction) -> DataFrame:
-    """A row per group of sets with one anchor. An anchor with too many sets has several groups.
+def _find_links(members: DataFrame, least: Fraction, all_of_them: bool) -> DataFrame:
+    """The rows of ``_open_groups`` for all links, or for enough to give the same components."""
+    crowded = materialize(_crowded_anchors(members))
+    if all_of_them or crowded.isEmpty():
+        matrix = materialize(_token_group_matrix(members, crowded, least))
+        return materialize(_open_groups(matrix, _all_meetings(matrix), least))
+
+    crowds = members.join(crowded, "anchor", "left_semi")
+    matrix = materialize(_token_group_matrix(crowds, crowded, least))
+    first_links = materialize(_open_groups(matrix, _meetings_with_leaders(matrix), least))
+    families = _components(first_links).where(f"members >= {_FAMILY_MEMBERS}")
+    regrouped = materialize(
+        members.join(families, "doc_id", "left").withColumns(
+            {"family": F.col("component_id"), "anchor": F.coalesce("component_id", "anchor")}
+        )
+    )
+    return first_links.union(_find_links(regrouped, least, all_of_them=True))
+
+
+def _crowded_anchors(members: DataFrame) -> DataFrame:
+    """The anchors whose sets need several ``groups``."""
+    load = f"greatest(size(tokens) / {_GROUP_TOKENS}, 1 / {_GROUP_MEMBERS})"
+    return members.groupBy("anchor").agg(*named(groups=f"ceil(sum({load}))")).where("groups > 1")
+
+
+def _token_group_matrix(members: DataFrame, crowded: DataFrame, least: Fraction) -> DataFrame:
+    """A row per group of sets with one anchor. Each is a ``party``, but for those of one family.
 
     Of two linked sets, the ``short_prefix`` of the smaller meets the ``long_prefix`` of the other.
     """
@@ -197,14 +229,12 @@ def _token_group_matrix(members: DataFrame, least: Fraction) -> DataFrame:
         length = f"int(greatest(size(tokens) - {_share_of_size(overlap)} + 1, 0))"
         return f"array_distinct(flatten(collect_list(slice(tokens, 1, {length}))))"
 
-    load = f"greatest(size(tokens) / {_GROUP_TOKENS}, 1 / {_GROUP_MEMBERS})"
-    crowded = members.groupBy("anchor").agg(*named(groups=f"ceil(sum({load}))")).where("groups > 1")
     return (
         lookup_join(members, crowded, ["anchor"])
-        .groupBy("anchor", F.expr("pmod(xxhash64(doc_id), groups)"))
+        .groupBy("anchor", "family", F.expr("pmod(xxhash64(doc_id), groups)"))
         .agg(
             *named(
-                group_id="min(doc_id)",
+                party="coalesce(family, min(doc_id))",
                 members="collect_list(struct(doc_id, size, copies, tokens))",
                 long_prefix=prefix(least),
                 short_prefix=prefix(2 * least / (1 + least)),
@@ -212,7 +242,7 @@ def _token_group_matrix(members: DataFrame, least: Fraction) -> DataFrame:
         )
         .withColumn("matrix", _matrix_function()("members.tokens"))
         .selectExpr(
-            "group_id",
+            "party",
             "long_prefix",
             "short_prefix",
             "struct(members.doc_id, members.size, members.copies, matrix.*) AS content",
@@ -237,20 +267,31 @@ def _matrix_function() -> Callable[..., Column]:
     return matrices
 
 
-def _open_groups(matrix: DataFrame, least: Fraction) -> DataFrame:
-    """Compare each group with itself and with those whose prefixes it meets.
+def _all_meetings(matrix: DataFrame) -> DataFrame:
+    """Pairs of parties, ``one`` and ``two``, whose prefixes meet."""
+    long = matrix.selectExpr("party AS one", "explode(long_prefix) AS token").distinct()
+    short = matrix.selectExpr("party AS two", "explode(short_prefix) AS token").distinct()
+    return long.join(short, "token")
+
+
+def _meetings_with_leaders(matrix: DataFrame) -> DataFrame:
+    """Each party with the least party that has each token of its prefix."""
+    prefixes = matrix.selectExpr("party AS one", "explode(long_prefix) AS token")
+    return lookup_join(prefixes, prefixes.groupBy("token").agg(*named(two="min(one)")), ["token"])
+
+
+def _open_groups(matrix: DataFrame, parties: DataFrame, least: Fraction) -> DataFrame:
+    """Compare each group with itself, and with the groups of the parties that its own meets.
 
     A meeting gives, for each linked set ``node``, an ``other`` set to which the meeting's links
     connect it, and the number of documents that it ``links`` to there.
     """
     meetings = (
-        matrix.selectExpr("group_id AS one", "explode(long_prefix) AS token")
-        .join(matrix.selectExpr("group_id AS two", "explode(short_prefix) AS token"), "token")
-        .where("one <> two")
-        .selectExpr("least(one, two) AS host_id", "greatest(one, two) AS guest_id")
+        parties.where("one <> two")
+        .selectExpr("least(one, two) AS hosts", "greatest(one, two) AS guests")
         .distinct()
-        .join(matrix.selectExpr("group_id AS guest_id", "content AS guest"), "guest_id")
-        .join(matrix.selectExpr("group_id AS host_id", "content AS host"), "host_id")
+        .join(matrix.selectExpr("party AS guests", "content AS guest"), "guests")
+        .join(matrix.selectExpr("party AS hosts", "content AS host"), "hosts")
         .select("guest", "host")
         .union(matrix.where("size(content.doc_id) > 1").select("content", "content"))
     )
@@ -318,21 +359,22 @@ def _least_connected(
         rows = lowered
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """For each linked ``doc_id`` the least id in its component, and that component's ``members``."""
+    pairs = links.where("node <> other").select("node", "other").distinct()
+    labels = materialize(connected_components(pairs))
+    totals = labels.groupBy("component").agg(*named(component_id="min(node)", members="count(*)"))
+    return lookup_join(labels, totals, ["component"]).withColumnRenamed("node", "doc_id")
+
+
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """``component_id`` and ``n_links`` by ``digest``, for the sets that have a copy or a link."""
-    labels = connected_components(links.where("node <> other").select("node", "other").distinct())
-    labels = materialize(labels)
-    least_ids = labels.groupBy("component").agg(*named(least_id="min(node)"))
-    linked = (
-        lookup_join(labels, least_ids, ["component"])
-        .join(links.groupBy("node").agg(*named(links="sum(links)")), "node")
-        .withColumnRenamed("node", "doc_id")
-    )
+    counts = links.groupBy(*named(doc_id="node")).agg(*named(links="sum(links)"))
     return (
-        sets.join(linked, "doc_id", "left")
+        sets.join(_components(links).join(counts, "doc_id"), "doc_id", "left")
         .selectExpr(
             "digest",
-            "coalesce(least_id, doc_id) AS component_id",
+            "coalesce(component_id, doc_id) AS component_id",
             "copies - 1 + coalesce(links, 0) AS n_links",
         )
         .where("n_links > 0")

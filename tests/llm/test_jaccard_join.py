@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
+
 from duewatch.llm import jaccard_join as join
 from duewatch.llm.jaccard_join import jaccard_join
 from duewatch.llm.jobs import near_duplicates
@@ -52,16 +54,34 @@ def corpus() -> list[str | None]:
 
 def test_the_join_matches_all_pairs(spark, tmp_path):
     result = near_duplicates(spark, write_corpus(tmp_path, documents=numbered(corpus())))
-    assert rows_of(result) == all_pairs(corpus(), 3, 90)
+    assert rows_of(result) == [row[:3] for row in all_pairs(corpus(), 3, 90)]
 
 
-def test_no_link_is_lost_between_the_groups_of_a_split_family(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_no_link_is_lost_between_the_groups_of_a_split_family(spark, monkeypatch, count_links):
     monkeypatch.setattr(join, "_GROUP_MEMBERS", 9)
-    assert rows_of(jaccard_join(documents(spark, corpus()))) == all_pairs(corpus(), 5, 80)
+    monkeypatch.setattr(join, "_FAMILY_MEMBERS", 3)
+    result = jaccard_join(documents(spark, corpus()), count_links=count_links)
+    assert rows_of(result) == [row[: 3 + count_links] for row in all_pairs(corpus(), 5, 80)]
+
+
+def test_the_groups_of_a_huge_family_do_not_all_meet(spark, monkeypatch):
+    open_groups, meetings = join._open_groups, []
+
+    def counting(matrix, parties, least):
+        meetings.append(parties.where("one <> two").select("one", "two").distinct().count())
+        return open_groups(matrix, parties, least)
+
+    monkeypatch.setattr(join, "_GROUP_MEMBERS", 20)
+    monkeypatch.setattr(join, "_open_groups", counting)
+    page = prose(random.Random(1), 100)
+    result = jaccard_join(documents(spark, (f"{page} visitor {n}" for n in range(4000))))
+    assert set(rows_of(result, "component_id")) == {(0,)}
+    assert sum(meetings) <= 4000 / 20
 
 
 def test_the_threshold_is_inclusive_and_odd_rows_have_defined_results(spark):
     rows = [(1, "a b c d e"), (2, "a b c d"), (2, "a b c d"), (3, "a b c"), (None, "a b c d e")]
     docs = frame(spark, "doc_id INT, text STRING", rows).selectExpr("*", "0 AS size", "0 AS tokens")
     expected = [(1, 5, 1, 1), (2, 4, 1, 1), (3, 3, 3, 0), (None, 5, None, 0)]
-    assert rows_of(jaccard_join(docs, shingle_words=1)) == expected
+    assert rows_of(jaccard_join(docs, shingle_words=1, count_links=True)) == expected
