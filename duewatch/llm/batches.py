@@ -17,7 +17,7 @@ WHITESPACE = string.whitespace
 NOT_ALPHANUMERIC = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 # Working arrays take some 30 times the size of their text, so this bounds a worker's memory.
-_BLOCK_BYTES = 6_000_000
+_BLOCK_BYTES = 2_000_000
 _SPACE = ord(" ")
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -115,21 +115,24 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return ordered[_differs_from_previous(ordered)]
 
 
-def block_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into even blocks of a few megabytes. A longer text is never cut."""
+def block_slices(texts: pa.Array, block_bytes: int = _BLOCK_BYTES) -> Iterator[slice]:
+    """Cut a batch into even blocks of about the given size. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     total = ends[-1] if len(ends) else 0
-    marks = np.linspace(0, total, -(-total // _BLOCK_BYTES) + 1)
+    marks = np.linspace(0, total, -(-total // block_bytes) + 1)
     cuts = sorted_set(np.searchsorted(ends, marks, side="right"))
     return (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
 
 
-def text_function(of_block: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(
+    of_block: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int = _BLOCK_BYTES
+) -> Callable[..., Column]:
     """A column function that gives ``of_block`` the texts of each batch, block by block."""
 
     @F.arrow_udf(returns)
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_block(texts[block]) for block in block_slices(texts)])
+        blocks = block_slices(texts, block_bytes)
+        return pa.concat_arrays([of_block(texts[block]) for block in blocks])
 
     return of_batch
 

@@ -39,6 +39,8 @@ from duewatch.sources.files import temporary_folder
 _START, _END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 # The text whose n-grams one shard holds, and one task adds up.
 _SHARD_TEXT_BYTES = 8_000_000
+# Large blocks add up more n-grams before the shuffle, and look each up less often.
+_BLOCK_BYTES = 6_000_000
 # An n-gram's row starts with its occurrences. Below the top order there follow: its continuation
 # count; the counts of the n-grams that it is the context of, summed; and how many of those have
 # a count of 1, of 2, and of more.
@@ -112,7 +114,9 @@ class LanguageModel:
         The results replace columns of their names.
         """
         tables = _tables(self.folder, self.shards, len(self.orders))
-        scores = text_function(lambda texts: _score(texts, tables, self.orders), _SCORES)
+        scores = text_function(
+            lambda texts: _score(texts, tables, self.orders), _SCORES, _BLOCK_BYTES
+        )
         scored = (
             set_aside(docs, "text")
             .select("aside", scores("text").alias("scores"))
@@ -161,7 +165,7 @@ def _count_order(texts: DataFrame, tables: list[HashArrays], length: int) -> Ord
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in block_slices(batch["text"]):
+            for block in block_slices(batch["text"], _BLOCK_BYTES):
                 yield table.packets(*_count_block(batch["text"][block], length, longer))
 
     def save(packets: pa.Table) -> pa.Table:

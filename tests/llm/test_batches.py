@@ -25,8 +25,7 @@ def test_distinct_hashes_are_sorted_and_rebuild_the_input(values):
     assert distinct[places].tolist() == values
 
 
-def test_blocks_cover_a_batch_without_cutting_a_text(monkeypatch):
-    monkeypatch.setattr(batches, "_BLOCK_BYTES", 10)
+def test_blocks_cover_a_batch_without_cutting_a_text():
     texts = ["x" * 50, None, "", "abcd", "efgh", "y" * 30, "z"]
-    blocks = [texts[block] for block in batches.block_slices(pa.array(texts))]
+    blocks = [texts[block] for block in batches.block_slices(pa.array(texts), 10)]
     assert sum(blocks, []) == texts and all(blocks) and len(blocks) > 2

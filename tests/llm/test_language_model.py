@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from duewatch.llm import batches, language_model
+from duewatch.llm import language_model
 from duewatch.llm.jobs import language_model_scores
 from duewatch.llm.language_model import LanguageModel
 from tests.llm.corpus import (
@@ -87,7 +87,7 @@ def test_scores_match_the_textbook_and_beat_unigrams_on_held_out_text(spark, tmp
 @pytest.mark.parametrize("order", [1, 4])
 def test_any_order_in_many_shards_and_blocks_after_reloading(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(language_model, "_SHARD_TEXT_BYTES", 5000)
-    monkeypatch.setattr(batches, "_BLOCK_BYTES", 3000)
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 3000)
     texts, folder = corpus(), str(tmp_path / "a model")
     LanguageModel.train(documents(spark, texts[60:]), order, folder)
     asked = documents(spark, texts[:120]).selectExpr("*", "'old' AS score", "'kept' AS scores")
