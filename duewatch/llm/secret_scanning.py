@@ -91,7 +91,7 @@ def peak_entropy(run: str, alphabet: str, window: int) -> str:
     rises = f"array({literals(after - before for before, after in pairwise(costs))})"
     change = (
         f"if(slide.enters = slide.leaves, 0D, {rises}[state.counts[slide.enters]]"
-        f" - coalesce({rises}[state.counts[slide.leaves] - 1], 0D))"
+        f" - if(slide.leaves IS NULL, 0D, {rises}[state.counts[slide.leaves] - 1]))"
     )
     counts = "transform(state.counts, (n, k) -> n + int(k = slide.enters) - int(k <=> slide.leaves))"
     lowest = "if(slide.is_full, least(state.lowest, cost), NULL)"

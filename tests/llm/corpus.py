@@ -63,7 +63,8 @@ def numbered(texts: Iterable[str | None], **values: object) -> list[dict]:
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
-    return frame(spark, COLUMNS["documents"], numbered(texts))
+    """Several partitions, as Spark would compute a local table without its usual optimisations."""
+    return frame(spark, COLUMNS["documents"], numbered(texts)).repartition(3)
 
 
 def write_corpus(folder: Path, **tables: Sequence[dict | tuple]) -> str:
