@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from duewatch.functions.expressions import Value, literal, named
 from duewatch.functions.scalars import first_match
 
-_COPIES_PER_ROW = 10_000
+_COPIES_PER_ROW = 1_000
+_MATCHES_PER_PIECE = 8
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -42,11 +43,48 @@ def lookup_join(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
     return keyed_join(frame, lookup, keys, "left")
 
 
+def lookup_join_split(
+    frame: DataFrame, lookup: DataFrame, keys: Sequence[str], measured: DataFrame
+) -> DataFrame:
+    """``lookup_join`` for a lookup in which one key may have any number of rows.
+
+    Adaptive execution goes by the bytes that a task reads, not by the rows that it makes. So the
+    rows of a key that is frequent in ``measured`` are dealt into pieces, and each of the frame's
+    rows visits them all. ``measured`` decides only how work is spread, never the result.
+    """
+    hot = hot_keys(measured, keys, _MATCHES_PER_PIECE)
+    visits = lookup_join(frame, hot, keys).selectExpr(
+        "*", "explode(sequence(0L, coalesce(_pieces, 1) - 1)) AS _salt"
+    )
+    pieces = salt_rows(lookup, hot, keys).selectExpr("*", "true AS _matched")
+    joined = lookup_join(visits, pieces, [*keys, "_salt"])
+    return joined.where("_pieces IS NULL OR _matched").drop("_pieces", "_salt", "_matched")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
+    """The most frequent keys that need several ``_pieces``.
+
+    There are at most four per shuffle partition, which bounds the broadcast. Any further key has
+    less than a quarter of a partition's share of the rows.
+    """
+    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(*named(_rows="count(*)")).where(f"_rows > {rows_per_piece}")
+    largest = sizes.orderBy(F.desc("_rows"), *keys).limit(most)
+    pieces = f"least(ceil(_rows / {rows_per_piece}), {most}) AS _pieces"
+    return F.broadcast(largest.selectExpr(*keys, pieces))
+
+
+def salt_rows(frame: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_salt``, each row's piece of its key. Equal rows get the same, and most keys only 0."""
+    salt = "coalesce(pmod(xxhash64(*), _pieces), 0) AS _salt"
+    return lookup_join(frame, hot, keys).selectExpr("*", salt).drop("_pieces")
+
+
 def lookup_join_folded(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``lookup_join`` for a large lookup in which one row may have any number of copies.
 
-    Spark cannot split the right side of a left join. So copies travel as counts, and are
-    unfolded after the join in runs of bounded length.
+    Equal rows cannot be dealt into pieces by a hash. So copies travel as numbered runs of bounded
+    length, which can, and are unfolded after the join.
     """
     folded = (
         lookup.groupBy(*lookup.columns)
@@ -55,7 +93,7 @@ def lookup_join_folded(frame: DataFrame, lookup: DataFrame, keys: Sequence[str])
     )
     run_length = f"least(coalesce(_copies - _run, 1), {_COPIES_PER_ROW})"
     return (
-        lookup_join(frame, folded, keys)
+        lookup_join_split(frame, folded, keys, measured=lookup)
         .selectExpr("*", f"explode(sequence(1, {run_length})) AS _copy")
         .drop("_copies", "_run", "_copy")
     )
@@ -74,11 +112,8 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: str) -> D
     )
     # Fewer than ``all_pieces`` groups can hold more than that share, which bounds the broadcast.
     hot = F.broadcast(groups.where("_pieces > 1").select(*keys, "_pieces"))
-    salted = lookup_join(frame, hot, keys).selectExpr(
-        "*", "coalesce(pmod(xxhash64(*), _pieces), 0) AS _salt"
-    )
     pieces = groups.selectExpr(*keys, *totals, "explode(sequence(0, _pieces - 1)) AS _salt")
-    return lookup_join(salted, pieces, [*keys, "_salt"]).drop("_pieces", "_salt")
+    return lookup_join(salt_rows(frame, hot, keys), pieces, [*keys, "_salt"]).drop("_salt")
 
 
 def without_keys(frame: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,7 +16,12 @@ from duewatch.functions.expressions import literal
 from duewatch.functions.parsing import cut_day, id_value
 from duewatch.functions.scalars import cap_value, fill_blank, fill_null
 from duewatch.operators.deliveries import day_column
-from duewatch.operators.joins import flag_listed, lookup_join, lookup_join_folded
+from duewatch.operators.joins import (
+    flag_listed,
+    lookup_join,
+    lookup_join_folded,
+    lookup_join_split,
+)
 from duewatch.plans.contacts import SUMMARY_COLUMNS, summarise_contacts
 from duewatch.plans.enrolment import keep_latest_joining
 from duewatch.sources.tables import Tables
@@ -59,7 +64,10 @@ def add_follow_up(accounts: DataFrame, summary: DataFrame, settings: Settings) -
     """Add the contact summary to accounts that have a roll state, and judge the follow-up."""
     as_of = _as_of(accounts, settings)
     contacts = _matchable(summary.drop("debtor_id"), settings)
-    return lookup_join(accounts, contacts, _keys(summary, "member_id")).withColumns(
+    # An id has a few spellings, but any number of texts are no id at all.
+    unreadable = contacts.where("member_id IS NULL")
+    followed = lookup_join_split(accounts, contacts, _keys(summary, "member_id"), unreadable)
+    return followed.withColumns(
         {
             "response": fill_blank("response", rules.NOT_WORKED),
             "promise_kept": rules.promise_kept("effective", "roll_state"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.expressions import named
 from duewatch.functions.parsing import date_value, id_value, promise_date_value
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.joins import hot_keys, lookup_join, salt_rows
 
+_ATTEMPTS_PER_PIECE, _SAMPLED_SHARE = 10_000, 0.01
 _VALUES = {
     "member_id": (id_value, "debtor_id"),
     "contact_day": (date_value, "contact_date"),
@@ -22,10 +23,26 @@ def distinct_attempts(contacts: DataFrame) -> DataFrame:
     Long notes are most of the log's bytes, so they cross the shuffle as a SHA-256 of the whole
     text. The shuffle is on all columns, which spreads a catch-all debtor over all tasks.
     """
+    return _with_short_notes(contacts).distinct()
+
+
+def distinct_attempts_by_debtor(contacts: DataFrame) -> DataFrame:
+    """``distinct_attempts``, partitioned by ``debtor_id`` and ``_salt``.
+
+    Grouping by these two needs no further shuffle. A sample finds the debtors who must be cut
+    into pieces; it has no effect on the rows.
+    """
+    sample = contacts.select("debtor_id").sample(_SAMPLED_SHARE, seed=0)
+    hot = hot_keys(sample, ["debtor_id"], round(_ATTEMPTS_PER_PIECE * _SAMPLED_SHARE))
+    salted = salt_rows(_with_short_notes(contacts), hot, ["debtor_id"])
+    return salted.repartition("debtor_id", "_salt").distinct()
+
+
+def _with_short_notes(contacts: DataFrame) -> DataFrame:
     if "note" not in contacts.columns:
-        return contacts.distinct()
+        return contacts
     short_note = F.expr("if(octet_length(note) < 64, note, sha2(note, 256))")
-    return contacts.withColumn("note_key", short_note).drop("note").distinct()
+    return contacts.withColumn("note_key", short_note).drop("note")
 
 
 def read_values(contacts: DataFrame, *names: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A debtor is an id as it was typed, so ``007`` and ``7`` stay apart until they meet the
 portfolio. The summary is one mergeable aggregate instead of windows over a debtor's rows. A
-catch-all id is thus reduced map-side, and the daily job, the backfill and the stream share it.
+catch-all id is thus tallied in pieces, and the daily job, the backfill and the stream share it.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULT_SETTINGS, DateMode, Settings
@@ -20,7 +20,7 @@ from duewatch.functions.parsing import date_value, id_value, promise_date_value
 from duewatch.operators.deliveries import day_column
 from duewatch.operators.joins import with_group_totals
 from duewatch.operators.ordering import ascending, comparable_row, descending, number_rows
-from duewatch.plans.attempts import distinct_attempts, rank_responses
+from duewatch.plans.attempts import distinct_attempts, distinct_attempts_by_debtor, rank_responses
 from duewatch.sources.tables import Tables
 
 # Best outcome first, then most recent. The rest makes the choice independent of row order.
@@ -53,6 +53,7 @@ DEBTOR_TOTALS = {
     "undated": "bool_or(contact_date IS NULL)",
     "contact_count": "count(*)",
 }
+_MERGES = {"best": "min", "latest": "max", "undated": "bool_or", "contact_count": "sum"}
 
 
 def rank_attempts(attempts: DataFrame, response_map: DataFrame, mode: DateMode) -> DataFrame:
@@ -67,15 +68,25 @@ def tally_attempts(ranked: DataFrame, keys: Sequence[str] = ("debtor_id",)) -> D
     return ranked.groupBy(*keys).agg(*named(best=best, **DEBTOR_TOTALS))
 
 
+def tally_log(
+    contacts: DataFrame, response_map: DataFrame, mode: DateMode, **further_keys: Column
+) -> DataFrame:
+    """Reduce the raw log to one tally per debtor and further key, shuffling its rows only once."""
+    keys = ["debtor_id", *further_keys]
+    ranked = rank_attempts(distinct_attempts_by_debtor(contacts), response_map, mode)
+    pieces = tally_attempts(ranked.withColumns(further_keys), [*keys, "_salt"])
+    merged = {name: f"{merge}({name})" for name, merge in _MERGES.items()}
+    return pieces.groupBy(*keys).agg(*named(**merged))
+
+
 def accumulate_tallies(increments: DataFrame) -> DataFrame:
     """Turn a debtor's tallies per ``report_date`` into running ones, valid until ``next_date``."""
     so_far = "OVER (PARTITION BY debtor_id ORDER BY report_date)"
-    merges = {"best": "min", "latest": "max", "undated": "bool_or", "contact_count": "sum"}
     return increments.selectExpr(
         "debtor_id",
         "report_date",
         f"lead(report_date) {so_far} AS next_date",
-        *(f"{merge}({name}) {so_far} AS {name}" for name, merge in merges.items()),
+        *(f"{merge}({name}) {so_far} AS {name}" for name, merge in _MERGES.items()),
     )
 
 
@@ -109,8 +120,8 @@ def summarise_contacts(
     contacts: DataFrame, response_map: DataFrame, settings: Settings
 ) -> DataFrame:
     """One row per debtor. Count and last date cover all attempts; the rest is the best one's."""
-    ranked = rank_attempts(distinct_attempts(contacts), response_map, settings.date_mode)
-    return finish_tallies(tally_attempts(ranked), settings.date_mode, literal(settings.run_date))
+    tallies = tally_log(contacts, response_map, settings.date_mode)
+    return finish_tallies(tallies, settings.date_mode, literal(settings.run_date))
 
 
 def sort_attempts(ranked: DataFrame) -> DataFrame:
