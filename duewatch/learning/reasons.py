@@ -2,59 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.functions.expressions import literal, literals, one_of
-from duewatch.plans.attempts import distinct_attempts
+from duewatch.functions.expressions import literal, named
+from duewatch.operators.joins import lookup_join, lookup_join_split
+from duewatch.sources.files import materialize
 from duewatch.sources.tables import Tables
 
-# The model holds a number per reason and bucket, so it stays under 64 MB.
-_MAX_REASONS = 120
-_HASH_BUCKETS = 2**16
-_OUTPUT = ("debtor_id", "logged_at", "note", "reason")
+_SMOOTHING = 0.1
+# Digits are noise, and letter case must not matter.
+_WORDS = r"regexp_extract_all(lower(upper(note)), r'[\p{L}\p{M}]+', 0)"
+_TERMS = """explode(array_distinct(transform(words, word -> xxhash64(word))
+    || transform(words, (word, i) -> xxhash64(word, get(words, i + 1))))) AS term"""
+# Weights are summed in millionths, so that the order of a sum cannot settle a close call.
+_UNITS = 1_000_000
 
 
 def classify_notes(contacts: DataFrame, settings: Settings) -> DataFrame:
-    """Predict a reason for each note logged this month, from the labelled notes before it."""
-    is_training = f"logged_at < TIMESTAMP_NTZ {literal(str(settings.month_start))}"
-    notes = contacts.where("note IS NOT NULL")
-    labelled = notes.where(f"{is_training} AND reason <> ''")
-    recent = notes.where(f"NOT {is_training}").distinct()
-
-    reasons = _pick_list(labelled)
-    labels = f"CAST(array({literals(reasons)}) AS ARRAY<STRING>)"
-    if len(reasons) < 2:
-        return recent.selectExpr(*_OUTPUT, f"get({labels}, 0) AS predicted_reason")
+    """Predict a reason for each note logged this month, from the labelled notes before it.
 
-    training = (
-        labelled.where(one_of("reason", reasons))
-        .distinct()
-        .selectExpr("note", f"array_position({labels}, reason) - 1 AS label")
+    The model is a table of words and word pairs by reason, so there may be any number of reasons.
+    A note that has no word in common with the labelled ones gets the most frequent reason.
+    """
+    is_training = f"logged_at < TIMESTAMP_NTZ {literal(str(settings.month_start))}"
+    notes = contacts.where("note IS NOT NULL").distinct()
+    columns = ("debtor_id", "logged_at", "note", "reason")
+    labelled = materialize(
+        notes.where(f"{is_training} AND reason <> ''").select("reason", *named(words=_WORDS))
+    )
+    recent = notes.where(f"NOT {is_training}").select(*columns, *named(words=_WORDS))
+    recent = materialize(recent.selectExpr("*", "sha2(array_join(words, ' '), 256) AS wording"))
+    likeliest = _likeliest_reasons(recent.select("wording", "words").distinct(), labelled)
+    commonest = labelled.groupBy("reason").count().selectExpr("min(struct(-count, reason)).reason")
+    return lookup_join(recent, likeliest, ["wording"]).select(
+        *columns, F.coalesce("likeliest", commonest.scalar()).alias("predicted_reason")
     )
-    predicted = NaiveBayes(smoothing=0.1).fit(_add_terms(training)).transform(_add_terms(recent))
-    return predicted.selectExpr(*_OUTPUT, f"{labels}[int(prediction)] AS predicted_reason")
-
 
-def _pick_list(labelled: DataFrame) -> list[str]:
-    """The reasons that the model can give: the most frequent, should people type their own."""
-    counts = distinct_attempts(labelled).groupBy("reason").count()
-    return [row.reason for row in counts.orderBy(F.desc("count"), "reason").take(_MAX_REASONS)]
 
+def _likeliest_reasons(wordings: DataFrame, labelled: DataFrame) -> DataFrame:
+    """For each wording, the likeliest of the reasons with which it shares a term."""
+    counts = materialize(labelled.selectExpr("reason", _TERMS).groupBy("reason", "term").count())
+    terms = counts.select("term").distinct()
+    unseen = f"-log1p(sum(count) / {_SMOOTHING} / {max(terms.count(), 1)})"
+    reasons = counts.groupBy("reason").agg(*named(per_term=unseen))
+    reasons = reasons.join(labelled.groupBy("reason").agg(*named(prior="ln(count(*))")), "reason")
 
-def _add_terms(notes: DataFrame) -> DataFrame:
-    """Add, as ``features``, which words and word pairs the whole note holds. Digits are noise."""
-    words = notes.selectExpr(
-        "*", r"regexp_extract_all(lower(upper(note)), r'[\p{L}\p{M}]+', 0) AS words"
+    asked = wordings.selectExpr("wording", _TERMS)
+    known = asked.join(terms, "term", "left_semi").groupBy("wording").agg(*named(known="count(*)"))
+    evidence = (
+        lookup_join_split(asked, counts, ["term"], measured=counts)
+        .groupBy("wording", "reason")
+        .agg(*named(evidence=f"sum(bigint(log1p(count / {_SMOOTHING}) * {_UNITS})) / {_UNITS}"))
     )
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    hasher = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
+    return (
+        lookup_join(evidence.where("reason IS NOT NULL"), reasons, ["reason"])
+        .join(known, "wording")
+        .groupBy("wording")
+        .agg(*named(likeliest="min(struct(-(prior + known * per_term + evidence), reason)).reason"))
     )
-    return hasher.transform(pairs.selectExpr("*", "concat(words, pairs) AS terms"))
 
 
 def learn_reason_from_note(

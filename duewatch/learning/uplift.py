@@ -6,16 +6,22 @@ were tried equally often and reached more or less often than expected, and value
 as the chance of a conversation times the effect of one.
 
 It is an R-learner (Nie and Wager, Biometrika 2021): cure and reach are both predicted, and the
-effect is learned from how the two residuals move together. If people who mean to pay also pick
-up more readily, the effect is overstated, so confirm its level with a randomised trial.
+effect is learned from how the two residuals move together. Every model is fitted on one half of
+the members and applied to the other. The learned effect only sorts members into a more and a less
+responsive group, whose effects are then measured with a standard error (Chernozhukov et al., 2018).
+If people who mean to pay also pick up more readily, the effect is overstated, so confirm its level
+with a randomised trial, as ``call_trial_readout`` does.
 """
 
 from __future__ import annotations
 
+from calendar import monthrange
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.functions.expressions import named
+from duewatch.functions.expressions import literal, named
 from duewatch.learning.linear import Features, predict_chance, predict_mean
 from duewatch.learning.month_end import ACCOUNT_FEATURES, KNOWN_AT_START
 from duewatch.operators.deliveries import MONTH_END, latest_date
@@ -27,7 +33,7 @@ from duewatch.sources.tables import Tables
 _FEATURES = Features(
     numeric={
         **ACCOUNT_FEATURES.numeric,
-        "effort": "ln(greatest(attempts, 1))",
+        "effort": "ln(greatest(expected_attempts, 1))",
         "earlier_effort": "log1p(earlier_attempts)",
         "earlier_reach": "log1p(earlier_direct)",
     },
@@ -42,20 +48,57 @@ def estimate_uplift(
 ) -> DataFrame:
     """For each member in arrears today, the chance that an attempt gets through and its uplift.
 
-    The effect is that of the share of attempts that got through, so one conversation counts
-    for less the more attempts there have been.
+    The effect is that of the share of the month's attempts that got through, so one conversation
+    counts for less the more are expected by its end. ``std_error`` belongs to ``uplift``. Both are
+    null without closed months to learn from.
     """
-    member_months = materialize(_member_months(portfolio, contacts, response_map, settings))
-    rows = predict_chance(_FEATURES.add_to(member_months), "cured", "expected_cure")
-    rows = materialize(predict_mean(rows, "if(cured IS NULL, NULL, reach)", "expected_reach"))
-    luck = "(reach - expected_reach)"
-    cure_per_luck = f"try_divide(int(cured) - expected_cure, {luck})"
-    rows = predict_mean(rows, cure_per_luck, "effect", f"pow({luck}, 2)", _EFFECT_PENALTY)
-    return rows.where("is_open").selectExpr(
+    member_months = _member_months(portfolio, contacts, response_map, settings)
+    rows = materialize(_FEATURES.add_to(member_months))
+    rows = _cross_fit(rows, predict_chance, "cured", "expected_cure")
+    rows = _cross_fit(rows, predict_mean, "if(cured IS NULL, NULL, reach)", "expected_reach")
+    rows = rows.selectExpr(
+        "*", "int(cured) - expected_cure AS surprise", "reach - expected_reach AS luck"
+    )
+    rows = _cross_fit(
+        rows, predict_mean, "try_divide(surprise, luck)", "promise", "luck * luck", _EFFECT_PENALTY
+    )
+    typical = rows.groupBy("half").agg(*named(typical="avg(promise)"))
+    rows = lookup_join(rows, typical, ["half"]).selectExpr("*", "promise > typical AS is_responsive")
+    return lookup_join(rows.where("is_open"), _group_effects(rows), ["is_responsive"]).selectExpr(
         "member_id",
         "attempts AS attempts_this_month",
+        "expected_attempts",
         "least(1, greatest(0, expected_reach)) AS reach_chance",
-        "reach_chance * least(1, greatest(-1, effect)) / (attempts + 1) AS uplift",
+        "reach_chance * effect / (expected_attempts + 1) AS uplift",
+        "reach_chance * effect_error / (expected_attempts + 1) AS std_error",
+    )
+
+
+def _cross_fit(
+    rows: DataFrame, predict: Callable[..., DataFrame], target: str, *arguments: object
+) -> DataFrame:
+    """Give each half of the members the predictions of a model that saw only the other half."""
+    first, second = (
+        predict(rows, f"if(half = {half}, NULL, {target})", *arguments).where(f"half = {half}")
+        for half in (0, 1)
+    )
+    return materialize(first.union(second))
+
+
+def _group_effects(rows: DataFrame) -> DataFrame:
+    """Each group's slope of surprise on luck, with its heteroscedasticity-robust standard error."""
+    slope = "try_divide(sum(surprise * luck), sum(luck * luck))"
+    scatter = f"""sum(pow(surprise * luck, 2)) - 2 * {slope} * sum(surprise * pow(luck, 3))
+        + pow({slope}, 2) * sum(pow(luck, 4))"""
+    return (
+        rows.where("cured IS NOT NULL")
+        .groupBy("is_responsive")
+        .agg(
+            *named(
+                effect=f"if(abs({slope}) > 1, sign({slope}), {slope})",
+                effect_error=f"try_divide(sqrt(greatest({scatter}, 0)), sum(luck * luck))",
+            )
+        )
     )
 
 
@@ -75,11 +118,15 @@ def _member_months(
         .withColumn("first_month", first_logged_month.scalar())
         .where("if(is_current, age_today > 0, age_initial > 0 AND month >= first_month)")
     )
-    effort = _monthly_effort(contacts, response_map, settings.run_date.day)
+    effort = _monthly_effort(contacts, response_map, settings)
+    today = settings.run_date
+    to_come = f"if(is_current, {1 - today.day / monthrange(today.year, today.month)[1]}D, 0)"
     return lookup_join(members, effort, ["member_id", "month"]).selectExpr(
         "member_id",
         *KNOWN_AT_START,
+        "pmod(xxhash64(member_id), 2) AS half",
         "coalesce(attempts, 0) AS attempts",
+        f"coalesce(attempts, 0) + coalesce(earlier_attempts, 0) * {to_come} AS expected_attempts",
         "if(month > first_month, coalesce(earlier_attempts, 0), NULL) AS earlier_attempts",
         "if(month > first_month, coalesce(earlier_direct, 0), NULL) AS earlier_direct",
         "try_divide(direct, attempts) AS reach",
@@ -88,21 +135,18 @@ def _member_months(
     )
 
 
-def _monthly_effort(contacts: DataFrame, response_map: DataFrame, last_day: int) -> DataFrame:
-    """Per member and month, the attempts up to a day of it and those of the month before.
-
-    Later attempts are left out, so that past months look as the present one does today.
-    """
+def _monthly_effort(contacts: DataFrame, response_map: DataFrame, settings: Settings) -> DataFrame:
+    """Per member and month, its attempts until the run date and those of the month before."""
     attempts = read_values(distinct_attempts(contacts), "member_id", "contact_day")
     return (
         flag_outcomes(attempts, response_map)
-        .where("member_id IS NOT NULL AND contact_day IS NOT NULL")
+        .where(f"member_id IS NOT NULL AND contact_day <= {literal(settings.run_date)}")
         .selectExpr("*", "explode(array(0, 1)) AS lag")
         .groupBy("member_id", *named(month="add_months(trunc(contact_day, 'month'), lag)"))
         .agg(
             *named(
-                attempts=f"count_if(lag = 0 AND day(contact_day) <= {last_day})",
-                direct=f"count_if(lag = 0 AND day(contact_day) <= {last_day} AND is_direct)",
+                attempts="count_if(lag = 0)",
+                direct="count_if(lag = 0 AND is_direct)",
                 earlier_attempts="count_if(lag = 1)",
                 earlier_direct="count_if(lag = 1 AND is_direct)",
             )
