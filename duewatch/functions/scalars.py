@@ -36,12 +36,22 @@ def cap_value(column: str, limit: int) -> Column:
     return F.expr(f"if({column} > {limit}, {limit}, {column})")
 
 
+def days_since(day: str, as_of: str, shift: int = 0) -> Column:
+    """The days from ``day`` until ``shift`` days before ``as_of``; negative if ``day`` is later."""
+    return F.expr(f"datediff(date_sub({as_of}, {shift}), {day})")
+
+
 def row_digest(columns: Iterable[str], seed: int = 0) -> Column:
     """A SHA-256 of the columns' whole values, which stands in for a row's identity.
 
     The separator and the mark for null are bytes that UTF-8 never uses, so null differs from
-    every text and no text can pass for two.
+    every text and no text can pass for two. The two zeros of a double are one value.
     """
-    values = (f"coalesce(string({quoted(name)}), string(X'FE'))" for name in columns)
+
+    def text(value: str) -> str:
+        is_zero = f"typeof({value}) IN ('double', 'float') AND string({value}) = '-0.0'"
+        return f"coalesce(if({is_zero}, '0.0', string({value})), string(X'FE'))"
+
+    values = map(text, map(quoted, columns))
     joined = ", ".join([literal(str(seed)), *values])
     return F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {joined}), 256))")

@@ -13,7 +13,6 @@ from duewatch import schemas
 from duewatch.functions.expressions import quoted
 from duewatch.operators.columns import SchemaError, same_kind
 from duewatch.operators.deliveries import current_rows
-from duewatch.session import SKEW_SETTINGS, apply_defaults
 from duewatch.sources.files import escape_glob, expecting, is_folder
 from duewatch.sources.outputs import EDITION, OutputSet
 
@@ -31,7 +30,6 @@ class Tables:
         unknown = sorted(set(locations or {}) - set(schemas.TABLES))
         if unknown:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
-        apply_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self._locations = {name: f"{folder}/{name}.parquet" for name in schemas.TABLES}
         self._locations.update(locations or {})
@@ -82,7 +80,8 @@ class Tables:
 def conform(frame: DataFrame, table: str) -> DataFrame:
     """Give a frame the declared columns of a table, by name, in order and with their types.
 
-    A missing column, or one of another kind such as text for a number, is an error.
+    A missing column, or one of another kind such as text for a number, is an error. A number
+    with a fraction is null where a whole one belongs, so that 7.5 does not pass for member 7.
     """
     declared = schemas.TABLES[table]
     found = {field.name: field.dataType for field in frame.schema}
@@ -102,4 +101,6 @@ def _declared_column(table: str, field: T.StructField, found: T.DataType | None)
         return f"CAST(NULL AS {wanted}) AS {field.name}"
     if not same_kind(found, field.dataType):
         raise SchemaError(f"{table}.{field.name} is {found.simpleString()}, expected {wanted}")
+    if isinstance(found, T.FractionalType) and isinstance(field.dataType, T.IntegralType):
+        return f"try_cast(if({field.name} % 1 = 0, {field.name}, NULL) AS {wanted}) AS {field.name}"
     return f"CAST({field.name} AS {wanted}) AS {field.name}"

@@ -8,7 +8,7 @@ from duewatch.config import DEFAULT_SETTINGS, Settings
 from duewatch.functions import rules
 from duewatch.functions.expressions import literal
 from duewatch.functions.parsing import cut_day
-from duewatch.functions.scalars import cap_value, fill_blank, fill_null
+from duewatch.functions.scalars import cap_value, days_since, fill_blank, fill_null
 from duewatch.plans.attempts import read_values
 from duewatch.sources.tables import Tables
 from duewatch.steps.lookups import ROW
@@ -69,12 +69,12 @@ def run_labels(
 
 
 def contact_ages(
-    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, shift: int = 0
 ) -> DataFrame:
-    """How many days before the run date each logged attempt was made."""
+    """How many days before the run date, less ``shift`` days, each logged attempt was made."""
     rows = read_values(Tables(spark, tables_dir).read("contacts"), "contact_day")
-    days_ago = f"datediff({literal(settings.run_date)}, contact_day)"
-    return rows.selectExpr("debtor_id", "contact_day", f"{days_ago} AS days_ago")
+    days_ago = days_since("contact_day", literal(settings.run_date), shift)
+    return rows.select("debtor_id", "contact_day", days_ago.alias("days_ago"))
 
 
 def capped_ages(
