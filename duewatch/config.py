@@ -102,6 +102,10 @@ class Settings:
     def month_start(self) -> date:
         return self.run_date.replace(day=1)
 
+    @property
+    def export_name(self) -> str:
+        return f"{self.export_prefix}{self.run_date:%d-%m-%Y}"
+
     @property
     def working_campaigns(self) -> tuple[str, ...]:
         return (*self.report_campaigns, *self.unreported_campaigns)

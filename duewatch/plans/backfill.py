@@ -17,13 +17,7 @@ from duewatch.config import DEFAULT_SETTINGS, Settings
 from duewatch.functions.expressions import literal, one_of
 from duewatch.functions.scalars import first_match
 from duewatch.operators.deliveries import dates_from, delivery_dates, rows_in_force
-from duewatch.plans.attempts import distinct_attempts
-from duewatch.plans.contacts import (
-    accumulate_tallies,
-    finish_tallies,
-    rank_attempts,
-    tally_attempts,
-)
+from duewatch.plans.contacts import accumulate_tallies, finish_tallies, tally_log
 from duewatch.plans.ledger import SavedLedger, select_first_cohorts
 from duewatch.plans.report import (
     DELIVERED_LOOKUPS,
@@ -32,7 +26,7 @@ from duewatch.plans.report import (
     dated_reports,
     report_schema,
 )
-from duewatch.sources.files import scratch_folder
+from duewatch.sources.files import materialize, scratch_folder
 from duewatch.sources.tables import Tables
 
 
@@ -46,10 +40,9 @@ def summarise_contacts_by_day(
     """
     known = inputs.contacts.where(f"date(logged_at) <= {literal(days[-1])}")
     first_day = first_match((f"date(logged_at) <= {literal(day)}", day) for day in days)
-    ranked = rank_attempts(distinct_attempts(known), inputs.response_map, settings.date_mode)
-    dated = ranked.withColumn("report_date", first_day)
+    increments = tally_log(known, inputs.response_map, settings.date_mode, report_date=first_day)
     tallies = (
-        accumulate_tallies(tally_attempts(dated, ["debtor_id", "report_date"]))
+        accumulate_tallies(increments)
         .withColumn("report_date", dates_from("report_date", days))
         .where("next_date IS NULL OR report_date < next_date")
     )
@@ -77,16 +70,21 @@ def run_backfill(
     """Publish the reports from the first snapshot day that has none, and return all reports.
 
     The ledger is caught up first. Since a missed day's cohort shows in every later report,
-    those are rebuilt too. After a stop, a new run carries on with the missing days.
+    those are marked as outdated and rebuilt too. After a stop, a new run carries on with the
+    missing and the outdated days.
     """
     reports = dated_reports(inputs.portfolio.sparkSession, output_dir, report_schema(inputs))
     ledger = SavedLedger(output_dir, inputs.ledger)
-    ledger.add(select_first_cohorts(inputs.portfolio, settings))
-    inputs = replace(inputs, ledger=ledger.entries())
-    published = reports.published()
-    pending = dropwhile(lambda day: str(day) in published, delivery_dates(inputs.portfolio))
+    cohorts = materialize(select_first_cohorts(inputs.portfolio, settings))
+    ledger.add(cohorts)
+    inputs = replace(inputs, ledger=ledger.entries_in_date_order(cohorts))
+    current = reports.up_to_date()
+    pending = list(dropwhile(lambda day: str(day) in current, delivery_dates(inputs.portfolio)))
+    reports.mark_outdated(pending)
     for days in batched(pending, days_per_job):
-        reports.publish(build_report(inputs_by_day(inputs, days, settings), settings), days)
+        rows = build_report(inputs_by_day(inputs, days, settings), settings)
+        # Otherwise every task would write a file for every day.
+        reports.publish(rows.hint("rebalance", "report_date"), days)
     return reports.latest()
 
 

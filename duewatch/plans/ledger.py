@@ -20,6 +20,8 @@ from duewatch.sources.files import scratch_folder
 from duewatch.sources.outputs import OutputTable
 from duewatch.sources.tables import Tables, conform
 
+_ENTRY = ("member_id", "added_on")
+
 
 def in_cohort(settings: Settings) -> str:
     """The condition under which a portfolio row belongs in the ledger."""
@@ -36,6 +38,17 @@ def select_cohort(snapshot: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def refuse_later_snapshot(snapshot: DataFrame, settings: Settings) -> None:
+    """Stop a run before it saves a later day's cohort, for good, as first seen on its own."""
+    if "snapshot_date" in snapshot.columns:
+        [latest] = snapshot.selectExpr("max(snapshot_date)").first()
+        if latest and latest > settings.run_date:
+            raise ValueError(
+                f"the snapshot of {latest} is later than the run date {settings.run_date};"
+                " report_backfill rebuilds past days"
+            )
+
+
 def select_first_cohorts(snapshots: DataFrame, settings: Settings) -> DataFrame:
     """Each member's cohort rows of the first snapshot that has any, as ledger rows.
 
@@ -71,17 +84,36 @@ class SavedLedger:
         )
         self._opening = conform(opening, "ledger")
 
-    def add(self, candidates: DataFrame) -> None:
-        """Save the candidate rows whose member is not in the ledger yet; all of them or none."""
-        is_new = not self._table.editions()
+    def add(self, candidates: DataFrame, top_up: bool = False) -> None:
+        """Save the candidate rows whose member is not in the ledger yet; all of them or none.
+
+        With ``top_up``, a member who was added from a part of a snapshot also gets the rows that
+        the rest of that snapshot has.
+        """
+        is_new, candidates = not self._table.editions(), conform(candidates, "ledger")
         known = self._opening if is_new else self._table.appended()
-        added = select_additions(conform(candidates, "ledger"), known)
+        added = select_additions(candidates, known)
+        if top_up and not is_new:
+            dated = candidates.selectExpr("*", "first_seen AS added_on")
+            begun = keyed_join(dated, known.select(*_ENTRY).distinct(), _ENTRY, "left_semi")
+            added = added.unionByName(begun.exceptAll(known))
         self._table.publish(append_by_name(added, self._opening) if is_new else added)
 
     def entries(self) -> DataFrame:
         """All rows, with ``added_on``."""
         return self._table.appended()
 
+    def entries_in_date_order(self, first_cohorts: DataFrame) -> DataFrame:
+        """The entries as they would be if no day had been run before an earlier, missed one."""
+        entries = self.entries()
+        saved_on = entries.groupBy("member_id").agg(*named(added_on="min(added_on)"))
+        overtaken = (
+            keyed_join(first_cohorts, saved_on, ["member_id"], "inner")
+            .where("first_seen < added_on")
+            .selectExpr(*schemas.LEDGER.names, "first_seen AS added_on")
+        )
+        return without_keys(entries, overtaken, ["member_id"]).unionByName(overtaken)
+
     def rows(self, as_of: date | None = None) -> DataFrame:
         """The ledger as it stood after the run of a date; by default as it stands now."""
         entries = self.entries()
@@ -99,7 +131,9 @@ def ledger_update(
     """Add today's newly delinquent members to the saved ledger and return all of it."""
     tables = Tables(spark, tables_dir)
     ledger = SavedLedger(output_dir or scratch_folder(spark, "ledger"), tables.read("ledger"))
-    ledger.add(select_cohort(tables.current("portfolio"), settings))
+    snapshot = tables.current("portfolio")
+    refuse_later_snapshot(snapshot, settings)
+    ledger.add(select_cohort(snapshot, settings))
     return ledger.rows()
 
 

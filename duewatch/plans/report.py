@@ -24,9 +24,9 @@ from duewatch.plans.accounts import (
     add_work_priority,
 )
 from duewatch.plans.contacts import summarise_contacts
-from duewatch.plans.ledger import SavedLedger, extend_ledger, select_cohort
+from duewatch.plans.ledger import SavedLedger, extend_ledger, refuse_later_snapshot, select_cohort
 from duewatch.plans.population import build_population
-from duewatch.sources.delimited import export_csv
+from duewatch.sources.delimited import export_csv, latest_manifest
 from duewatch.sources.files import scratch_folder
 from duewatch.sources.outputs import OutputSet, replaced_editions
 from duewatch.sources.tables import Tables
@@ -104,7 +104,7 @@ def with_profile(accounts: DataFrame, inputs: ReportInputs, settings: Settings)
     return add_profile(accounts, inputs.profiles, settings)
 
 
-STAGES = (with_movement, with_priority, with_follow_up, with_offers, with_profile, with_tenure)
+STAGES = (with_movement, with_priority, with_offers, with_tenure, with_follow_up, with_profile)
 
 
 def reported_accounts(inputs: ReportInputs, settings: Settings) -> DataFrame:
@@ -167,6 +167,7 @@ def run_daily_job(inputs: ReportInputs, output_dir: str, settings: Settings) ->
 
     Both steps can be repeated, so after a stop at any point the job is simply run again.
     """
+    refuse_later_snapshot(inputs.portfolio, settings)
     ledger = SavedLedger(output_dir, inputs.ledger)
     ledger.add(select_cohort(inputs.portfolio, settings))
     report = build_report(replace(inputs, ledger=ledger.rows(settings.run_date)), settings)
@@ -176,12 +177,17 @@ def run_daily_job(inputs: ReportInputs, output_dir: str, settings: Settings) ->
 
 def export_report(report: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
     """Publish a report as CSV files named by the run date, and return their rows and name."""
-    name = f"{settings.export_prefix}{settings.run_date:%d-%m-%Y}"
+    name = settings.export_name
     headers = schemas.sheet_headers(report.columns, settings.organisation)
     exported = export_csv(report, f"{output_dir}/export/{name}", headers)
     return exported.selectExpr(f"{literal(name)} AS export_name", "*")
 
 
+def export_manifest(spark: SparkSession, output_dir: str, settings: Settings) -> str:
+    """The file to hand to the contact centre: it lists the CSV files of the run date's export."""
+    return latest_manifest(spark, f"{output_dir}/export/{settings.export_name}")
+
+
 def todays_inputs(tables: Tables, settings: Settings) -> ReportInputs:
     """Current deliveries with the ledger extended but not saved, for jobs that only read."""
     inputs = ReportInputs.from_tables(tables).current()

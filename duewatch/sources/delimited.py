@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.sources.outputs import OutputTable
+from duewatch.sources.files import create_marker, list_matching
+from duewatch.sources.outputs import EDITION, OutputTable
+
+_MANIFEST = "_manifest.txt"
 
 # RFC 4180 quoting with no trimming. Spark's defaults escape with backslashes and strip outer
 # spaces. The row limit keeps each file within one worksheet.
@@ -28,8 +31,21 @@ CSV_OPTIONS = {
 def export_csv(frame: DataFrame, folder: str, headers: Mapping[str, str]) -> DataFrame:
     """Publish a frame as CSV under the given headers, and return the rows read back.
 
-    Empty text comes back as null, as a blank cell would. Every other value is unchanged.
+    Empty text comes back as null, as a blank cell would. Every other value is unchanged. Earlier
+    editions stay in the folder, so a manifest lists the files of this one for other programs.
     """
     headed = frame.toDF(*(headers[name] for name in frame.columns))
     table = OutputTable(frame.sparkSession, folder, headed.schema, (), "csv", CSV_OPTIONS)
-    return table.publish(headed).toDF(*frame.columns)
+    exported = table.publish(headed)
+    edition = list(table.editions().values())[-1]
+    paths = list_matching(frame.sparkSession, edition, "*.csv")
+    create_marker(frame.sparkSession, f"{edition}/{_MANIFEST}", "".join(f"{p}\n" for p in paths))
+    return exported.toDF(*frame.columns)
+
+
+def latest_manifest(spark: SparkSession, folder: str) -> str:
+    """The path of the manifest of the newest export into a folder."""
+    manifests = list_matching(spark, folder, f"{EDITION}=*/{_MANIFEST}")
+    if not manifests:
+        raise FileNotFoundError(f"nothing is exported at {folder}")
+    return manifests[-1]

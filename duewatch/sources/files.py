@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,24 @@ def list_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def list_files(spark: SparkSession, pattern: str) -> dict[str, list[tuple[str, int, int]]]:
+    """The files that a glob matches, and those directly in the folders that it matches.
+
+    Each is given under its folder as its name, its size, and when it was modified in epoch
+    milliseconds. Unlike in Spark's own listings, empty files and hidden names are there too.
+    """
+    file_system, path = _resolve(spark, pattern)
+    folders: dict[str, list[tuple[str, int, int]]] = {}
+    for match in file_system.globStatus(path) or []:
+        folder = match.getPath() if match.isDirectory() else match.getPath().getParent()
+        folders.setdefault(folder.toString(), []).extend(
+            (file.getPath().getName(), file.getLen(), file.getModificationTime())
+            for file in file_system.listStatus(match.getPath())
+            if file.isFile()
+        )
+    return folders
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
@@ -44,10 +62,11 @@ def expecting(what: str) -> Iterator[None]:
         raise FileNotFoundError(f"no {what}") from None
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file and its parent folders. An existing file is an error."""
+def create_marker(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file and its parent folders. An existing file is an error."""
     file_system, path = _resolve(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(bytearray(text.encode()))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

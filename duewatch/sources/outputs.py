@@ -21,12 +21,13 @@ from pyspark.sql.types import StructType
 from duewatch import schemas
 from duewatch.functions.expressions import literal, quoted
 from duewatch.operators.columns import project
+from duewatch.session import SKEW_SETTINGS, temporary_defaults
 from duewatch.sources.files import create_marker, escape_glob, list_matching
 
 _LOG = logging.getLogger(__name__)
 
 EDITION = "edition"
-_MARKER = "_SUCCESS"
+_MARKER, _OUTDATED = "_SUCCESS", "_OUTDATED"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -59,7 +60,8 @@ class OutputTable:
             number = max(self.editions(), default=0) + 1
         folder = f"{self.root}/{EDITION}={_edition_name(number)}"
         writer = frame.write.format(self.file_format).options(**self.options)
-        writer.option(_WRITE_MARKER, "true").partitionBy(*self.partition_by).save(folder)
+        with temporary_defaults(frame.sparkSession, SKEW_SETTINGS):
+            writer.option(_WRITE_MARKER, "true").partitionBy(*self.partition_by).save(folder)
         _LOG.info("published %s", folder)
         return self.read([folder]).drop(EDITION)
 
@@ -106,12 +108,25 @@ class OutputSet:
         folders = _complete_editions(self.spark, self.root, f"{self.key}=*/")
         return {folder.split("/")[-2].partition("=")[2]: folder for folder in folders}
 
+    def mark_outdated(self, values: Sequence[date | str]) -> None:
+        """Note that these values must be published again. Until then they can still be read."""
+        for value, folder in self.up_to_date().items():
+            if value in map(str, values):
+                create_marker(self.spark, f"{folder}/{_OUTDATED}")
+
+    def up_to_date(self) -> dict[str, str]:
+        """``published``, without the editions that are marked as outdated."""
+        marks = list_matching(self.spark, self.root, f"{self.key}=*/{EDITION}=*/{_OUTDATED}")
+        outdated = set(map(posixpath.dirname, marks))
+        return {value: path for value, path in self.published().items() if path not in outdated}
+
     def publish(self, frame: DataFrame, values: Iterable[date | str]) -> None:
         """Replace the rows of several values in one job. A value without rows becomes empty."""
         newest = max(map(_edition_number, self.published().values()), default=0)
         edition = _edition_name(newest + 1)
         writer = frame.selectExpr("*", f"{literal(edition)} AS {EDITION}").write.mode("append")
-        writer.option(_WRITE_MARKER, "false").partitionBy(self.key, EDITION).parquet(self.root)
+        with temporary_defaults(frame.sparkSession, SKEW_SETTINGS):
+            writer.option(_WRITE_MARKER, "false").partitionBy(self.key, EDITION).parquet(self.root)
         for value in values:
             folder = f"{self.table(value).root}/{EDITION}={edition}"
             create_marker(self.spark, f"{folder}/{_MARKER}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,12 @@ from duewatch.operators.columns import SchemaError
 from duewatch.plans import backfill, report
 from duewatch.plans.ledger import SavedLedger
 from duewatch.plans.report import ReportInputs
+from duewatch.sources import outputs
 from duewatch.sources.tables import Tables
 from tests import worked_example as example
 from tests.awkward import awkward_rows
 from tests.building import TODAY, account, attempt, newly_delinquent, write_tables
+from tests.by_hand import july
 from tests.comparing import ordered, rows_of
 
 SETTINGS = Settings(run_date=TODAY)
@@ -63,15 +66,15 @@ def test_a_restart_between_the_two_writes_gives_the_same_ledger_and_report(
 
 
 def test_a_rerun_replaces_only_its_own_date(spark, example_tables, tmp_path):
-    yesterday = date(2025, 7, 14)
+    tomorrow = date(2025, 7, 16)
     for settings in (
-        Settings(yesterday),
+        Settings(tomorrow),
         SETTINGS,
         Settings(TODAY, report_campaigns=("REG CALI",)),
     ):
         report.daily_report(spark, example_tables, settings, str(tmp_path))
     published = report.dated_reports(spark, str(tmp_path)).latest()
-    assert rows_of(published.groupBy("report_date").count()) == [(yesterday, 5), (TODAY, 2)]
+    assert rows_of(published.groupBy("report_date").count()) == [(TODAY, 2), (tomorrow, 5)]
 
 
 def test_the_policy_comes_from_the_settings(spark, example_tables):
@@ -202,6 +205,45 @@ def test_a_backfill_resumes_with_the_missing_days(spark, tmp_path, monkeypatch):
     assert rows_of(reports, "report_date", "member_id", "contact_count") == expected
 
 
+def inputs_of(spark, folder, snapshots):
+    return ReportInputs.from_tables(Tables(spark, write_tables(folder, portfolio=snapshots)))
+
+
+def test_a_late_day_reaches_later_reports_despite_a_stop_between_markers(spark, tmp_path, monkeypatch):
+    on_time = [account(9, snapshot_date=july(day)) for day in (1, 3)]
+    backfill.run_backfill(inputs_of(spark, tmp_path, on_time), f"{tmp_path}/out", SETTINGS)
+    inputs = inputs_of(spark, tmp_path, [newly_delinquent(1, snapshot_date=july(2))])
+    create_marker = outputs.create_marker
+
+    def mark_or_stop(spark, path):
+        return stop() if "07-03" in path and "_SUCCESS" in path else create_marker(spark, path)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(outputs, "create_marker", mark_or_stop)
+        backfill.run_backfill(inputs, f"{tmp_path}/out", SETTINGS)
+    reports = backfill.run_backfill(inputs, f"{tmp_path}/out", SETTINGS)
+    expected = [(july(1), 9), (july(2), 1), (july(3), 1), (july(3), 9)]
+    assert rows_of(reports, "report_date", "member_id") == expected
+
+
+def test_a_backfill_after_a_daily_run_has_the_missed_days_cohort(spark, tmp_path):
+    snapshots = [newly_delinquent(1, snapshot_date=july(14)), newly_delinquent(1, age_today=2)]
+    snapshots += [account(member, snapshot_date=july(14)) for member in range(10, 60)]
+    inputs = inputs_of(spark, tmp_path, snapshots)
+    report.run_daily_job(inputs.current(), f"{tmp_path}/out", SETTINGS)
+    reports = backfill.run_backfill(inputs, f"{tmp_path}/out", SETTINGS)
+    followed = rows_of(reports.where("member_id = 1"), "report_date", "age_today")
+    assert followed == [(july(14), 1), (TODAY, 1)]
+    assert len(reports.inputFiles()) == 2
+
+
+def test_a_past_run_date_cannot_publish_a_later_snapshot(spark, tmp_path):
+    tables_dir = write_tables(tmp_path, portfolio=[newly_delinquent(1)])
+    with pytest.raises(ValueError, match="later than the run date"):
+        report.daily_report(spark, tables_dir, Settings(july(14)), f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
     # Names made up to trip a CSV writer.
     names = [
@@ -236,9 +278,9 @@ def test_an_export_reads_back_unchanged_in_spark_and_elsewhere(spark, tmp_path):
     )
     assert rows_of(exported) == expected
 
-    newest = max((tmp_path / "export" / "report-15-07-2025").iterdir())
+    manifest = Path(report.export_manifest(spark, str(tmp_path), SETTINGS).removeprefix("file:"))
     records = []
-    for file in newest.glob("*.csv"):
+    for file in map(Path, manifest.read_text().replace("file:", "").splitlines()):
         with file.open(encoding="utf-8", newline="") as text:
             records += csv.DictReader(text)
     assert sorted(record["NOMBRE ASOCIADO"] for record in records) == sorted([*names, "", ""])

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
-from duewatch import Settings, catalog
+from duewatch import Settings, catalog, schemas
 from duewatch.plans import report
+from duewatch.plans.attempts import distinct_attempts_by_debtor
+from duewatch.plans.contacts import summarise_contacts
 from duewatch.sources.tables import Tables
-from tests.building import TODAY
+from tests.building import TODAY, account, attempt, frame, write_tables
 from tests.comparing import rows_of, sample_tables
 
 SETTINGS = Settings(TODAY)
@@ -54,6 +57,47 @@ def test_a_hot_member_is_split_in_every_join_of_the_report(spark, configure, tmp
     assert rows_of(result) == expected
 
 
+def test_the_matches_of_a_hot_right_side_come_from_many_tasks(spark, configure, tmp_path):
+    tables_dir = write_tables(
+        tmp_path,
+        portfolio=[account(None), account(1)],
+        contacts=[attempt(f"x{n}", response=str(n)) for n in range(200)],
+        profiles=[("?", str(n), TODAY) for n in range(200)],
+    )
+    configure(AS_IF_LARGE)
+    result = todays_report(Tables(spark, tables_dir))
+    rows = rows_of(result.selectExpr("response", "profile_group", "spark_partition_id()"))
+    assert len({row[:2] for row in rows}) == len(rows) == 200 * 200 + 1
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 3
+
+
+def test_the_log_is_shuffled_once_with_only_its_hot_debtor_in_pieces(spark):
+    log = spark.range(150_000).selectExpr(
+        "if(id % 3 = 0, 'all', string(id % 1000)) AS debtor_id",
+        "string(id % 75000) AS note",
+        *(f"'' AS {name}" for name in schemas.CONTACT_SHEET.names[1:]),
+    )
+    pieces = distinct_attempts_by_debtor(log).select("debtor_id", "_salt").distinct()
+    counted = Counter(debtor for debtor, _ in rows_of(pieces))
+    assert counted.pop("all") > 3 and set(counted.values()) == {1}
+
+    summary = summarise_contacts(log, frame(spark, "response_map", [("", 1, 0, 0, 0)]), SETTINGS)
+    plan = final_plan(summary)
+    # Between the two shuffles, every piece is deduplicated and tallied in full.
+    assert re.search(r"(?s)hashpartitioning\(debtor_id#\d+, \d.*_salt#\d+L\], functions=\[min", plan)
+    assert not re.search(r"hashpartitioning\([^)]*note_key", plan)
+    assert sum(row.contact_count for row in summary.collect()) == 75_000
+
+
+def test_opening_a_table_leaves_the_session_alone_and_no_fraction_is_an_id(spark, tmp_path):
+    other = spark.newSession()
+    other.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+    listed = frame(spark, "member_id DOUBLE, snapshot_date DATE", [(n, TODAY) for n in (7.5, 8.0, 1e30)])
+    listed.write.parquet(str(tmp_path / "list_acr.parquet"))
+    assert rows_of(Tables(other, str(tmp_path)).read("list_acr"), "member_id") == [(8,), (None,), (None,)]
+    assert other.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
 def test_scans_get_the_filters_and_only_the_needed_columns(spark, configure):
     configure({"spark.sql.maxMetadataStringLength": "5000"})
     tables_dir = sample_tables("sf0.001")
