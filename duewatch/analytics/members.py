@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampType
 
 from duewatch import schemas
 from duewatch.functions.expressions import named, one_of
@@ -15,11 +16,14 @@ from duewatch.operators.deliveries import (
     previous_rows,
 )
 from duewatch.operators.ordering import ascending, comparable_row, descending
-from duewatch.sources.files import scratch_folder
+from duewatch.sources.files import materialize, scratch_folder
 from duewatch.sources.outputs import OutputTable
 from duewatch.sources.tables import Tables
 
 TRACKED = ("age_today", "overdue_today", "campaign", "status", "assignee")
+_FILE = schemas.schema(
+    file_path=schemas.STRING, file_size=schemas.LONG, file_modification_time=TimestampType()
+)
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -70,13 +74,18 @@ class MemberMaster:
             seen_on=schemas.DATES,
         )
         self._table = OutputTable(spark, f"{output_dir}/member_master", columns)
+        self._merged_files = OutputTable(spark, f"{output_dir}/member_master_files", _FILE)
 
     def merge_new(self, portfolio: DataFrame) -> None:
-        """Merge the snapshots of dates that the table does not hold yet."""
-        merged = delivery_dates(
-            self._table.latest().selectExpr("explode(seen_on) AS snapshot_date")
-        )
-        self.merge(portfolio.where(f"NOT {one_of('snapshot_date', merged)}"))
+        """Merge the files of a stored table that are new or changed, whatever dates they hold.
+
+        One row per such file is collected. They are noted last, so a stop only repeats a merge.
+        """
+        files = portfolio.select(*(f"_metadata.{name}" for name in _FILE.names)).distinct()
+        new = materialize(files.subtract(self._merged_files.appended()))
+        paths = [file.file_path for file in new.select("file_path").collect()]
+        self.merge(portfolio.where(one_of("_metadata.file_path", paths)))
+        self._merged_files.publish(new)
 
     def merge(self, snapshots: DataFrame) -> None:
         """Insert new members and update known ones. The old table stands until that is done."""

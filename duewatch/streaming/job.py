@@ -28,6 +28,8 @@ class StreamingJob(ABC):
 
     name: ClassVar[str]
     source: ClassVar[str]
+    # Spark takes files by their modification time, so a limit per batch could mix up the dates.
+    needs_date_order: ClassVar[bool] = False
 
     def __init__(
         self,
@@ -36,6 +38,8 @@ class StreamingJob(ABC):
         output_dir: str | None = None,
         files_per_batch: int | None = None,
     ) -> None:
+        if files_per_batch and self.needs_date_order:
+            raise ValueError(f"{self.name} takes whole snapshots, and no limit on files per batch")
         self.spark = tables.spark
         self.tables = tables
         self.settings = settings

@@ -1,7 +1,8 @@
-"""Streams over portfolio snapshots, which arrive whole and in date order.
+"""Streams over portfolio snapshots, which arrive in date order.
 
 A snapshot touches every member at once, so these jobs keep their state in a saved table and
-meet it with a join, not with one state lookup per member.
+meet it with a join, not with one state lookup per member. A batch may catch a snapshot half
+delivered. The next one then completes what was made of the first half.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duewatch import schemas
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.functions.expressions import named
+from duewatch.functions.expressions import named, one_of
+from duewatch.operators.deliveries import delivery_dates
 from duewatch.plans.ledger import SavedLedger, select_first_cohorts
 from duewatch.sources.outputs import OutputTable
 from duewatch.sources.tables import Tables
@@ -30,6 +32,7 @@ ALERTS = schemas.schema(
 LAST_SEEN = schemas.schema(
     member_id=schemas.LONG, snapshot_date=schemas.DATE, age_today=schemas.INT, worst_age=schemas.INT
 )
+_BY_DATE = "PARTITION BY member_id ORDER BY snapshot_date"
 
 
 class LedgerAdditions(StreamingJob):
@@ -37,6 +40,7 @@ class LedgerAdditions(StreamingJob):
 
     name = "ledger_additions"
     source = "portfolio"
+    needs_date_order = True
 
     @cached_property
     def _ledger(self) -> SavedLedger:
@@ -46,8 +50,10 @@ class LedgerAdditions(StreamingJob):
         return self.stream.writeStream.foreachBatch(self.process)
 
     def process(self, snapshots: DataFrame, _batch_id: int) -> None:
-        """Add a batch's new members. On a replay they are in the ledger already."""
-        self._ledger.add(select_first_cohorts(snapshots, self.settings))
+        """Add what the ledger lacks of the batch's dates, read whole. A replay adds nothing."""
+        dates = one_of("snapshot_date", delivery_dates(snapshots))
+        whole = self.tables.read(self.source).where(dates)
+        self._ledger.add(select_first_cohorts(whole, self.settings), top_up=True)
 
     def result(self) -> DataFrame:
         return self._ledger.entries().where("added_on IS NOT NULL").drop("added_on")
@@ -58,6 +64,7 @@ class DeteriorationAlerts(StreamingJob):
 
     name = "deterioration_alerts"
     source = "portfolio"
+    needs_date_order = True
 
     @cached_property
     def _alerts(self) -> OutputTable:
@@ -70,39 +77,59 @@ class DeteriorationAlerts(StreamingJob):
         """Save a batch's alerts and new state. A replay starts from the same earlier state."""
         states = OutputTable(self.spark, f"{self.folder}/last_seen", LAST_SEEN)
         before = [folder for batch, folder in states.editions().items() if batch < batch_id]
+        arrived = snapshots.where("member_id IS NOT NULL AND age_today IS NOT NULL").selectExpr(
+            "member_id", "snapshot_date", "age_today", "age_today AS worst_age"
+        )
+        saved = states.read(before[-1:]).selectExpr("*", "age_today AS saved_age")
         sightings = (
-            snapshots.where("member_id IS NOT NULL AND age_today IS NOT NULL")
+            arrived.unionByName(saved, allowMissingColumns=True)
             .groupBy("member_id", "snapshot_date")
-            .agg(*named(age_today="max(age_today)", worst_age="max(age_today)"))
-            .unionByName(states.read(before[-1:]), allowMissingColumns=True)
+            .agg(*named(**{age: f"max({age})" for age in ("age_today", "worst_age", "saved_age")}))
         )
         self._alerts.publish(_find_alerts(sightings), batch_id)
-        states.publish(_last_seen(sightings), batch_id)
+        states.publish(_last_two(sightings), batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.appended()
+        """One alert per member and date. The rest of a snapshot may have raised its age."""
+        return (
+            self._alerts.appended()
+            .groupBy("member_id", "snapshot_date", "previous_date", "previous_age")
+            .agg(*named(age_today="max(age_today)", worst_ever="bool_or(worst_ever)"))
+        )
+
+
+def replaced_states(spark: SparkSession, output_dir: str) -> list[str]:
+    """The alert stream's saved states that not even a replay needs, for a retention job."""
+    states = OutputTable(spark, f"{output_dir}/{DeteriorationAlerts.name}/last_seen", LAST_SEEN)
+    return list(states.editions().values())[:-2]
 
 
 def _find_alerts(sightings: DataFrame) -> DataFrame:
-    by_date = "PARTITION BY member_id ORDER BY snapshot_date"
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return sightings.selectExpr(
-        "member_id",
-        "snapshot_date",
-        f"lag(snapshot_date) OVER ({by_date}) AS previous_date",
-        f"lag(age_today) OVER ({by_date}) AS previous_age",
-        "age_today",
-        f"age_today > max(worst_age) OVER ({by_date} {earlier}) AS worst_ever",
-    ).where("age_today > previous_age")
-
-
-def _last_seen(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("member_id").agg(
-        *named(
-            snapshot_date="max(snapshot_date)",
-            age_today="max_by(age_today, snapshot_date)",
-            worst_age="max(worst_age)",
+    return (
+        sightings.selectExpr(
+            "*",
+            f"lag(snapshot_date) OVER ({_BY_DATE}) AS previous_date",
+            f"lag(age_today) OVER ({_BY_DATE}) AS previous_age",
+            f"age_today > max(worst_age) OVER ({_BY_DATE} {earlier}) AS worst_ever",
+        )
+        .where("age_today > previous_age AND age_today IS DISTINCT FROM saved_age")
+        .select(*ALERTS.names)
+    )
+
+
+def _last_two(sightings: DataFrame) -> DataFrame:
+    """Each member's last sighting, which may yet be completed, and the one to compare it with."""
+    return (
+        sightings.selectExpr(
+            "member_id",
+            "snapshot_date",
+            "age_today",
+            f"max(worst_age) OVER ({_BY_DATE}) AS worst_age",
+            f"lead(snapshot_date, 2) OVER ({_BY_DATE}) IS NULL AS is_needed",
         )
+        .where("is_needed")
+        .drop("is_needed")
     )
 
 

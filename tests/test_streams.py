@@ -14,7 +14,8 @@ from duewatch.streaming import contacts, snapshots
 from duewatch.streaming import duckdb_sql as sql
 from duewatch.streaming.arrivals import WorkbookArrivals
 from tests.awkward import SNAPSHOT_DATES, awkward_rows
-from tests.building import TODAY, attempt, deliver, write_tables
+from tests.building import TODAY, attempt, deliver, newly_delinquent, write_tables
+from tests.by_hand import july
 from tests.comparing import assert_matches_sql, rows_of
 from tests.spreadsheets import contact_sheet, dropped
 
@@ -60,9 +61,8 @@ def stop_after_next_save(job, monkeypatch):
 )
 def test_three_batches_with_a_restart_and_a_replay(spark, tmp_path, monkeypatch, kind, statement):
     def restarted():
-        return kind(
-            Tables(spark, str(tmp_path)), output_dir=str(tmp_path / "out"), files_per_batch=1
-        )
+        tables, limit = Tables(spark, str(tmp_path)), None if kind.needs_date_order else 1
+        return kind(tables, output_dir=str(tmp_path / "out"), files_per_batch=limit)
 
     first, *later = ARRIVALS[kind.source]
     at_start = {"response_map": ROWS["response_map"], "ledger": ROWS["ledger"], kind.source: first}
@@ -77,6 +77,48 @@ def test_three_batches_with_a_restart_and_a_replay(spark, tmp_path, monkeypatch,
     assert_matches_sql(restarted().catch_up(), statement, str(tmp_path))
 
 
+def catch_up_file_by_file(spark, folder, kind, files):
+    """Each file has rows of a member, a day of July and an age."""
+    for rows in files:
+        seen = [newly_delinquent(m, snapshot_date=july(day), age_today=age) for m, day, age in rows]
+        deliver(folder, "portfolio", seen)
+        result = kind(Tables(spark, str(folder)), output_dir=str(folder / "out")).catch_up()
+    return result
+
+
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_the_ledger_gets_all_first_rows_of_a_snapshot_however_it_arrives(spark, tmp_path, in_parts):
+    deliver(tmp_path, "ledger", [newly_delinquent(9)])
+    files = [[(1, 1, 1), (2, 1, 0), (9, 1, 1)], [(1, 1, 1), (1, 1, 2), (1, 2, 3), (2, 2, 1), (None, 2, 1)]]
+    added = catch_up_file_by_file(
+        spark, tmp_path, snapshots.LedgerAdditions, files if in_parts else [sum(files, [])]
+    )
+    expected = [(1, 1, 1), (1, 1, 1), (1, 1, 2), (2, 2, 1), (None, 2, 1)]
+    assert rows_of(added.selectExpr("member_id", "day(first_seen)", "age_today")) == expected
+
+
+@pytest.mark.parametrize("in_parts", [False, True])
+def test_alerts_compare_whole_snapshots_however_they_arrive(spark, tmp_path, in_parts):
+    files = [
+        [(1, 1, 3), (2, 1, 1), (1, 2, 0), (1, 3, 1), (2, 3, None), (1, 4, 2), (3, 4, 1)],
+        [(1, 4, 4), (3, 4, 2), (2, 4, 2), (1, 5, 4)],
+    ]
+    alerts = catch_up_file_by_file(
+        spark, tmp_path, snapshots.DeteriorationAlerts, files if in_parts else [sum(files, [])]
+    )
+    assert rows_of(alerts) == [
+        (1, july(3), july(2), 0, 1, False),
+        (1, july(4), july(3), 1, 4, True),
+        (2, july(4), july(1), 1, 2, True),
+    ]
+    assert snapshots.replaced_states(spark, str(tmp_path / "out")) == []
+
+
+def test_snapshot_streams_refuse_a_limit_on_files(spark, empty_tables):
+    with pytest.raises(ValueError, match="whole snapshots"):
+        snapshots.LedgerAdditions(Tables(spark, empty_tables), files_per_batch=1)
+
+
 @pytest.mark.parametrize("kind", [contacts.LandedContacts, contacts.PromiseFollowUp])
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, kind):
     (tmp_path / "contacts.parquet").mkdir()
