@@ -15,18 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch import catalog, schemas
 from duewatch.config import Settings
-from duewatch.operators.columns import SchemaError
 from duewatch.plans.enrolment import extract_enrolment
-from duewatch.plans.ingestion import read_dropped_inputs, read_kept_workbook
-from duewatch.plans.report import ReportInputs, export_report, replaced_reports, run_daily_job
+from duewatch.plans.ingestion import read_dropped_inputs, read_workbook_table
+from duewatch.plans.report import (
+    ReportInputs,
+    export_manifest,
+    export_report,
+    replaced_reports,
+    run_daily_job,
+)
 from duewatch.session import build_session
 from duewatch.sources.database import DatabaseTable
-from duewatch.sources.outputs import publish, read_latest
+from duewatch.sources.files import list_matching
+from duewatch.sources.outputs import publish
 from duewatch.sources.tables import Tables
 from duewatch.sources.workbooks import scan_drop_folders
 from duewatch.streaming.contacts import ContactSummary
-
-_LOG = logging.getLogger(__name__)
+from duewatch.streaming.snapshots import replaced_states
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,7 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         _list_jobs()
     elif args.command == "replaced":
-        for folder in replaced_reports(build_session(), args.output):
+        spark = build_session()
+        for folder in replaced_reports(spark, args.output) + replaced_states(spark, args.output):
             print(folder)
     else:
         _execute(parser, args)
@@ -52,7 +58,7 @@ def _execute(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     logging.getLogger("duewatch").setLevel(logging.INFO)
     try:
         result = args.handler(build_session(args.master), args, settings)
-    except (SchemaError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if args.show:
         result.show(args.show)
@@ -66,16 +72,14 @@ def _list_jobs() -> None:
 
 def _run_daily(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     tables = Tables(spark, args.tables, dict(args.location))
-    given = {
-        name: read_kept_workbook(spark, path, name, settings)
-        for name, path in args.location
-        if path.lower().endswith(".xlsx")
-    }
+    given = {}
     if args.drop_folders:
         files = scan_drop_folders(spark, args.drop_folders)
-        given |= read_dropped_inputs(files, args.output, settings)
-        if rejected := read_latest(spark, f"{args.output}/rejected").count():
-            _LOG.warning("the report lacks %d rejected deliveries", rejected)
+        given = read_dropped_inputs(files, args.output, settings)
+    for name, path in args.location:
+        given.pop(name, None)
+        if path.lower().endswith(".xlsx") or list_matching(spark, path, "*.[xX][lL][sS][xX]"):
+            given[name] = read_workbook_table(spark, path, name, settings)
     if args.database:
         columns = args.database.pop("columns", ("member_id", "joined_at"))
         given["enrolment"] = extract_enrolment(spark, DatabaseTable(**args.database), columns)
@@ -86,6 +90,7 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace, settings: Settings
     report = run_daily_job(inputs, args.output, settings)
     if args.export:
         export_report(report, args.output, settings)
+        print(export_manifest(spark, args.output, settings))
     return report
 
 
@@ -133,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         type=_assignment,
         metavar="TABLE=PATH",
-        help="an input that lies elsewhere; lookups and the opening ledger may be .xlsx files",
+        help="an input that lies elsewhere: Parquet, an .xlsx file, or a folder of workbooks",
     )
     contacts = daily.add_mutually_exclusive_group()
     contacts.add_argument("--drop-folders", metavar="GLOB", help="read the offices' workbooks")

@@ -6,15 +6,16 @@ since yesterday's figures would pass for today's.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duewatch import schemas
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.functions.expressions import named, one_of
-from duewatch.operators.columns import SchemaError
+from duewatch.functions.expressions import literal, named, one_of
+from duewatch.operators.columns import SchemaError, append_by_name
 from duewatch.plans.report import ReportInputs, run_daily_job
 from duewatch.sources import workbooks
 from duewatch.sources.files import escape_glob, materialize, scratch_folder
@@ -22,9 +23,21 @@ from duewatch.sources.outputs import publish
 from duewatch.sources.tables import Tables
 from duewatch.sources.workbooks import SheetLayout
 
+_LOG = logging.getLogger(__name__)
+
 MEMBER_LIST = schemas.schema(member_id=schemas.LONG, profile_group=schemas.STRING)
 MEMBER_LIST_FEEDS = ("revesta", "acr", "profile")
 
+# The feed whose layout each table's workbooks have.
+_FEED_OF_TABLE = {
+    "portfolio": "portfolio",
+    "ledger": "portfolio",
+    "contacts": "contacts",
+    "list_revesta": "revesta",
+    "list_acr": "acr",
+    "profiles": "profile",
+}
+
 # The headers of the lookups that the head office keeps by hand, one workbook each.
 LOOKUP_HEADERS = {
     "cut_calendar": {"cut_day": "Dia_Corte", "fall_day": "Caida"},
@@ -77,12 +90,14 @@ def list_rejected(files: DataFrame, decoded: DataFrame) -> DataFrame:
 
 
 def load_feeds(
-    files: DataFrame, feeds: Sequence[str], folder: str, settings: Settings
+    files: DataFrame, feeds: Sequence[str], folder: str, settings: Settings, old_too: bool = False
 ) -> DataFrame:
     """Decode the feeds' workbooks once, and publish what was rejected at ``<folder>/rejected``."""
-    chosen = choose_workbooks(files, feeds)
+    files = files.where(one_of("feed", feeds))
+    chosen = files if old_too else choose_workbooks(files, feeds)
     decoded = materialize(workbooks.decode_workbooks(chosen, feed_layouts(settings)), ["feed"])
-    publish(list_rejected(files.where(one_of("feed", feeds)), decoded), f"{folder}/rejected")
+    if rejected := publish(list_rejected(files, decoded), f"{folder}/rejected").count():
+        _LOG.warning("the result lacks %d rejected deliveries, see %s/rejected", rejected, folder)
     return decoded
 
 
@@ -91,6 +106,8 @@ def read_dropped_inputs(
 ) -> dict[str, DataFrame]:
     """The five report inputs that offices drop as workbooks, by table name."""
     feeds = ("portfolio", "contacts", *MEMBER_LIST_FEEDS)
+    if stray := files.where(f"NOT {one_of('feed', feed_layouts(settings))}").select("folder").first():
+        _LOG.warning("folders that are named after no feed are ignored, such as %s", stray.folder)
     decoded = load_feeds(files, feeds, output_dir, settings)
     sheets = {feed: decoded.where(one_of("feed", [feed])) for feed in feeds}
     # Both the ledger and the report read the snapshot, so its cells are typed only once.
@@ -104,35 +121,68 @@ def read_dropped_inputs(
     }
 
 
-def read_latest_snapshots(spark: SparkSession, folders: str, settings: Settings) -> DataFrame:
-    """The typed rows of the newest portfolio workbook in each folder that matches a glob."""
-    files = workbooks.scan_drop_folders(spark, folders).withColumn("feed", F.lit("portfolio"))
-    decoded = workbooks.decode_workbooks(workbooks.keep_newest(files), feed_layouts(settings))
+def read_latest_snapshots(
+    spark: SparkSession, folders: str, settings: Settings, output_dir: str | None = None
+) -> DataFrame:
+    """The typed rows of the newest portfolio workbook in each folder that matches a glob.
+
+    Rejected deliveries are published at ``<output_dir>/rejected``. If all are, that is an error.
+    """
+    files = workbooks.scan_drop_folders(spark, folders, "portfolio")
+    output_dir = output_dir or scratch_folder(spark, "ingest")
+    decoded = load_feeds(files, ["portfolio"], output_dir, settings)
+    if decoded.where("verdict = 'ok'").isEmpty():
+        raise FileNotFoundError(f"no readable workbook at {folders}, see {output_dir}/rejected")
     return workbooks.typed_rows(decoded, schemas.PORTFOLIO_SHEET)
 
 
-def read_kept_workbook(spark: SparkSession, path: str, table: str, settings: Settings) -> DataFrame:
-    """A hand-kept workbook as one of the three lookups, or as the opening ``ledger``.
+def read_workbook_table(
+    spark: SparkSession, location: str, table: str, settings: Settings
+) -> DataFrame:
+    """One input of the daily job from a fixed workbook, or from a folder of any name.
 
-    No report is right without it, so a bad file is an error. A ledger workbook does not say
-    when its rows were first seen; they get the day on which it was last saved.
+    A folder gives its newest workbook, or all of them for ``contacts``. The caller named this
+    very location, so a missing or bad file is an error. A cut calendar keeps its further columns
+    as text. A ledger's rows are first seen on the day on which its workbook was last saved.
     """
-    if table == "ledger":
-        layout = feed_layouts(settings)["portfolio"]
-    elif table in LOOKUP_HEADERS:
-        layout = SheetLayout(LOOKUP_HEADERS[table])
+    if table in LOOKUP_HEADERS:
+        layout = SheetLayout(LOOKUP_HEADERS[table], keeps_others=table in schemas.OPEN_TABLES)
+    elif table in _FEED_OF_TABLE:
+        layout = feed_layouts(settings)[_FEED_OF_TABLE[table]]
     else:
-        raise SchemaError(f"{table} is not kept as a single workbook")
-    file = workbooks.scan_drop_folders(spark, escape_glob(path)).withColumn("feed", F.lit(table))
-    decoded = materialize(workbooks.decode_workbooks(file, {table: layout}))
-    found = workbooks.verdicts(decoded).first()
-    if found is None or found.verdict != "ok":
-        raise SchemaError(f"{path} cannot be read as {table}: {found or 'no workbook'}")
+        raise SchemaError(f"{table} is not kept in workbooks")
+    files = workbooks.scan_drop_folders(spark, escape_glob(location), table)
+    chosen = choose_workbooks(files, [table])
+    decoded = materialize(workbooks.decode_workbooks(chosen, {table: layout}))
+    if fault := list_rejected(files, decoded).first():
+        reason = " ".join(filter(None, (fault.verdict, fault.missing_headers)))
+        raise SchemaError(f"{location} cannot be read as {table}: {reason} in {fault.path}")
+
     columns = schemas.schema(*(schemas.TABLES[table][name] for name in layout.headers))
+    if layout.keeps_others:
+        for header in decoded.where("sheet_row = 1").first().headers[len(columns) :]:
+            if header.lower() in map(str.lower, [*schemas.REPORT.names, *columns.names]):
+                raise SchemaError(f"the report already has the column {header} of {location}")
+            columns.add(header, schemas.STRING)
     dated = ["date(modified_at) AS first_seen"] if table == "ledger" else []
     return workbooks.typed_rows(decoded, columns, *dated)
 
 
+def load_lookups(
+    spark: SparkSession, locations: Mapping[str, str], output_dir: str, settings: Settings
+) -> DataFrame:
+    """Publish hand-kept lookups as typed tables at ``<output_dir>/<name>``, replacing earlier loads.
+
+    Nothing is saved unless all can be read. Returns their rows, with the name in ``lookup``.
+    """
+    read = {name: read_workbook_table(spark, at, name, settings) for name, at in locations.items()}
+    saved = (
+        publish(rows, f"{output_dir}/{name}").selectExpr(f"{literal(name)} AS lookup", "*")
+        for name, rows in read.items()
+    )
+    return reduce(append_by_name, saved)
+
+
 def newest_workbook_per_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current delivery in every drop folder, found without opening any file."""
     return workbooks.find_newest(Tables(spark, tables_dir).read("workbooks"))

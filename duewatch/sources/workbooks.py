@@ -10,32 +10,38 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import batched, chain, islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duewatch import schemas
-from duewatch.functions.expressions import literal, named
+from duewatch.functions.expressions import literal, named, quoted
 from duewatch.functions.parsing import id_value, int_value, number_value
-from duewatch.operators.joins import lookup_join
 from duewatch.operators.ordering import ascending, comparable_row, descending
 from duewatch.sources._sheet import DAMAGE, MissingSheetError, Row, read_sheet
-from duewatch.sources.files import expecting
+from duewatch.sources.files import escape_glob, list_files
 
-# A file's first row holds its verdict and its headers. Data rows follow if the verdict is ok.
+# A file's first row holds its verdict and its headers. Data rows follow if the verdict is ok;
+# those of an open layout repeat the headers, which spares a join.
 _DECODED = schemas.schema(
     path=schemas.STRING,
     feed=schemas.STRING,
     modified_at=schemas.LOCAL_TIME,
     sheet_row=schemas.INT,
     cells=schemas.STRINGS,
+    headers=schemas.STRINGS,
     verdict=schemas.STRING,
     missing_headers=schemas.STRING,
     data_rows=schemas.LONG,
 )
+_LISTED = schemas.schema(
+    folder=schemas.STRING, file_name=schemas.STRING, size=schemas.LONG, millis=schemas.LONG
+)
 _ROWS_PER_BATCH = 10_000
 _PARSERS = {schemas.LONG: id_value, schemas.INT: int_value, schemas.DOUBLE: number_value}
 
@@ -46,11 +52,13 @@ Cells = list[str | None]
 class SheetLayout:
     """Which sheet to read, by default the first, and the header of each wanted column.
 
-    Without ``headers`` the layout is open, and all cells are kept by position.
+    Without ``headers`` the layout is open, and all cells are kept by position. With
+    ``keeps_others``, the cells under any further headers follow the wanted ones.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict)
     sheet: str | None = None
+    keeps_others: bool = False
 
 
 def has_extension(extension: str = ".xlsx") -> str:
@@ -59,21 +67,24 @@ def has_extension(extension: str = ".xlsx") -> str:
     return f"file_name RLIKE {literal(pattern)}"
 
 
-def scan_drop_folders(spark: SparkSession, folders: str) -> DataFrame:
-    """The files in the folders that match a glob, as ``workbooks`` rows.
+def scan_drop_folders(spark: SparkSession, folders: str, feed: str | None = None) -> DataFrame:
+    """The files at a glob of folders or files, as ``workbooks`` rows without ``content``.
 
-    A folder's name is its feed. Spark leaves out empty files and names starting with ``_``
-    or ``.``, and opens a file only if ``content`` is used.
+    No file is opened. The feed is by default the folder's name. An empty folder has one row
+    with an empty file name, so that it is reported, and a glob that matches nothing is an error.
     """
-    with expecting(f"files at {folders}"):
-        files = spark.read.format("binaryFile").load(folders)
-    return files.selectExpr(
-        "path",
-        "regexp_extract(path, '^(.*)/', 1) AS folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "element_at(split(path, '/'), -2) AS feed",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-        "content",
+    listing = list_files(spark, folders)
+    if not listing:
+        raise FileNotFoundError(f"no files at {folders}")
+    rows = [(folder, *file) for folder, files in listing.items() for file in files or [("", 0, 0)]]
+    table = pa.table(list(map(list, zip(*rows, strict=True))), schema=to_arrow_schema(_LISTED))
+    return spark.createDataFrame(table).selectExpr(
+        "folder || '/' || file_name AS path",
+        "folder",
+        "file_name",
+        f"coalesce({literal(feed)}, substring_index(folder, '/', -1)) AS feed",
+        "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at",
+        "size",
     )
 
 
@@ -123,20 +134,23 @@ def decode_workbooks(
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    # Decoding costs far more per byte than a shuffle, so files are spread evenly first.
-    # Hashing would pile several of a few large files onto one task; ranges do not.
-    workbooks = files.where(has_extension()).selectExpr("path", "feed", "modified_at", "content")
-    return workbooks.repartitionByRange("path").mapInArrow(decode, _DECODED)
+    workbooks = files.where(has_extension())
+    if "content" in files.columns:
+        # Decoding costs far more per byte than a shuffle, so the files are dealt to all cores.
+        workbooks = workbooks.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    else:
+        workbooks = _with_content(workbooks)
+    return workbooks.select("path", "feed", "modified_at", "content").mapInArrow(decode, _DECODED)
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
     """One row per file: ``ok``, ``damaged``, ``missing_sheet`` or ``missing_headers``."""
-    return decoded.where("sheet_row = 1").drop("modified_at", "sheet_row", "cells")
+    return decoded.where("sheet_row = 1").drop("modified_at", "sheet_row", "cells", "headers")
 
 
 def text_rows(decoded: DataFrame, names: list[str], *keep: str) -> DataFrame:
     """The data rows as the ``keep`` columns and then the layout's columns, all as text."""
-    cells = (f"get(cells, {index}) AS {name}" for index, name in enumerate(names))
+    cells = (f"get(cells, {index}) AS {quoted(name)}" for index, name in enumerate(names))
     return decoded.where("sheet_row > 1").selectExpr(*keep, *cells)
 
 
@@ -148,18 +162,40 @@ def typed_rows(decoded: DataFrame, columns: StructType, *keep: str) -> DataFrame
 
 def placed_cells(decoded: DataFrame) -> DataFrame:
     """The data cells of an open layout, each with its place and its column's header."""
-    cells = decoded.selectExpr("path", "sheet_row", "posexplode(cells) AS (place, cell_text)")
-    cells = cells.where("cell_text IS NOT NULL")
-    headers = cells.where("sheet_row = 1").selectExpr("path", "place", "cell_text AS header")
-    return lookup_join(cells.where("sheet_row > 1"), headers, ["path", "place"]).selectExpr(
-        "path", "sheet_row", "place + 1 AS sheet_column", "header", "cell_text"
+    cells = decoded.where("sheet_row > 1").selectExpr("*", "posexplode(cells) AS (place, cell_text)")
+    return cells.where("cell_text IS NOT NULL").selectExpr(
+        "path", "sheet_row", "place + 1 AS sheet_column", "get(headers, place) AS header", "cell_text"
     )
 
 
+def _with_content(listed: DataFrame) -> DataFrame:
+    """Scan exactly these files of a listing, which was made in memory and so is of a known size.
+
+    Spark's readers skip empty files and hidden names. The decoding task opens those itself.
+    """
+    is_skipped = "size = 0 OR file_name RLIKE '^[_.]'"
+    skipped = listed.where(is_skipped).withColumn("content", F.lit(None).cast("binary"))
+    paths = [file.path for file in listed.where(f"NOT ({is_skipped})").select("path").collect()]
+    if not paths:
+        return skipped
+    scan = listed.sparkSession.read.format("binaryFile").load(list(map(escape_glob, paths)))
+    return scan.select("path", "content").join(F.broadcast(listed), "path").unionByName(skipped)
+
+
+def _read_bytes(path: str) -> bytes:
+    store, name = fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    with store.open_input_stream(name) as stream:
+        return stream.read()
+
+
 def _decode_file(file: dict, layout: SheetLayout, with_rows: bool) -> Iterator[dict]:
-    # Damage may show only at a file's end, so its rows, a million at most, are held until then.
+    content = file.pop("content")
+    content = _read_bytes(file["path"]) if content is None else content
     try:
-        missing, headers, rows = _read_layout(file.pop("content"), layout)
+        missing, headers, rows = _read_layout(content, layout)
+        # Damage may show only at a file's end, so its rows, a million at most, are held until then.
+        kept = list(rows) if with_rows and not missing else []
+        count = len(kept) + sum(1 for _ in rows)
     except MissingSheetError:
         yield {**file, "sheet_row": 1, "verdict": "missing_sheet"}
     except DAMAGE:
@@ -168,17 +204,19 @@ def _decode_file(file: dict, layout: SheetLayout, with_rows: bool) -> Iterator[d
         yield {
             **file,
             "sheet_row": 1,
-            "cells": headers,
+            "headers": headers,
             "verdict": "missing_headers" if missing else "ok",
             "missing_headers": "|".join(missing) or None,
-            "data_rows": len(rows),
+            "data_rows": count,
         }
-        if with_rows and not missing:
-            yield from ({**file, "sheet_row": n, "cells": cells} for n, cells in rows.items())
+        file["headers"] = None if layout.headers else headers
+        yield from ({**file, "sheet_row": number, "cells": cells} for number, cells in kept)
 
 
-def _read_layout(content: bytes, layout: SheetLayout) -> tuple[list[str], Cells, dict[int, Cells]]:
-    """The missing headers, and the wanted cells of the header row and of each data row."""
+def _read_layout(
+    content: bytes, layout: SheetLayout
+) -> tuple[list[str], Cells, Iterator[tuple[int, Cells]]]:
+    """The missing headers, and the wanted cells of the header row and, lazily, of each data row."""
     sheet = read_sheet(content, layout.sheet)
     first = dict(islice(sheet, 1))
     headers = first.pop(1, {})
@@ -186,9 +224,11 @@ def _read_layout(content: bytes, layout: SheetLayout) -> tuple[list[str], Cells,
     found = {header: column for column, header in sorted(headers.items(), reverse=True)}
     needed = {text for name, text in layout.headers.items() if name not in schemas.OPTIONAL_COLUMNS}
     wanted = [found.get(header) for header in layout.headers.values()]
+    if layout.keeps_others:
+        wanted += sorted(set(found.values()) - set(wanted))
 
     def cells(row: Row) -> Cells:
         return [row.get(column) for column in wanted or range(1, max(row, default=0) + 1)]
 
-    rows = {number: cells(row) for number, row in chain(first.items(), sheet)}
+    rows = ((number, cells(row)) for number, row in chain(first.items(), sheet))
     return sorted(needed - set(found)), cells(headers), rows

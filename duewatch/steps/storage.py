@@ -6,38 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch import schemas
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.functions.expressions import one_of
 from duewatch.operators.deliveries import delivery_dates
-from duewatch.plans.ingestion import feed_layouts
+from duewatch.plans.ingestion import load_feeds
 from duewatch.plans.ledger import SavedLedger, select_first_cohorts
 from duewatch.plans.population import select_workable
 from duewatch.sources import workbooks
 from duewatch.sources.files import scratch_folder
-from duewatch.sources.outputs import OutputSet
+from duewatch.sources.outputs import OutputSet, publish
 from duewatch.sources.tables import Tables
 
 
 def portfolio_sheet_rows(
-    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The typed rows of all portfolio workbooks, old ones included."""
-    decoded = _decode_feed(Tables(spark, tables_dir), "portfolio", settings)
-    return workbooks.typed_rows(decoded, schemas.PORTFOLIO_SHEET, "path", "sheet_row")
+    """The typed rows of all portfolio workbooks, old ones included; rejected files are listed."""
+    folder = f"{output_dir or scratch_folder(spark, 'sheets')}/portfolio_sheet_rows"
+    decoded = _load_all(Tables(spark, tables_dir), "portfolio", folder, settings)
+    rows = workbooks.typed_rows(decoded, schemas.PORTFOLIO_SHEET, "path", "sheet_row")
+    return publish(rows, f"{folder}/rows")
 
 
 def portfolio_sheet_texts(
-    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The same rows as text, which shows what stood in a cell that typing turned into null."""
-    decoded = _decode_feed(Tables(spark, tables_dir), "portfolio", settings)
-    return workbooks.text_rows(decoded, schemas.PORTFOLIO_SHEET.names, "path", "sheet_row")
+    folder = f"{output_dir or scratch_folder(spark, 'sheets')}/portfolio_sheet_texts"
+    decoded = _load_all(Tables(spark, tables_dir), "portfolio", folder, settings)
+    rows = workbooks.text_rows(decoded, schemas.PORTFOLIO_SHEET.names, "path", "sheet_row")
+    return publish(rows, f"{folder}/rows")
 
 
 def relief_sheet_cells(
-    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The cells of the named sheet in all relief workbooks, old ones included."""
-    return workbooks.placed_cells(_decode_feed(Tables(spark, tables_dir), "relief", settings))
+    """The cells of the named sheet in all relief workbooks; files without it are listed."""
+    folder = f"{output_dir or scratch_folder(spark, 'sheets')}/relief_sheet_cells"
+    decoded = _load_all(Tables(spark, tables_dir), "relief", folder, settings)
+    return publish(workbooks.placed_cells(decoded), f"{folder}/rows")
 
 
 def saved_ledger_entries(
@@ -67,6 +81,5 @@ def published_workable_rows(
     return outputs.latest()
 
 
-def _decode_feed(tables: Tables, feed: str, settings: Settings) -> DataFrame:
-    files = tables.read("workbooks").where(one_of("feed", [feed]))
-    return workbooks.decode_workbooks(files, feed_layouts(settings))
+def _load_all(tables: Tables, feed: str, folder: str, settings: Settings) -> DataFrame:
+    return load_feeds(tables.read("workbooks"), [feed], folder, settings, old_too=True)

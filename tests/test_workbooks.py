@@ -138,7 +138,9 @@ def test_no_older_file_stands_in_for_a_rejected_one(spark, tmp_path):
     listed = [("a/portfolio/new.xlsx", "damaged"), ("c/portfolio", "no_workbook")]
     assert rejected(spark, tmp_path / "portfolio_workbooks") == listed
 
-    assert rows_of(storage.portfolio_sheet_rows(spark, tables_dir), "member_id") == [(1,), (7,)]
+    every = storage.portfolio_sheet_rows(spark, tables_dir, output_dir=str(tmp_path))
+    assert rows_of(every, "member_id") == [(1,), (7,)]
+    assert rejected(spark, tmp_path / "portfolio_sheet_rows") == listed
     texts = storage.portfolio_sheet_texts(spark, tables_dir)
     assert rows_of(texts, "age_today") == [("1",), ("dos",)]
 
@@ -207,15 +209,72 @@ def test_the_named_sheet_keeps_each_cells_place(spark, tmp_path):
     loaded = ingestion.ingest_named_sheet(spark, tables_dir, output_dir=str(tmp_path))
     assert rows_of(loaded) == expected
     assert rejected(spark, tmp_path / "relief_sheets") == [("b/relief/x.xlsx", "missing_sheet")]
-    assert rows_of(storage.relief_sheet_cells(spark, tables_dir)) == expected
+    every = storage.relief_sheet_cells(spark, tables_dir, output_dir=str(tmp_path))
+    assert rows_of(every) == expected
+    assert rejected(spark, tmp_path / "relief_sheet_cells") == [("b/relief/x.xlsx", "missing_sheet")]
 
 
-def test_a_bad_lookup_workbook_is_an_error(spark, tmp_path):
-    (tmp_path / "cuts.xlsx").write_bytes(sheet(["Dia_Corte", "Caída"], [5, 6]))
-    with pytest.raises(SchemaError, match="Caida"):
-        ingestion.read_kept_workbook(
-            spark, str(tmp_path / "cuts.xlsx"), "cut_calendar", Settings(TODAY)
-        )
+def drop_files(folder, files):
+    """Write the files, each newer than the one before."""
+    for seconds, (name, content) in enumerate(files.items(), 1):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (seconds, seconds))
+
+
+def test_no_file_on_disk_is_passed_over_in_silence(spark, tmp_path):
+    old = portfolio_sheet(account(1))
+    files = {
+        **{f"{office}/old.xlsx": old for office in ("empty", "hidden [x]", "odd name")},
+        "empty/new.xlsx": b"",
+        "hidden [x]/_new.xlsx": portfolio_sheet(account(2)),
+        "odd name/100% {new}, #2.xlsx": portfolio_sheet(account(3)),
+        "locked/~$new.xlsx": old,
+    }
+    drop_files(tmp_path / "in", files)
+    (tmp_path / "in" / "vacant").mkdir()
+    rows = ingestion.read_latest_snapshots(spark, f"{tmp_path}/in/*", Settings(TODAY), str(tmp_path))
+    assert rows_of(rows, "member_id") == [(2,), (3,)]
+    listed = {"empty/new.xlsx": "damaged", "locked": "no_workbook", "vacant": "no_workbook"}
+    assert dict(rejected(spark, tmp_path)) == {f"file:{tmp_path}/in/{k}": v for k, v in listed.items()}
+
+
+@pytest.mark.parametrize("files", [{}, {"in/~$a.xlsx": b"lock"}, {"in/a.xlsx": b"cut off"}])
+def test_having_no_readable_snapshot_is_an_error(spark, tmp_path, files):
+    drop_files(tmp_path, files)
+    with pytest.raises(FileNotFoundError, match=f"{tmp_path}/in"):
+        ingestion.read_latest_snapshots(spark, f"{tmp_path}/in", Settings(TODAY))
+
+
+def test_only_chosen_files_are_opened_and_each_is_decoded_once(spark, tmp_path):
+    drop_files(tmp_path, {f"{n}/relief/{age}.xlsx": sheet([]) for age in ("old", "new") for n in "ab"})
+    on_disk = workbooks.scan_drop_folders(spark, f"{tmp_path}/*/*")
+    in_table = Tables(spark, sample_tables("sf0.1")).read("workbooks")
+    for files in (in_table, on_disk):
+        decoded = workbooks.decode_workbooks(ingestion.choose_workbooks(files, ["relief"]), {})
+        assert len(set(rows_of(decoded.selectExpr("spark_partition_id()")))) > 1
+        plan = workbooks.placed_cells(decoded)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("MapInArrow") == 1
+    assert [path.rpartition("/")[2] for path in decoded.inputFiles()] == ["new.xlsx"] * 2
+
+
+def test_a_feed_may_be_a_fixed_file_or_a_folder_of_any_name(spark, tmp_path):
+    def read(location, table):
+        return ingestion.read_workbook_table(spark, f"{tmp_path}/{location}", table, Settings(TODAY))
+
+    files = {
+        "log/1.xlsx": contact_sheet(attempt("01")),
+        "log/2.xlsx": contact_sheet(attempt("02")),
+        "cuts/old.xlsx": sheet(["Dia_Corte", "Caída"], [5, 6]),
+        "cuts/new.xlsx": sheet(["días de gracia", "Caida", "Dia_Corte"], [-2, 3, 5]),
+    }
+    drop_files(tmp_path, files)
+    assert rows_of(read("log/1.xlsx", "contacts"), "debtor_id") == [("01",)]
+    assert rows_of(read("log", "contacts"), "debtor_id") == [("01",), ("02",)]
+    [cut] = read("cuts", "cut_calendar").collect()
+    assert cut.asDict() == {"cut_day": 5, "fall_day": 3, "días de gracia": "-2"}
+    with pytest.raises(SchemaError, match="cuts/old.xlsx.*Caida"):
+        read("cuts/old.xlsx", "cut_calendar")
 
 
 def test_the_report_from_workbooks_equals_that_from_their_loaded_rows(spark, tmp_path):
