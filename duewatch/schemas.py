@@ -48,6 +48,8 @@ ACCOUNT = schema(
     overdue_today=DOUBLE,
     oldest_concept=STRING,
 )
+# An account's phone columns, the likeliest to reach the member first.
+PHONES = ("phone_mobile", "phone_home", "phone_mail", "phone_office", "phone_family")
 PORTFOLIO_SHEET = schema(*ACCOUNT, portfolio_type=STRING, team=STRING)
 LEDGER = schema(*PORTFOLIO_SHEET, first_seen=DATE)
 
@@ -74,6 +76,7 @@ TABLES = {
     "list_acr": schema(member_id=LONG, snapshot_date=DATE),
     "enrolment": schema(member_id=STRING, joined_at=LOCAL_TIME),
     "profiles": schema(member_id=STRING, profile_group=STRING, snapshot_date=DATE),
+    "call_trial": schema(member_id=LONG, arm=STRING, drawn_on=DATE),
     "workbooks": schema(
         path=STRING,
         folder=STRING,
