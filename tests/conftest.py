@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import SparkSession
 from duewatch import build_session
 from tests.awkward import awkward_rows
 from tests.building import write_tables
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,16 @@ def database_url(spark: SparkSession) -> str:
     return "jdbc:derby:memory:members;create=true"
 
 
+@pytest.fixture
+def expect(spark: SparkSession, tmp_path: Path) -> Callable[..., None]:
+    """Check that a job makes exactly the expected rows of the given tables."""
+
+    def check(job: Callable, expected: list[tuple], **tables: list) -> None:
+        assert_same_rows(rows_of(job(spark, write_tables(tmp_path, **tables))), expected)
+
+    return check
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change Spark settings for one test."""
