@@ -24,7 +24,7 @@ from duewatch.llm.spans import (
     pattern_spans,
     replaced,
 )
-from duewatch.operators.joins import keyed_join, lookup_join
+from duewatch.operators.joins import broadcast_if_few, keyed_join, lookup_join
 from duewatch.sources.files import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -55,8 +55,6 @@ IDENTIFIERS = (
 )
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-# Tables of hashed terms are broadcast up to this many rows, which is some tens of megabytes.
-_BROADCAST_TERMS = 1_000_000
 
 
 def revealing_terms(
@@ -81,11 +79,7 @@ def revealing_terms(
         .groupBy("entity")
         .agg(*named(with_entity="count(*)"))
     )
-    terms = (
-        _occurrences(texts, materialize(pairs.select("term").distinct()))
-        .groupBy("term")
-        .agg(*named(with_term="count(*)"))
-    )
+    terms = _with_terms(texts).groupBy("term").agg(*named(with_term="count(*)"))
     counted = keyed_join(keyed_join(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner")
     # One document more than there are leaves some information in an entity that all of them hold.
     information = f"log2({texts.count() + 1} / with_entity)"
@@ -116,7 +110,8 @@ def sanitise(
         "*", "xxhash64(text) AS fingerprint"
     )
     present = (
-        _occurrences(texts.select("fingerprint", "text"), actions)
+        _with_terms(texts)
+        .join(broadcast_if_few(actions), "term")
         .groupBy("fingerprint")
         .agg(*named(actions="map_from_entries(collect_set(struct(term, action)))"))
     )
@@ -181,9 +176,7 @@ def _supported_pairs(mentions: DataFrame, min_contexts: int) -> DataFrame:
     )
 
 
-def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """A row for each text and each of the terms that it holds, with the columns of both."""
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """Each row once for every different ``term`` in its text."""
     words = f"explode(array_distinct({matches_of('lower(text)', _TERM)})) AS word"
-    hashed = texts.selectExpr("*", words).withColumn("term", F.xxhash64("word")).drop("text", "word")
-    is_small = terms.count() <= _BROADCAST_TERMS
-    return hashed.join(F.broadcast(terms) if is_small else terms, "term")
+    return texts.selectExpr("*", words).withColumn("term", F.xxhash64("word"))

@@ -8,9 +8,9 @@ import re
 
 import pytest
 
-from duewatch.llm import personal_data
 from duewatch.llm.jobs import personal_data_scan
 from duewatch.llm.personal_data import revealing_terms, sanitise
+from duewatch.operators import joins
 from tests.building import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, span_summary, write_corpus
 
@@ -53,7 +53,7 @@ def test_long_runs_take_neither_quadratic_time_nor_stack(spark):
 
 @pytest.mark.parametrize("broadcast_terms", [1_000_000, 0])
 def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch, broadcast_terms):
-    monkeypatch.setattr(personal_data, "_BROADCAST_TERMS", broadcast_terms)
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_terms)
     texts = [
         "the Zorva of Quillby: zv@mail.example",
         "ask the zorva at ZV@mail.example in quillby",
