@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from duewatch.functions.expressions import named
 from duewatch.operators.joins import lookup_join
-from duewatch.sources.files import materialize
+from duewatch.sources.files import materialize_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     drop out, labelled by one of their nodes. Neighbours are aggregated, never collected.
     """
     merges: list[DataFrame] = []
-    links = materialize(links)
+    links = materialize_narrow(links)
     while not merges or not links.isEmpty():
         merges.append(_choose_leaders(links, seed=len(merges)))
-        links = materialize(_link_leaders(links, merges[-1]))
+        links = materialize_narrow(_link_leaders(links, merges[-1]))
 
     labels = merges.pop()
     for merge in reversed(merges):

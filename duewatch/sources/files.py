@@ -97,6 +97,15 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     return spark.read.schema(frame.schema).parquet(escape_glob(folder))
 
 
+def materialize_narrow(frame: DataFrame) -> DataFrame:
+    """``materialize`` for ids and counts, which are far smaller than what shuffles are sized for.
+
+    A file per shuffle partition would cost more to create and to list than to fill.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(frame.repartition(partitions // 32 + 4))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
