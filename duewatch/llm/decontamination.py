@@ -21,7 +21,7 @@ from duewatch.llm.batches import NOT_ALPHANUMERIC, Words, split_words, text_func
 from duewatch.llm.columns import array_sum, lower_ascii, matches_of, set_aside, with_results
 from duewatch.llm.spans import SPANS, merged
 from duewatch.operators.joins import lookup_join
-from duewatch.sources.files import materialize
+from duewatch.sources.files import materialize_narrow
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SCAN = f"STRUCT<n_words: BIGINT, word_spans: {SPANS}, spans: {SPANS}, items: ARRAY<STRING>>"
@@ -53,7 +53,7 @@ def find_contamination(
     One automaton holds windows of up to ``automaton_bytes`` in all, and takes up to 70 times that
     in each worker. A larger benchmark is dealt to several, each of which costs another scan.
     """
-    windows = materialize(_benchmark_windows(benchmark, fields, window))
+    windows = materialize_narrow(_benchmark_windows(benchmark, fields, window))
     [size] = windows.selectExpr("sum(octet_length(phrase) + 8 * size(items))").first()
     parts = math.ceil((size or 1) / automaton_bytes)
 
@@ -64,7 +64,7 @@ def find_contamination(
     found = texts.withColumn("scans", F.array(scan(0)))
     for part in range(1, parts):
         hits = texts.select("digest", scan(part).alias("more")).where("size(more.spans) > 0")
-        found = lookup_join(found, materialize(hits.distinct()), ["digest"])
+        found = lookup_join(found, materialize_narrow(hits.distinct()), ["digest"])
         found = found.withColumn("scans", F.expr("array_compact(scans || array(more))")).drop("more")
 
     covered = merged("flatten(scans.word_spans)")

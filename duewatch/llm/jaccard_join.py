@@ -33,7 +33,7 @@ from duewatch.llm.batches import combine, scramble, sorted_set, split_words, tex
 from duewatch.operators.components import connected_components
 from duewatch.operators.joins import broadcast_if_few, keyed_join, lookup_join
 from duewatch.session import releasing_shuffles
-from duewatch.sources.files import materialize
+from duewatch.sources.files import materialize, materialize_narrow
 
 # A group has about so many members and tokens at most, so its matrices take a few megabytes.
 _GROUP_MEMBERS, _GROUP_TOKENS = 512, 2**18
@@ -72,11 +72,11 @@ def jaccard_join(
     least, texts = Fraction(threshold).limit_denominator(10**6), docs.select("doc_id", "text")
     with releasing_shuffles(docs.sparkSession):
         outlines = materialize(_outline_sets(texts, shingle_words, least))
-        sets = materialize(_distinct_sets(outlines))
-        contenders = materialize(_contenders(sets, outlines, least))
+        sets = materialize_narrow(_distinct_sets(outlines))
+        contenders = materialize_narrow(_contenders(sets, outlines, least))
         shingled = materialize(_with_tokens(contenders, texts, shingle_words))
         members = materialize(_shared_tokens(shingled, least))
-        classes = materialize(_classes(sets, _find_links(members, least, count_links)))
+        classes = materialize_narrow(_classes(sets, _find_links(members, least, count_links)))
     rows = outlines.select("doc_id", "size", "digest").distinct()
     return lookup_join(rows, classes, ["digest"]).selectExpr(
         "doc_id",
@@ -199,11 +199,11 @@ def _find_links(members: DataFrame, least: Fraction, all_of_them: bool) -> DataF
     crowded = materialize(_crowded_anchors(members))
     if all_of_them or crowded.isEmpty():
         matrix = materialize(_token_group_matrix(members, crowded, least))
-        return materialize(_open_groups(matrix, _all_meetings(matrix), least))
+        return materialize_narrow(_open_groups(matrix, _all_meetings(matrix), least))
 
     crowds = members.join(crowded, "anchor", "left_semi")
     matrix = materialize(_token_group_matrix(crowds, crowded, least))
-    first_links = materialize(_open_groups(matrix, _meetings_with_leaders(matrix), least))
+    first_links = materialize_narrow(_open_groups(matrix, _meetings_with_leaders(matrix), least))
     families = _components(first_links).where(f"members >= {_FAMILY_MEMBERS}")
     regrouped = materialize(
         members.join(families, "doc_id", "left").withColumns(
@@ -362,7 +362,7 @@ def _least_connected(
 def _components(links: DataFrame) -> DataFrame:
     """For each linked ``doc_id`` the least id in its component, and that component's ``members``."""
     pairs = links.where("node <> other").select("node", "other").distinct()
-    labels = materialize(connected_components(pairs))
+    labels = materialize_narrow(connected_components(pairs))
     totals = labels.groupBy("component").agg(*named(component_id="min(node)", members="count(*)"))
     return lookup_join(labels, totals, ["component"]).withColumnRenamed("node", "doc_id")
 

@@ -25,7 +25,7 @@ from duewatch.llm.spans import (
     replaced,
 )
 from duewatch.operators.joins import broadcast_if_few, keyed_join, lookup_join
-from duewatch.sources.files import materialize
+from duewatch.sources.files import materialize, materialize_narrow
 
 GENERALISED, REMOVED = "generalised", "removed"
 
@@ -73,7 +73,7 @@ def revealing_terms(
     """
     texts = docs.selectExpr("coalesce(text, '') AS text")
     mentions = materialize(_mentions(texts, identifiers, context_words))
-    pairs = materialize(_supported_pairs(mentions, min_contexts))
+    pairs = materialize_narrow(_supported_pairs(mentions, min_contexts))
     entities = (
         mentions.selectExpr("explode(array_distinct(mentions.entity)) AS entity")
         .groupBy("entity")
@@ -105,7 +105,7 @@ def sanitise(
     replace columns of their names, and repeated rows stay repeated.
     """
     action = f"if(disclosure >= {literal(remove_from)}, '{REMOVED}', '{GENERALISED}')"
-    actions = materialize(terms.selectExpr("term", f"{action} AS action"))
+    actions = materialize_narrow(terms.selectExpr("term", f"{action} AS action"))
     texts = set_aside(docs, "text AS original", "coalesce(text, '') AS text").selectExpr(
         "*", "xxhash64(text) AS fingerprint"
     )
@@ -123,7 +123,7 @@ def sanitise(
         f" WHEN found RLIKE {literal(r'^\p{N}')} THEN '[NUMBER]' ELSE '[WORD]' END"
     )
     found = (
-        lookup_join(texts, materialize(present), ["fingerprint"])
+        lookup_join(texts, materialize_narrow(present), ["fingerprint"])
         .selectExpr(
             "*",
             f"{pattern_spans('text', identifiers)} AS direct",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from duewatch.functions.expressions import literal, literals, named
 from duewatch.llm.columns import WORD, array_sum, let, matches_of
 from duewatch.operators.joins import keyed_join, lookup_join
-from duewatch.sources.files import materialize
+from duewatch.sources.files import materialize, materialize_narrow
 
 # Each rule is a share from 0 to 1, of which more is worse.
 RULES = {
@@ -91,7 +91,7 @@ def calibrate_rules(
     prove the bound gets no row. Null is a stratum like any other, null labels are ignored, and
     copies of a text count once.
     """
-    labelled = materialize(
+    labelled = materialize_narrow(
         measures.where("NOT base_failed")
         .join(labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
         .select("stratum", "fingerprint", "quality", *named(**RULES))
@@ -112,7 +112,7 @@ def calibrate_rules(
         .agg(*named(strictest="min(struct(slack, holdout, rejected, p_value))"))
     )
     loosened = "transform_values(cutoffs, (rule, cutoff) -> cutoff * strictest.slack)"
-    return materialize(
+    return materialize_narrow(
         lookup_join(proven, proposals, _STRATUM)
         .select("stratum", *named(cutoffs=loosened), "strictest.*")
         .drop("slack")
@@ -174,7 +174,7 @@ def _propose_cutoffs(labelled: DataFrame) -> DataFrame:
     """
     steps = ", ".join(f"'{rule}', ceil({rule} * {_GRID_STEPS})" for rule in RULES)
     texts = labelled.selectExpr("*", f"stack({len(RULES)}, {steps}) AS (rule, step)")
-    histograms = materialize(texts.groupBy("stratum", "quality", "rule", "step").count())
+    histograms = materialize_narrow(texts.groupBy("stratum", "quality", "rule", "step").count())
     good = histograms.where("quality = 1")
     bad = histograms.where("quality = 0").groupBy("rule", "step").agg(*named(bad="sum(count)"))
     gains = (

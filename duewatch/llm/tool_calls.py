@@ -33,7 +33,7 @@ from duewatch.llm.json_values import (
 )
 from duewatch.operators.joins import lookup_join
 from duewatch.operators.ordering import ascending, number_rows
-from duewatch.sources.files import materialize
+from duewatch.sources.files import materialize, materialize_narrow
 
 TEXT, CALL, RESULT = "text", "call", "result"
 
@@ -77,7 +77,7 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         check_schema(schema)
     events = materialize(_parse_turns(turns, tools))
     exchanges = events.where("call_id IS NOT NULL")
-    identifiers = materialize(
+    identifiers = materialize_narrow(
         exchanges.groupBy(*_CALL_KEY).agg(
             *named(
                 call_place=f"min(if(kind = '{CALL}', place, NULL))",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from duewatch.functions.expressions import literal, named, one_of
 from duewatch.llm.columns import let, lower_ascii, set_aside, with_results
 from duewatch.operators.joins import lookup_join
-from duewatch.sources.files import materialize
+from duewatch.sources.files import materialize_narrow
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -93,7 +93,7 @@ def judge_urls(
     """
     asked = pages.selectExpr("url", "boolean(NULL) AS bad")
     reputation = host_reputation(outcomes.select("url", "bad").union(asked), confidence, suffixes)
-    reputation = materialize(reputation.select("site", "bad_rate", "bad_rate_floor"))
+    reputation = materialize_narrow(reputation.select("site", "bad_rate", "bad_rate_floor"))
     path = "coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '')"
     parsed = set_aside(pages, f"{_host_of('url')} AS host", f"{path} AS path").select(
         "*", *named(site=_site_of("host"), fitting=_longest_fitting(rules))
@@ -164,7 +164,7 @@ def _posteriors(counts: DataFrame, levels: Sequence[str]) -> DataFrame:
     A group tells its parent no more than the prior's strength allows, so a huge host does not
     speak for its whole domain. Its own prior leaves that contribution out, to count it only once.
     """
-    counts, parents = materialize(counts), levels[:-1]
+    counts, parents = materialize_narrow(counts), levels[:-1]
     strength = literal(_prior_strength(counts, parents))
     weighed = counts.selectExpr("*", f"({strength} + 1) / ({strength} + pages) AS weight")
     pooled = weighed.groupBy(*parents).agg(
