@@ -87,7 +87,7 @@ def _benchmark_windows(benchmark: DataFrame, fields: Sequence[str], window: int)
         .where("size(words) > 0")
         .selectExpr("item_id", f"explode({phrases}) AS phrase")
         .groupBy("phrase")
-        .agg(*named(items="collect_set(string(item_id))"))
+        .agg(*named(items="sort_array(collect_set(string(item_id)))"))
     )
 
 

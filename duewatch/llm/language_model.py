@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from duewatch.functions.expressions import named
@@ -86,13 +87,15 @@ class LanguageModel:
         repeated rows count each time, and with no rows every token has probability 1.
         """
         folder = folder or temporary_folder(docs.sparkSession, "ngrams")
+        store, path = open_store(folder)
+        if store.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+            raise FileExistsError(f"{folder} is not empty")
         texts = docs.select("text")
         [size] = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()
         shards = math.ceil((size or 1) / _SHARD_TEXT_BYTES)
         tables = _tables(folder, shards, order)
         with releasing_shuffles(docs.sparkSession):
             summaries = [_count_order(texts, tables, length) for length in range(order, 0, -1)]
-        store, path = open_store(folder)
         with store.open_output_stream(f"{path}/model.json") as file:
             file.write(json.dumps({"shards": shards, "orders": summaries[::-1]}).encode())
         return cls.load(folder)

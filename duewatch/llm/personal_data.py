@@ -113,7 +113,7 @@ def sanitise(
         _with_terms(texts)
         .join(broadcast_if_few(actions), "term")
         .groupBy("fingerprint")
-        .agg(*named(actions="map_from_entries(collect_set(struct(term, action)))"))
+        .agg(*named(actions="map_from_entries(sort_array(collect_set(struct(term, action))))"))
     )
     term_spans = matching_spans("text", _TERM, "actions[xxhash64(lower(found))]")
     substitute = (

@@ -24,8 +24,11 @@ ITEMS += [ITEMS[5], (100, ITEMS[6][1]), (30, None), (31, "?!"), (32, "ÉCOLE éc
 
 
 def quoting() -> str:
-    quotes = (RNG.choice(ITEMS[:24])[1].split()[RNG.randrange(3) : RNG.randrange(30)] for _ in range(3))
-    text = " ".join(prose(RNG, RNG.randrange(3)) + " " + RNG.choice([" ", ",\n", "_"]).join(q) for q in quotes)
+    text = ""
+    for _ in range(3):
+        quote = RNG.choice(ITEMS[:24])[1].split()[RNG.randrange(3) : RNG.randrange(30)]
+        gap = RNG.choice([" ", ",\n", "_"])
+        text += f"{prose(RNG, RNG.randrange(3))} {gap.join(quote)} "
     return RNG.choice([text, text.upper()])
 
 

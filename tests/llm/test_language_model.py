@@ -95,6 +95,8 @@ def test_any_order_in_many_shards_and_blocks_after_reloading(spark, tmp_path, mo
     model = TextbookModel(texts[60:], order)
     assert [row.score for row in rows] == pytest.approx(list(map(model.score, texts[:120])), rel=1e-9)
     assert {row.scores for row in rows} == {"kept"}
+    with pytest.raises(FileExistsError):
+        LanguageModel.train(asked, order, folder)
 
 
 def test_a_tiny_corpus_gets_fixed_discounts(spark):
