@@ -100,7 +100,8 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
 def materialize_narrow(frame: DataFrame) -> DataFrame:
     """``materialize`` for ids and counts, which are far smaller than what shuffles are sized for.
 
-    A file per shuffle partition would cost more to create and to list than to fill.
+    A file per shuffle partition would cost more to create and to list than to fill. Rows are dealt
+    by their bytes, so these must be the same on a retry: no unsorted sets, no sums of doubles.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return materialize(frame.repartition(partitions // 32 + 4))
