@@ -50,13 +50,18 @@ def lookup_join_split(
 
     Adaptive execution goes by the bytes that a task reads, not by the rows that it makes. So the
     rows of a key that is frequent in ``measured`` are dealt into pieces, and each of the frame's
-    rows visits them all. ``measured`` decides only how work is spread, never the result.
+    rows visits them all. ``measured`` has some or all of the keys, and is counted at once. It
+    decides only how work is spread, never the result.
     """
-    hot = hot_keys(measured, keys, _MATCHES_PER_PIECE)
-    visits = lookup_join(frame, hot, keys).selectExpr(
+    split_on = [key for key in keys if key in measured.columns]
+    hot = hot_keys(measured, split_on, _MATCHES_PER_PIECE).toArrow()
+    if not len(hot):
+        return lookup_join(frame, lookup, keys)
+    hot = F.broadcast(frame.sparkSession.createDataFrame(hot))
+    visits = lookup_join(frame, hot, split_on).selectExpr(
         "*", "explode(sequence(0L, coalesce(_pieces, 1) - 1)) AS _salt"
     )
-    pieces = salt_rows(lookup, hot, keys).selectExpr("*", "true AS _matched")
+    pieces = salt_rows(lookup, hot, split_on).selectExpr("*", "true AS _matched")
     joined = lookup_join(visits, pieces, [*keys, "_salt"])
     return joined.where("_pieces IS NULL OR _matched").drop("_pieces", "_salt", "_matched")
 

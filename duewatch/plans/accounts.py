@@ -60,12 +60,18 @@ def add_risk(banded: DataFrame, segment_risk: DataFrame) -> DataFrame:
     )
 
 
-def add_follow_up(accounts: DataFrame, summary: DataFrame, settings: Settings) -> DataFrame:
-    """Add the contact summary to accounts that have a roll state, and judge the follow-up."""
+def add_follow_up(
+    accounts: DataFrame, summary: DataFrame, debtors: DataFrame, settings: Settings
+) -> DataFrame:
+    """Add the contact summary to accounts that have a roll state, and judge the follow-up.
+
+    ``debtors`` is any stored table with the summary's ``debtor_id`` values, such as the log.
+    """
     as_of = _as_of(accounts, settings)
     contacts = _matchable(summary.drop("debtor_id"), settings)
     # An id has a few spellings, but any number of texts are no id at all.
-    unreadable = contacts.where("member_id IS NULL")
+    ids = debtors.select("debtor_id", id_value("debtor_id").alias("member_id"))
+    unreadable = ids.where("member_id IS NULL").distinct()
     followed = lookup_join_split(accounts, contacts, _keys(summary, "member_id"), unreadable)
     return followed.withColumns(
         {
@@ -164,8 +170,9 @@ def contact_follow_up(
     """Whether each account was worked, was worked recently, and kept its promise."""
     tables = Tables(spark, tables_dir)
     states = roll_states(spark, tables_dir, settings).selectExpr("member_id", "roll_state")
-    summary = summarise_contacts(tables.read("contacts"), tables.read("response_map"), settings)
-    return add_follow_up(states, summary.selectExpr(*SUMMARY_COLUMNS), settings)
+    log = tables.read("contacts")
+    summary = summarise_contacts(log, tables.read("response_map"), settings)
+    return add_follow_up(states, summary.selectExpr(*SUMMARY_COLUMNS), log, settings)
 
 
 def offer_eligibility(

@@ -86,7 +86,9 @@ def with_priority(accounts: DataFrame, inputs: ReportInputs, settings: Settings)
 
 def with_follow_up(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
     """Add the best contact and the follow-up flags. This needs ``with_movement`` first."""
-    return add_follow_up(accounts, reported_contacts(inputs, settings).distinct(), settings)
+    is_stored = inputs.contact_summary is not None and not day_column(inputs.contact_summary)
+    debtors = inputs.contact_summary if is_stored else inputs.contacts
+    return add_follow_up(accounts, reported_contacts(inputs, settings).distinct(), debtors, settings)
 
 
 def with_offers(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
