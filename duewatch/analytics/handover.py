@@ -13,7 +13,7 @@ from duewatch.operators.columns import append_by_name
 from duewatch.operators.deliveries import delivery_dates
 from duewatch.operators.joins import lookup_join
 from duewatch.plans.attempts import flag_outcomes, read_values
-from duewatch.plans.backfill import inputs_by_day
+from duewatch.plans.backfill import inputs_by_day, tally_by_day
 from duewatch.plans.ledger import select_additions, select_first_cohorts
 from duewatch.plans.report import (
     ReportInputs,
@@ -86,7 +86,8 @@ def report_changes(
     added = select_additions(select_first_cohorts(inputs.portfolio, settings), inputs.ledger)
     inputs = replace(inputs, ledger=append_by_name(added, inputs.ledger))
     stages = with_movement, with_priority, with_follow_up
-    reports = report_excerpt(inputs_by_day(inputs, days, settings), settings, *stages)
+    known = inputs_by_day(inputs, tally_by_day(inputs, days, settings), days, settings)
+    reports = report_excerpt(known, settings, *stages)
     return compare_reports(reports, days[-1])
 
 

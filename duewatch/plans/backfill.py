@@ -1,7 +1,7 @@
 """Rebuild the reports of past days, each from what was known on that day.
 
 Many days are built in one plan, with ``report_date`` as an extra join key. The contact log,
-by far the largest input, is thus read and deduplicated once, not once per day.
+by far the largest input, is read and deduplicated once, however many days and plans there are.
 """
 
 from __future__ import annotations
@@ -30,36 +30,34 @@ from duewatch.sources.files import materialize, scratch_folder
 from duewatch.sources.tables import Tables
 
 
-def summarise_contacts_by_day(
-    inputs: ReportInputs, days: Sequence[date], settings: Settings
-) -> DataFrame:
-    """The contact summary as of each of the ascending days.
+def tally_by_day(inputs: ReportInputs, days: Sequence[date], settings: Settings) -> DataFrame:
+    """Each debtor's running tally, on those of the ascending days on which it changed.
 
     Attempts are tallied under the first day that knew of them. A debtor's few tallies, not the
-    attempts, are then accumulated and repeated for the days on which nothing was added.
+    attempts, are then accumulated.
     """
     known = inputs.contacts.where(f"date(logged_at) <= {literal(days[-1])}")
     first_day = first_match((f"date(logged_at) <= {literal(day)}", day) for day in days)
     increments = tally_log(known, inputs.response_map, settings.date_mode, report_date=first_day)
-    tallies = (
-        accumulate_tallies(increments)
-        .withColumn("report_date", dates_from("report_date", days))
-        .where("next_date IS NULL OR report_date < next_date")
-    )
-    return finish_tallies(tallies, settings.date_mode, "report_date")
+    return accumulate_tallies(increments)
 
 
-def inputs_by_day(inputs: ReportInputs, days: Sequence[date], settings: Settings) -> ReportInputs:
+def inputs_by_day(
+    inputs: ReportInputs, tallies: DataFrame, days: Sequence[date], settings: Settings
+) -> ReportInputs:
     """From inputs with all their deliveries, what was known on each of ascending snapshot days.
 
-    A ledger row counts from its ``added_on``, or on every day if that is null.
+    ``tallies`` come from ``tally_by_day``, for these days and any others. A ledger row counts
+    from its ``added_on``, or on every day if that is null.
     """
+    daily = tallies.withColumn("report_date", dates_from("report_date", days))
+    in_force = daily.where("next_date IS NULL OR report_date < next_date")
     snapshots = inputs.portfolio.where(one_of("snapshot_date", days))
     return replace(
         inputs,
         portfolio=snapshots.withColumnRenamed("snapshot_date", "report_date"),
         ledger=inputs.ledger.withColumn("report_date", dates_from("added_on", days)),
-        contact_summary=summarise_contacts_by_day(inputs, days, settings),
+        contact_summary=finish_tallies(in_force, settings.date_mode, "report_date"),
         **{name: rows_in_force(getattr(inputs, name), days) for name in DELIVERED_LOOKUPS},
     )
 
@@ -80,9 +78,14 @@ def run_backfill(
     inputs = replace(inputs, ledger=ledger.entries_in_date_order(cohorts))
     current = reports.up_to_date()
     pending = list(dropwhile(lambda day: str(day) in current, delivery_dates(inputs.portfolio)))
+    if not pending:
+        return reports.latest()
     reports.mark_outdated(pending)
+    tallies = materialize(tally_by_day(inputs, pending, settings))
+    # With a summary at hand, the report asks the log only which debtors there are.
+    inputs = replace(inputs, contacts=tallies.select("debtor_id"))
     for days in batched(pending, days_per_job):
-        rows = build_report(inputs_by_day(inputs, days, settings), settings)
+        rows = build_report(inputs_by_day(inputs, tallies, days, settings), settings)
         # Otherwise every task would write a file for every day.
         reports.publish(rows.hint("rebalance", "report_date"), days)
     return reports.latest()

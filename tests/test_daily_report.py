@@ -191,9 +191,9 @@ def test_a_backfill_resumes_with_the_missing_days(spark, tmp_path, monkeypatch):
     )
     inputs_by_day, built = backfill.inputs_by_day, []
 
-    def build_or_stop(inputs, days, settings):
+    def build_or_stop(inputs, tallies, days, settings):
         built.append(days)
-        return stop() if len(built) == 2 else inputs_by_day(inputs, days, settings)
+        return stop() if len(built) == 2 else inputs_by_day(inputs, tallies, days, settings)
 
     monkeypatch.setattr(backfill, "inputs_by_day", build_or_stop)
     with pytest.raises(InterruptedError):
@@ -209,6 +209,23 @@ def inputs_of(spark, folder, snapshots):
     return ReportInputs.from_tables(Tables(spark, write_tables(folder, portfolio=snapshots)))
 
 
+def test_tallies_carry_over_between_the_jobs_of_a_backfill_without_the_log(spark, tmp_path, monkeypatch):
+    snapshots = [account(1, snapshot_date=july(day)) for day in (1, 2, 3)]
+    contacts = [attempt("1", f"0{day}/07/2025", logged_at=datetime(2025, 7, day)) for day in (1, 3, 4)]
+    tables = Tables(spark, write_tables(tmp_path, portfolio=snapshots, contacts=contacts))
+    opened = []
+
+    def build_and_note_files(inputs, settings):
+        opened.extend(inputs.contacts.inputFiles() + inputs.contact_summary.inputFiles())
+        return report.build_report(inputs, settings)
+
+    monkeypatch.setattr(backfill, "build_report", build_and_note_files)
+    inputs = ReportInputs.from_tables(tables)
+    reports = backfill.run_backfill(inputs, f"{tmp_path}/out", SETTINGS, days_per_job=1)
+    assert rows_of(reports, "report_date", "contact_count") == [(july(1), 1), (july(2), 1), (july(3), 2)]
+    assert opened and not any("contacts.parquet" in file for file in opened)
+
+
 def test_a_late_day_reaches_later_reports_despite_a_stop_between_markers(spark, tmp_path, monkeypatch):
     on_time = [account(9, snapshot_date=july(day)) for day in (1, 3)]
     backfill.run_backfill(inputs_of(spark, tmp_path, on_time), f"{tmp_path}/out", SETTINGS)
