@@ -143,6 +143,11 @@ def publish(frame: DataFrame, root: str) -> DataFrame:
     return OutputTable(frame.sparkSession, root, frame.schema).publish(frame)
 
 
+def is_published(spark: SparkSession, root: str) -> bool:
+    """Whether the output at ``root`` has a complete edition."""
+    return bool(_complete_editions(spark, root))
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete edition of a Parquet output, with the columns it was written with."""
     editions = _complete_editions(spark, root)
