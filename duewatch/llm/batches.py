@@ -39,13 +39,17 @@ class Words(NamedTuple):
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, summed over its pieces of eight bytes."""
+    def packed(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Ranges of up to eight bytes of ``data``, each as one number."""
         padded = np.append(self.data, np.zeros(8, np.uint8))
         eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        return eights[starts] & _LOW_BYTES[lengths]
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word, summed over its pieces of eight bytes."""
 
         def piece(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-            return combine(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)], lengths)
+            return combine(self.packed(starts, np.minimum(lengths, 8)), lengths)
 
         lengths = self.stops - self.starts
         hashes = piece(self.starts, lengths)

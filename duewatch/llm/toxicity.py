@@ -1,7 +1,7 @@
 """Score texts for toxicity after undoing the disguises that are meant to get past word lists.
 
-No word list is given. The terms that mark toxic texts, whole words and their first five bytes, are
-learned from restored examples in whatever language, and weighed by a logistic regression.
+No word list is given. The terms that mark toxic texts, whole words and stems of several lengths,
+are learned from restored examples in whatever language, and weighed by a logistic regression.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ from duewatch.llm.deobfuscation import CharacterModel
 from duewatch.session import releasing_shuffles
 from duewatch.sources.files import materialize
 
-_STEM_BYTES = 5
+# Roots differ in length, so a word offers all these beginnings and the regression picks among them.
+_STEM_BYTES = range(3, 9)
 # A term is considered once chance explains its toxic examples with a probability under e ** -5.
 _MIN_EVIDENCE = 5.0
 # The penalty on the weights, in units of one example's loss.
@@ -101,10 +102,13 @@ class ToxicityModel:
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word and every stem in a block."""
     words = split_words(texts, NOT_ALPHANUMERIC)
-    long = words.stops - words.starts >= _STEM_BYTES
-    stems = words._replace(starts=words.starts[long], stops=words.starts[long] + _STEM_BYTES)
-    hashes, owners = scramble(np.append(words.hashes(), ~stems.hashes())), words.owners()
-    return np.append(owners, owners[long]), hashes.view(np.int64)
+    owners, hashes = [words.owners()], [words.hashes()]
+    lengths = words.stops - words.starts
+    for length in _STEM_BYTES:
+        long = np.flatnonzero(lengths >= length)
+        owners.append(owners[0][long])
+        hashes.append(words.packed(words.starts[long], length))
+    return np.concatenate(owners), scramble(np.concatenate(hashes)).view(np.int64)
 
 
 def _terms_present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -76,3 +76,14 @@ def test_labels_of_one_class_give_a_constant_score(spark):
     docs = documents(spark, ["ka", "lo", None])
     model = ToxicityModel.train(docs, frame(spark, COLUMNS["labels"], [(0, 1, 1), (1, 1, 1)]))
     assert [row.score for row in model.score(docs).collect()] == pytest.approx([2.5 / 4] * 3)
+
+
+def test_short_and_long_roots_mark_forms_that_no_example_has(spark):
+    rng = random.Random(2)
+    # The harmless "brumblo" shares its first six letters with the insult "brumbla".
+    roots = [("zug", 1), ("brumbla", 1), ("brumblo", 0), ("zup", 0), ("wex", 0)] * 60
+    texts = [f"{prose(rng, 20)} {root}{''.join(rng.choices('bdfgkmnpst', k=4))}" for root, _ in roots]
+    labels = [(number, None, toxic) for number, (_, toxic) in enumerate(roots)]
+    model = ToxicityModel.train(documents(spark, texts), frame(spark, COLUMNS["labels"], labels))
+    rows = by_id(model.score(documents(spark, ["zugero", "brumblario", "brumblorio", "zupero"])))
+    assert [row.score > 0.5 for row in rows] == [True, True, False, False]
