@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -9,6 +11,8 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from duewatch.llm.batches import distinct_hashes
 
@@ -18,6 +22,8 @@ PACKETS = "shard INT, size INT, keys BINARY, counts BINARY"
 _PACKET = pa.schema(
     {"shard": pa.int32(), "size": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
 )
+# Linux allows a process some 65,000 maps. Further shards are mapped anew for each look-up.
+_KEPT_MAPS = 4096
 
 
 @dataclass
@@ -25,13 +31,14 @@ class HashArrays:
     """Rows of ``width`` counts under evenly spread keys, in a file for each range of keys.
 
     A file holds its sorted keys and, for each, a short code for its row, as most rows are alike.
-    On a mounted folder the files are memory-mapped, and the workers of a machine share their
-    pages. Any other store that Arrow can open is read a file at a time, which is far slower.
+    The files are memory-mapped, so the workers of a machine share their pages. The folder may be
+    in any store that both Arrow and Spark can open, and its name must be unique.
     """
 
     folder: str
     shards: int
     width: int
+    _is_copied: bool = False
     _mapped: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, repr=False)
 
     def packets(self, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -69,6 +76,16 @@ class HashArrays:
         self._write(shard, pa.record_batch({"key": distinct, "row": _coded(rows)}))
         return rows
 
+    def share(self, spark: SparkSession) -> None:
+        """Bring the saved files within reach of all workers, before any of them looks up a key.
+
+        A mounted folder is mapped in place. Spark copies any other to each executor once, and
+        again to one that takes a lost executor's place.
+        """
+        if not _is_mounted(self.folder):
+            spark.sparkContext.addFile(self.folder, recursive=True)
+            self._is_copied = True
+
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The rows of sorted keys; zeros for a key that was never counted."""
         found = np.empty((len(keys), self.width), np.int64)
@@ -95,20 +112,24 @@ class HashArrays:
         store.move(draft, f"{folder}/{shard}.arrow")
 
     def _open(self, shard: int) -> tuple[np.ndarray, ...]:
-        store, folder = open_store(self.folder)
-        with store.open_input_file(f"{folder}/{shard}.arrow") as file:
+        name = posixpath.basename(self.folder)
+        folder = SparkFiles.get(name) if self._is_copied else open_store(self.folder)[1]
+        with pa.memory_map(f"{folder}/{shard}.arrow") as file:
             keys, coded = pa.ipc.open_file(file.read_buffer()).get_batch(0).columns
         rows = np.frombuffer(coded.dictionary.buffers()[1], np.int64).reshape(-1, self.width)
         arrays = keys.to_numpy(), coded.indices.to_numpy(), rows
-        if isinstance(store, fs.LocalFileSystem):
+        if len(self._mapped) < _KEPT_MAPS:
             self._mapped[shard] = arrays
         return arrays
 
 
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an absolute path or URI, and the path in it. Mounted files are mapped."""
-    store, path = fs.FileSystem.from_uri(location)
-    return fs.LocalFileSystem(use_mmap=True) if store.type_name == "local" else store, path
+    """The file system of an absolute path or URI, and the path in it. Hadoop's s3a is Arrow's s3."""
+    return fs.FileSystem.from_uri(re.sub("^s3a://", "s3://", location))
+
+
+def _is_mounted(location: str) -> bool:
+    return location.startswith(("/", "file:"))
 
 
 def _search(stored: np.ndarray, keys: np.ndarray) -> np.ndarray:

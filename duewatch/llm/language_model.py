@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -76,6 +77,7 @@ class LanguageModel:
     """A trained model: where its arrays lie, and a summary of each order from unigrams up."""
 
     folder: str
+    name: str
     shards: int
     orders: tuple[OrderSummary, ...]
 
@@ -93,11 +95,12 @@ class LanguageModel:
         texts = docs.select("text")
         [size] = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 1)").first()
         shards = math.ceil((size or 1) / _SHARD_TEXT_BYTES)
-        tables = _tables(folder, shards, order)
+        name = uuid.uuid4().hex
+        tables = _tables(folder, name, shards, order)
         with releasing_shuffles(docs.sparkSession):
             summaries = [_count_order(texts, tables, length) for length in range(order, 0, -1)]
         with store.open_output_stream(f"{path}/model.json") as file:
-            file.write(json.dumps({"shards": shards, "orders": summaries[::-1]}).encode())
+            file.write(json.dumps({"name": name, "shards": shards, "orders": summaries[::-1]}).encode())
         return cls.load(folder)
 
     @classmethod
@@ -106,7 +109,8 @@ class LanguageModel:
         store, path = open_store(folder)
         with store.open_input_stream(f"{path}/model.json") as file:
             saved = json.loads(file.read())
-        return cls(folder, saved["shards"], tuple(map(OrderSummary._make, saved["orders"])))
+        orders = tuple(map(OrderSummary._make, saved["orders"]))
+        return cls(folder, saved["name"], saved["shards"], orders)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the scores of each row's whole ``text``, without a shuffle.
@@ -116,7 +120,9 @@ class LanguageModel:
         training; all others count as one unknown word. A null or empty text is just the end mark.
         The results replace columns of their names.
         """
-        tables = _tables(self.folder, self.shards, len(self.orders))
+        tables = _tables(self.folder, self.name, self.shards, len(self.orders))
+        for table in tables:
+            table.share(docs.sparkSession)
         scores = text_function(
             lambda texts: _score(texts, tables, self.orders), _SCORES, _BLOCK_BYTES
         )
@@ -129,10 +135,11 @@ class LanguageModel:
         return with_results(scored, "n_tokens", "n_known", "base_score", "score", "perplexity")
 
 
-def _tables(folder: str, shards: int, order: int) -> list[HashArrays]:
+def _tables(folder: str, name: str, shards: int, order: int) -> list[HashArrays]:
+    widths = [_FOLLOWERS.stop] * (order - 1) + [1]
     return [
-        HashArrays(f"{folder}/{length}-grams", shards, 1 if length == order else _FOLLOWERS.stop)
-        for length in range(1, order + 1)
+        HashArrays(f"{folder}/{length}-grams-{name}", shards, width)
+        for length, width in enumerate(widths, 1)
     ]
 
 
@@ -165,6 +172,8 @@ def _counts(rows: np.ndarray) -> np.ndarray:
 def _count_order(texts: DataFrame, tables: list[HashArrays], length: int) -> OrderSummary:
     """Write the arrays of one order. Those of the next longer order must exist."""
     table, longer = tables[length - 1], tables[length] if length < len(tables) else None
+    if longer:
+        longer.share(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

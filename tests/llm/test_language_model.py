@@ -5,9 +5,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from duewatch.llm import language_model
+from duewatch.llm import hash_arrays, language_model
 from duewatch.llm.jobs import language_model_scores
 from duewatch.llm.language_model import LanguageModel
 from tests.llm.corpus import (
@@ -99,6 +101,29 @@ def test_any_order_in_many_shards_and_blocks_after_reloading(spark, tmp_path, mo
         LanguageModel.train(asked, order, folder)
 
 
+def test_models_in_a_store_that_is_not_mounted_are_mapped_from_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda location: False)
+    asked = corpus()[:30]
+    for name, texts in {"first": corpus()[:300], "second": corpus()[100:]}.items():
+        model = LanguageModel.train(documents(spark, texts), 2, str(tmp_path / name))
+        scored = model.score(documents(spark, asked))
+        expected = list(map(TextbookModel(texts, 2).score, asked))
+        assert [row.score for row in by_id(scored)] == pytest.approx(expected, rel=1e-9)
+        assert sum(model.name in file for file in spark.sparkContext.listFiles) == 2
+
+
+def test_more_shards_than_may_stay_mapped_give_the_same_rows(tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_KEPT_MAPS", 3)
+    table = hash_arrays.HashArrays(str(tmp_path), shards=10, width=1)
+    keys = np.unique(np.random.default_rng(1).integers(2**hash_arrays.KEY_BITS, size=500))
+    counts = np.arange(len(keys))[:, None]
+    packets = pa.table(table.packets(keys, counts))
+    for shard in range(table.shards):
+        table.save(packets.slice(shard, 1))
+    assert (table.look_up(keys) == counts).all() and not table.look_up(keys + 1).any()
+    assert len(table._mapped) == 3
+
+
 def test_a_tiny_corpus_gets_fixed_discounts(spark):
     model = LanguageModel.train(documents(spark, ["a", "A"]), order=2)
     # Each context has one follower, seen twice. A known unigram has 1/4 + 1/6, an unknown one 1/6.
