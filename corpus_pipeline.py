@@ -2,36 +2,40 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. Documents have ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; other columns
-pass through. ``doc_id`` is their key, so the first two stages drop rows that have none. Any other
-column may be null, and no documents in give no documents out.
+pass through. Any column may be null, and no documents in give no documents out.
+
+From the command line: ``python corpus_pipeline.py --tables /data/corpus --output /data/mix``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.llm.columns import set_aside, with_results
 from duewatch.llm.decontamination import find_contamination
-from duewatch.llm.jaccard_join import jaccard_join
+from duewatch.llm.jaccard_join import keep_first_copies
 from duewatch.llm.jobs import MIX_BUDGET, production_mix, read_table
 from duewatch.llm.mixing import apply_mix, document_sizes
-from duewatch.llm.quality import judge_quality
+from duewatch.llm.quality import keep_good
 from duewatch.llm.secret_scanning import find_secrets, redact_secrets
 from duewatch.operators.columns import project
+from duewatch.session import build_session
 from duewatch.sources.files import materialize
+from duewatch.sources.outputs import is_published, publish, read_latest
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what passes the quality rules, calibrated on ``labels``. Null and empty texts fail."""
-    verdicts = judge_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the least id, of each group linked by five-word shingles at 0.8."""
-    firsts = jaccard_join(docs, shingle_words=5, threshold=0.8).where("doc_id = component_id")
-    return docs.join(firsts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return keep_first_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +77,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's result at ``<output_dir>/<stage>``, and return them all.
+
+    A stage whose result is complete there is not run again, so after a stop the same call carries
+    on. Other input tables therefore need another folder.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        if not is_published(spark, folder):
+            publish(stage(spark, docs, sf_dir), folder)
+        docs = results[name] = read_latest(spark, folder)
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args(argv)
+    for name, docs in run_resumably(build_session(), args.tables, args.output).items():
+        print(f"{name}: {docs.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

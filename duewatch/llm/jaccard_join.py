@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.expressions import named
 from duewatch.llm.batches import combine, scramble, sorted_set, split_words, text_function
+from duewatch.llm.columns import set_aside, with_results
 from duewatch.operators.components import connected_components
-from duewatch.operators.joins import broadcast_if_few, keyed_join, lookup_join
+from duewatch.operators.joins import broadcast_if_few, keyed_join, lookup_join, lookup_join_split
 from duewatch.session import releasing_shuffles
 from duewatch.sources.files import materialize, materialize_narrow
 
@@ -86,6 +87,20 @@ def jaccard_join(
     )
 
 
+def keep_first_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One row, with the least id and all its columns, of each component of ``jaccard_join``.
+
+    Rows without an id link to nothing, so each of their texts stays once. The texts are shuffled
+    only if rows repeat, or if there are too many later copies to broadcast their ids.
+    """
+    later = jaccard_join(docs, shingle_words, threshold).where("doc_id <> component_id")
+    later = broadcast_if_few(materialize_narrow(later.select("doc_id")))
+    kept = set_aside(docs, "doc_id", "sha2(text, 256) AS digest").join(later, "doc_id", "left_anti")
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "digest"])
+    return with_results(kept)
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     words = split_words(texts)
@@ -268,10 +283,13 @@ def _matrix_function() -> Callable[..., Column]:
 
 
 def _all_meetings(matrix: DataFrame) -> DataFrame:
-    """Pairs of parties, ``one`` and ``two``, whose prefixes meet."""
+    """Pairs of parties, ``one`` and ``two``, whose prefixes meet.
+
+    A token that many parties have is few bytes to read but many pairs to make, so it is salted.
+    """
     long = matrix.selectExpr("party AS one", "explode(long_prefix) AS token").distinct()
     short = matrix.selectExpr("party AS two", "explode(short_prefix) AS token").distinct()
-    return long.join(short, "token")
+    return lookup_join_split(long, short, ["token"], measured=short).where("two IS NOT NULL")
 
 
 def _meetings_with_leaders(matrix: DataFrame) -> DataFrame:

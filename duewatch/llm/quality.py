@@ -12,8 +12,8 @@ import math
 from pyspark.sql import DataFrame
 
 from duewatch.functions.expressions import literal, literals, named
-from duewatch.llm.columns import WORD, array_sum, let, matches_of
-from duewatch.operators.joins import keyed_join, lookup_join
+from duewatch.llm.columns import WORD, array_sum, let, matches_of, set_aside, with_results
+from duewatch.operators.joins import broadcast_if_few, keyed_join, lookup_join
 from duewatch.sources.files import materialize, materialize_narrow
 
 # Each rule is a share from 0 to 1, of which more is worse.
@@ -31,6 +31,7 @@ _GRID_STEPS = 200
 # A proposed cutoff must catch over so many bad texts for each good one that it rejects, and for
 # one more, so that a stray bad text makes no rule.
 _COST_OF_REJECTION = 4
+_TERMS_PER_BLOCK = 512
 _STRATUM = ["stratum"]
 _EXCESSES = (f"struct({rule} / cutoffs['{rule}'] AS excess, '{rule}' AS rule)" for rule in RULES)
 _WORST_RULE = f"greatest({', '.join(_EXCESSES)})"
@@ -42,6 +43,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return apply_rules(measures, calibrate_rules(measures, labels))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with all their columns and their repeats.
+
+    Each row goes by its own text and language, even if its id is null or shared with another.
+    """
+    rejected = judge_quality(docs, labels).where("NOT kept")
+    keys = rejected.selectExpr("doc_id", "xxhash64(stratum, fingerprint) AS content").distinct()
+    rows = set_aside(docs, "doc_id", "xxhash64(lang, xxhash64(coalesce(text, ''))) AS content")
+    kept = keyed_join(rows, broadcast_if_few(materialize_narrow(keys)), keys.columns, "left_anti")
+    return with_results(kept)
+
+
 def measure_quality(
     docs: DataFrame, stratum: str = "lang", min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
@@ -136,7 +149,8 @@ def apply_rules(measures: DataFrame, calibration: DataFrame) -> DataFrame:
 def binomial_cdf(successes: str, trials: str, chance: float) -> str:
     """The exact probability of at most so many successes.
 
-    Each term follows from the one before. They are summed as logarithms, which cannot underflow.
+    Each term follows from the one before. They are summed as logarithms, which cannot underflow,
+    and in blocks, so that no array is as long as the count.
     """
     first = f"{trials} * {literal(math.log1p(-chance))}"
     odds = literal(chance / (1 - chance))
@@ -144,9 +158,11 @@ def binomial_cdf(successes: str, trials: str, chance: float) -> str:
         "struct(term, greatest(sums.total, term) + log1p(exp(-abs(sums.total - term))))",
         term=f"sums.term + ln(({trials} - k + 1) / k * {odds})",
     )
-    counts = f"if({successes} = 0, array(), sequence(1L, {successes}))"
+    heads = f"if({successes} = 0, array(), sequence(1L, {successes}, {_TERMS_PER_BLOCK}))"
+    counts = f"sequence(head, least(head + {_TERMS_PER_BLOCK - 1}, {successes}))"
+    block = f"(earlier, head) -> aggregate({counts}, earlier, (sums, k) -> {step})"
     start = f"struct({first} AS term, {first} AS total)"
-    return f"aggregate({counts}, {start}, (sums, k) -> {step}, sums -> least(exp(sums.total), 1D))"
+    return f"aggregate({heads}, {start}, {block}, sums -> least(exp(sums.total), 1D))"
 
 
 def _count_of(character: str) -> str:

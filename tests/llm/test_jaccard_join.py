@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -80,6 +81,21 @@ def test_the_groups_of_a_huge_family_do_not_all_meet(spark, monkeypatch):
     assert sum(meetings) <= 4000 / 20
 
 
+def test_the_meetings_on_a_common_token_come_from_many_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    matrix = spark.range(200).selectExpr(
+        "id AS party", "array(-1L, id) AS long_prefix", "array(-1L) AS short_prefix"
+    )
+    rows = rows_of(join._all_meetings(matrix).selectExpr("one", "two", "spark_partition_id()"))
+    assert len({row[:2] for row in rows}) == len(rows) == 200 * 200
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 3
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_defined_results(spark):
     rows = [(1, "a b c d e"), (2, "a b c d"), (2, "a b c d"), (3, "a b c"), (None, "a b c d e")]
     docs = frame(spark, "doc_id INT, text STRING", rows).selectExpr("*", "0 AS size", "0 AS tokens")

@@ -6,11 +6,13 @@ import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+
 import corpus_pipeline
 from duewatch.llm import jobs
 from duewatch.sources.files import materialize
 from tests.building import frame
-from tests.comparing import sample_tables
+from tests.comparing import ordered, rows_of, sample_tables
 from tests.llm.corpus import COLUMNS, ODD_TEXTS, by_id, edited, numbered, prose, write_corpus
 
 JOBS = [
@@ -75,6 +77,36 @@ def test_later_stages_keep_odd_texts_as_they_are(spark, tmp_path):
         assert by_id(stage(spark, docs, tables)) == by_id(docs)
 
 
+def test_a_row_is_judged_by_its_own_text_whatever_its_id(spark, tmp_path):
+    rng = random.Random(2)
+    first, second, third = (prose(rng, 80) for _ in range(3))
+    good = [(1, first), (None, second), (None, third)]
+    rows = [*good, (None, third), (1, "too short"), (None, "too short"), (None, None)]
+    tables = write_corpus(tmp_path, documents=[(*row, None, None, None) for row in rows])
+    kept = corpus_pipeline.drop_low_quality(spark, jobs.read_table(spark, tables, "documents"), tables)
+    assert rows_of(kept, "doc_id", "text") == ordered([*good, (None, third)])
+    distinct = corpus_pipeline.drop_near_duplicates(spark, materialize(kept), tables)
+    assert rows_of(distinct, "doc_id", "text") == ordered(good)
+
+
+def test_a_stopped_run_carries_on_with_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def halve(spark, docs, tables):
+        calls.append(docs.count())
+        fails = f"{len(calls) == 2} AND doc_id = 3"
+        return docs.where(f"if({fails}, raise_error('stop'), doc_id < {calls[-1] // 2})")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", halve)])
+    tables = write_corpus(tmp_path, documents=numbered("abcdefgh"))
+    arguments = ["--tables", tables, "--output", str(tmp_path / "out")]
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == [8, 4, 4]
+    assert capsys.readouterr().out == "first: 4 rows\nsecond: 2 rows\n"
+
+
 def test_the_sample_corpus_comes_out_clean(spark):
     mixed = corpus_pipeline.run(spark, sample_tables("sf0.001"))
     texts = [row.text for row in mixed.where("epoch = 1").collect()]
