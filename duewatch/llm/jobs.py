@@ -117,7 +117,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The identifiers in each document, and the terms that reveal any identifier in the corpus."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    sanitised = personal_data.sanitise(docs, personal_data.revealing_terms(docs))
+    sanitised = personal_data.sanitise(docs, personal_data.revealing_terms(docs, hide_exclusive=True))
     inferred = [personal_data.GENERALISED, personal_data.REMOVED]
     return _span_report(sanitised, personal_data.IDENTIFIERS, inferred)
 

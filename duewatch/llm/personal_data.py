@@ -63,17 +63,21 @@ def revealing_terms(
     min_disclosure: float = 0.9,
     context_words: int = 5,
     min_contexts: int = 3,
+    hide_exclusive: bool = False,
 ) -> DataFrame:
     """The terms that disclose at least ``min_disclosure`` of some identifier in the corpus.
 
     Returns ``term``, a hash of the word in lower case, with its greatest ``disclosure``. A term
     co-occurs with an identifier in a document if it stands within ``context_words`` of it. It
     must do so in ``min_contexts`` different wordings: one sentence proves nothing about a rare
-    word in it, however often it is copied. Every row counts as a document, null texts included.
+    word in it, however often it is copied. ``hide_exclusive`` waives that for a term that occurs
+    with its identifier in every document that has it, like a surname that is mentioned once:
+    hiding it costs no other document a word. Every row counts as a document, null texts included.
     """
     texts = docs.selectExpr("coalesce(text, '') AS text")
     mentions = materialize(_mentions(texts, identifiers, context_words))
-    pairs = materialize_narrow(_supported_pairs(mentions, min_contexts))
+    proven = f"wordings >= {min_contexts}"
+    pairs = materialize_narrow(_count_pairs(mentions).where(f"{proven} OR {hide_exclusive}"))
     entities = (
         mentions.selectExpr("explode(array_distinct(mentions.entity)) AS entity")
         .groupBy("entity")
@@ -85,7 +89,8 @@ def revealing_terms(
     information = f"log2({texts.count() + 1} / with_entity)"
     disclosure = f"({information} + log2(together / with_term)) / {information}"
     return (
-        counted.groupBy("term")
+        counted.where(f"{proven} OR together >= with_term")
+        .groupBy("term")
         .agg(*named(disclosure=f"max({disclosure})"))
         .where(f"disclosure >= {literal(min_disclosure)}")
     )
@@ -100,9 +105,9 @@ def sanitise(
     """Add the ``spans`` of personal data in each row's ``text``, and the ``sanitised`` text.
 
     An identifier is replaced by its kind, such as ``[EMAIL]``. Any of the ``revealing_terms`` is
-    generalised to ``[NAME]``, ``[NUMBER]`` or ``[WORD]`` wherever it occurs, or removed if its
-    disclosure reaches ``remove_from``. A null text has no spans and stays null. The results
-    replace columns of their names, and repeated rows stay repeated.
+    generalised to ``[NAME]``, ``[NUMBER]`` or ``[WORD]`` wherever it occurs outside identifiers,
+    or removed if its disclosure reaches ``remove_from``. A null text has no spans and stays null.
+    The results replace columns of their names, and repeated rows stay repeated.
     """
     action = f"if(disclosure >= {literal(remove_from)}, '{REMOVED}', '{GENERALISED}')"
     actions = materialize_narrow(terms.selectExpr("term", f"{action} AS action"))
@@ -115,7 +120,10 @@ def sanitise(
         .groupBy("fingerprint")
         .agg(*named(actions="map_from_entries(sort_array(collect_set(struct(term, action))))"))
     )
-    term_spans = matching_spans("text", _TERM, "actions[xxhash64(lower(found))]")
+    term_spans = let(
+        matching_spans("blanked", _TERM, "actions[xxhash64(lower(found))]"),
+        blanked=replaced("text", "direct", "space(length(found))"),
+    )
     substitute = (
         f"CASE WHEN kind = '{REMOVED}' THEN ''"
         f" WHEN kind <> '{GENERALISED}' THEN '[' || upper(kind) || ']'"
@@ -156,9 +164,9 @@ def _mentions(texts: DataFrame, identifiers: Sequence[Pattern], context_words: i
     )
 
 
-def _supported_pairs(mentions: DataFrame, min_contexts: int) -> DataFrame:
-    """Pairs of ``entity`` and ``term`` with enough wordings, and their documents ``together``."""
-    supported = (
+def _count_pairs(mentions: DataFrame) -> DataFrame:
+    """Pairs of ``entity`` and ``term``, with their ``wordings`` and their documents ``together``."""
+    worded = (
         mentions.selectExpr("inline(mentions)")
         .distinct()
         .selectExpr("entity", "explode(array_distinct(terms)) AS term", "1 AS wording", "0 AS doc")
@@ -169,10 +177,9 @@ def _supported_pairs(mentions: DataFrame, min_contexts: int) -> DataFrame:
         pairs=f"sort_array(flatten({pairs}))",
     )
     return (
-        supported.union(mentions.selectExpr(f"inline({once_each})", "0", "1"))
+        worded.union(mentions.selectExpr(f"inline({once_each})", "0", "1"))
         .groupBy("entity", "term")
         .agg(*named(wordings="sum(wording)", together="sum(doc)"))
-        .where(f"wordings >= {min_contexts}")
     )
 
 

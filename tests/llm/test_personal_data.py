@@ -78,3 +78,12 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch, broadcas
         *texts[9:],
     ]
     assert (rows[3].term, rows[3].spans) == (1, [(12, 19, "generalised")])
+
+
+def test_a_name_seen_only_beside_its_address_is_hidden_and_other_texts_stay(spark):
+    texts = ["ask Zorva zorva@mail.example in Quillby", "the road to Quillby", *["ask in"] * 2000]
+    docs = documents(spark, texts)
+    rows = by_id(sanitise(docs, revealing_terms(docs, hide_exclusive=True)))
+    assert [row.sanitised for row in rows] == ["ask  [EMAIL] in Quillby", *texts[1:]]
+    # The name inside the address is no span of its own, or it would decide what replaces both.
+    assert rows[0].spans == [(4, 9, "removed"), (10, 28, "email")]
