@@ -2,7 +2,7 @@
 
 Following Sánchez and Batet (C-sanitized, 2016), a term discloses the share ``PMI(entity, term) /
 IC(entity)`` of an entity's information, where both come from document counts over the corpus.
-A surname that stands beside one e-mail address wherever it occurs discloses all of it, so hiding
+A surname that occurs only in documents with one e-mail address discloses all of it, so hiding
 the address alone would be of no use. Only built-in functions are used.
 """
 
@@ -55,43 +55,46 @@ IDENTIFIERS = (
 )
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
+_WORDS = f"array_distinct({matches_of('lower(text)', _TERM)})"
 
 
 def revealing_terms(
     docs: DataFrame,
     identifiers: Sequence[Pattern] = IDENTIFIERS,
     min_disclosure: float = 0.9,
-    context_words: int = 5,
     min_contexts: int = 3,
     hide_exclusive: bool = False,
 ) -> DataFrame:
     """The terms that disclose at least ``min_disclosure`` of some identifier in the corpus.
 
     Returns ``term``, a hash of the word in lower case, with its greatest ``disclosure``. A term
-    co-occurs with an identifier in a document if it stands within ``context_words`` of it. It
+    co-occurs with an identifier in every document that has both, however far apart. It
     must do so in ``min_contexts`` different wordings: one sentence proves nothing about a rare
     word in it, however often it is copied. ``hide_exclusive`` waives that for a term that occurs
     with its identifier in every document that has it, like a surname that is mentioned once:
     hiding it costs no other document a word. Every row counts as a document, null texts included.
     """
     texts = docs.selectExpr("coalesce(text, '') AS text")
-    mentions = materialize(_mentions(texts, identifiers, context_words))
-    proven = f"wordings >= {min_contexts}"
-    pairs = materialize_narrow(_count_pairs(mentions).where(f"{proven} OR {hide_exclusive}"))
-    entities = (
-        mentions.selectExpr("explode(array_distinct(mentions.entity)) AS entity")
-        .groupBy("entity")
-        .agg(*named(with_entity="count(*)"))
-    )
-    terms = _with_terms(texts).groupBy("term").agg(*named(with_term="count(*)"))
-    counted = keyed_join(keyed_join(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner")
     # One document more than there are leaves some information in an entity that all of them hold.
     information = f"log2({texts.count() + 1} / with_entity)"
-    disclosure = f"({information} + log2(together / with_term)) / {information}"
+
+    def disclosure(together: str) -> str:
+        return f"({information} + log2({together} / with_term)) / {information}"
+
+    holders = materialize(_holders(texts, identifiers))
+    terms = _with_terms(texts).groupBy("term").agg(*named(with_term="count(*)"))
+    held = keyed_join(holders.selectExpr("holder", "explode(terms) AS term"), terms, ["term"], "inner")
+    pairs = (
+        keyed_join(held, materialize_narrow(_mentions(holders)), ["holder"], "inner")
+        # A pair shares at most the entity's documents, which rules out common terms uncounted.
+        .where(f"{disclosure('with_entity')} >= {literal(min_disclosure)}")
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(*named(wordings="count(*)", together="sum(copies)"))
+    )
     return (
-        counted.where(f"{proven} OR together >= with_term")
+        pairs.where(f"wordings >= {min_contexts} OR {hide_exclusive} AND together >= with_term")
         .groupBy("term")
-        .agg(*named(disclosure=f"max({disclosure})"))
+        .agg(*named(disclosure=f"max({disclosure('together')})"))
         .where(f"disclosure >= {literal(min_disclosure)}")
     )
 
@@ -143,47 +146,42 @@ def sanitise(
     return with_results(found, "spans", "sanitised")
 
 
-def _mentions(texts: DataFrame, identifiers: Sequence[Pattern], context_words: int) -> DataFrame:
-    """For each text an array of its identifiers: ``entity``, and the ``terms`` around it.
+def _holders(texts: DataFrame, identifiers: Sequence[Pattern]) -> DataFrame:
+    """The ``entities`` and all ``terms`` of each text with an identifier, once for its ``copies``.
 
-    Both are hashes, so no personal data is copied to shared storage.
+    Both are hashes, like the row's key ``holder``, so no personal data is copied to shared storage.
     """
-    before = f"reverse(slice(reverse(gaps[i]), 1, {context_words}))"
-    around = f"transform({before} || slice(gaps[i + 1], 1, {context_words}), word -> xxhash64(word))"
     entity = "xxhash64(span.kind, translate(lower(pieces[2 * i + 1]), ' ()-', ''))"
-    mentions = let(
-        f"transform(spans, (span, i) -> struct({entity} AS entity, {around} AS terms))",
-        pieces=cut_at("text", "spans"),
-        gaps="transform(filter(pieces, (piece, i) -> i % 2 = 0),"
-        f" gap -> {matches_of('lower(gap)', _TERM)})",
+    entities = let(
+        f"array_distinct(transform(spans, (span, i) -> {entity}))", pieces=cut_at("text", "spans")
     )
+    hashes = f"struct({entities} AS entities, transform({_WORDS}, word -> xxhash64(word)) AS terms)"
     return (
         texts.selectExpr("text", f"{pattern_spans('text', identifiers)} AS spans")
         .selectExpr("text", f"{merged('spans')} AS spans")
-        .selectExpr(f"if(size(spans) = 0, NULL, {mentions}) AS mentions")
+        .selectExpr("xxhash64(text) AS holder", f"inline(if(size(spans) = 0, NULL, array({hashes})))")
+        .groupBy("holder", "entities", "terms")
+        .agg(*named(copies="count(*)"))
     )
 
 
-def _count_pairs(mentions: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``term``, with their ``wordings`` and their documents ``together``."""
-    worded = (
-        mentions.selectExpr("inline(mentions)")
-        .distinct()
-        .selectExpr("entity", "explode(array_distinct(terms)) AS term", "1 AS wording", "0 AS doc")
-    )
-    pairs = "transform(mentions, one -> transform(one.terms, term -> struct(one.entity, term)))"
-    once_each = let(
-        "filter(pairs, (pair, i) -> NOT pair <=> get(pairs, i - 1))",
-        pairs=f"sort_array(flatten({pairs}))",
-    )
-    return (
-        worded.union(mentions.selectExpr(f"inline({once_each})", "0", "1"))
-        .groupBy("entity", "term")
-        .agg(*named(wordings="sum(wording)", together="sum(doc)"))
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Each ``holder`` once for every ``entity`` in it, with the documents ``with_entity``.
+
+    Entities that are in the same documents are disclosed alike, so one stands for them all. A
+    list of addresses then costs its length, and not its addresses times its words.
+    """
+    mentions = holders.selectExpr("holder", "copies", "explode(entities) AS entity")
+    entities = (
+        mentions.groupBy("entity")
+        .agg(*named(with_entity="sum(copies)", holders="bit_xor(holder)"))
+        .groupBy("with_entity", "holders")
+        .agg(*named(entity="min(entity)"))
+        .drop("holders")
     )
+    return keyed_join(mentions, entities, ["entity"], "inner")
 
 
 def _with_terms(texts: DataFrame) -> DataFrame:
     """Each row once for every different ``term`` in its text."""
-    words = f"explode(array_distinct({matches_of('lower(text)', _TERM)})) AS word"
-    return texts.selectExpr("*", words).withColumn("term", F.xxhash64("word"))
+    return texts.selectExpr("*", f"explode({_WORDS}) AS word").withColumn("term", F.xxhash64("word"))

@@ -34,6 +34,11 @@ def identifiers(text: str) -> dict[str, list[re.Match]]:
     }
 
 
+def hashed(spark, disclosures: dict[str, float]) -> dict[int, float]:
+    words = frame(spark, "word STRING, disclosure DOUBLE", list(disclosures.items()))
+    return dict(words.selectExpr("xxhash64(word)", "disclosure").collect())
+
+
 def test_identifiers_match_plain_regular_expressions(spark, tmp_path):
     rng = random.Random(1)
     parts = [*"@.. -+(_😀", "ab", "b.c", "255.", "256.", "0001.", "7", "4242", "42424242", "+1"]
@@ -67,7 +72,8 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch, broadcas
     terms = revealing_terms(docs).cache()
     # Three of the four documents with "quillby" have the address, which 3 of 99 documents hold.
     partial = 1 + math.log2(3 / 4) / math.log2(100 / 3)
-    assert sorted(row.disclosure for row in terms.collect()) == pytest.approx([partial, 1.0])
+    exclusive = dict.fromkeys("zorva zv mail example".split(), 1.0)
+    assert dict(terms.collect()) == pytest.approx(hashed(spark, {"quillby": partial, **exclusive}))
     rows = by_id(sanitise(docs, terms))
     assert [row.sanitised for row in rows] == [
         "the  of [NAME]: [EMAIL]",
@@ -87,3 +93,11 @@ def test_a_name_seen_only_beside_its_address_is_hidden_and_other_texts_stay(spar
     assert [row.sanitised for row in rows] == ["ask  [EMAIL] in Quillby", *texts[1:]]
     # The name inside the address is no span of its own, or it would decide what replaces both.
     assert rows[0].spans == [(4, 9, "removed"), (10, 28, "email")]
+
+
+def test_a_name_is_hidden_however_far_it_stands_from_its_address(spark, tmp_path):
+    body = "we write to you about the bill that is due"
+    letters = [f"Dear Zorva, {body} 10.0.0.{number} {body} zv@mail.example" for number in range(3)]
+    texts = [*letters, *[f"Dear you, {body}"] * 20]
+    rows = by_id(personal_data_scan(spark, write_corpus(tmp_path, documents=numbered(texts))))
+    assert [row.spans for row in rows] == ["removed:5:10,ip:55:63,email:107:122"] * 3 + [""] * 20
