@@ -59,20 +59,13 @@ _WORDS = f"array_distinct({matches_of('lower(text)', _TERM)})"
 
 
 def revealing_terms(
-    docs: DataFrame,
-    identifiers: Sequence[Pattern] = IDENTIFIERS,
-    min_disclosure: float = 0.9,
-    min_contexts: int = 3,
-    hide_exclusive: bool = False,
+    docs: DataFrame, identifiers: Sequence[Pattern] = IDENTIFIERS, min_disclosure: float = 0.9
 ) -> DataFrame:
     """The terms that disclose at least ``min_disclosure`` of some identifier in the corpus.
 
     Returns ``term``, a hash of the word in lower case, with its greatest ``disclosure``. A term
-    co-occurs with an identifier in every document that has both, however far apart. It
-    must do so in ``min_contexts`` different wordings: one sentence proves nothing about a rare
-    word in it, however often it is copied. ``hide_exclusive`` waives that for a term that occurs
-    with its identifier in every document that has it, like a surname that is mentioned once:
-    hiding it costs no other document a word. Every row counts as a document, null texts included.
+    co-occurs with an identifier in every document that has both, however far apart, and the
+    threshold alone decides. Every row counts as a document, null texts included.
     """
     texts = docs.selectExpr("coalesce(text, '') AS text")
     # One document more than there are leaves some information in an entity that all of them hold.
@@ -84,15 +77,12 @@ def revealing_terms(
     holders = materialize(_holders(texts, identifiers))
     terms = _with_terms(texts).groupBy("term").agg(*named(with_term="count(*)"))
     held = keyed_join(holders.selectExpr("holder", "explode(terms) AS term"), terms, ["term"], "inner")
-    pairs = (
+    return (
         keyed_join(held, materialize_narrow(_mentions(holders)), ["holder"], "inner")
         # A pair shares at most the entity's documents, which rules out common terms uncounted.
         .where(f"{disclosure('with_entity')} >= {literal(min_disclosure)}")
         .groupBy("entity", "with_entity", "term", "with_term")
-        .agg(*named(wordings="count(*)", together="sum(copies)"))
-    )
-    return (
-        pairs.where(f"wordings >= {min_contexts} OR {hide_exclusive} AND together >= with_term")
+        .agg(*named(together="sum(copies)"))
         .groupBy("term")
         .agg(*named(disclosure=f"max({disclosure('together')})"))
         .where(f"disclosure >= {literal(min_disclosure)}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -12,7 +13,7 @@ from duewatch.llm.jobs import personal_data_scan
 from duewatch.llm.personal_data import revealing_terms, sanitise
 from duewatch.operators import joins
 from tests.building import frame
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, span_summary, write_corpus
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, span_summary, write_corpus
 
 
 def identifiers(text: str) -> dict[str, list[re.Match]]:
@@ -72,27 +73,30 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch, broadcas
     terms = revealing_terms(docs).cache()
     # Three of the four documents with "quillby" have the address, which 3 of 99 documents hold.
     partial = 1 + math.log2(3 / 4) / math.log2(100 / 3)
-    exclusive = dict.fromkeys("zorva zv mail example".split(), 1.0)
+    words = "zorva zv mail example of ask at in is one rare sentence with 10 1 2 3"
+    exclusive = dict.fromkeys(words.split(), 1.0)
     assert dict(terms.collect()) == pytest.approx(hashed(spark, {"quillby": partial, **exclusive}))
     rows = by_id(sanitise(docs, terms))
     assert [row.sanitised for row in rows] == [
-        "the  of [NAME]: [EMAIL]",
-        "ask the  at [EMAIL] in [WORD]",
-        "[EMAIL] is the [NAME] ",
+        "the   [NAME]: [EMAIL]",
+        " the   [EMAIL]  [WORD]",
+        "[EMAIL]  the [NAME] ",
         "the road to [NAME]",
-        *["the one rare sentence with [IP]"] * 5,
+        *["the     [IP]"] * 5,
         *texts[9:],
     ]
     assert (rows[3].term, rows[3].spans) == (1, [(12, 19, "generalised")])
 
 
-def test_a_name_seen_only_beside_its_address_is_hidden_and_other_texts_stay(spark):
+def test_a_name_seen_only_beside_its_address_is_removed_and_a_shared_one_generalised(spark):
     texts = ["ask Zorva zorva@mail.example in Quillby", "the road to Quillby", *["ask in"] * 2000]
     docs = documents(spark, texts)
-    rows = by_id(sanitise(docs, revealing_terms(docs, hide_exclusive=True)))
-    assert [row.sanitised for row in rows] == ["ask  [EMAIL] in Quillby", *texts[1:]]
+    rows = by_id(sanitise(docs, revealing_terms(docs)))
+    # One of the two documents with "quillby" has the address: 1 - 1 / log2(2003) is 0.909.
+    expected = ["ask  [EMAIL] in [NAME]", "the road to [NAME]", *texts[2:]]
+    assert [row.sanitised for row in rows] == expected
     # The name inside the address is no span of its own, or it would decide what replaces both.
-    assert rows[0].spans == [(4, 9, "removed"), (10, 28, "email")]
+    assert rows[0].spans == [(4, 9, "removed"), (10, 28, "email"), (32, 39, "generalised")]
 
 
 def test_a_name_is_hidden_however_far_it_stands_from_its_address(spark, tmp_path):
@@ -101,3 +105,36 @@ def test_a_name_is_hidden_however_far_it_stands_from_its_address(spark, tmp_path
     texts = [*letters, *[f"Dear you, {body}"] * 20]
     rows = by_id(personal_data_scan(spark, write_corpus(tmp_path, documents=numbered(texts))))
     assert [row.spans for row in rows] == ["removed:5:10,ip:55:63,email:107:122"] * 3 + [""] * 20
+
+
+def test_a_stray_mention_does_not_save_the_name_in_a_repeated_signature(spark, tmp_path):
+    texts = [*["Regards, Zorva zv@mail.example"] * 1000, "ask Zorva", *["Regards"] * 1000]
+    rows = by_id(personal_data_scan(spark, write_corpus(tmp_path, documents=numbered(texts))))
+    expected = ["removed:9:14,email:15:30"] * 1000 + ["removed:4:9"] + [""] * 1000
+    assert [row.spans for row in rows] == expected
+
+
+@pytest.mark.parametrize("least", [0.6, 0.9])
+def test_disclosures_match_a_count_of_all_pairs(spark, least):
+    rng = random.Random(2)
+    addresses = [f"p{number}@mail.example" for number in range(40)]
+    texts = [
+        " ".join([prose(rng, 20), *rng.sample(addresses, rng.choice([0, 0, 0, 1, 3])), prose(rng, 20)])
+        for _ in range(200)
+    ]
+    mailing_list = " ".join(f"name{number} list{number}@mail.example" for number in range(50))
+    texts += [*texts[:30], mailing_list, mailing_list, "name1 list0@mail.example", None]
+    with_term, with_entity, together = Counter(), Counter(), Counter()
+    for text in filter(None, texts):
+        terms = set(re.findall(r"\w+", text))
+        entities = {match[0] for match in identifiers(text)["email"]}
+        with_term.update(terms)
+        with_entity.update(entities)
+        together.update((entity, term) for entity in entities for term in terms)
+    expected = {}
+    for (entity, term), count in together.items():
+        share = 1 + math.log(count / with_term[term], (len(texts) + 1) / with_entity[entity])
+        if share >= expected.get(term, least):
+            expected[term] = share
+    found = revealing_terms(documents(spark, texts), min_disclosure=least)
+    assert dict(found.collect()) == pytest.approx(hashed(spark, expected))
