@@ -52,13 +52,11 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_terms: int = 2_000
-    ) -> ToxicityModel:
+    def train(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> ToxicityModel:
         """Learn the characters from all ``docs``, and the terms from ``labels`` with ``toxic`` 0 or 1.
 
         The classifier is fitted on up to ``max_examples`` labels, drawn by a hash of ``doc_id``,
-        and weighs the ``max_terms`` terms with the most evidence. Null labels are ignored, and
+        and weighs every term that passes the test of evidence. Null labels are ignored, and
         copies of a text count once. Without a telling term, every text scores the toxic share.
         """
         characters = CharacterModel.train(docs)
@@ -75,7 +73,7 @@ class ToxicityModel:
             examples = materialize(examples.select("label", restored).distinct())
             count, toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
             share = (toxic + 0.5) / (count + 2)
-            terms = _telling_terms(examples, share, max_terms if toxic < count else 0)
+            terms = _telling_terms(examples, share) if toxic < count else np.zeros(0, np.int64)
         if not len(terms):
             return cls(characters, terms, np.zeros(0), math.log(share / (1 - share)))
         return cls(characters, terms, *_fit_weights(examples, count, terms))
@@ -122,8 +120,8 @@ def _terms_present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.n
     return np.divmod(sorted_set(pairs), len(terms))
 
 
-def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> np.ndarray:
-    """The terms whose examples are most improbably often toxic, by the Chernoff bound."""
+def _telling_terms(examples: DataFrame, toxic_share: float) -> np.ndarray:
+    """All terms whose examples are improbably often toxic, by the Chernoff bound."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
@@ -143,9 +141,8 @@ def _telling_terms(examples: DataFrame, toxic_share: float, max_terms: int) -> n
         .groupBy("term")
         .agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
         .where(f"toxic > greatest(texts * {share}, 1) AND {evidence} >= {_MIN_EVIDENCE}")
-        .orderBy(F.expr(evidence).desc(), "term")
     )
-    return np.sort(np.array([row.term for row in telling.take(max_terms)], np.int64))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _fit_weights(examples: DataFrame, count: int, terms: np.ndarray) -> tuple[np.ndarray, float]:

@@ -87,3 +87,15 @@ def test_short_and_long_roots_mark_forms_that_no_example_has(spark):
     model = ToxicityModel.train(documents(spark, texts), frame(spark, COLUMNS["labels"], labels))
     rows = by_id(model.score(documents(spark, ["zugero", "brumblario", "brumblorio", "zupero"])))
     assert [row.score > 0.5 for row in rows] == [True, True, False, False]
+
+
+def test_rare_insults_are_learned_beside_hundreds_of_commoner_ones(spark):
+    rng = random.Random(3)
+    insults = ["".join(rng.sample("bcdfghjpqwxyz", 9)) for _ in range(600)]
+    toxic = [f"{prose(rng, 6)} {insult}" for insult in insults[:400] * 10 + insults[400:] * 6]
+    texts = [*toxic, *(prose(rng, 7) for _ in range(2 * len(toxic)))]
+    labels = [(number, None, int(number < len(toxic))) for number in range(len(texts))]
+    model = ToxicityModel.train(documents(spark, texts), frame(spark, COLUMNS["labels"], labels))
+    unseen = [f"{prose(rng, 6)} {insult}" for insult in [*insults, *[""] * 200]]
+    rows = by_id(model.score(documents(spark, unseen)))
+    assert [row.score > 0.5 for row in rows] == [True] * 600 + [False] * 200
