@@ -94,8 +94,9 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's group of near copies, by three-word shingles and a similarity of 0.9."""
-    return jaccard_join(read_table(spark, tables_dir, "documents"), shingle_words=3, threshold=0.9)
+    """Each document's group and number of near copies, by three-word shingles and a similarity of 0.9."""
+    docs = read_table(spark, tables_dir, "documents")
+    return jaccard_join(docs, shingle_words=3, threshold=0.9, count_links=True)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def corpus() -> list[str | None]:
 
 def test_the_join_matches_all_pairs(spark, tmp_path):
     result = near_duplicates(spark, write_corpus(tmp_path, documents=numbered(corpus())))
-    assert rows_of(result) == [row[:3] for row in all_pairs(corpus(), 3, 90)]
+    assert result.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert rows_of(result) == all_pairs(corpus(), 3, 90)
 
 
 @pytest.mark.parametrize("count_links", [True, False])
