@@ -119,6 +119,13 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return ordered[_differs_from_previous(ordered)]
 
 
+def spread_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every number in each of the ranges: which range it is in, and the number itself."""
+    sizes = stops - starts
+    ranges = np.repeat(np.arange(len(sizes)), sizes)
+    return ranges, np.arange(len(ranges)) + np.repeat(stops - np.cumsum(sizes), sizes)
+
+
 def block_slices(texts: pa.Array, block_bytes: int = _BLOCK_BYTES) -> Iterator[slice]:
     """Cut a batch into even blocks of about the given size. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
