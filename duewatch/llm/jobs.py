@@ -6,6 +6,7 @@ columns, with digests by which two runs can be compared.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.functions.expressions import literal, named
 from duewatch.llm import mixing, personal_data, quality, secret_scanning
 from duewatch.llm.decontamination import find_contamination
+from duewatch.llm.hard_negatives import mine_hard_negatives, quantise
 from duewatch.llm.jaccard_join import jaccard_join
 from duewatch.llm.language_model import LanguageModel
+from duewatch.llm.lexical_search import rank_documents
 from duewatch.llm.spans import Pattern, listed
+from duewatch.llm.token_store import Encoder, TokenStore, token_checksum
 from duewatch.llm.toxicity import ToxicityModel
 from duewatch.llm.url_filtering import ALLOW, BLOCK, Rule, judge_urls, screen_pages
-from duewatch.sources.files import escape_glob
+from duewatch.sources.files import escape_glob, temporary_folder
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -28,6 +32,7 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 MIX_WEIGHTS, MIX_BUDGET, MIX_MAX_EPOCHS = (5, 2, 1), 1.5, 2
+TOKENIZER_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 2
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -129,6 +134,36 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), screen_pages(pages), URL_RULES).drop("url")
 
 
+def tokenised_documents(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store the documents as token ids, and return each one's place, length and checksum as read back.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    store = TokenStore.write(
+        read_table(spark, tables_dir, "documents"),
+        output_dir or temporary_folder(spark, "tokens"),
+        Encoder(tokenizer, END_OF_DOCUMENT, by_word=True),
+        metadata=("lang", "source"),
+    )
+    checksum = token_checksum("tokens").alias("ids_crc32")
+    return store.documents().select("doc_id", "start", "n_tokens", checksum)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    docs, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items, top=10)
+
+
+def production_negatives(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth vector and its five positives, five negatives within 80% of their score."""
+    vectors = quantise(embeddings, scale=256)
+    return mine_hard_negatives(vectors, "vec_id % 100 = 0", positives=5, negatives=5, min_percent=80)
+
+
 def production_mix(sizes: DataFrame) -> DataFrame:
     """The plan that weighs sources 5, 2, 1 in turn, for 1.5 times the corpus in at most 2 epochs."""
     weights = mixing.repeating_weights(sizes, MIX_WEIGHTS)
