@@ -16,7 +16,7 @@ import zlib
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,12 +30,13 @@ from duewatch.functions.expressions import literal, named, quoted
 from duewatch.llm.batches import block_slices
 from duewatch.operators.joins import broadcast_if_few
 from duewatch.operators.ordering import ascending, running_totals
-from duewatch.session import releasing_shuffles
+from duewatch.session import releasing_shuffles, temporary_defaults
 from duewatch.sources.files import escape_glob, expecting
 
-_BLOCK_BYTES = 4_000_000
-# What a task may spend on remembering the ids of words, and what one entry costs beside its bytes.
-_MEMO_BYTES, _ENTRY_BYTES = 160_000_000, 130
+_BLOCK_BYTES, _BATCH_SETTING = 10_000_000, "spark.sql.execution.arrow.maxBytesPerBatch"
+# What a task may spend on remembering words and their ids.
+_MEMO_BYTES = 48_000_000
+_WORDS_PER_LINE = 64
 _SPACING_SAMPLE = " It's 12 o'clock,\tin the  CAFÉ \n\n- of the _end_ . "
 
 
@@ -61,7 +62,7 @@ class Layout:
     """
 
     encoding: str = "dictionary"
-    text_bytes_per_shard: int = 128 << 20
+    text_bytes_per_shard: int = 256 << 20
     row_group_bytes: int = 16 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
@@ -74,6 +75,7 @@ class Layout:
     def writer_options(self) -> dict[str, object]:
         return {
             "compression": self.compression,
+            "parquet.compression.codec.zstd.level": 1,
             "maxRecordsPerFile": 0,
             # In this version of the format, numbers without a dictionary are delta-encoded.
             "parquet.writer.version": "PARQUET_2_0",
@@ -124,7 +126,7 @@ class TokenStore:
             .drop("tie")
             .withColumn("shard", F.spark_partition_id())
         )
-        with releasing_shuffles(spark):
+        with releasing_shuffles(spark), temporary_defaults(spark, {_BATCH_SETTING: str(_BLOCK_BYTES)}):
             _encode(ordered, encoder).write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
         store = cls(spark, folder)
         store._describe_shards().write.parquet(f"{folder}/shards")
@@ -205,8 +207,8 @@ def _encode(ordered: DataFrame, encoder: Encoder) -> DataFrame:
         packer, written = _Packer(shared.value), 0
         pack = packer.word_by_word if encoder.by_word else packer.text_by_text
         for batch in batches:
-            for block in map(batch.__getitem__, block_slices(batch["text"], _BLOCK_BYTES)):
-                tokens = _closed_lists(pack(block["text"].fill_null("")), encoder.end_id)
+            for block in map(batch.__getitem__, block_slices(batch["text"], 2 * _BLOCK_BYTES)):
+                tokens = _closed_lists(pack(block["text"].cast(pa.string()).fill_null("")), encoder.end_id)
                 offsets = written + tokens.offsets.to_numpy().astype(np.int64)
                 written = offsets[-1]
                 kept = {name: block[name] for name in block.column_names if name != "text"}
@@ -231,32 +233,47 @@ class _Packer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo: dict[str, bytes] = {}
-        self._room = _MEMO_BYTES
+        self._known_words = pa.chunked_array([], pa.string())
+        self._known_ids = pa.chunked_array([], pa.binary())
 
     def ignores_spacing(self) -> bool:
         sample = pa.array([_SPACING_SAMPLE])
         return self.word_by_word(sample) == self.text_by_text(sample)
 
     def text_by_text(self, texts: pa.Array) -> pa.Array:
-        return pa.array(self._pack(texts.to_pylist()), pa.binary())
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([array("i", encoding.ids).tobytes() for encoding in encodings], pa.binary())
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         occurrences = split.flatten().dictionary_encode()
-        words = occurrences.dictionary.to_pylist()
-        packed = list(map(self._memo.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._pack([words[place] for place in unknown]), strict=True):
-            packed[place] = ids
-            if self._room > 0:
-                self._memo[words[place]] = ids
-                self._room -= _ENTRY_BYTES + len(words[place]) + len(ids)
-        pieces = pa.array(packed, pa.binary()).take(occurrences.indices)
+        pieces = self._ids_of(occurrences.dictionary).take(occurrences.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, pieces), b"")
 
-    def _pack(self, texts: list[str]) -> Iterator[bytes]:
-        # The library's own results take some 80 bytes per token, so few are held at a time.
-        for few in batched(texts, 64):
-            for encoding in self._tokenizer.encode_batch_fast(few, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of different words: remembered ones, and for the others the tokenizer's."""
+        places = pc.index_in(self._known_words, words)
+        known = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), known, assume_unique=True)
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words)
+        found = pa.concat_arrays([*self._known_ids.filter(places.is_valid()).chunks, new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes < _MEMO_BYTES:
+            self._known_words = pa.chunked_array([*self._known_words.chunks, new_words])
+            self._known_ids = pa.chunked_array([*self._known_ids.chunks, new_ids])
+        return found.take(np.argsort(np.append(known, new)))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode words in lines, at half the cost of one by one, and part the ids by their offsets."""
+        bounds = pa.array([*range(0, len(words), _WORDS_PER_LINE), len(words)], pa.int32())
+        lines = pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ").to_pylist()
+        ids, places, line_start = array("i"), array("i"), 0
+        for line in lines:
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            places.fromlist([line_start + start for start, _ in encoding.offsets])
+            line_start += len(line) + 1
+        word_starts = np.append(0, np.cumsum(pc.utf8_length(words).to_numpy() + 1))
+        offsets = (4 * np.searchsorted(places, word_starts)).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
