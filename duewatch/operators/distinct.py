@@ -1,4 +1,4 @@
-"""Dropping repeated rows without shuffling the columns that nobody reads afterwards."""
+"""Dropping repeated rows, with as few and as narrow shuffles as the next step allows."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duewatch.functions.expressions import named, quoted
 from duewatch.functions.scalars import row_digest
 
+_SAMPLED_SHARE, _MOST_HOT_KEYS = 0.01, 100_000
+
 
 def count_copies(frame: DataFrame, *columns: str) -> DataFrame:
     """The given columns and the number of ``copies``, for each distinct row of the whole frame.
@@ -26,6 +29,35 @@ def distinct_rows_of(frame: DataFrame, *columns: str) -> DataFrame:
     return count_copies(frame, *columns).drop("copies")
 
 
+def distinct_by_key(frame: DataFrame, key: str, hot_rows: int = 10_000) -> DataFrame:
+    """The distinct rows, partitioned by ``_piece`` so that grouping by key and piece needs no shuffle.
+
+    ``distinct`` scatters a key's rows, and after ``repartition`` it drops copies only once they
+    have crossed the network. A set per piece does neither: each task sends a row once at most.
+
+    An ordinary key is one piece. Where a sample of the key column shows more than ``hot_rows``,
+    each distinct row is a piece of its own, which keeps all sets small and spreads the key over
+    all tasks. The sample has no effect on the rows, and at most 100,000 hashes are broadcast.
+    """
+    key_hash = f"xxhash64({quoted(key)}) AS _key"
+    hot = (
+        frame.select(quoted(key))
+        .sample(_SAMPLED_SHARE, seed=0)
+        .groupBy(F.expr(key_hash))
+        .agg(*named(_sampled="count(*)"))
+        .where(f"_sampled > {hot_rows * _SAMPLED_SHARE}")
+        .orderBy(F.desc("_sampled"), "_key")
+        .limit(_MOST_HOT_KEYS)
+    )
+    return (
+        frame.selectExpr(key_hash, "struct(*) AS _row")
+        .join(F.broadcast(hot), "_key", "left")
+        .groupBy(*named(_piece="if(_sampled IS NULL, _key, xxhash64(_row))"))
+        .agg(*named(_rows="collect_set(_row)"))
+        .selectExpr("_piece", "inline(_rows)")
+    )
+
+
 def first_arrivals(stream: DataFrame, *columns: str) -> DataFrame:
     """The given columns, once for each distinct row of a stream, however late a repeat arrives.
 

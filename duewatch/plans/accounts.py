@@ -16,13 +16,8 @@ from duewatch.functions.expressions import literal
 from duewatch.functions.parsing import cut_day, id_value
 from duewatch.functions.scalars import cap_value, fill_blank, fill_null
 from duewatch.operators.deliveries import day_column
-from duewatch.operators.joins import (
-    flag_listed,
-    lookup_join,
-    lookup_join_folded,
-    lookup_join_split,
-)
-from duewatch.plans.contacts import SUMMARY_COLUMNS, summarise_contacts
+from duewatch.operators.joins import flag_listed, lookup_join, lookup_join_folded
+from duewatch.plans.contacts import SUMMARY_COLUMNS, join_summary, save_summary
 from duewatch.plans.enrolment import keep_latest_joining
 from duewatch.sources.tables import Tables
 
@@ -60,19 +55,10 @@ def add_risk(banded: DataFrame, segment_risk: DataFrame) -> DataFrame:
     )
 
 
-def add_follow_up(
-    accounts: DataFrame, summary: DataFrame, debtors: DataFrame, settings: Settings
-) -> DataFrame:
-    """Add the contact summary to accounts that have a roll state, and judge the follow-up.
-
-    ``debtors`` is any stored table with the summary's ``debtor_id`` values, such as the log.
-    """
+def add_follow_up(accounts: DataFrame, summary: DataFrame, settings: Settings) -> DataFrame:
+    """Add the saved contact summary to accounts that have a roll state, and judge the follow-up."""
     as_of = _as_of(accounts, settings)
-    contacts = _matchable(summary.drop("debtor_id"), settings)
-    # An id has a few spellings, but any number of texts are no id at all.
-    ids = debtors.select("debtor_id", id_value("debtor_id").alias("member_id"))
-    unreadable = ids.where("member_id IS NULL").distinct()
-    followed = lookup_join_split(accounts, contacts, _keys(summary, "member_id"), unreadable)
+    followed = join_summary(accounts, _matchable(summary.drop("debtor_id"), settings))
     return followed.withColumns(
         {
             "response": fill_blank("response", rules.NOT_WORKED),
@@ -170,9 +156,8 @@ def contact_follow_up(
     """Whether each account was worked, was worked recently, and kept its promise."""
     tables = Tables(spark, tables_dir)
     states = roll_states(spark, tables_dir, settings).selectExpr("member_id", "roll_state")
-    log = tables.read("contacts")
-    summary = summarise_contacts(log, tables.read("response_map"), settings)
-    return add_follow_up(states, summary.selectExpr(*SUMMARY_COLUMNS), log, settings)
+    summary = save_summary(tables.read("contacts"), tables.read("response_map"), settings)
+    return add_follow_up(states, summary.selectExpr(*SUMMARY_COLUMNS), settings)
 
 
 def offer_eligibility(

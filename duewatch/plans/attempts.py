@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from duewatch.functions.expressions import named
 from duewatch.functions.parsing import date_value, id_value, promise_date_value
-from duewatch.operators.joins import hot_keys, lookup_join, salt_rows
+from duewatch.operators.distinct import distinct_by_key
+from duewatch.operators.joins import lookup_join
 
-_ATTEMPTS_PER_PIECE, _SAMPLED_SHARE = 10_000, 0.01
 _VALUES = {
     "member_id": (id_value, "debtor_id"),
     "contact_day": (date_value, "contact_date"),
@@ -27,15 +27,11 @@ def distinct_attempts(contacts: DataFrame) -> DataFrame:
 
 
 def distinct_attempts_by_debtor(contacts: DataFrame) -> DataFrame:
-    """``distinct_attempts``, partitioned by ``debtor_id`` and ``_salt``.
+    """``distinct_attempts``, such that grouping by ``debtor_id`` and ``_piece`` needs no further shuffle.
 
-    Grouping by these two needs no further shuffle. A sample finds the debtors who must be cut
-    into pieces; it has no effect on the rows.
+    Only hot debtors have several pieces, and copies of a replayed row are dropped where they are read.
     """
-    sample = contacts.select("debtor_id").sample(_SAMPLED_SHARE, seed=0)
-    hot = hot_keys(sample, ["debtor_id"], round(_ATTEMPTS_PER_PIECE * _SAMPLED_SHARE))
-    salted = salt_rows(_with_short_notes(contacts), hot, ["debtor_id"])
-    return salted.repartition("debtor_id", "_salt").distinct()
+    return distinct_by_key(_with_short_notes(contacts), "debtor_id")
 
 
 def _with_short_notes(contacts: DataFrame) -> DataFrame:

@@ -34,12 +34,12 @@ def tally_by_day(inputs: ReportInputs, days: Sequence[date], settings: Settings)
     """Each debtor's running tally, on those of the ascending days on which it changed.
 
     Attempts are tallied under the first day that knew of them. A debtor's few tallies, not the
-    attempts, are then accumulated.
+    attempts, are then accumulated and saved.
     """
     known = inputs.contacts.where(f"date(logged_at) <= {literal(days[-1])}")
     first_day = first_match((f"date(logged_at) <= {literal(day)}", day) for day in days)
     increments = tally_log(known, inputs.response_map, settings.date_mode, report_date=first_day)
-    return accumulate_tallies(increments)
+    return materialize(accumulate_tallies(increments))
 
 
 def inputs_by_day(
@@ -81,9 +81,7 @@ def run_backfill(
     if not pending:
         return reports.latest()
     reports.mark_outdated(pending)
-    tallies = materialize(tally_by_day(inputs, pending, settings))
-    # With a summary at hand, the report asks the log only which debtors there are.
-    inputs = replace(inputs, contacts=tallies.select("debtor_id"))
+    tallies = tally_by_day(inputs, pending, settings)
     for days in batched(pending, days_per_job):
         rows = build_report(inputs_by_day(inputs, tallies, days, settings), settings)
         # Otherwise every task would write a file for every day.

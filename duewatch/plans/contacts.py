@@ -18,9 +18,10 @@ from duewatch.functions import rules
 from duewatch.functions.expressions import literal, named
 from duewatch.functions.parsing import date_value, id_value, promise_date_value
 from duewatch.operators.deliveries import day_column
-from duewatch.operators.joins import with_group_totals
+from duewatch.operators.joins import lookup_join_split, with_group_totals
 from duewatch.operators.ordering import ascending, comparable_row, descending, number_rows
 from duewatch.plans.attempts import distinct_attempts, distinct_attempts_by_debtor, rank_responses
+from duewatch.sources.files import materialize
 from duewatch.sources.tables import Tables
 
 # Best outcome first, then most recent. The rest makes the choice independent of row order.
@@ -74,7 +75,7 @@ def tally_log(
     """Reduce the raw log to one tally per debtor and further key, shuffling its rows only once."""
     keys = ["debtor_id", *further_keys]
     ranked = rank_attempts(distinct_attempts_by_debtor(contacts), response_map, mode)
-    pieces = tally_attempts(ranked.withColumns(further_keys), [*keys, "_salt"])
+    pieces = tally_attempts(ranked.withColumns(further_keys), [*keys, "_piece"])
     merged = {name: f"{merge}({name})" for name, merge in _MERGES.items()}
     return pieces.groupBy(*keys).agg(*named(**merged))
 
@@ -124,6 +125,21 @@ def summarise_contacts(
     return finish_tallies(tallies, settings.date_mode, literal(settings.run_date))
 
 
+def save_summary(contacts: DataFrame, response_map: DataFrame, settings: Settings) -> DataFrame:
+    """``summarise_contacts`` in shared storage, so that nothing after it goes back to the log."""
+    return materialize(summarise_contacts(contacts, response_map, settings))
+
+
+def join_summary(accounts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Give each account the summary of every spelling of its id, and of its ``report_date`` if any.
+
+    An id has a few spellings, but any number of texts are no id at all, and each meets every
+    account without an id. They are counted first, so the summary should come from a saved table.
+    """
+    keys = ["member_id", *day_column(summary)]
+    return lookup_join_split(accounts, summary, keys, measured=summary.where("member_id IS NULL"))
+
+
 def sort_attempts(ranked: DataFrame) -> DataFrame:
     """Number all ranked attempts as ``sort_position``: by debtor, and best first."""
     spread = ranked.selectExpr("*", "xxhash64(*) AS spread")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,9 +24,10 @@ from duewatch.plans.accounts import (
     add_tenure,
     add_work_priority,
 )
-from duewatch.plans.contacts import summarise_contacts
+from duewatch.plans.contacts import save_summary, summarise_contacts
 from duewatch.plans.ledger import SavedLedger, extend_ledger, refuse_later_snapshot, select_cohort
 from duewatch.plans.population import build_population
+from duewatch.session import concurrently
 from duewatch.sources.delimited import export_csv, latest_manifest
 from duewatch.sources.files import scratch_folder
 from duewatch.sources.outputs import OutputSet, replaced_editions
@@ -67,6 +69,12 @@ class ReportInputs:
         dated = {name: rows for name, rows in delivered.items() if "snapshot_date" in rows.columns}
         return replace(self, **{name: current_rows(rows) for name, rows in dated.items()})
 
+    def summarised(self, settings: Settings) -> ReportInputs:
+        """The inputs with a ``contact_summary``, saved now from the log if they have none."""
+        if self.contact_summary is not None:
+            return self
+        return replace(self, contact_summary=save_summary(self.contacts, self.response_map, settings))
+
 
 # Report rows that are equal before the profile is added count once. Every joined value shows
 # in the report, so the stages make their narrow inputs distinct instead of the wide result.
@@ -86,9 +94,8 @@ def with_priority(accounts: DataFrame, inputs: ReportInputs, settings: Settings)
 
 def with_follow_up(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
     """Add the best contact and the follow-up flags. This needs ``with_movement`` first."""
-    is_stored = inputs.contact_summary is not None and not day_column(inputs.contact_summary)
-    debtors = inputs.contact_summary if is_stored else inputs.contacts
-    return add_follow_up(accounts, reported_contacts(inputs, settings).distinct(), debtors, settings)
+    summary = reported_contacts(inputs.summarised(settings), settings)
+    return add_follow_up(accounts, summary.distinct(), settings)
 
 
 def with_offers(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
@@ -171,7 +178,10 @@ def run_daily_job(inputs: ReportInputs, output_dir: str, settings: Settings) ->
     """
     refuse_later_snapshot(inputs.portfolio, settings)
     ledger = SavedLedger(output_dir, inputs.ledger)
-    ledger.add(select_cohort(inputs.portfolio, settings))
+    cohort = select_cohort(inputs.portfolio, settings)
+    inputs, _ = concurrently(
+        cohort.sparkSession, [partial(inputs.summarised, settings), partial(ledger.add, cohort)]
+    )
     report = build_report(replace(inputs, ledger=ledger.rows(settings.run_date)), settings)
     reports = dated_reports(report.sparkSession, output_dir, report.schema)
     return reports.table(settings.run_date).publish(report)

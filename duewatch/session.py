@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The report joins several inputs on one member id. Left alone, adaptive execution does not
@@ -70,3 +72,11 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     return temporary_defaults(spark, {setting: "true"})
+
+
+def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps at once, so that each uses the cores that the others leave idle."""
+    run = inheritable_thread_target(spark)(lambda step: step())
+    # Set here, the defaults hold until the last step has written, not only until the first has.
+    with temporary_defaults(spark, SKEW_SETTINGS), ThreadPoolExecutor() as pool:
+        return list(pool.map(run, steps))

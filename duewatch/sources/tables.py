@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -13,6 +12,7 @@ from duewatch import schemas
 from duewatch.functions.expressions import quoted
 from duewatch.operators.columns import SchemaError, same_kind
 from duewatch.operators.deliveries import current_rows
+from duewatch.session import concurrently
 from duewatch.sources.files import escape_glob, expecting, is_folder
 from duewatch.sources.outputs import EDITION, OutputSet
 
@@ -45,9 +45,8 @@ class Tables:
 
     def read_many(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name. Their files are listed and their schemas read concurrently."""
-        read = inheritable_thread_target(self.spark)(self.read)
-        with ThreadPoolExecutor() as pool:
-            return dict(zip(names, pool.map(read, names), strict=True))
+        frames = concurrently(self.spark, [partial(self.read, name) for name in names])
+        return dict(zip(names, frames, strict=True))
 
     def current(self, name: str) -> DataFrame:
         """The rows of a table's latest delivery."""

@@ -34,7 +34,8 @@ def best_attempts(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each debtor's best attempt, with the rank and day that made it the best."""
-    tallies = contacts.tally_attempts(_ranked(Tables(spark, tables_dir), settings))
+    tables = Tables(spark, tables_dir)
+    tallies = contacts.tally_log(tables.read("contacts"), tables.read("response_map"), settings.date_mode)
     return tallies.selectExpr("debtor_id", *(f"best.{name}" for name in _ORDERED_BY))
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
-from duewatch.operators.joins import lookup_join
 from duewatch.plans import accounts
 from duewatch.plans.attempts import rank_responses
-from duewatch.plans.contacts import contact_summary
+from duewatch.plans.contacts import join_summary, save_summary
 from duewatch.plans.ledger import select_additions, select_cohort
 from duewatch.sources.tables import Tables
 
@@ -44,8 +43,9 @@ def account_contacts(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every account with the contact summary of each spelling of its id."""
-    rows = Tables(spark, tables_dir).read("portfolio").selectExpr(*ROW)
-    return lookup_join(rows, contact_summary(spark, tables_dir, settings), ["member_id"])
+    tables = Tables(spark, tables_dir)
+    summary = save_summary(tables.read("contacts"), tables.read("response_map"), settings)
+    return join_summary(tables.read("portfolio").selectExpr(*ROW), summary)
 
 
 def account_joinings(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def executed_nodes(frame: DataFrame) -> Iterator[JavaObject]:
@@ -32,7 +33,15 @@ def scan_metric(frame: DataFrame, column: str, name: str) -> int:
     return sum(metric(scan, name) for scan in scans if column in scan.requiredSchema().fieldNames())
 
 
-def shuffled_rows(frame: DataFrame) -> list[int]:
-    """The rows that each shuffle wrote, largest first."""
-    shuffles = (node for node in executed_nodes(frame) if node.nodeName() == "Exchange")
-    return sorted((metric(shuffle, "shuffleRecordsWritten") for shuffle in shuffles), reverse=True)
+def stage_rows(spark: SparkSession, action: Callable[[], object]) -> list[tuple[int, int]]:
+    """The rows read from files and the rows shuffled, for each stage of all the action's jobs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in map(store.lastStageAttempt, ids)]
