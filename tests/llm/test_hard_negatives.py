@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import operator
 
 import numpy as np
 import pytest
@@ -14,18 +15,18 @@ VECTORS = "vec_id BIGINT, label INT, vector ARRAY<BIGINT>"
 EMBEDDINGS = "vec_id BIGINT, label INT, embedding ARRAY<FLOAT>"
 
 
-def plain_triples(rows: list[tuple], every: int, positives: int = 5, negatives: int = 5, percent: int = 80) -> list:
+def plain_triples(rows: list[tuple], every: int, positives: int, negatives: int, percent: int) -> list:
     triples = []
     for anchor_id, anchor_label, anchor in (row for row in rows if row[0] % every == 0):
-        scored = ((sum(a * b for a, b in zip(anchor, vector)), vec_id, label) for vec_id, label, vector in rows)
+        scored = ((sum(map(operator.mul, anchor, vector)), vec_id, label) for vec_id, label, vector in rows)
         others = sorted((row for row in scored if row[1] != anchor_id), key=lambda row: (-row[0], row[1]))
         for best, positive_id, _ in [row for row in others if row[2] == anchor_label][:positives]:
             within = [
                 (vec_id, best, score)
                 for score, vec_id, label in others
                 if label != anchor_label and percent * best <= 100 * score <= 100 * best
-            ]
-            triples += [(anchor_id, positive_id, rank, *row) for rank, row in enumerate(within[:negatives], 1)]
+            ][:negatives]
+            triples += [(anchor_id, positive_id, rank, *row) for rank, row in enumerate(within, 1)]
     return ordered(triples)
 
 
@@ -41,7 +42,7 @@ def test_the_sample_embeddings_give_the_triples_of_a_full_comparison(spark):
     embeddings = read_table(spark, sample_tables("sf0.1"), "embeddings")
     mined = production_negatives(embeddings)
     assert [kind for _, kind in mined.dtypes] == ["bigint", "bigint", "int", "bigint", "bigint", "bigint"]
-    expected = plain_triples(quantised(rows_of(embeddings, "vec_id", "label", "embedding")), every=100)
+    expected = plain_triples(quantised(rows_of(embeddings, "vec_id", "label", "embedding")), 100, 5, 5, 80)
     assert len(expected) > 400 and rows_of(mined) == expected
 
 
@@ -53,7 +54,7 @@ def test_ties_copies_rare_labels_and_odd_lengths_over_many_blocks(spark, magnitu
     values[10] = 0
     labels = np.minimum(rng.geometric(0.4, 400), 12).tolist()
     rows = [(n, labels[n], values[n, : 20 if n % 11 else n % 20].tolist()) for n in range(400)]
-    table = frame(spark, VECTORS, rows + rows[:50]).selectExpr("*", "1 AS score", "2 AS block", "3 AS windows")
+    table = frame(spark, VECTORS, rows + rows[:50]).selectExpr("*", "1 AS score", "2 AS windows")
     mined = mine_hard_negatives(table, "vec_id % 5 = 0", 3, 4, min_percent=60, values_per_block=1000)
     assert rows_of(mined) == plain_triples(rows, 5, 3, 4, 60)
 

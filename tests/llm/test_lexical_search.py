@@ -46,7 +46,7 @@ def test_the_sample_corpus_is_ranked_as_by_scoring_every_pair(spark):
     docs = rows_of(read_table(spark, tables_dir, "documents"), "doc_id", "text")
     items = rows_of(read_table(spark, tables_dir, "benchmark"), "item_id", "text")
     ranked = benchmark_search(spark, tables_dir)
-    assert ranked.dtypes == [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
+    assert ranked.schema.simpleString() == "struct<item_id:bigint,rank:int,doc_id:bigint,score:bigint>"
     assert rows_of(ranked) == plain_ranking(docs, items)
 
 
@@ -75,7 +75,8 @@ def test_items_beyond_the_size_limit_are_ranked_alike(spark):
     rng = random.Random(2)
     texts = [prose(rng, 40, 300) for _ in range(60)]
     items = [(number, prose(rng, 12, 300)) for number in range(8)]
-    ranked = rank_documents(documents(spark, texts), frame(spark, COLUMNS["benchmark"], items), lexicon_bytes=16_000)
+    asked = frame(spark, COLUMNS["benchmark"], items)
+    ranked = rank_documents(documents(spark, texts), asked, lexicon_bytes=16_000)
     assert ranked._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") > 1
     assert rows_of(ranked) == plain_ranking(list(enumerate(texts)), items)
 
