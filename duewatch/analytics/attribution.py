@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duewatch.functions.expressions import named
 from duewatch.functions.scalars import first_match
 from duewatch.operators.asof import first_after, last_on_or_before
-from duewatch.operators.joins import lookup_join
+from duewatch.operators.distinct import distinct_rows_of
+from duewatch.operators.joins import keyed_join, lookup_join
+from duewatch.operators.ordering import ascending, comparable_row, descending
 from duewatch.plans.attempts import attempts_per_day, read_values
 from duewatch.sources.tables import Tables
 
+_DESERVING_FIRST = [*ascending("response_rank"), *descending("contact_day"), *ascending("agent", "action")]
+
 
 def check_promises(contacts: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Each promise with the last balance known when it was made and the first after it fell due."""
@@ -65,6 +70,54 @@ def rate_collectors(contacts: DataFrame, portfolio: DataFrame) -> DataFrame:
     )
 
 
+def list_receipts(portfolio: DataFrame) -> DataFrame:
+    """What each member paid in each period from ``first_day`` to ``last_day``, as ``receipt``.
+
+    ``collected`` runs from the month's start, so a receipt is its rise since the month's previous
+    snapshot that states it. A refund or a correction is a negative one.
+    """
+    stated = portfolio.where("member_id IS NOT NULL AND collected IS NOT NULL")
+    totals = (
+        distinct_rows_of(stated, "member_id", "snapshot_date", "collected")
+        .groupBy("member_id", *named(month_start="trunc(snapshot_date, 'month')", last_day="snapshot_date"))
+        .agg(*named(total="sum(collected)"))
+    )
+    in_month = "OVER (PARTITION BY member_id, month_start ORDER BY last_day)"
+    return totals.selectExpr(
+        "member_id",
+        "month_start",
+        f"coalesce(date_add(lag(last_day) {in_month}, 1), month_start) AS first_day",
+        "last_day",
+        f"total - lag(total, 1, 0D) {in_month} AS receipt",
+    )
+
+
+def credit_receipts(portfolio: DataFrame, contacts: DataFrame, response_map: DataFrame) -> DataFrame:
+    """Each month's receipts by the collector and channel of the period's best contact, if any.
+
+    Only attempts that reached someone count. They are reduced to each member's best of a day
+    first, so a period meets a month's worth of rows at most, however hot the member is.
+    """
+    answers = response_map.where("contacted = 1")
+    ranks = answers.groupBy("response").agg(*named(response_rank="min(response_rank)"))
+    dated = read_values(keyed_join(contacts, ranks, ["response"], "inner"), "member_id", "contact_day")
+    daily = (
+        dated.where("member_id IS NOT NULL AND contact_day IS NOT NULL")
+        .groupBy(*named(debtor="member_id", day="contact_day"))
+        .agg(*named(best=f"min({comparable_row(dated, _DESERVING_FIRST)})"))
+    )
+    same_month = "debtor = member_id AND trunc(day, 'month') = month_start"
+    credited = named(attributed="best IS NOT NULL", agent="best.agent", action="best.action")
+    return (
+        list_receipts(portfolio)
+        .join(daily, F.expr(f"{same_month} AND day BETWEEN first_day AND last_day"), "left")
+        .groupBy("member_id", "month_start", "last_day")
+        .agg(*named(best="min(best)", receipt="min(receipt)"))
+        .groupBy("month_start", *credited)
+        .agg(*named(periods="count(*)", members="count(DISTINCT member_id)", amount="sum(receipt)"))
+    )
+
+
 def _promises(contacts: DataFrame) -> DataFrame:
     return (
         read_values(contacts.where("promise_date IS NOT NULL"))
@@ -114,3 +167,8 @@ def contact_effort_by_campaign(spark: SparkSession, tables_dir: str) -> DataFram
     """Attempts per month and campaign, each under the campaign the member was in at the time."""
     tables = Tables(spark, tables_dir)
     return attribute_effort(tables.read("contacts"), tables.read("portfolio"))
+
+
+def recovery_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The money collected between snapshots, by the collector and channel of the best contact."""
+    return credit_receipts(**Tables(spark, tables_dir).read_many(["portfolio", "contacts", "response_map"]))

@@ -7,6 +7,7 @@ from duewatch.functions.duckdb_sql import (
     FLAGGED_ATTEMPTS,
     RUN_DATE,
     current,
+    cut_day,
     id_value,
     promise_date_value,
 )
@@ -14,9 +15,11 @@ from duewatch.plans.duckdb_sql import (
     BACKFILLED_LEDGER_ROWS,
     DAILY_REPORT,
     IN_COHORT,
+    RANKED_ATTEMPTS,
     REPORT_BACKFILL,
     TODAY,
     priority,
+    roll_state,
 )
 
 _REPORT = f"(FROM ({DAILY_REPORT}) WHERE member_id IS NOT NULL)"
@@ -309,3 +312,40 @@ latest AS (SELECT member_id, field, label FROM labels WHERE days_back = 0),
 earlier AS (SELECT member_id, field, label FROM labels WHERE days_back = 1)
 SELECT *, 'gained' AS change_type FROM (FROM latest EXCEPT FROM earlier)
 UNION ALL SELECT *, 'lost' FROM (FROM earlier EXCEPT FROM latest)"""
+
+RECOVERY_ATTRIBUTION = f"""
+WITH totals AS (
+    SELECT member_id, date_trunc('month', snapshot_date)::DATE AS month_start, snapshot_date,
+        sum(collected) AS total
+    FROM {_ACCOUNTS} WHERE member_id IS NOT NULL GROUP BY ALL HAVING total IS NOT NULL),
+periods AS (
+    SELECT t.*, coalesce(p.snapshot_date, t.month_start - 1) AS since,
+        t.total - coalesce(p.total, 0) AS receipt
+    FROM totals t ASOF LEFT JOIN totals p
+        ON t.member_id = p.member_id AND t.month_start = p.month_start
+        AND t.snapshot_date > p.snapshot_date),
+credited AS (
+    SELECT p.*, contact_day IS NOT NULL AS attributed, agent, action
+    FROM periods p LEFT JOIN (FROM {RANKED_ATTEMPTS} WHERE contacted = 1) c
+        ON p.member_id = c.member_id AND contact_day > since AND contact_day <= snapshot_date
+    QUALIFY row_number() OVER (PARTITION BY p.member_id, snapshot_date
+        ORDER BY response_rank, contact_day DESC, agent, action) = 1)
+SELECT month_start, attributed, agent, action, count(*) AS periods,
+    count(DISTINCT member_id) AS members, sum(receipt) AS amount
+FROM credited GROUP BY ALL"""
+
+CUT_CALENDAR_BACKTEST = f"""
+WITH judged AS (
+    SELECT a.*, fall_day, fall_day <= day(snapshot_date) AS cut_passed,
+        10 * count(*) FILTER (age_today > age_initial) OVER cut >= count(*) OVER cut AS seen_passed
+    FROM (SELECT *, {cut_day("cut_text")} AS cut_day FROM {_ACCOUNTS}
+        WHERE age_initial IS NOT NULL AND age_today IS NOT NULL) a
+    LEFT JOIN (SELECT DISTINCT cut_day, fall_day FROM cut_calendar) c
+        ON a.cut_day IS NOT DISTINCT FROM c.cut_day
+    WINDOW cut AS (PARTITION BY snapshot_date, a.cut_day, fall_day))
+SELECT snapshot_date, cut_day, fall_day, count(*) AS accounts,
+    count(*) FILTER (age_today > age_initial) AS aged, cut_passed, seen_passed,
+    CASE WHEN fall_day IS NULL THEN 'unlisted' WHEN cut_passed = seen_passed THEN 'agrees'
+        WHEN cut_passed THEN 'calendar_early' ELSE 'calendar_late' END AS verdict,
+    count(*) FILTER ({roll_state("cut_passed")} IS DISTINCT FROM {roll_state("seen_passed")}) AS relabelled
+FROM judged GROUP BY snapshot_date, cut_day, fall_day, cut_passed, seen_passed"""

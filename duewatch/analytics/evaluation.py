@@ -1,4 +1,4 @@
-"""Whether collection works as intended: the randomised call trial, and the priorities in hindsight."""
+"""Whether collection works as intended: the call trial, and the priorities and cut calendar in hindsight."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.config import DEFAULT_SETTINGS, Settings
 from duewatch.functions import rules
 from duewatch.functions.expressions import named
-from duewatch.functions.scalars import cap_value
+from duewatch.functions.parsing import cut_day
+from duewatch.functions.scalars import cap_value, first_match
+from duewatch.operators.columns import move_last
 from duewatch.operators.deliveries import MONTH_END, delivery_dates, rows_in_force
 from duewatch.operators.distinct import distinct_rows_of
 from duewatch.operators.joins import lookup_join
@@ -109,6 +111,49 @@ def backtest_priorities(
     )
 
 
+def backtest_cuts(portfolio: DataFrame, cut_calendar: DataFrame) -> DataFrame:
+    """Per snapshot, cut and fall day, whether the calendar and the accounts agree that the cut has passed.
+
+    A cut is ``seen_passed`` once a tenth of its accounts have aged. ``relabelled`` counts the
+    accounts whose roll state would be another if that, and not the calendar, decided.
+    """
+    ages = "age_initial", "age_today"
+    known = portfolio.where("age_initial IS NOT NULL AND age_today IS NOT NULL")
+    alike = (
+        distinct_rows_of(known, "snapshot_date", "cut_text", *ages)
+        .groupBy("snapshot_date", cut_day("cut_text").alias("cut_day"), *ages)
+        .agg(*named(alike="count(*)"))
+    )
+    listed = lookup_join(alike, cut_calendar.select("cut_day", "fall_day").distinct(), ["cut_day"])
+    states = {"as_listed": "cut_passed", "if_passed": "true", "if_pending": "false"}
+
+    def those(condition: str) -> str:
+        return f"sum(if({condition}, alike, 0))"
+
+    seen_passed = f"10 * {those('age_today > age_initial')} >= sum(alike)"
+    moved = (those(f"NOT as_listed <=> {state}") for state in ("if_passed", "if_pending"))
+    verdicts = [
+        ("fall_day IS NULL", "unlisted"),
+        ("cut_passed = seen_passed", "agrees"),
+        ("seen_passed", "calendar_late"),
+    ]
+    cuts = (
+        listed.withColumn("cut_passed", rules.cut_passed("fall_day", "snapshot_date"))
+        .withColumns({name: rules.roll_state(passed, *ages) for name, passed in states.items()})
+        .groupBy("snapshot_date", "cut_day", "fall_day")
+        .agg(
+            *named(
+                accounts="sum(alike)",
+                aged=those("age_today > age_initial"),
+                cut_passed="max(cut_passed)",
+                seen_passed=seen_passed,
+                relabelled=f"if({seen_passed}, {', '.join(moved)})",
+            )
+        )
+    )
+    return move_last(cuts.withColumn("verdict", first_match(verdicts, "calendar_early")), ["relabelled"])
+
+
 def call_trial_readout(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -123,3 +168,8 @@ def priority_backtest(
     """Whether higher priorities got more attempts in closed months, and how their accounts ended."""
     inputs = Tables(spark, tables_dir).read_many(["portfolio", "segment_risk", "contacts"])
     return backtest_priorities(**inputs, settings=settings)
+
+
+def cut_calendar_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each cut's accounts had really aged when the calendar counted it as passed."""
+    return backtest_cuts(**Tables(spark, tables_dir).read_many(["portfolio", "cut_calendar"]))

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.config import DEFAULT_SETTINGS, Settings
 from duewatch.functions.expressions import literal, named
-from duewatch.operators.columns import append_by_name
 from duewatch.operators.deliveries import delivery_dates
 from duewatch.operators.joins import lookup_join
 from duewatch.plans.attempts import flag_outcomes, read_values
 from duewatch.plans.backfill import inputs_by_day, tally_by_day
-from duewatch.plans.ledger import select_additions, select_first_cohorts
+from duewatch.plans.ledger import first_entries, select_additions, select_first_cohorts
 from duewatch.plans.report import (
     ReportInputs,
     report_excerpt,
@@ -83,8 +82,8 @@ def report_changes(
     """What changed for each member between the reports of the last two snapshot days."""
     inputs = ReportInputs.from_tables(Tables(spark, tables_dir))
     days = delivery_dates(inputs.portfolio)[-2:] or [settings.run_date]
-    added = select_additions(select_first_cohorts(inputs.portfolio, settings), inputs.ledger)
-    inputs = replace(inputs, ledger=append_by_name(added, inputs.ledger))
+    cohorts = select_first_cohorts(inputs.portfolio, settings)
+    inputs = replace(inputs, ledger=first_entries(cohorts, inputs.ledger))
     stages = with_movement, with_priority, with_follow_up
     known = inputs_by_day(inputs, tally_by_day(inputs, days, settings), days, settings)
     reports = report_excerpt(known, settings, *stages)
@@ -97,6 +96,6 @@ def ledger_response_times(
     """How long each member whom the snapshots add to the ledger waited to be worked."""
     tables = Tables(spark, tables_dir)
     cohorts = select_first_cohorts(tables.read("portfolio"), settings)
-    intake = select_additions(cohorts, tables.read("ledger"))
+    intake = select_additions(cohorts, tables.opening_ledger())
     log, response_map = tables.read("contacts"), tables.read("response_map")
     return time_first_contacts(intake, log, response_map, settings)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampType
 
 from duewatch import schemas
-from duewatch.functions.expressions import named, one_of
+from duewatch.functions.expressions import literal, named
 from duewatch.functions.scalars import first_match
 from duewatch.operators.deliveries import (
     current_rows,
@@ -79,12 +79,13 @@ class MemberMaster:
     def merge_new(self, portfolio: DataFrame) -> None:
         """Merge the files of a stored table that are new or changed, whatever dates they hold.
 
-        One row per such file is collected. They are noted last, so a stop only repeats a merge.
+        They are noted last, so a stop only repeats a merge. No rows are read from files older than them all.
         """
         files = portfolio.select(*(f"_metadata.{name}" for name in _FILE.names)).distinct()
         new = materialize(files.subtract(self._merged_files.appended()))
-        paths = [file.file_path for file in new.select("file_path").collect()]
-        self.merge(portfolio.where(one_of("_metadata.file_path", paths)))
+        [oldest] = new.selectExpr("unix_micros(min(file_modification_time))").first()
+        recent = portfolio.where(f"_metadata.file_modification_time >= timestamp_micros({literal(oldest)})")
+        self.merge(recent.select("*", "_metadata.file_path").join(new, "file_path", "left_semi"))
         self._merged_files.publish(new)
 
     def merge(self, snapshots: DataFrame) -> None:

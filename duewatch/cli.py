@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch import catalog, schemas
 from duewatch.config import Settings
 from duewatch.plans.enrolment import extract_enrolment
-from duewatch.plans.ingestion import read_dropped_inputs, read_workbook_table
+from duewatch.plans.ingestion import read_dropped_inputs, read_location
 from duewatch.plans.report import (
     ReportInputs,
     export_manifest,
@@ -26,7 +26,6 @@ from duewatch.plans.report import (
 )
 from duewatch.session import build_session
 from duewatch.sources.database import DatabaseTable
-from duewatch.sources.files import list_matching
 from duewatch.sources.outputs import publish
 from duewatch.sources.tables import Tables
 from duewatch.sources.workbooks import scan_drop_folders
@@ -76,10 +75,7 @@ def _run_daily(spark: SparkSession, args: argparse.Namespace, settings: Settings
     if args.drop_folders:
         files = scan_drop_folders(spark, args.drop_folders)
         given = read_dropped_inputs(files, args.output, settings)
-    for name, path in args.location:
-        given.pop(name, None)
-        if path.lower().endswith(".xlsx") or list_matching(spark, path, "*.[xX][lL][sS][xX]"):
-            given[name] = read_workbook_table(spark, path, name, settings)
+    given |= {name: read_location(spark, path, name, settings) for name, path in args.location}
     if args.database:
         columns = args.database.pop("columns", ("member_id", "joined_at"))
         given["enrolment"] = extract_enrolment(spark, DatabaseTable(**args.database), columns)
@@ -138,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
         default=[],
         type=_assignment,
         metavar="TABLE=PATH",
-        help="an input that lies elsewhere: Parquet, an .xlsx file, or a folder of workbooks",
+        help="an input that lies elsewhere: Parquet, a .csv or .xlsx file, a folder of workbooks,"
+        " or 'FOLDER/*.csv' or 'FOLDER/*.parquet' for a drop folder's newest delivery",
     )
     contacts = daily.add_mutually_exclusive_group()
     contacts.add_argument("--drop-folders", metavar="GLOB", help="read the offices' workbooks")

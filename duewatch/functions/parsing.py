@@ -5,8 +5,11 @@ Unreadable text gives null and never an error, with or without ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _NUMERAL = r"^ *+[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)? *+\z"
 _BILLING_CUT = r"Al (\d{2}) del Mes"
@@ -32,6 +35,16 @@ def number_value(text: str) -> Column:
              THEN double({text}) END""")
 
 
+def typed_values(fields: Iterable[T.StructField]) -> dict[str, Column]:
+    """For text columns that are declared otherwise, their values. Dates and times are read year first."""
+    parsers = {T.LongType(): id_value, T.IntegerType(): int_value, T.DoubleType(): number_value}
+    declared = {field.name: field.dataType for field in fields if field.dataType != T.StringType()}
+    return {
+        name: parsers[kind](name) if kind in parsers else F.col(name).try_cast(kind)
+        for name, kind in declared.items()
+    }
+
+
 def date_value(text: str) -> Column:
     """The day/month/year that a text starts with; whatever follows, such as a time, is ignored."""
     return _leading_date(text, "/")

@@ -71,8 +71,9 @@ def run_backfill(
     those are marked as outdated and rebuilt too. After a stop, a new run carries on with the
     missing and the outdated days.
     """
-    reports = dated_reports(inputs.portfolio.sparkSession, output_dir, report_schema(inputs))
-    ledger = SavedLedger(output_dir, inputs.ledger)
+    spark = inputs.portfolio.sparkSession
+    reports = dated_reports(spark, output_dir, report_schema(inputs))
+    ledger = SavedLedger(spark, output_dir, inputs.ledger)
     cohorts = materialize(select_first_cohorts(inputs.portfolio, settings))
     ledger.add(cohorts)
     inputs = replace(inputs, ledger=ledger.entries_in_date_order(cohorts))

@@ -118,19 +118,24 @@ def _same_day_and(key: str, other: str) -> str:
     return f"a.report_date = b.report_date AND a.{key} IS NOT DISTINCT FROM {other}"
 
 
+def roll_state(passed: str) -> str:
+    """The movement from ``age_initial`` to ``age_today``, given whether the cut has passed."""
+    return f"""CASE WHEN {passed} THEN
+            CASE WHEN age_today = 0 THEN 'NORMALIZA'
+                ELSE ['MEJORA', 'MANTIENE', 'DETERIORA'][2 + sign(age_today - age_initial)] END
+        WHEN NOT {passed} THEN
+            CASE WHEN age_today > age_initial THEN 'DETERIORA'
+                WHEN age_today >= 0 AND age_initial <= 7
+                THEN ['POR VENCER', 'MANTIENE', 'MEJORA'][1 + least(age_initial - age_today, 2)]
+            END
+        END"""
+
+
 def with_roll_state(accounts: str) -> str:
     """Dated accounts with their cut and movement."""
     return f"""(
     SELECT a.*, fall_day, fall_day <= day(report_date) AS cut_passed,
-        CASE WHEN cut_passed THEN
-                CASE WHEN age_today = 0 THEN 'NORMALIZA'
-                    ELSE ['MEJORA', 'MANTIENE', 'DETERIORA'][2 + sign(age_today - age_initial)] END
-            WHEN NOT cut_passed THEN
-                CASE WHEN age_today > age_initial THEN 'DETERIORA'
-                    WHEN age_today >= 0 AND age_initial <= 7
-                    THEN ['POR VENCER', 'MANTIENE', 'MEJORA'][1 + least(age_initial - age_today, 2)]
-                END
-        END AS roll_state,
+        {roll_state("cut_passed")} AS roll_state,
         if(age_initial > 4, 4, age_initial) AS age_capped
     FROM (SELECT *, {cut_day("cut_text")} AS cut_day FROM {accounts}) a
     LEFT JOIN cut_calendar b ON a.cut_day IS NOT DISTINCT FROM b.cut_day)"""
@@ -253,12 +258,10 @@ def _in_force(table: str) -> str:
     QUALIFY snapshot_date = max(snapshot_date) OVER (PARTITION BY report_date))"""
 
 
-REPORT_BACKFILL = f"""
+def _daily_reports(ledgers: str) -> str:
+    return f"""
 WITH days AS (SELECT DISTINCT snapshot_date AS report_date FROM portfolio),
-ledgers AS (
-    FROM ({BACKFILLED_LEDGER_ROWS}) JOIN days ON first_seen <= report_date
-    UNION ALL BY NAME SELECT *, unnest((SELECT list(report_date) FROM days)) AS report_date
-    FROM ledger),
+ledgers AS ({ledgers}),
 populations AS (
     SELECT snapshot_date AS report_date, {ACCOUNT_LIST} FROM portfolio WHERE {WORKABLE}
     UNION ALL SELECT report_date, {ACCOUNT_LIST} FROM ({reassigned("ledgers")})),
@@ -267,6 +270,26 @@ summaries AS (
     {_summary("known", "report_date, debtor_id", "contact_day", "promise_day", "report_date")})
 SELECT report_date, {_REPORT_COLUMNS} FROM {_report("populations", "summaries", _in_force)}"""
 
+
+REPORT_BACKFILL = _daily_reports(f"""
+    FROM ({BACKFILLED_LEDGER_ROWS}) JOIN days ON first_seen <= report_date
+    UNION ALL BY NAME SELECT *, unnest((SELECT list(report_date) FROM days)) AS report_date
+    FROM ledger""")
+
+_LAST_TWO_INTAKES = f"""(
+    SELECT * EXCLUDE (snapshot_date), snapshot_date AS first_seen FROM portfolio
+    WHERE {IN_COHORT}
+        AND snapshot_date IN (SELECT DISTINCT snapshot_date FROM portfolio ORDER BY 1 DESC LIMIT 2)
+    QUALIFY snapshot_date = min(snapshot_date) OVER (PARTITION BY member_id))"""
+
+FIRST_RUN_WITHOUT_LEDGER = f"""
+SELECT l.*, report_rows FROM {_LAST_TWO_INTAKES} l
+LEFT JOIN (
+    SELECT member_id, count(*) AS report_rows
+    FROM ({_daily_reports(f"FROM {_LAST_TWO_INTAKES} JOIN days ON first_seen <= report_date")})
+    WHERE report_date = (SELECT max(snapshot_date) FROM portfolio) GROUP BY 1
+) r ON l.member_id IS NOT DISTINCT FROM r.member_id"""
+
 NEWEST_WORKBOOK_PER_FOLDER = """
 SELECT folder, count(*) FILTER (is_workbook) AS workbook_count,
     first(path ORDER BY modified_at DESC, path) FILTER (is_workbook) AS path,

@@ -1,4 +1,4 @@
-"""Load the workbooks that branch offices drop, and run the daily job straight from them.
+"""Load the files that branch offices drop, and run the daily job straight from them.
 
 A rejected file gives no rows and is listed with its reason. No older file stands in for it,
 since yesterday's figures would pass for today's.
@@ -18,6 +18,7 @@ from duewatch.functions.expressions import literal, named, one_of
 from duewatch.operators.columns import SchemaError, append_by_name
 from duewatch.plans.report import ReportInputs, run_daily_job
 from duewatch.sources import workbooks
+from duewatch.sources.drops import newest_path, read_delivery
 from duewatch.sources.files import escape_glob, materialize, scratch_folder
 from duewatch.sources.outputs import publish
 from duewatch.sources.tables import Tables
@@ -70,6 +71,13 @@ def feed_layouts(settings: Settings) -> dict[str, SheetLayout]:
     }
 
 
+def table_layout(table: str, settings: Settings) -> SheetLayout:
+    """The layout of an input table's sheets; one without headers if nobody keeps it in sheets."""
+    if table in LOOKUP_HEADERS:
+        return SheetLayout(LOOKUP_HEADERS[table], keeps_others=table in schemas.OPEN_TABLES)
+    return feed_layouts(settings).get(_FEED_OF_TABLE.get(table), SheetLayout())
+
+
 def choose_workbooks(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """The workbooks to load: every contact export, and each folder's newest of other feeds."""
     replaced = [feed for feed in feeds if feed != "contacts"]
@@ -81,7 +89,7 @@ def list_rejected(files: DataFrame, decoded: DataFrame) -> DataFrame:
     """The decoded files that gave no rows, and the folders that hold no workbook at all."""
     empty_folders = (
         files.groupBy("folder", "feed")
-        .agg(*named(has_workbook=f"bool_or({workbooks.has_extension()})"))
+        .agg(*named(has_workbook=f"bool_or({workbooks.IS_WORKBOOK})"))
         .where("NOT has_workbook")
         .selectExpr("folder AS path", "feed", "'no_workbook' AS verdict")
     )
@@ -145,11 +153,8 @@ def read_workbook_table(
     very location, so a missing or bad file is an error. A cut calendar keeps its further columns
     as text. A ledger's rows are first seen on the day on which its workbook was last saved.
     """
-    if table in LOOKUP_HEADERS:
-        layout = SheetLayout(LOOKUP_HEADERS[table], keeps_others=table in schemas.OPEN_TABLES)
-    elif table in _FEED_OF_TABLE:
-        layout = feed_layouts(settings)[_FEED_OF_TABLE[table]]
-    else:
+    layout = table_layout(table, settings)
+    if not layout.headers:
         raise SchemaError(f"{table} is not kept in workbooks")
     files = workbooks.scan_drop_folders(spark, escape_glob(location), table)
     chosen = choose_workbooks(files, [table])
@@ -168,6 +173,33 @@ def read_workbook_table(
     return workbooks.typed_rows(decoded, columns, *dated)
 
 
+def read_newest_delivery(
+    spark: SparkSession, folder: str, extension: str, table: str, settings: Settings
+) -> tuple[str, DataFrame]:
+    """The name and the rows of the ``.csv`` or ``.parquet`` delivery that a folder got last."""
+    path = newest_path(spark, folder, extension)
+    _LOG.info("%s comes from %s", table, path)
+    return path.rpartition("/")[2], read_delivery(spark, path, table, table_layout(table, settings).headers)
+
+
+def read_location(spark: SparkSession, location: str, table: str, settings: Settings) -> DataFrame:
+    """One input of the daily job, from wherever and in whatever form it is kept.
+
+    ``<folder>/*.csv`` and ``<folder>/*.parquet`` stand for a drop folder's newest delivery. Any other
+    location is a CSV file, a workbook, a folder of workbooks, or else a Parquet table.
+    """
+    folder, _, name = location.rstrip("/").rpartition("/")
+    if name.lower() == "*.xlsx":
+        return read_workbook_table(spark, folder, table, settings)
+    if name.startswith("*."):
+        return read_newest_delivery(spark, folder, name[1:], table, settings)[1]
+    if name.lower().endswith(".csv"):
+        return read_delivery(spark, location.rstrip("/"), table, table_layout(table, settings).headers)
+    if workbooks.scan_drop_folders(spark, escape_glob(location)).where(workbooks.IS_WORKBOOK).isEmpty():
+        return Tables(spark, folder, {table: location}).read(table)
+    return read_workbook_table(spark, location, table, settings)
+
+
 def load_lookups(
     spark: SparkSession, locations: Mapping[str, str], output_dir: str, settings: Settings
 ) -> DataFrame:

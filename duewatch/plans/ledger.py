@@ -59,30 +59,39 @@ def select_first_cohorts(snapshots: DataFrame, settings: Settings) -> DataFrame:
     return keyed_join(cohorts, earliest, ["member_id", "first_seen"], "left_semi")
 
 
-def select_additions(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
+def select_additions(candidates: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """The candidate rows whose member is not in the ledger, ``added_on`` the day first seen."""
-    return without_keys(candidates, ledger, ["member_id"]).selectExpr("*", "first_seen AS added_on")
+    new = candidates if ledger is None else without_keys(candidates, ledger, ["member_id"])
+    return new.selectExpr("*", "first_seen AS added_on")
 
 
-def extend_ledger(ledger: DataFrame, snapshot: DataFrame, settings: Settings) -> DataFrame:
+def first_entries(candidates: DataFrame, opening: DataFrame | None) -> DataFrame:
+    """The opening rows, if there are any, with a null ``added_on``, and what the candidates add."""
+    added = select_additions(candidates, opening)
+    return added if opening is None else append_by_name(added, opening)
+
+
+def extend_ledger(ledger: DataFrame | None, snapshot: DataFrame, settings: Settings) -> DataFrame:
     """The ledger plus the snapshot's cohort members who are not in it, without saving it."""
-    added = select_additions(select_cohort(snapshot, settings), ledger)
-    return append_by_name(ledger, added.drop("added_on"))
+    return first_entries(select_cohort(snapshot, settings), ledger).drop("added_on")
 
 
 class SavedLedger:
     """The ledger in an append-only table, partitioned by the day on which rows were added.
 
-    The first save also takes over the ``opening`` rows, the ledger as it was kept before;
-    their ``added_on`` is null. Later saves write new rows only.
+    The first save also takes over the ``opening`` rows, the ledger as it was kept before, if
+    there was one. Later saves write new rows only, and need no opening ledger.
+
+    A saved ledger that lacks a part, or holds something else, is an error. Taken for empty, it
+    would let its members in again with the values of a later day.
     """
 
-    def __init__(self, output_dir: str, opening: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, opening: DataFrame | None = None) -> None:
         columns = schemas.schema(*schemas.LEDGER, added_on=schemas.DATE)
-        self._table = OutputTable(
-            opening.sparkSession, f"{output_dir}/ledger", columns, ["added_on"]
-        )
-        self._opening = conform(opening, "ledger")
+        strict = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+        self._table = OutputTable(spark, f"{output_dir}/ledger", columns, ["added_on"], options=strict)
+        self._table.expect_all_editions()
+        self._opening = None if opening is None else conform(opening, "ledger")
 
     def add(self, candidates: DataFrame, top_up: bool = False) -> None:
         """Save the candidate rows whose member is not in the ledger yet; all of them or none.
@@ -90,14 +99,17 @@ class SavedLedger:
         With ``top_up``, a member who was added from a part of a snapshot also gets the rows that
         the rest of that snapshot has.
         """
-        is_new, candidates = not self._table.editions(), conform(candidates, "ledger")
-        known = self._opening if is_new else self._table.appended()
+        candidates = conform(candidates, "ledger")
+        if not self._table.editions():
+            self._table.publish(first_entries(candidates, self._opening))
+            return
+        known = self.entries()
         added = select_additions(candidates, known)
-        if top_up and not is_new:
+        if top_up:
             dated = candidates.selectExpr("*", "first_seen AS added_on")
             begun = keyed_join(dated, known.select(*_ENTRY).distinct(), _ENTRY, "left_semi")
             added = added.unionByName(begun.exceptAll(known))
-        self._table.publish(append_by_name(added, self._opening) if is_new else added)
+        self._table.publish(added)
 
     def entries(self) -> DataFrame:
         """All rows, with ``added_on``."""
@@ -130,7 +142,7 @@ def ledger_update(
 ) -> DataFrame:
     """Add today's newly delinquent members to the saved ledger and return all of it."""
     tables = Tables(spark, tables_dir)
-    ledger = SavedLedger(output_dir or scratch_folder(spark, "ledger"), tables.read("ledger"))
+    ledger = SavedLedger(spark, output_dir or scratch_folder(spark, "ledger"), tables.opening_ledger())
     snapshot = tables.current("portfolio")
     refuse_later_snapshot(snapshot, settings)
     ledger.add(select_cohort(snapshot, settings))
@@ -145,6 +157,6 @@ def ledger_backfill(
 ) -> DataFrame:
     """Catch the saved ledger up with every snapshot, in one pass, and return all of it."""
     tables = Tables(spark, tables_dir)
-    ledger = SavedLedger(output_dir or scratch_folder(spark, "ledger"), tables.read("ledger"))
+    ledger = SavedLedger(spark, output_dir or scratch_folder(spark, "ledger"), tables.opening_ledger())
     ledger.add(select_first_cohorts(tables.read("portfolio"), settings))
     return ledger.rows()

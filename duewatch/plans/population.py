@@ -62,5 +62,5 @@ def working_population(
     """Today's working population, with the ledger extended but not saved."""
     tables = Tables(spark, tables_dir)
     snapshot = tables.current("portfolio")
-    ledger = extend_ledger(tables.read("ledger"), snapshot, settings)
+    ledger = extend_ledger(tables.opening_ledger(), snapshot, settings)
     return build_population(snapshot, ledger, settings)

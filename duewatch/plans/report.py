@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,11 @@ class ReportInputs:
     """The ten inputs of the report, from tables, workbooks or a database alike.
 
     Given a ``contact_summary``, such as the one that the stream keeps up to date, the report
-    does not read the contact log.
+    does not read the contact log. A site that never kept a ``ledger`` has none.
     """
 
     portfolio: DataFrame
-    ledger: DataFrame
+    ledger: DataFrame | None
     cut_calendar: DataFrame
     segment_risk: DataFrame
     contacts: DataFrame
@@ -58,8 +59,9 @@ class ReportInputs:
     contact_summary: DataFrame | None = None
 
     @classmethod
-    def from_tables(cls, tables: Tables, **given: DataFrame) -> ReportInputs:
+    def from_tables(cls, tables: Tables, **given: DataFrame | None) -> ReportInputs:
         """Read the inputs that are not given. A bad schema fails here, before any write."""
+        given = given if tables.has("ledger") else {"ledger": None, **given}
         names = [f.name for f in fields(cls) if f.name in schemas.TABLES and f.name not in given]
         return cls(**tables.read_many(names), **given)
 
@@ -69,6 +71,13 @@ class ReportInputs:
         dated = {name: rows for name, rows in delivered.items() if "snapshot_date" in rows.columns}
         return replace(self, **{name: current_rows(rows) for name, rows in dated.items()})
 
+    def as_of(self, day: date) -> ReportInputs:
+        """What was current on a day: no later delivery, and no attempt that was logged later."""
+        dated = "portfolio", *DELIVERED_LOOKUPS
+        delivered = {name: getattr(self, name).where(f"snapshot_date <= {literal(day)}") for name in dated}
+        logged = self.contacts.where(f"date(logged_at) <= {literal(day)}")
+        return replace(self, contacts=logged, contact_summary=None, **delivered).current()
+
     def summarised(self, settings: Settings) -> ReportInputs:
         """The inputs with a ``contact_summary``, saved now from the log if they have none."""
         if self.contact_summary is not None:
@@ -177,14 +186,11 @@ def run_daily_job(inputs: ReportInputs, output_dir: str, settings: Settings) ->
     Both steps can be repeated, so after a stop at any point the job is simply run again.
     """
     refuse_later_snapshot(inputs.portfolio, settings)
-    ledger = SavedLedger(output_dir, inputs.ledger)
-    cohort = select_cohort(inputs.portfolio, settings)
-    inputs, _ = concurrently(
-        cohort.sparkSession, [partial(inputs.summarised, settings), partial(ledger.add, cohort)]
-    )
+    spark, cohort = inputs.portfolio.sparkSession, select_cohort(inputs.portfolio, settings)
+    ledger = SavedLedger(spark, output_dir, inputs.ledger)
+    inputs, _ = concurrently(spark, [partial(inputs.summarised, settings), partial(ledger.add, cohort)])
     report = build_report(replace(inputs, ledger=ledger.rows(settings.run_date)), settings)
-    reports = dated_reports(report.sparkSession, output_dir, report.schema)
-    return reports.table(settings.run_date).publish(report)
+    return dated_reports(spark, output_dir, report.schema).table(settings.run_date).publish(report)
 
 
 def export_report(report: DataFrame, output_dir: str, settings: Settings) -> DataFrame:

@@ -22,22 +22,10 @@ def list_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def list_files(spark: SparkSession, pattern: str) -> dict[str, list[tuple[str, int, int]]]:
-    """The files that a glob matches, and those directly in the folders that it matches.
-
-    Each is given under its folder as its name, its size, and when it was modified in epoch
-    milliseconds. Unlike in Spark's own listings, empty files and hidden names are there too.
-    """
-    file_system, path = _resolve(spark, pattern)
-    folders: dict[str, list[tuple[str, int, int]]] = {}
-    for match in file_system.globStatus(path) or []:
-        folder = match.getPath() if match.isDirectory() else match.getPath().getParent()
-        folders.setdefault(folder.toString(), []).extend(
-            (file.getPath().getName(), file.getLen(), file.getModificationTime())
-            for file in file_system.listStatus(match.getPath())
-            if file.isFile()
-        )
-    return folders
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path or a glob in full, with the scheme of its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def escape_glob(path: str) -> str:
@@ -45,6 +33,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is anything at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether there is a folder at the location."""
     file_system, path = _resolve(spark, location)

@@ -22,7 +22,7 @@ from duewatch import schemas
 from duewatch.functions.expressions import literal, quoted
 from duewatch.operators.columns import project
 from duewatch.session import SKEW_SETTINGS, temporary_defaults
-from duewatch.sources.files import create_marker, escape_glob, list_matching
+from duewatch.sources.files import create_marker, escape_glob, exists, is_folder, list_matching
 
 _LOG = logging.getLogger(__name__)
 
@@ -51,6 +51,16 @@ class OutputTable:
         folders = _complete_editions(self.spark, self.root)
         return {_edition_number(folder): folder for folder in folders}
 
+    def expect_all_editions(self) -> None:
+        """Fail unless the folder holds editions only, and the complete ones count up from 1."""
+        numbers = set(self.editions())
+        if missing := set(range(1, max(numbers, default=0))) - numbers:
+            raise FileNotFoundError(f"edition {min(missing)} of {self.root} is missing or incomplete")
+        names = map(posixpath.basename, list_matching(self.spark, self.root, "[!._]*"))
+        is_file = exists(self.spark, self.root) and not is_folder(self.spark, self.root)
+        if is_file or not all(name.startswith(f"{EDITION}=") for name in names):
+            raise ValueError(f"{self.root} holds something other than editions")
+
     def publish(self, frame: DataFrame, number: int | None = None) -> DataFrame:
         """Write the next edition and return it as read back.
 

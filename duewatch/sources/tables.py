@@ -13,7 +13,7 @@ from duewatch.functions.expressions import quoted
 from duewatch.operators.columns import SchemaError, same_kind
 from duewatch.operators.deliveries import current_rows
 from duewatch.session import concurrently
-from duewatch.sources.files import escape_glob, expecting, is_folder
+from duewatch.sources.files import escape_glob, exists, expecting, is_folder
 from duewatch.sources.outputs import EDITION, OutputSet
 
 
@@ -33,6 +33,15 @@ class Tables:
         self.spark = spark
         self._locations = {name: f"{folder}/{name}.parquet" for name in schemas.TABLES}
         self._locations.update(locations or {})
+        self._placed = set(locations or {})
+
+    def has(self, name: str) -> bool:
+        """Whether a table is meant to be there: the caller placed it, or something lies in its place."""
+        return name in self._placed or exists(self.spark, self._locations[name])
+
+    def opening_ledger(self) -> DataFrame | None:
+        """The ledger as it was kept before the first run, if it was. An unreadable one is an error."""
+        return self.read("ledger") if self.has("ledger") else None
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
@@ -76,13 +85,13 @@ class Tables:
             return self.spark.read.parquet(escape_glob(self._locations[name]))
 
 
-def conform(frame: DataFrame, table: str) -> DataFrame:
+def conform(frame: DataFrame, table: str, without: Sequence[str] = ()) -> DataFrame:
     """Give a frame the declared columns of a table, by name, in order and with their types.
 
     A missing column, or one of another kind such as text for a number, is an error. A number
     with a fraction is null where a whole one belongs, so that 7.5 does not pass for member 7.
     """
-    declared = schemas.TABLES[table]
+    declared = schemas.schema(*(field for field in schemas.TABLES[table] if field.name not in without))
     found = {field.name: field.dataType for field in frame.schema}
     if list(found.items()) == [(field.name, field.dataType) for field in declared]:
         return frame

@@ -6,14 +6,11 @@ A workbook cannot be split, so the work scales with the number of files.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import batched, chain, islice
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,10 +18,12 @@ from pyspark.sql.types import StructType
 
 from duewatch import schemas
 from duewatch.functions.expressions import literal, named, quoted
-from duewatch.functions.parsing import id_value, int_value, number_value
+from duewatch.functions.parsing import typed_values
 from duewatch.operators.ordering import ascending, comparable_row, descending
 from duewatch.sources._sheet import DAMAGE, MissingSheetError, Row, read_sheet
-from duewatch.sources.files import escape_glob, list_files
+from duewatch.sources.listing import PATH, has_extension, list_entries, read_bytes
+
+IS_WORKBOOK = has_extension(".xlsx")
 
 # A file's first row holds its verdict and its headers. Data rows follow if the verdict is ok;
 # those of an open layout repeat the headers, which spares a join.
@@ -39,11 +38,7 @@ _DECODED = schemas.schema(
     missing_headers=schemas.STRING,
     data_rows=schemas.LONG,
 )
-_LISTED = schemas.schema(
-    folder=schemas.STRING, file_name=schemas.STRING, size=schemas.LONG, millis=schemas.LONG
-)
 _ROWS_PER_BATCH = 10_000
-_PARSERS = {schemas.LONG: id_value, schemas.INT: int_value, schemas.DOUBLE: number_value}
 
 Cells = list[str | None]
 
@@ -61,58 +56,42 @@ class SheetLayout:
     keeps_others: bool = False
 
 
-def has_extension(extension: str = ".xlsx") -> str:
-    """The condition for a data file. ``~$`` marks the lock file of an open spreadsheet."""
-    pattern = rf"(?is)^(?!~\$).*{re.escape(extension)}\z"
-    return f"file_name RLIKE {literal(pattern)}"
-
-
 def scan_drop_folders(spark: SparkSession, folders: str, feed: str | None = None) -> DataFrame:
-    """The files at a glob of folders or files, as ``workbooks`` rows without ``content``.
+    """The files at a glob of folders or files as ``workbooks`` rows, listed by the executors.
 
-    No file is opened. The feed is by default the folder's name. An empty folder has one row
+    No file is opened. The feed is by default the folder's name. A folder without files has a row
     with an empty file name, so that it is reported, and a glob that matches nothing is an error.
     """
-    listing = list_files(spark, folders)
-    if not listing:
-        raise FileNotFoundError(f"no files at {folders}")
-    rows = [(folder, *file) for folder, files in listing.items() for file in files or [("", 0, 0)]]
-    table = pa.table(list(map(list, zip(*rows, strict=True))), schema=to_arrow_schema(_LISTED))
-    return spark.createDataFrame(table).selectExpr(
-        "folder || '/' || file_name AS path",
+    entries = list_entries(spark, folders)
+    return entries.selectExpr(
+        f"{PATH} AS path",
         "folder",
-        "file_name",
+        "if(is_folder, '', file_name) AS file_name",
         f"coalesce({literal(feed)}, substring_index(folder, '/', -1)) AS feed",
-        "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at",
-        "size",
+        "CAST(timestamp_micros(modified_micros) AS TIMESTAMP_NTZ) AS modified_at",
+        *(name for name in entries.columns if name == "content"),
     )
 
 
-def find_newest(files: DataFrame, extension: str = ".xlsx") -> DataFrame:
-    """Each folder's number of data files and the one modified last; ties go to the first path."""
-    wanted = has_extension(extension)
+def find_newest(files: DataFrame) -> DataFrame:
+    """Each folder's number of workbooks and the one modified last; ties go to the first path."""
     newest_first = comparable_row(files, [*descending("modified_at"), *ascending("path")])
-    newest = f"min({newest_first}) FILTER (WHERE {wanted})"
+    newest = f"min({newest_first}) FILTER (WHERE {IS_WORKBOOK})"
     return (
         files.groupBy("folder")
-        .agg(*named(workbook_count=f"count_if({wanted})", newest=newest))
+        .agg(*named(workbook_count=f"count_if({IS_WORKBOOK})", newest=newest))
         .selectExpr("folder", "workbook_count", "newest.path", "newest.modified_at")
     )
 
 
 def keep_newest(files: DataFrame) -> DataFrame:
     """The newest workbook of each folder."""
-    workbooks = files.where(has_extension())
-    return workbooks.join(find_newest(workbooks), "path", "left_semi")
-
-
-def newest_path(spark: SparkSession, folder: str, extension: str) -> str:
-    """The path of one folder's latest delivery, for any reader; an error if there is none."""
-    files = scan_drop_folders(spark, folder).where(has_extension(extension))
-    newest = files.orderBy(F.desc("modified_at"), "path").select("path").first()
-    if newest is None:
-        raise FileNotFoundError(f"no {extension} file in {folder}")
-    return newest.path
+    workbooks = files.where(IS_WORKBOOK)
+    newest = find_newest(workbooks)
+    if "content" in files.columns:
+        # This bound reaches the scan, which skips the row groups and pages of older files.
+        workbooks = workbooks.where(F.col("modified_at") >= newest.selectExpr("min(modified_at)").scalar())
+    return workbooks.join(newest.select("path"), "path", "left_semi")
 
 
 def decode_workbooks(
@@ -120,6 +99,7 @@ def decode_workbooks(
 ) -> DataFrame:
     """Decode each workbook by the layout of its feed. A bad file gets a verdict and no rows.
 
+    A file that comes without its ``content`` is opened by the task that decodes it.
     Pass the result to ``verdicts``, ``text_rows``, ``typed_rows`` or ``placed_cells``.
     """
 
@@ -134,13 +114,13 @@ def decode_workbooks(
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    workbooks = files.where(has_extension())
+    workbooks, cores = files.where(IS_WORKBOOK), files.sparkSession.sparkContext.defaultParallelism
     if "content" in files.columns:
         # Decoding costs far more per byte than a shuffle, so the files are dealt to all cores.
-        workbooks = workbooks.repartition(files.sparkSession.sparkContext.defaultParallelism)
+        dealt = workbooks.select("path", "feed", "modified_at", "content").repartition(cores)
     else:
-        workbooks = _with_content(workbooks)
-    return workbooks.select("path", "feed", "modified_at", "content").mapInArrow(decode, _DECODED)
+        dealt = workbooks.select("path", "feed", "modified_at").repartitionByRange(cores, "path")
+    return dealt.mapInArrow(decode, _DECODED)
 
 
 def verdicts(decoded: DataFrame) -> DataFrame:
@@ -156,8 +136,7 @@ def text_rows(decoded: DataFrame, names: list[str], *keep: str) -> DataFrame:
 
 def typed_rows(decoded: DataFrame, columns: StructType, *keep: str) -> DataFrame:
     """Like ``text_rows``, with declared types. Text that is no number of that type gives null."""
-    numbers = {f.name: _PARSERS[f.dataType](f.name) for f in columns if f.dataType in _PARSERS}
-    return text_rows(decoded, columns.names, *keep).withColumns(numbers)
+    return text_rows(decoded, columns.names, *keep).withColumns(typed_values(columns))
 
 
 def placed_cells(decoded: DataFrame) -> DataFrame:
@@ -168,29 +147,8 @@ def placed_cells(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _with_content(listed: DataFrame) -> DataFrame:
-    """Scan exactly these files of a listing, which was made in memory and so is of a known size.
-
-    Spark's readers skip empty files and hidden names. The decoding task opens those itself.
-    """
-    is_skipped = "size = 0 OR file_name RLIKE '^[_.]'"
-    skipped = listed.where(is_skipped).withColumn("content", F.lit(None).cast("binary"))
-    paths = [file.path for file in listed.where(f"NOT ({is_skipped})").select("path").collect()]
-    if not paths:
-        return skipped
-    scan = listed.sparkSession.read.format("binaryFile").load(list(map(escape_glob, paths)))
-    return scan.select("path", "content").join(F.broadcast(listed), "path").unionByName(skipped)
-
-
-def _read_bytes(path: str) -> bytes:
-    store, name = fs.FileSystem.from_uri(quote(path, safe="/:@"))
-    with store.open_input_stream(name) as stream:
-        return stream.read()
-
-
 def _decode_file(file: dict, layout: SheetLayout, with_rows: bool) -> Iterator[dict]:
-    content = file.pop("content")
-    content = _read_bytes(file["path"]) if content is None else content
+    content = file.pop("content") if "content" in file else read_bytes(file["path"])
     try:
         missing, headers, rows = _read_layout(content, layout)
         # Damage may show only at a file's end, so its rows, a million at most, are held until then.

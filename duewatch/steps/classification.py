@@ -24,7 +24,7 @@ def reassigned_ledger(
 ) -> DataFrame:
     """Today's extended ledger as it is worked: with early-arrears campaigns and assignees."""
     tables = Tables(spark, tables_dir)
-    ledger = extend_ledger(tables.read("ledger"), tables.current("portfolio"), settings)
+    ledger = extend_ledger(tables.opening_ledger(), tables.current("portfolio"), settings)
     return reassign_ledger(ledger, settings)
 
 

@@ -82,4 +82,4 @@ def new_ledger_rows(
     """The rows that today's run would add to the ledger."""
     tables = Tables(spark, tables_dir)
     cohort = select_cohort(tables.current("portfolio"), settings)
-    return select_additions(cohort, tables.read("ledger")).drop("added_on")
+    return select_additions(cohort, tables.opening_ledger()).drop("added_on")

@@ -62,7 +62,7 @@ def saved_ledger_entries(
 ) -> DataFrame:
     """Catch the saved ledger up, and show under which day's partition each member is stored."""
     tables = Tables(spark, tables_dir)
-    ledger = SavedLedger(output_dir or scratch_folder(spark, "ledger"), tables.read("ledger"))
+    ledger = SavedLedger(spark, output_dir or scratch_folder(spark, "ledger"), tables.opening_ledger())
     ledger.add(select_first_cohorts(tables.read("portfolio"), settings))
     return ledger.entries().selectExpr("member_id", "first_seen", "added_on")
 

@@ -44,7 +44,7 @@ class LedgerAdditions(StreamingJob):
 
     @cached_property
     def _ledger(self) -> SavedLedger:
-        return SavedLedger(self.output_dir, self.tables.read("ledger"))
+        return SavedLedger(self.spark, self.output_dir, self.tables.opening_ledger())
 
     def writer(self) -> DataStreamWriter:
         return self.stream.writeStream.foreachBatch(self.process)

@@ -76,3 +76,11 @@ def deliver(folder: Path | str, table: str, rows: Iterable[dict | tuple]) -> Non
     file = location / f"part-{number:03d}.parquet"
     pq.write_table(arrow_table(schemas.TABLES[table], rows), file)
     os.utime(file, (1_750_000_000 + number,) * 2)
+
+
+def drop_files(folder: Path, files: dict[str, bytes]) -> None:
+    """Write the files, each modified a second after the one before."""
+    for seconds, (name, content) in enumerate(files.items(), 1):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (seconds, seconds))

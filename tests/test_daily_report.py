@@ -56,7 +56,7 @@ def test_a_restart_between_the_two_writes_gives_the_same_ledger_and_report(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(report, "build_report", stop)
         report.daily_report(spark, example_tables, SETTINGS, str(tmp_path))
-    ledger = SavedLedger(str(tmp_path), Tables(spark, example_tables).read("ledger"))
+    ledger = SavedLedger(spark, str(tmp_path), Tables(spark, example_tables).read("ledger"))
     unassigned = [(3, "MORA 0 CR", None), (4, "MORA 0 CR", 0)]
     assert rows_of(ledger.rows(), "member_id", "campaign", "age_initial") == unassigned
 

@@ -22,7 +22,7 @@ MONDAY, TUESDAY = date(2025, 7, 14), date(2025, 7, 15)
 
 @pytest.fixture
 def ledger(spark, tmp_path):
-    return SavedLedger(str(tmp_path), frame(spark, "ledger", [newly_delinquent(1)]))
+    return SavedLedger(spark, str(tmp_path), frame(spark, "ledger", [newly_delinquent(1)]))
 
 
 def cohort(spark, day, *rows):
@@ -71,7 +71,7 @@ def test_text_for_a_number_is_refused(spark, ledger):
 
 def test_a_backfill_equals_daily_updates(spark, awkward_tables, tmp_path):
     tables = Tables(spark, awkward_tables)
-    daily = SavedLedger(str(tmp_path), tables.read("ledger"))
+    daily = SavedLedger(spark, str(tmp_path), tables.read("ledger"))
     for day in SNAPSHOT_DATES:
         daily.add(
             select_cohort(

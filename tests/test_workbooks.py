@@ -10,10 +10,11 @@ from duewatch import Settings, schemas
 from duewatch.operators.columns import SchemaError
 from duewatch.plans import duckdb_sql, ingestion
 from duewatch.sources import workbooks
+from duewatch.sources.drops import newest_path
 from duewatch.sources.outputs import read_latest
 from duewatch.sources.tables import Tables
 from duewatch.steps import storage
-from tests.building import TODAY, account, attempt, write_tables
+from tests.building import TODAY, account, attempt, drop_files, write_tables
 from tests.comparing import assert_matches_sql, ordered, rows_of, sample_tables
 from tests.spreadsheets import (
     RawCell,
@@ -51,11 +52,11 @@ def test_the_newest_file_on_disk(spark, tmp_path):
     ]:
         (tmp_path / name).write_bytes(portfolio_sheet(account(1, zone=name)))
         os.utime(tmp_path / name, (seconds, seconds))
-    assert workbooks.newest_path(spark, str(tmp_path), ".xlsx").endswith("/b.XLSX")
+    assert newest_path(spark, str(tmp_path), ".xlsx").endswith("/b.XLSX")
     snapshot = ingestion.read_latest_snapshots(spark, str(tmp_path), Settings(TODAY))
     assert rows_of(snapshot, "zone") == [("b.XLSX",)]
     with pytest.raises(FileNotFoundError):
-        workbooks.newest_path(spark, str(tmp_path), ".parquet")
+        newest_path(spark, str(tmp_path), ".parquet")
 
 
 def test_every_workbook_gets_a_verdict(spark, tmp_path):
@@ -214,14 +215,6 @@ def test_the_named_sheet_keeps_each_cells_place(spark, tmp_path):
     assert rejected(spark, tmp_path / "relief_sheet_cells") == [("b/relief/x.xlsx", "missing_sheet")]
 
 
-def drop_files(folder, files):
-    """Write the files, each newer than the one before."""
-    for seconds, (name, content) in enumerate(files.items(), 1):
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-        os.utime(folder / name, (seconds, seconds))
-
-
 def test_no_file_on_disk_is_passed_over_in_silence(spark, tmp_path):
     old = portfolio_sheet(account(1))
     files = {
@@ -249,13 +242,15 @@ def test_having_no_readable_snapshot_is_an_error(spark, tmp_path, files):
 def test_only_chosen_files_are_opened_and_each_is_decoded_once(spark, tmp_path):
     drop_files(tmp_path, {f"{n}/relief/{age}.xlsx": sheet([]) for age in ("old", "new") for n in "ab"})
     on_disk = workbooks.scan_drop_folders(spark, f"{tmp_path}/*/*")
+    for old in tmp_path.glob("*/relief/old.xlsx"):
+        old.unlink()
     in_table = Tables(spark, sample_tables("sf0.1")).read("workbooks")
     for files in (in_table, on_disk):
         decoded = workbooks.decode_workbooks(ingestion.choose_workbooks(files, ["relief"]), {})
         assert len(set(rows_of(decoded.selectExpr("spark_partition_id()")))) > 1
         plan = workbooks.placed_cells(decoded)._jdf.queryExecution().executedPlan().toString()
         assert plan.count("MapInArrow") == 1
-    assert [path.rpartition("/")[2] for path in decoded.inputFiles()] == ["new.xlsx"] * 2
+    assert [path.rpartition("/")[2] for (path,) in rows_of(decoded, "path")] == ["new.xlsx"] * 2
 
 
 def test_a_feed_may_be_a_fixed_file_or_a_folder_of_any_name(spark, tmp_path):
@@ -277,6 +272,32 @@ def test_a_feed_may_be_a_fixed_file_or_a_folder_of_any_name(spark, tmp_path):
         read("cuts/old.xlsx", "cut_calendar")
 
 
+def test_lookups_replace_their_earlier_load_all_together_or_not_at_all(spark, tmp_path):
+    def load(**files):
+        drop_files(tmp_path, {f"{name}.xlsx": content for name, content in files.items()})
+        locations = {name: f"{tmp_path}/{name}.xlsx" for name in files}
+        return rows_of(ingestion.load_lookups(spark, locations, f"{tmp_path}/out", Settings(TODAY)))
+
+    def saved():
+        return [rows_of(read_latest(spark, f"{tmp_path}/out/{n}")) for n in ("cut_calendar", "segment_risk")]
+
+    cuts, risks = ["Caida", "nota", "Dia_Corte"], ["Segmentacion", "Riesgo", "ignored"]
+    loaded = load(
+        cut_calendar=sheet(cuts, [6, " seen ", 5], ["soon", None, "10"]),
+        segment_risk=sheet(risks, ["A", "Riesgo Alto", 1], ["A", "Riesgo Alto", 2]),
+    )
+    assert loaded == [
+        ("cut_calendar", 5, 6, "seen", None, None),
+        ("cut_calendar", 10, None, None, None, None),
+        *[("segment_risk", None, None, None, "A", "Riesgo Alto")] * 2,
+    ]
+    load(cut_calendar=sheet(["Dia_Corte", "Caida"], [20, 21]), segment_risk=sheet(risks))
+    assert saved() == [[(20, 21)], []]
+    with pytest.raises(SchemaError, match="Riesgo"):
+        load(cut_calendar=sheet(cuts, [1, 1, 1]), segment_risk=sheet(["Segmentacion"]))
+    assert saved() == [[(20, 21)], []]
+
+
 def test_the_report_from_workbooks_equals_that_from_their_loaded_rows(spark, tmp_path):
     source = sample_tables("sf0.01")
 
