@@ -1,80 +1,71 @@
-"""Counts by hash, summed by a Spark shuffle into sorted arrays that workers map into memory."""
+"""Rows by hash, brought by a Spark shuffle into sorted arrays that workers map into memory."""
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duewatch.llm.batches import distinct_hashes
 
 KEY_BITS = 62
-PACKETS = "shard INT, size INT, keys BINARY, counts BINARY"
+PACKETS = "shard INT, size INT, keys BINARY, counts BINARY, kind STRING"
 
 _PACKET = pa.schema(
-    {"shard": pa.int32(), "size": pa.int32(), "keys": pa.binary(), "counts": pa.binary()}
+    {"shard": pa.int32(), "size": pa.int32(), "keys": pa.binary(), "counts": pa.binary(), "kind": pa.string()}
 )
 # Linux allows a process some 65,000 maps. Further shards are mapped anew for each look-up.
-_KEPT_MAPS = 4096
+_KEPT_MAPS = 16_000
+_FEW_KEYS = 128
 
 
 @dataclass
-class HashArrays:
-    """Rows of ``width`` counts under evenly spread keys, in a file for each range of keys.
+class ShardFiles(ABC):
+    """Columns under sorted, evenly spread keys, in a file for each range of keys.
 
-    A file holds its sorted keys and, for each, a short code for its row, as most rows are alike.
     The files are memory-mapped, so the workers of a machine share their pages. The folder may be
     in any store that both Arrow and Spark can open, and its name must be unique.
     """
 
     folder: str
     shards: int
-    width: int
-    _is_copied: bool = False
-    _mapped: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict, repr=False)
+    _is_copied: bool = field(default=False, init=False)
+    _mapped: dict[int, tuple] = field(default_factory=dict, init=False, repr=False)
 
-    def packets(self, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """Pack a block's sorted keys and their partial counts into one row for each shard.
+    @property
+    def span(self) -> int:
+        """How many keys a shard's range has."""
+        return 2**KEY_BITS // self.shards + 1
 
-        Partial counts may be fractions. They travel in single precision, so whole ones are exact
-        up to 16 million per block, and sums of fractions are off by under one in 16 million.
+    def map_shards(
+        self, rows: DataFrame, of_shard: Callable[[int, pa.Table], pa.RecordBatch], returns: str
+    ) -> DataFrame:
+        """Give the rows of each ``shard`` to a task of its own.
+
+        A row of nulls is among them, so that even an empty shard has its turn.
         """
-        rows = []
-        for shard, part in self._by_shard(keys):
-            # The gaps between sorted keys are small, so their high bytes compress away.
-            planes = np.diff(keys[part], prepend=0).view(np.uint8).reshape(-1, 8).T
-            packed = (_compress(planes), _compress(counts[part].astype(np.float32, copy=False)))
-            rows.append(dict(zip(_PACKET.names, (shard, planes.shape[1], *packed), strict=True)))
-        return pa.RecordBatch.from_pylist(rows, _PACKET)
 
-    def save(self, packets: pa.Table) -> np.ndarray:
-        """Add up all packets of one shard, write its file, and return its rows.
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if held := list(batches):
+                table = pa.Table.from_batches(held)
+                yield of_shard(table["shard"][0].as_py(), table)
 
-        The file appears by a rename, so an attempt that is lost or repeated does no harm.
-        """
-        shard = packets["shard"][0].as_py()
-        # An empty row just outside each end of the range stops every search.
-        keys = [np.array([shard * self._span - 1, (shard + 1) * self._span])]
-        counts = [np.zeros((2, self.width), np.float32)]
-        for packet in packets.to_pylist():
-            if size := packet["size"]:
-                planes = _expand(packet["keys"], np.uint8, (8, size))
-                keys.append(np.cumsum(planes.T.copy().view(np.int64)))
-                counts.append(_expand(packet["counts"], np.float32, (size, self.width)))
-        distinct, places = distinct_hashes(np.concatenate(keys))
-        rows = np.empty((len(distinct), self.width), np.int64)
-        for column, partial in enumerate(np.concatenate(counts).T):
-            rows[:, column] = np.rint(np.bincount(places, partial))
-        self._write(shard, pa.record_batch({"key": distinct, "row": _coded(rows)}))
-        return rows
+        every_shard = rows.sparkSession.range(0, self.shards, 1, 1).selectExpr("int(id) AS shard")
+        complete = rows.unionByName(every_shard, allowMissingColumns=True)
+        return complete.repartitionById(self.shards, "shard").mapInArrow(of_partition, returns)
 
     def share(self, spark: SparkSession) -> None:
         """Bring the saved files within reach of all workers, before any of them looks up a key.
@@ -86,24 +77,22 @@ class HashArrays:
             spark.sparkContext.addFile(self.folder, recursive=True)
             self._is_copied = True
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The rows of sorted keys; zeros for a key that was never counted."""
-        found = np.empty((len(keys), self.width), np.int64)
-        for shard, part in self._by_shard(keys):
-            stored, codes, rows = self._mapped.get(shard) or self._open(shard)
-            found[part] = rows.take(codes.take(_search(stored, keys[part])), axis=0)
-        return found
+    @abstractmethod
+    def _unpack(self, batch: pa.RecordBatch) -> tuple:
+        """Views of a file's columns, as look-ups need them."""
 
-    @property
-    def _span(self) -> int:
-        return 2**KEY_BITS // self.shards + 1
+    def _edges(self, shard: int) -> np.ndarray:
+        """The keys just outside a shard's range. An empty row under each stops every search."""
+        return np.array([shard * self.span - 1, (shard + 1) * self.span])
 
-    def _by_shard(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        cuts = np.searchsorted(keys, np.arange(self.shards + 1) * self._span)
-        for shard in np.flatnonzero(np.diff(cuts)).tolist():
-            yield shard, slice(cuts[shard], cuts[shard + 1])
+    def _by_shard(self, keys: np.ndarray, stride: int = 1) -> Iterator[tuple[int, slice]]:
+        """Cut sorted keys at every so many shards; give each part after its first shard."""
+        cuts = keys.searchsorted(np.arange(0, self.shards + stride, stride) * self.span)
+        for part in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
+            yield part * stride, slice(cuts[part], cuts[part + 1])
 
     def _write(self, shard: int, batch: pa.RecordBatch) -> None:
+        """The file appears by a rename, so an attempt that is lost or repeated does no harm."""
         store, folder = open_store(self.folder)
         store.create_dir(folder)
         draft = f"{folder}/_{uuid.uuid4().hex}"
@@ -111,18 +100,102 @@ class HashArrays:
             file.write_batch(batch)
         store.move(draft, f"{folder}/{shard}.arrow")
 
-    def _open(self, shard: int) -> tuple[np.ndarray, ...]:
+    def _arrays(self, shard: int) -> tuple:
+        if shard in self._mapped:
+            return self._mapped[shard]
         name = posixpath.basename(self.folder)
         folder = SparkFiles.get(name) if self._is_copied else open_store(self.folder)[1]
         with pa.memory_map(f"{folder}/{shard}.arrow") as file:
-            keys, coded = pa.ipc.open_file(file.read_buffer()).get_batch(0).columns
-        rows = np.frombuffer(coded.dictionary.buffers()[1], np.int64).reshape(-1, self.width)
-        arrays = keys.to_numpy(), coded.indices.to_numpy(), rows
+            arrays = self._unpack(pa.ipc.open_file(file.read_buffer()).get_batch(0))
         if len(self._mapped) < _KEPT_MAPS:
             self._mapped[shard] = arrays
         return arrays
 
 
+@dataclass
+class HashArrays(ShardFiles):
+    """Rows of ``width`` counts. A file holds a short code for each key's row, as most rows are alike.
+
+    A block is cut into ``fan_out`` packets at most. More shards are reached in several shuffles.
+    """
+
+    width: int
+    fan_out: int
+
+    def packets(self, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Pack a block's sorted keys and their partial counts into a bounded number of rows.
+
+        Partial counts may be fractions. They travel in single precision, so whole ones are exact
+        up to 16 million per block, and sums of fractions are off by under one in 16 million.
+        """
+        return self._pack(keys, counts.astype(np.float32, copy=False), self._strides()[0])
+
+    def save(
+        self, packets: DataFrame, summarise: Callable[[np.ndarray], pa.RecordBatch], returns: str
+    ) -> DataFrame:
+        """A job that adds up all packets, writes every shard's file and summarises its rows.
+
+        Packets that cover several shards are first dealt among the tasks of those shards, each of
+        which adds up its share and cuts it finer.
+        """
+
+        def write(shard: int, received: pa.Table) -> pa.RecordBatch:
+            keys, sums = self._add_up(received, self._edges(shard))
+            rows = np.rint(sums, out=sums).astype(np.int64)
+            self._write(shard, pa.record_batch({"key": keys, "row": _coded(rows)}))
+            return summarise(rows)
+
+        def refine(stride: int, _: int, received: pa.Table) -> pa.RecordBatch:
+            return self._pack(*self._add_up(received, np.zeros(0, np.int64)), stride)
+
+        for coarse, fine in pairwise(self._strides()):
+            dealt = F.expr(f"shard + pmod(hash(keys), least({coarse}, {self.shards} - shard))")
+            packets = self.map_shards(packets.withColumn("shard", dealt), partial(refine, fine), PACKETS)
+        return self.map_shards(packets, write, returns)
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The rows of sorted keys; zeros for a key that was never counted."""
+        found = np.empty((len(keys), self.width), np.int64)
+        for shard, part in self._by_shard(keys):
+            stored, codes, rows = self._arrays(shard)
+            found[part] = rows.take(codes.take(_search(stored, keys[part])), axis=0)
+        return found
+
+    def _strides(self) -> list[int]:
+        """How many shards a packet covers in each shuffle, down to one."""
+        strides = [math.ceil(self.shards / self.fan_out)]
+        while strides[-1] > 1:
+            strides.append(math.ceil(strides[-1] / self.fan_out))
+        return strides
+
+    def _pack(self, keys: np.ndarray, counts: np.ndarray, stride: int) -> pa.RecordBatch:
+        rows = []
+        for shard, part in self._by_shard(keys, stride):
+            # The gaps between sorted keys are small, so their high bytes compress away.
+            planes = np.diff(keys[part], prepend=0).view(np.uint8).reshape(-1, 8).T
+            packet = (shard, planes.shape[1], _compress(planes), _compress(counts[part]), counts.dtype.str)
+            rows.append(dict(zip(_PACKET.names, packet, strict=True)))
+        return pa.RecordBatch.from_pylist(rows, _PACKET)
+
+    def _add_up(self, packets: pa.Table, more_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = [more_keys], [np.zeros((len(more_keys), self.width), np.float32)]
+        for packet in packets.to_pylist():
+            if size := packet["size"]:
+                planes = _expand(packet["keys"], "u1", (8, size))
+                keys.append(np.cumsum(planes.T.copy().view(np.int64)))
+                counts.append(_expand(packet["counts"], packet["kind"], (size, self.width)))
+        distinct, places = distinct_hashes(np.concatenate(keys))
+        sums = np.empty((len(distinct), self.width))
+        for column, addends in enumerate(np.concatenate(counts).T):
+            sums[:, column] = np.bincount(places, addends)
+        return distinct, sums
+
+    def _unpack(self, batch: pa.RecordBatch) -> tuple:
+        keys, coded = batch.columns
+        rows = np.frombuffer(coded.dictionary.buffers()[1], np.int64).reshape(-1, self.width)
+        return keys.to_numpy(), coded.indices.to_numpy(), rows
+
+
 def open_store(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of an absolute path or URI, and the path in it. Hadoop's s3a is Arrow's s3."""
     return fs.FileSystem.from_uri(re.sub("^s3a://", "s3://", location))
@@ -136,8 +209,11 @@ def _search(stored: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key, or 0 if it is absent.
 
     Hashes are evenly spread, so a few interpolations come within steps of the place, and touch
-    far less memory than bisection would.
+    far less memory than bisection would. For few keys, bisection's single call is quicker.
     """
+    if len(keys) < _FEW_KEYS:
+        places = stored.searchsorted(keys)
+        return places * (stored.take(places) == keys)
     last = len(stored) - 1
     density = last / (stored[last] - stored[0])
     places = np.zeros(len(keys), np.int64)
@@ -163,6 +239,6 @@ def _compress(values: np.ndarray) -> bytes:
     return pa.compress(values.tobytes(), "zstd", asbytes=True)
 
 
-def _expand(packed: bytes, kind: type, shape: tuple[int, int]) -> np.ndarray:
+def _expand(packed: bytes, kind: str, shape: tuple[int, int]) -> np.ndarray:
     size = shape[0] * shape[1] * np.dtype(kind).itemsize
     return np.frombuffer(pa.decompress(packed, size, "zstd"), kind).reshape(shape)

@@ -43,6 +43,8 @@ _START, _END = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _SHARD_TEXT_BYTES = 8_000_000
 # Large blocks add up more n-grams before the shuffle, and look each up less often.
 _BLOCK_BYTES = 6_000_000
+# With so many packets a block, one shuffle reaches the shards of 32 GB of text, and two of 130 TB.
+_FAN_OUT = 4096
 # An n-gram's row starts with its occurrences. Below the top order there follow: its continuation
 # count; the counts of the n-grams that it is the context of, summed; and how many of those have
 # a count of 1, of 2, and of more.
@@ -138,7 +140,7 @@ class LanguageModel:
 def _tables(folder: str, name: str, shards: int, order: int) -> list[HashArrays]:
     widths = [_FOLLOWERS.stop] * (order - 1) + [1]
     return [
-        HashArrays(f"{folder}/{length}-grams-{name}", shards, width)
+        HashArrays(f"{folder}/{length}-grams-{name}", shards, width, _FAN_OUT)
         for length, width in enumerate(widths, 1)
     ]
 
@@ -180,21 +182,14 @@ def _count_order(texts: DataFrame, tables: list[HashArrays], length: int) -> Ord
             for block in block_slices(batch["text"], _BLOCK_BYTES):
                 yield table.packets(*_count_block(batch["text"][block], length, longer))
 
-    def save(packets: pa.Table) -> pa.Table:
-        rows = table.save(packets)
+    def summarise(rows: np.ndarray) -> pa.RecordBatch:
         counts = _counts(rows)
         having = np.bincount(np.minimum(counts, 5), minlength=6)
         totals = (rows[:, _OCCURRENCES].sum(), having[1:].sum(), counts.sum(), *having[1:5])
-        return pa.Table.from_pylist([OrderSummary(*totals)._asdict()])
-
-    # Even an empty shard gets its file, so that a missing file is always an error.
-    every_shard = texts.sparkSession.range(table.shards).selectExpr("int(id) AS shard", "0 AS size")
-    summaries = (
-        texts.mapInArrow(count, PACKETS)
-        .unionByName(every_shard, allowMissingColumns=True)
-        .groupBy("shard")
-        .applyInArrow(save, ", ".join(f"{name} BIGINT" for name in OrderSummary._fields))
-    )
+        return pa.RecordBatch.from_pylist([OrderSummary(*totals)._asdict()])
+
+    columns = ", ".join(f"{name} BIGINT" for name in OrderSummary._fields)
+    summaries = table.save(texts.mapInArrow(count, PACKETS), summarise, columns)
     return OrderSummary(*summaries.groupBy().sum().collect()[0])
 
 

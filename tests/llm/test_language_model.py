@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from duewatch.llm import hash_arrays, language_model
 from duewatch.llm.jobs import language_model_scores
@@ -86,8 +87,9 @@ def test_scores_match_the_textbook_and_beat_unigrams_on_held_out_text(spark, tmp
     assert sum(row.score for row in unseen) > 0.8 * sum(row.base_score for row in unseen)
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_any_order_in_many_shards_and_blocks_after_reloading(spark, tmp_path, monkeypatch, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 4096), (4, 4096), (3, 3)])
+def test_any_order_in_many_shards_and_blocks_after_reloading(spark, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr(language_model, "_FAN_OUT", fan_out)
     monkeypatch.setattr(language_model, "_SHARD_TEXT_BYTES", 5000)
     monkeypatch.setattr(language_model, "_BLOCK_BYTES", 3000)
     texts, folder = corpus(), str(tmp_path / "a model")
@@ -112,18 +114,26 @@ def test_models_in_a_store_that_is_not_mounted_are_mapped_from_copies(spark, tmp
         assert sum(model.name in file for file in spark.sparkContext.listFiles) == 2
 
 
-def test_more_shards_than_may_stay_mapped_give_the_same_rows(tmp_path, monkeypatch):
+def test_shards_have_a_task_each_and_need_not_stay_mapped(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(hash_arrays, "_KEPT_MAPS", 3)
-    table = hash_arrays.HashArrays(str(tmp_path), shards=10, width=1)
+    table = hash_arrays.HashArrays(str(tmp_path), shards=10, width=1, fan_out=4)
     keys = np.unique(np.random.default_rng(1).integers(2**hash_arrays.KEY_BITS, size=500))
-    counts = np.arange(len(keys))[:, None]
-    packets = pa.table(table.packets(keys, counts))
-    for shard in range(table.shards):
-        table.save(packets.slice(shard, 1))
-    assert (table.look_up(keys) == counts).all() and not table.look_up(keys + 1).any()
+    counts = 2**24 - np.arange(len(keys))[:, None]
+    packets = spark.createDataFrame(pa.Table.from_batches([table.packets(keys, counts)] * 3))
+    tasks = table.save(packets, lambda _: pa.record_batch({"n": [TaskContext.get().partitionId()]}), "n LONG")
+    assert sorted(row.n for row in tasks.collect()) == list(range(10))
+    # The sums are beyond single precision.
+    assert (table.look_up(keys) == 3 * counts).all() and not table.look_up(keys + 1).any()
     assert len(table._mapped) == 3
 
 
+def test_the_packets_of_a_block_do_not_grow_with_the_model():
+    keys = np.unique(np.random.default_rng(1).integers(2**hash_arrays.KEY_BITS, size=100_000))
+    for shards in (64, 125_000, 12_500_000):
+        table = hash_arrays.HashArrays("unused", shards, width=1, fan_out=64)
+        assert len(table.packets(keys, np.ones((len(keys), 1)))) == 64
+
+
 def test_a_tiny_corpus_gets_fixed_discounts(spark):
     model = LanguageModel.train(documents(spark, ["a", "A"]), order=2)
     # Each context has one follower, seen twice. A known unigram has 1/4 + 1/6, an unknown one 1/6.
