@@ -1,46 +1,29 @@
-"""Find passages of benchmark items in a corpus with an Aho-Corasick automaton.
+"""Find passages of benchmark items in a corpus with one Aho-Corasick automaton.
 
 Both sides are normalised to words of letters and digits with A to Z in lower case, so case,
-punctuation and spacing hide nothing. Each text is scanned once, in the task that reads it.
+punctuation and spacing hide nothing. Each text is scanned once, in the task that reads it, however
+large the benchmark is.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from duewatch.functions.expressions import named, quoted
-from duewatch.llm.batches import NOT_ALPHANUMERIC, Words, split_words, text_function
-from duewatch.llm.columns import array_sum, lower_ascii, matches_of, set_aside, with_results
-from duewatch.llm.spans import SPANS, merged
-from duewatch.operators.joins import lookup_join
-from duewatch.sources.files import materialize_narrow
+from duewatch.functions.expressions import quoted
+from duewatch.llm.batches import Words, distinct_hashes, text_function
+from duewatch.llm.columns import set_aside, with_results
+from duewatch.llm.spans import SPANS
+from duewatch.llm.word_automaton import WordAutomaton, WordRuns
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_SCAN = f"STRUCT<n_words: BIGINT, word_spans: {SPANS}, spans: {SPANS}, items: ARRAY<STRING>>"
-
-
-class _Windows(NamedTuple):
-    """An automaton that reports windows by number, and each window's words and item ids."""
-
-    automaton: ahocorasick.Automaton
-    lengths: np.ndarray
-    items: list[list[str]]
+_SCAN = f"STRUCT<n_words: BIGINT, n_hit: BIGINT, spans: {SPANS}, items: ARRAY<STRING>>"
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    fields: Sequence[str] = ("text",),
-    window: int = 10,
-    automaton_bytes: int = 4_000_000,
+    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str] = ("text",), window: int = 10
 ) -> DataFrame:
     """Add what each row's ``text`` shares with the benchmark, replacing columns of these names.
 
@@ -48,105 +31,49 @@ def find_contamination(
     consecutive words of one of an item's ``fields``, such as question and answer, or all words of
     a shorter field. ``spans`` locates the passages in the original text, and ``items`` lists the
     ``item_id`` values behind them as sorted strings. Null and empty texts have no words, on
-    either side. An item without an id hits words but is not listed. Repeated items count once.
-
-    One automaton holds windows of up to ``automaton_bytes`` in all, and takes up to 70 times that
-    in each worker. A larger benchmark is dealt to several, each of which costs another scan.
+    either side. An item without an id hits words but is not listed. Repeated items count once,
+    and repeated documents stay repeated.
     """
-    windows = materialize_narrow(_benchmark_windows(benchmark, fields, window))
-    [size] = windows.selectExpr("sum(octet_length(phrase) + 8 * size(items))").first()
-    parts = math.ceil((size or 1) / automaton_bytes)
-
-    def scan(part: int) -> Column:
-        return _scan_for(windows.where(f"pmod(xxhash64(phrase), {parts}) = {part}"))
+    texts = f"explode(array({', '.join(map(quoted, fields))})) AS text"
+    automaton = WordAutomaton.build(benchmark.selectExpr("string(item_id) AS item", texts), window)
+    scan = text_function(lambda block: _scan(block, automaton), _SCAN)
+    scanned = set_aside(docs, "text").select("aside", scan("text").alias("scan"))
+    return with_results(scanned.select("aside", "scan.*"), "n_words", "n_hit", "spans", "items")
 
-    texts = set_aside(docs, "text", "sha2(text, 256) AS digest")
-    found = texts.withColumn("scans", F.array(scan(0)))
-    for part in range(1, parts):
-        hits = texts.select("digest", scan(part).alias("more")).where("size(more.spans) > 0")
-        found = lookup_join(found, materialize_narrow(hits.distinct()), ["digest"])
-        found = found.withColumn("scans", F.expr("array_compact(scans || array(more))")).drop("more")
-
-    covered = merged("flatten(scans.word_spans)")
-    results = {
-        "n_words": "scans[0].n_words",
-        "n_hit": array_sum(f"transform({covered}, span -> span.stop - span.start)"),
-        "spans": merged("flatten(scans.spans)"),
-        "items": "sort_array(array_distinct(flatten(scans.items)))",
-    }
-    return with_results(found.select("aside", *named(**results)), *results)
-
-
-def _benchmark_windows(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
-    """Each different window as a ``phrase`` with single spaces, and the ``items`` that have it."""
-    starts = f"sequence(1, greatest(size(words) - {window} + 1, 1))"
-    phrases = f"transform({starts}, start -> array_join(slice(words, start, {window}), ' '))"
-    return (
-        benchmark.selectExpr("item_id", f"explode(array({', '.join(map(quoted, fields))})) AS text")
-        .selectExpr("item_id", f"{matches_of(lower_ascii('text'), _WORD)} AS words")
-        .where("size(words) > 0")
-        .selectExpr("item_id", f"explode({phrases}) AS phrase")
-        .groupBy("phrase")
-        .agg(*named(items="sort_array(collect_set(string(item_id)))"))
-    )
 
+def _scan(texts: pa.Array, automaton: WordAutomaton) -> pa.Array:
+    runs = WordRuns(texts)
+    owners = runs.words.owners()
+    stops, lengths = automaton.occurrences(runs)
 
-def _scan_for(windows: DataFrame) -> Column:
-    """The scan of ``text`` for windows that are known to fit one automaton."""
-    phrases, items = (column.to_pylist() for column in windows.toArrow().columns)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, phrase in enumerate(phrases):
-        # The automaton reads UTF-8 bytes as characters. The spaces tie a match to whole words.
-        automaton.add_word(f" {phrase} ".encode().decode("latin-1"), number)
-    automaton.make_automaton()
-    lengths = np.array([phrase.count(" ") + 1 for phrase in phrases], np.int64)
-    shared = windows.sparkSession.sparkContext.broadcast(_Windows(automaton, lengths, items))
-    return text_function(lambda texts: _scan(texts, shared.value), _SCAN)("text")
-
-
-def _scan(texts: pa.Array, windows: _Windows) -> pa.Array:
-    words = split_words(texts, NOT_ALPHANUMERIC)
-    owners = words.owners()
-    first, last, numbers = _occurrences(words, windows)
-    in_one_text = owners[first] == owners[last]
-    first, last, numbers = first[in_one_text], last[in_one_text], numbers[in_one_text]
-
+    keys, windows = distinct_hashes(runs.keys(stops, lengths))
+    items_of = automaton.items(keys)
     items: list[set[str]] = [set() for _ in range(len(texts))]
-    for owner, number in set(zip(owners[last].tolist(), numbers.tolist(), strict=True)):
-        items[owner].update(windows.items[number])
+    for owner, window in set(zip(owners[stops - 1].tolist(), windows.tolist(), strict=True)):
+        items[owner].update(items_of[window])
 
-    # Occurrences come by their last word. With the first words sorted too, a passage ends
-    # wherever the next first word lies beyond the current last one.
-    first.sort()
+    # With the first and the last words each in order, a passage ends wherever the next first
+    # word lies beyond the current last one.
+    first, last = np.sort(stops - lengths), np.sort(stops - 1)
     opens = first > np.append(-1, last[:-1])
     first, last = first[opens], last[np.roll(opens, -1)]
-    owner = owners[first]
-    continuations = np.flatnonzero((words.data & 0xC0) == 0x80)
-
-    def code_points(offsets: np.ndarray) -> np.ndarray:
-        return offsets - np.searchsorted(continuations, offsets)
-
-    def spans(starts: np.ndarray, stops: np.ndarray, origins: np.ndarray) -> pa.Array:
-        edges = [pa.array(edge - origins[owner], pa.int32()) for edge in (starts, stops)]
-        kinds = pa.repeat("benchmark", len(owner))
-        entries = pa.StructArray.from_arrays([*edges, kinds], ["start", "stop", "kind"])
-        return pa.ListArray.from_arrays(np.searchsorted(owner, range(len(texts) + 1)), entries)
-
     columns = {
-        "n_words": np.diff(words.first),
-        "word_spans": spans(first, last + 1, words.first),
-        "spans": spans(*map(code_points, (words.starts[first], words.stops[last], words.offsets))),
+        "n_words": np.diff(runs.words.first),
+        "n_hit": np.bincount(owners[first], last - first + 1, len(texts)).astype(np.int64),
+        "spans": _original_spans(runs.words, owners[first], first, last),
         "items": pa.array(map(sorted, items), pa.list_(pa.string())),
     }
     return pa.record_batch(columns).to_struct_array()
 
 
-def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word, the last word and the window's number of every match in the block."""
-    kept = words.data != ord(" ")
-    kept[words.stops] = True
-    normalised = " " + words.data[kept].tobytes().decode("latin-1")
-    matches = windows.automaton.iter(normalised) if windows.items else ()
-    ends, numbers = np.fromiter(matches, np.dtype((np.int64, 2))).T
-    last = np.searchsorted(np.cumsum(words.stops - words.starts + 1), ends)
-    return last - windows.lengths[numbers] + 1, last, numbers
+def _original_spans(words: Words, owners: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """For each text, its passages from a first to a last word, in code points."""
+    continuations = np.flatnonzero((words.data & 0xC0) == 0x80)
+    starts, stops, origins = (
+        offsets - np.searchsorted(continuations, offsets)
+        for offsets in (words.starts[first], words.stops[last], words.offsets[owners])
+    )
+    edges = [pa.array(edge - origins, pa.int32()) for edge in (starts, stops)]
+    kinds = pa.repeat("benchmark", len(owners))
+    entries = pa.StructArray.from_arrays([*edges, kinds], ["start", "stop", "kind"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners, range(len(words.offsets))), entries)

@@ -2,7 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 
+import pytest
+
+from duewatch.llm import word_automaton
 from duewatch.llm.decontamination import find_contamination
 from duewatch.llm.jobs import benchmark_overlap
 from tests.building import frame
@@ -17,6 +21,7 @@ from tests.llm.corpus import (
     sha256,
     write_corpus,
 )
+from tests.plans import executed_nodes
 
 RNG = random.Random(1)
 ITEMS = [(number, prose(RNG, RNG.choice([1, 3, 9, 10, 11, 25]), 300)) for number in range(1, 25)]
@@ -59,14 +64,55 @@ def test_the_scan_matches_brute_force(spark, tmp_path):
     assert [row[1:6] for row in by_id(benchmark_overlap(spark, tables))] == expected
 
 
-def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark):
+def by_dictionary(items: list[tuple], texts: list[str], window: int) -> list[tuple]:
+    """The overlap of texts that are already normalised, from every run of their words."""
+    found = [(set(), set()) for _ in texts]
+    runs = defaultdict(list)
+    for (hit, ids), words in zip(found, map(str.split, texts), strict=True):
+        for length in range(1, window + 1):
+            for start in range(len(words) - length + 1):
+                runs[tuple(words[start : start + length])].append((hit, ids, range(start, start + length)))
+    for item_id, words in ((item_id, tuple(item.split())) for item_id, item in items):
+        for start in range(max(len(words) - window + 1, 1)):
+            for hit, ids, places in runs.get(words[start : start + window], ()):
+                hit.update(places)
+                ids.add(str(item_id))
+    return [(len(text.split()), len(hit), sorted(ids)) for text, (hit, ids) in zip(texts, found, strict=True)]
+
+
+def test_an_automaton_in_many_files_gives_the_same(spark, monkeypatch):
     docs = documents(spark, TEXTS).union(documents(spark, TEXTS))
     benchmark = frame(spark, COLUMNS["benchmark"], ITEMS)
-    in_parts = by_id(find_contamination(docs, benchmark, automaton_bytes=1500))
-    assert in_parts == by_id(find_contamination(docs, benchmark))
+    in_one = by_id(find_contamination(docs, benchmark))
+    monkeypatch.setattr(word_automaton, "_STATES_PER_SHARD", 400)
+    in_parts = by_id(find_contamination(docs, benchmark))
+    assert in_parts == in_one
     assert [(row.n_words, row.n_hit, row.items) for row in in_parts[::2]] == list(map(overlap, TEXTS))
 
 
+@pytest.mark.parametrize("window", [1, 6])
+def test_failure_links_find_windows_that_overlap_and_nest(spark, window):
+    rng = random.Random(window)
+    items = [(number, " ".join(rng.choices("abc", k=rng.randint(3, 9)))) for number in range(25)]
+    texts = [" ".join(rng.choices("aaabbbcccd", k=rng.randrange(120))) for _ in range(200)]
+    benchmark = frame(spark, COLUMNS["benchmark"], items)
+    rows = by_id(find_contamination(documents(spark, texts), benchmark, window=window))
+    assert [(row.n_words, row.n_hit, row.items) for row in rows] == by_dictionary(items, texts, window)
+
+
+def test_fifty_thousand_items_take_one_scan(spark, tmp_path):
+    rng = random.Random(2)
+    vocabulary = prose(rng, 20_000).split()
+    items = [(number, " ".join(rng.choices(vocabulary, k=60))) for number in range(50_000)]
+    quotes = (rng.choice(items)[1].split()[rng.randrange(55) :][: rng.randrange(25)] for _ in range(300))
+    texts = [" ".join([prose(rng, 20), *quote, prose(rng, 5)]) for quote in quotes]
+    found = benchmark_overlap(spark, write_corpus(tmp_path, documents=numbered(texts), benchmark=items))
+    expected = [(n, hit, len(ids), sha256(",".join(ids))) for n, hit, ids in by_dictionary(items, texts, 10)]
+    assert [row[1:5] for row in by_id(found)] == expected and sum(row[1] > 0 for row in expected) > 100
+    steps = [node.nodeName().split()[0] for node in executed_nodes(found)]
+    assert (steps.count("Scan"), steps.count("ArrowEvalPython"), steps.count("Exchange")) == (1, 1, 0)
+
+
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     items = [("q1", "What is the tallest tree?", "A redwood"), (None, "Año nuevo", None)]
     benchmark = frame(spark, "item_id STRING, question STRING, answer STRING", items)
