@@ -4,6 +4,10 @@ Following Sánchez and Batet (C-sanitized, 2016), a term discloses the share ``P
 IC(entity)`` of an entity's information, where both come from document counts over the corpus.
 A surname that occurs only in documents with one e-mail address discloses all of it, so hiding
 the address alone would be of no use. Only built-in functions are used.
+
+Counts mislead in two ways, and the estimate allows for both. An address in every footer has no
+information, so no share of it may be taken for much. And any rare word is tied to whatever its
+few documents hold, so a share is discounted by the chance that it is a coincidence.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from duewatch.llm.spans import (
     replaced,
 )
 from duewatch.operators.joins import broadcast_if_few, keyed_join, lookup_join
+from duewatch.session import releasing_shuffles
 from duewatch.sources.files import materialize, materialize_narrow
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -55,7 +60,8 @@ IDENTIFIERS = (
 )
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-_WORDS = f"array_distinct({matches_of('lower(text)', _TERM)})"
+# A term's PMI is measured against so many bits at least: those of an entity in half the documents.
+_MIN_INFORMATION = 1
 
 
 def revealing_terms(
@@ -65,27 +71,39 @@ def revealing_terms(
 
     Returns ``term``, a hash of the word in lower case, with its greatest ``disclosure``. A term
     co-occurs with an identifier in every document that has both, however far apart, and the
-    threshold alone decides. Every row counts as a document, null texts included.
+    threshold alone decides. Every row counts as a document, null texts and repeats included.
+    Near copies pass for independent evidence, so they are best removed first.
     """
     texts = docs.selectExpr("coalesce(text, '') AS text")
-    # One document more than there are leaves some information in an entity that all of them hold.
-    information = f"log2({texts.count() + 1} / with_entity)"
-
-    def disclosure(together: str) -> str:
-        return f"({information} + log2({together} / with_term)) / {information}"
-
-    holders = materialize(_holders(texts, identifiers))
-    terms = _with_terms(texts).groupBy("term").agg(*named(with_term="count(*)"))
-    held = keyed_join(holders.selectExpr("holder", "explode(terms) AS term"), terms, ["term"], "inner")
+    documents, different = texts.selectExpr("count(*)", "count(DISTINCT xxhash64(text))").first()
+    least = literal(min_disclosure)
+
+    def share(together: str) -> str:
+        information = f"log2({documents} / with_entity)"
+        return f"({information} + log2({together} / with_term)) / greatest({information}, {_MIN_INFORMATION})"
+
+    with releasing_shuffles(docs.sparkSession):
+        holders = materialize(_holders(texts, identifiers))
+        terms = materialize(_with_terms(texts).groupBy("term").agg(*named(with_term="count(*)")))
+        [postings] = terms.selectExpr("greatest(sum(with_term), 1)").first()
+        mentions = materialize_narrow(_mentions(holders, max(different, 1), postings))
+        held = holders.selectExpr("holder", "explode(terms) AS term", "false AS is_part").union(
+            holders.selectExpr("holder", "explode(parts)", "true")
+        )
+        pairs = materialize_narrow(
+            keyed_join(keyed_join(held, terms, ["term"], "inner"), mentions, ["holder"], "inner")
+            # A pair shares at most the entity's documents, which rules out common terms uncounted.
+            .where(f"{share('least(with_entity, with_term)')} >= {least}")
+            .groupBy("entity", "with_entity", "peers", "reach", "term", "with_term")
+            .agg(*named(together="sum(copies)", texts="count(*)", is_part="bool_and(is_part)"))
+            .select("*", *named(share=share("together")))
+            .where(f"share >= {least}")
+        )
     return (
-        keyed_join(held, materialize_narrow(_mentions(holders)), ["holder"], "inner")
-        # A pair shares at most the entity's documents, which rules out common terms uncounted.
-        .where(f"{disclosure('with_entity')} >= {literal(min_disclosure)}")
-        .groupBy("entity", "with_entity", "term", "with_term")
-        .agg(*named(together="sum(copies)"))
+        _with_coincidence(pairs, terms)
         .groupBy("term")
-        .agg(*named(disclosure=f"max({disclosure('together')})"))
-        .where(f"disclosure >= {literal(min_disclosure)}")
+        .agg(*named(disclosure="max(share * (1 - coincidence))"))
+        .where(f"disclosure >= {least}")
     )
 
 
@@ -104,14 +122,18 @@ def sanitise(
     """
     action = f"if(disclosure >= {literal(remove_from)}, '{REMOVED}', '{GENERALISED}')"
     actions = materialize_narrow(terms.selectExpr("term", f"{action} AS action"))
-    texts = set_aside(docs, "text AS original", "coalesce(text, '') AS text").selectExpr(
-        "*", "xxhash64(text) AS fingerprint"
-    )
+    fingerprint = "xxhash64(text) AS fingerprint"
     present = (
-        _with_terms(texts)
+        _with_terms(docs.selectExpr("text", fingerprint))
         .join(broadcast_if_few(actions), "term")
+        .select("fingerprint", "term", "action")
+        .distinct()
+    )
+    # While revealing terms are few, no text is shuffled. Otherwise each is, once.
+    by_text = (
+        broadcast_if_few(materialize_narrow(present))
         .groupBy("fingerprint")
-        .agg(*named(actions="map_from_entries(sort_array(collect_set(struct(term, action))))"))
+        .agg(*named(actions="map_from_entries(collect_list(struct(term, action)))"))
     )
     term_spans = let(
         matching_spans("blanked", _TERM, "actions[xxhash64(lower(found))]"),
@@ -124,7 +146,8 @@ def sanitise(
         f" WHEN found RLIKE {literal(r'^\p{N}')} THEN '[NUMBER]' ELSE '[WORD]' END"
     )
     found = (
-        lookup_join(texts, materialize_narrow(present), ["fingerprint"])
+        lookup_join(set_aside(docs, fingerprint), by_text, ["fingerprint"])
+        .selectExpr("*", "aside.text AS original", "coalesce(aside.text, '') AS text")
         .selectExpr(
             "*",
             f"{pattern_spans('text', identifiers)} AS direct",
@@ -137,41 +160,85 @@ def sanitise(
 
 
 def _holders(texts: DataFrame, identifiers: Sequence[Pattern]) -> DataFrame:
-    """The ``entities`` and all ``terms`` of each text with an identifier, once for its ``copies``.
+    """Each text with an identifier, once for its ``copies``: its ``entities``, the terms that are
+    ``parts`` of them, and its other ``terms``.
 
-    Both are hashes, like the row's key ``holder``, so no personal data is copied to shared storage.
+    All are hashes, like the row's key ``holder``, so no personal data is copied to shared storage.
     """
-    entity = "xxhash64(span.kind, translate(lower(pieces[2 * i + 1]), ' ()-', ''))"
-    entities = let(
-        f"array_distinct(transform(spans, (span, i) -> {entity}))", pieces=cut_at("text", "spans")
+    entity = "xxhash64(span.kind, translate(lower(written[i]), ' ()-', ''))"
+    hashes = let(
+        f"struct(array_distinct(transform(spans, (span, i) -> {entity})) AS entities,"
+        " array_intersect(words, inside) AS parts, array_except(words, inside) AS terms)",
+        written=f"filter({cut_at('text', 'spans')}, (piece, i) -> i % 2 = 1)",
+        words=_term_hashes("text"),
+        inside=_term_hashes("array_join(written, ' ')"),
     )
-    hashes = f"struct({entities} AS entities, transform({_WORDS}, word -> xxhash64(word)) AS terms)"
     return (
         texts.selectExpr("text", f"{pattern_spans('text', identifiers)} AS spans")
         .selectExpr("text", f"{merged('spans')} AS spans")
         .selectExpr("xxhash64(text) AS holder", f"inline(if(size(spans) = 0, NULL, array({hashes})))")
-        .groupBy("holder", "entities", "terms")
+        .groupBy("holder", "entities", "parts", "terms")
         .agg(*named(copies="count(*)"))
     )
 
 
-def _mentions(holders: DataFrame) -> DataFrame:
+def _mentions(holders: DataFrame, texts: int, postings: int) -> DataFrame:
     """Each ``holder`` once for every ``entity`` in it, with the documents ``with_entity``.
 
+    ``peers`` counts the entities that are as frequent. ``reach`` is the chance that a word falls
+    into the entity's documents: their share of the corpus's postings or of its different texts.
+
     Entities that are in the same documents are disclosed alike, so one stands for them all. A
     list of addresses then costs its length, and not its addresses times its words.
     """
-    mentions = holders.selectExpr("holder", "copies", "explode(entities) AS entity")
+    mentions = holders.selectExpr(
+        "holder", "copies", "size(parts) + size(terms) AS length", "explode(entities) AS entity"
+    )
+    reach = f"greatest(sum(copies * length) / {postings}, count(*) / {texts})"
     entities = (
         mentions.groupBy("entity")
-        .agg(*named(with_entity="sum(copies)", holders="bit_xor(holder)"))
-        .groupBy("with_entity", "holders")
+        .agg(*named(with_entity="sum(copies)", holders="bit_xor(holder)", reach=reach))
+        .groupBy("with_entity", "holders", "reach")
         .agg(*named(entity="min(entity)"))
         .drop("holders")
     )
-    return keyed_join(mentions, entities, ["entity"], "inner")
+    peers = entities.groupBy("with_entity").agg(*named(peers="count(*)"))
+    described = lookup_join(entities, peers, ["with_entity"])
+    return keyed_join(mentions.drop("length"), described, ["entity"], "inner")
+
+
+def _with_coincidence(pairs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add ``coincidence``: of the pairs with the same counts, the share that chance explains.
+
+    ``luck`` is the Chernoff bound on an unrelated term meeting one of the entity's peers in so many
+    different texts. The terms of that frequency which are tied to nothing show how many were
+    lucky (Storey, 2002). A term that is a part of the identifier is not there by chance.
+    """
+    tied = pairs.select("term", "with_term").distinct().selectExpr("with_term", "-1")
+    every = terms.selectExpr("with_term", "1 AS change")
+    untied = every.union(tied).groupBy("with_term").agg(*named(untied="sum(change)"))
+    counts = ["with_entity", "with_term", "texts"]
+    alike = lookup_join(pairs.groupBy(*counts).agg(*named(alike="count(*)")), untied, ["with_term"])
+    coincidence = let(
+        "CASE WHEN is_part THEN 0D WHEN luck >= 1 THEN 1D"
+        " ELSE least(untied * luck / (1 - luck) / alike, 1D) END",
+        met="together / with_term",
+        due="least(reach, met)",
+        missed="if(met = 1, 0D, (1 / met - 1) * ln((1 - due) / (1 - met)))",
+        luck="peers * exp(texts * (ln(due / met) + missed))",
+    )
+    return lookup_join(pairs, alike, counts).select("*", *named(coincidence=coincidence))
+
+
+def _words(text: str) -> str:
+    return f"array_distinct({matches_of(f'lower({text})', _TERM)})"
+
+
+def _term_hashes(text: str) -> str:
+    return f"transform({_words(text)}, word -> xxhash64(word))"
 
 
 def _with_terms(texts: DataFrame) -> DataFrame:
     """Each row once for every different ``term`` in its text."""
-    return texts.selectExpr("*", f"explode({_WORDS}) AS word").withColumn("term", F.xxhash64("word"))
+    words = texts.selectExpr("*", f"explode({_words('text')}) AS word")
+    return words.withColumn("term", F.xxhash64("word"))

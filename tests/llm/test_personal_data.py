@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -14,6 +15,7 @@ from duewatch.llm.personal_data import revealing_terms, sanitise
 from duewatch.operators import joins
 from tests.building import frame
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, span_summary, write_corpus
+from tests.plans import executed_nodes, metric
 
 
 def identifiers(text: str) -> dict[str, list[re.Match]]:
@@ -72,15 +74,15 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, monkeypatch, broadcas
     docs = documents(spark, texts).selectExpr("*", "1 AS term", "2 AS spans")
     terms = revealing_terms(docs).cache()
     # Three of the four documents with "quillby" have the address, which 3 of 99 documents hold.
-    partial = 1 + math.log2(3 / 4) / math.log2(100 / 3)
-    words = "zorva zv mail example of ask at in is one rare sentence with 10 1 2 3"
+    partial = 1 + math.log2(3 / 4) / math.log2(99 / 3)
+    words = "zorva zv mail example one rare sentence with 10 1 2 3"
     exclusive = dict.fromkeys(words.split(), 1.0)
     assert dict(terms.collect()) == pytest.approx(hashed(spark, {"quillby": partial, **exclusive}))
     rows = by_id(sanitise(docs, terms))
     assert [row.sanitised for row in rows] == [
-        "the   [NAME]: [EMAIL]",
-        " the   [EMAIL]  [WORD]",
-        "[EMAIL]  the [NAME] ",
+        "the  of [NAME]: [EMAIL]",
+        "ask the  at [EMAIL] in [WORD]",
+        "[EMAIL] is the [NAME] ",
         "the road to [NAME]",
         *["the     [IP]"] * 5,
         *texts[9:],
@@ -92,7 +94,7 @@ def test_a_name_seen_only_beside_its_address_is_removed_and_a_shared_one_general
     texts = ["ask Zorva zorva@mail.example in Quillby", "the road to Quillby", *["ask in"] * 2000]
     docs = documents(spark, texts)
     rows = by_id(sanitise(docs, revealing_terms(docs)))
-    # One of the two documents with "quillby" has the address: 1 - 1 / log2(2003) is 0.909.
+    # One of the two documents with "quillby" has the address: 1 - 1 / log2(2002) is 0.909.
     expected = ["ask  [EMAIL] in [NAME]", "the road to [NAME]", *texts[2:]]
     assert [row.sanitised for row in rows] == expected
     # The name inside the address is no span of its own, or it would decide what replaces both.
@@ -114,27 +116,92 @@ def test_a_stray_mention_does_not_save_the_name_in_a_repeated_signature(spark, t
     assert [row.spans for row in rows] == expected
 
 
+@pytest.mark.parametrize("percent", [100, 99, 50, 33])
+def test_an_address_in_many_footers_leaves_ordinary_words_alone(spark, percent):
+    rng = random.Random(percent)
+    bodies = [prose(rng, 60, 100_000) for _ in range(400)]
+    texts = [body + " info@site.example" * (n % 100 < percent) for n, body in enumerate(bodies)]
+    docs = documents(spark, texts)
+    sanitised = [row.sanitised for row in by_id(sanitise(docs, revealing_terms(docs)))]
+    assert sanitised == [text.replace("info@site.example", "[EMAIL]") for text in texts]
+
+
+def test_planted_names_are_told_from_the_rare_words_around_them(spark):
+    rng = random.Random(3)
+    texts, names = [prose(rng, rng.randrange(20, 200), 1_000_000) for _ in range(1500)], []
+    for person in range(90):
+        # Those who are mentioned only once have their name in their address.
+        name, mentions = f"zorva{person}", 1 + person % 3
+        address = f"{name if mentions == 1 else f'p{person}'}@mail.example"
+        for place in rng.sample(range(len(texts)), mentions):
+            texts[place] = f"{name} {texts[place]} {address}"
+        names += [name] * mentions
+    docs = documents(spark, texts)
+    rows = sanitise(docs, revealing_terms(docs)).collect()
+    hidden = Counter(row.text[a:b] for row in rows for a, b, kind in row.spans if kind != "email")
+    assert hidden >= Counter(names) and len(names) > 0.9 * hidden.total()
+
+
+@pytest.mark.parametrize(("broadcast_terms", "copies"), [(1_000_000, 0), (0, 1)])
+def test_a_text_is_shuffled_once_at_most(spark, tmp_path, monkeypatch, configure, broadcast_terms, copies):
+    monkeypatch.setattr(joins, "_BROADCAST_ROWS", broadcast_terms)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = ["Zorva zorva@mail.example", *(prose(random.Random(n), 2000) for n in range(50))]
+    scanned = personal_data_scan(spark, write_corpus(tmp_path, documents=numbered(texts)))
+    assert by_id(scanned)[0].spans == "removed:0:5,email:6:24"
+    exchanges = (node for node in executed_nodes(scanned) if node.nodeName() == "Exchange")
+    shuffled = sum(metric(node, "dataSize") for node in exchanges)
+    assert shuffled / sum(map(len, texts)) == pytest.approx(copies, abs=0.05)
+
+
+def plain_disclosures(texts: list[str], least: float) -> dict[str, float]:
+    """Every entity against every term, from the sets of the documents that have them."""
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    with_term, with_entity, inside = defaultdict(set), defaultdict(set), defaultdict(set)
+    for number, text in enumerate(texts):
+        for term in terms[number]:
+            with_term[term].add(number)
+        for match in identifiers(text)["email"]:
+            with_entity[match[0]].add(number)
+            inside[number].update(re.findall(r"\w+", match[0]))
+
+    def different(docs: set[int]) -> int:
+        return len({texts[number] for number in docs})
+
+    entities, pairs = set(map(frozenset, with_entity.values())), {}
+    for entity, (term, docs) in product(entities, with_term.items()):
+        ratio = len(entity & docs) * len(texts) / len(entity) / len(docs)
+        if ratio and (share := math.log2(ratio) / max(math.log2(len(texts) / len(entity)), 1)) >= least:
+            pairs[entity, term] = share, (len(entity), len(docs), different(entity & docs))
+    alike, peers = Counter(counts for _, counts in pairs.values()), Counter(map(len, entities))
+    untied = Counter(len(with_term[term]) for term in with_term.keys() - {term for _, term in pairs})
+
+    found = {}
+    for (entity, term), (share, counts) in pairs.items():
+        both = entity & with_term[term]
+        met = len(both) / len(with_term[term])
+        postings = sum(len(terms[number]) for number in entity) / sum(map(len, terms))
+        due = min(max(postings, different(entity) / len(set(texts))), met)
+        divergence = sum(p * math.log(p / q) for p, q in ((met, due), (1 - met, 1 - due)) if p)
+        luck = peers[len(entity)] * math.exp(-different(both) / met * divergence)
+        if not all(term in inside[number] for number in both):
+            share *= 1 - untied[counts[1]] * luck / (1 - luck) / alike[counts] if luck < 1 else 0
+        if share >= found.get(term, least):
+            found[term] = share
+    return found
+
+
 @pytest.mark.parametrize("least", [0.6, 0.9])
 def test_disclosures_match_a_count_of_all_pairs(spark, least):
     rng = random.Random(2)
-    addresses = [f"p{number}@mail.example" for number in range(40)]
+    people = [f"name{number} p{number}@mail.example" for number in range(40)]
     texts = [
-        " ".join([prose(rng, 20), *rng.sample(addresses, rng.choice([0, 0, 0, 1, 3])), prose(rng, 20)])
+        " ".join([prose(rng, 20), *rng.sample(people, rng.choice([0, 0, 0, 1, 3])), prose(rng, 20)])
         for _ in range(200)
     ]
-    mailing_list = " ".join(f"name{number} list{number}@mail.example" for number in range(50))
-    texts += [*texts[:30], mailing_list, mailing_list, "name1 list0@mail.example", None]
-    with_term, with_entity, together = Counter(), Counter(), Counter()
-    for text in filter(None, texts):
-        terms = set(re.findall(r"\w+", text))
-        entities = {match[0] for match in identifiers(text)["email"]}
-        with_term.update(terms)
-        with_entity.update(entities)
-        together.update((entity, term) for entity in entities for term in terms)
-    expected = {}
-    for (entity, term), count in together.items():
-        share = 1 + math.log(count / with_term[term], (len(texts) + 1) / with_entity[entity])
-        if share >= expected.get(term, least):
-            expected[term] = share
+    mailing_list = " ".join(f"name{number} list{number}@mail.example" for number in range(20, 70))
+    texts += [*texts[:30], mailing_list, mailing_list, "name1 list20@mail.example", None]
+    expected = plain_disclosures([text or "" for text in texts], least)
     found = revealing_terms(documents(spark, texts), min_disclosure=least)
     assert dict(found.collect()) == pytest.approx(hashed(spark, expected))
+    assert sum(least < disclosure < 0.999 for disclosure in expected.values()) > 3
