@@ -13,6 +13,7 @@ Three filters keep the matrix sparse, and none of them can lose a link:
 No pairs of documents are emitted: two groups that meet give at most one row for each member.
 A huge family of near copies is first connected through a few leading groups, after which its
 groups need not meet each other, so that its cost grows with its size and not with the square.
+Its links are counted at once where the tokens common to the family prove them all.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def jaccard_join(
 
     Returns a row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that
     links lead to. ``count_links`` adds ``n_links``, the number of documents it is linked to
-    directly; for that, all groups of a family have to meet.
+    directly; for that, sets at the very edge of a family have to meet all of its groups.
 
     Words lie between ASCII white space, with A to Z in lower case, and shingles are compared by
     64-bit hashes. A text with too few words is one shingle. A null text, or one without words,
@@ -212,20 +213,60 @@ def _shared_tokens(shingled: DataFrame, least: Fraction) -> DataFrame:
 def _find_links(members: DataFrame, least: Fraction, all_of_them: bool) -> DataFrame:
     """The rows of ``_open_groups`` for all links, or for enough to give the same components."""
     crowded = materialize(_crowded_anchors(members))
-    if all_of_them or crowded.isEmpty():
-        matrix = materialize(_token_group_matrix(members, crowded, least))
-        return materialize_narrow(_open_groups(matrix, _all_meetings(matrix), least))
+    if crowded.isEmpty():
+        return _links_between_parties(members, crowded, least)
 
     crowds = members.join(crowded, "anchor", "left_semi")
     matrix = materialize(_token_group_matrix(crowds, crowded, least))
-    first_links = materialize_narrow(_open_groups(matrix, _meetings_with_leaders(matrix), least))
-    families = _components(first_links).where(f"members >= {_FAMILY_MEMBERS}")
+    settled = materialize_narrow(_open_groups(matrix, _meetings_with_leaders(matrix), least))
+    families = _components(settled).where(f"members >= {_FAMILY_MEMBERS}")
+    if all_of_them:
+        families = materialize_narrow(_cliques(materialize(crowds.join(families, "doc_id")), least))
+        settled = families.selectExpr("doc_id AS node", "component_id AS other", "links")
     regrouped = materialize(
-        members.join(families, "doc_id", "left").withColumns(
+        members.join(families.select("doc_id", "component_id"), "doc_id", "left").withColumns(
             {"family": F.col("component_id"), "anchor": F.coalesce("component_id", "anchor")}
         )
     )
-    return first_links.union(_find_links(regrouped, least, all_of_them=True))
+    return settled.union(_links_between_parties(regrouped, materialize(_crowded_anchors(regrouped)), least))
+
+
+def _links_between_parties(members: DataFrame, crowded: DataFrame, least: Fraction) -> DataFrame:
+    """All links but those inside a ``family``, which are known already."""
+    matrix = materialize(_token_group_matrix(members, crowded, least))
+    return materialize_narrow(_open_groups(matrix, _all_meetings(matrix), least))
+
+
+def _cliques(relatives: DataFrame, least: Fraction) -> DataFrame:
+    """The sets of each family that must all be linked, with the ``links`` that each has among them.
+
+    A family's core is the tokens that most of its sets have. Two sets that hold ``a`` and ``b``
+    of them overlap in ``a + b - core`` at least. That bound is a sum of one part for each set, and
+    so is the overlap that a link needs. Sets whose own part suffices are thus linked to each other.
+    """
+    postings = relatives.selectExpr(
+        "component_id", "members", "doc_id", "size", "copies", "explode(tokens) AS token"
+    )
+    core = materialize_narrow(
+        postings.groupBy("component_id", "members", "token")
+        .count()
+        .where("2 * count > members")
+        .select("component_id", "token")
+    )
+    holdings = (
+        keyed_join(postings, core, core.columns, "left_semi")
+        .groupBy("component_id", "doc_id", "size", "copies")
+        .agg(*named(held="count(*)"))
+    )
+    sizes = core.groupBy("component_id").agg(*named(core="count(*)"))
+    suffices = f"(2 * held - core) * {least.numerator + least.denominator} >= size * {2 * least.numerator}"
+    inner = materialize_narrow(lookup_join(holdings, sizes, ["component_id"]).where(suffices))
+    totals = inner.groupBy("component_id").agg(*named(first="min(doc_id)", documents="sum(copies)"))
+    return (
+        lookup_join(inner, totals, ["component_id"])
+        .selectExpr("doc_id", "first AS component_id", "documents - copies AS links")
+        .where("links > 0")
+    )
 
 
 def _crowded_anchors(members: DataFrame) -> DataFrame:
@@ -258,6 +299,7 @@ def _token_group_matrix(members: DataFrame, crowded: DataFrame, least: Fraction)
         .withColumn("matrix", _matrix_function()("members.tokens"))
         .selectExpr(
             "party",
+            "family",
             "long_prefix",
             "short_prefix",
             "struct(members.doc_id, members.size, members.copies, matrix.*) AS content",
@@ -299,7 +341,7 @@ def _meetings_with_leaders(matrix: DataFrame) -> DataFrame:
 
 
 def _open_groups(matrix: DataFrame, parties: DataFrame, least: Fraction) -> DataFrame:
-    """Compare each group with itself, and with the groups of the parties that its own meets.
+    """Compare each group with those of the parties that its own meets and, outside families, with itself.
 
     A meeting gives, for each linked set ``node``, an ``other`` set to which the meeting's links
     connect it, and the number of documents that it ``links`` to there.
@@ -311,7 +353,7 @@ def _open_groups(matrix: DataFrame, parties: DataFrame, least: Fraction) -> Data
         .join(matrix.selectExpr("party AS guests", "content AS guest"), "guests")
         .join(matrix.selectExpr("party AS hosts", "content AS host"), "hosts")
         .select("guest", "host")
-        .union(matrix.where("size(content.doc_id) > 1").select("content", "content"))
+        .union(matrix.where("family IS NULL AND size(content.doc_id) > 1").select("content", "content"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,6 +82,28 @@ def test_the_groups_of_a_huge_family_do_not_all_meet(spark, monkeypatch):
     assert sum(meetings) <= 4000 / 20
 
 
+def test_counting_the_links_of_a_family_takes_meetings_in_proportion(spark, tmp_path, monkeypatch):
+    open_groups, meetings = join._open_groups, []
+
+    def counting(matrix, parties, least):
+        groups = Counter(row.party for row in matrix.select("party").collect())
+        pairs = {frozenset(pair) for pair in parties.where("one <> two").select("one", "two").collect()}
+        meetings[-1] += sum(groups[one] * groups[two] for one, two in pairs)
+        return open_groups(matrix, parties, least)
+
+    monkeypatch.setattr(join, "_GROUP_MEMBERS", 10)
+    monkeypatch.setattr(join, "_open_groups", counting)
+    rng = random.Random(1)
+    page = prose(rng, 150)
+    # Each copy lacks another word, so that no shingle is common to all. A few lie at the edge.
+    texts = [edited(rng, page, edits) for edits in [2, 2, 3, *[1] * 797]]
+    for members in (400, 800):
+        meetings.append(0)
+        tables = write_corpus(tmp_path / str(members), documents=numbered(texts[:members]))
+        assert rows_of(near_duplicates(spark, tables)) == all_pairs(texts[:members], 3, 90)
+    assert meetings[1] <= 2.5 * meetings[0] and meetings[1] < 80 * 79 / 2 / 5
+
+
 def test_the_meetings_on_a_common_token_come_from_many_tasks(spark, configure):
     configure(
         {
