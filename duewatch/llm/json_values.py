@@ -1,34 +1,48 @@
-"""Strict reading, canonical writing and schema checks of the JSON in tool calls."""
+"""Lossless reading, canonical writing and schema checks of the JSON in tool calls.
+
+Numbers keep all their digits, and values may be nested to any depth. The standard library does the
+work, but for the rare value that is too deep for its recursion or has a decimal.
+"""
 
 from __future__ import annotations
 
+import decimal
 import json
 import operator
 import re
-from collections.abc import Container, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from decimal import Decimal
+from functools import partial
 from typing import Any
 
 Schema = Mapping[str, Any] | bool
 
-_MAX_DEPTH = 100
+_EXACT = decimal.Context(decimal.MAX_PREC, Emin=decimal.MIN_EMIN, Emax=decimal.MAX_EMAX)
+# A whole number that ends in more zeros than this is written with an exponent.
+_PLAIN_ZEROS = 100
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = re.compile(rf'[\[\]{{}}]|(?:{_STRING}|[^\[\]{{}}"]++)++|"', re.DOTALL)
+# Text in which ``<`` occurs inside JSON strings only.
+WITHOUT_TAGS = rf'(?:[^"<]++|{_STRING})*+'
+
 _TYPES = {
     type(None): {"null"},
     bool: {"boolean"},
     int: {"integer", "number"},
-    float: {"number"},
+    Decimal: {"number"},
     str: {"string"},
     list: {"array"},
     dict: {"object"},
 }
-# Keywords that limit a value of one type: what they measure, and how it must compare.
+# Keywords that limit a value of one type, and the test of the value against the limit.
 _LIMITS = {
-    "minimum": ("number", operator.pos, operator.ge),
-    "maximum": ("number", operator.pos, operator.le),
-    "minLength": ("string", len, operator.ge),
-    "maxLength": ("string", len, operator.le),
-    "pattern": ("string", str, lambda text, regex: re.search(regex, text)),
-    "minItems": ("array", len, operator.ge),
-    "maxItems": ("array", len, operator.le),
+    "minimum": ("number", operator.ge),
+    "maximum": ("number", operator.le),
+    "minLength": ("string", lambda text, least: len(text) >= least),
+    "maxLength": ("string", lambda text, most: len(text) <= most),
+    "pattern": ("string", lambda text, regex: re.search(regex, text)),
+    "minItems": ("array", lambda items, least: len(items) >= least),
+    "maxItems": ("array", lambda items, most: len(items) <= most),
 }
 _KEYWORDS = {
     *_LIMITS,
@@ -37,76 +51,148 @@ _KEYWORDS = {
 }
 
 
+def _number(text: str) -> int | Decimal:
+    value = Decimal(text).normalize(_EXACT)
+    return int(value) if _is_whole(value) and value.adjusted() < _PLAIN_ZEROS else value
+
+
+def _is_whole(number: Decimal) -> bool:
+    return number.as_tuple().exponent >= 0
+
+
+def _object(pairs: list[tuple[str, Any]]) -> dict:
+    if len(value := dict(pairs)) < len(pairs):
+        raise ValueError("a key occurs twice")
+    return value
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+_read = partial(
+    json.loads, parse_float=_number, parse_int=_number, parse_constant=_refuse, object_pairs_hook=_object
+)
+_write = partial(json.dumps, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+
+
 def canonical(value: Any) -> str:
-    """The one text of a value: sorted keys, no spaces, and no escapes but the necessary ones."""
-    return json.dumps(
-        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
-    )
+    """The one text of a value: sorted keys, no spaces, and no escapes or zeros but the necessary ones."""
+    try:
+        return _write(value)
+    except (TypeError, RecursionError):
+        return "".join(_pieces(value))
 
 
 def read_object(text: str) -> dict | None:
-    """The JSON object in a text, with whole numbers as integers, so that ``2.0`` equals ``2``.
+    """The JSON object in a text. ``2.0`` is read as ``2``, and a fraction as a ``Decimal``.
 
-    Anything else gives None, as do infinite numbers, half surrogate pairs and absurd nesting.
+    Anything else gives None, as do NaN, half surrogate pairs, and a key that occurs twice.
     """
     try:
-        value = json.loads(text, parse_float=_number)
-        canonical(value).encode()
-        return value if isinstance(value, dict) and _depth(value) <= _MAX_DEPTH else None
-    except (ValueError, RecursionError):
+        try:
+            value = _read(text)
+        except RecursionError:
+            value = _read_inside_out(text)
+        if "\\u" in text:
+            canonical(value).encode()
+    except (ValueError, ArithmeticError):
         return None
+    return value if isinstance(value, dict) else None
 
 
-def children(value: Any) -> list[tuple[str, Any]]:
-    """The values directly inside an object or array, each after the step of the path to it."""
-    if isinstance(value, dict):
-        return [(f".{key}", item) for key, item in value.items()]
-    if isinstance(value, list):
-        return [(f"[{place}]", item) for place, item in enumerate(value)]
-    return []
+def descendants(value: Any) -> Iterator[Any]:
+    """The value and all values inside it."""
+    pending = [value]
+    while pending:
+        yield (value := pending.pop())
+        pending.extend(value[place] for place in _places(value))
 
 
-def check_schema(schema: Schema) -> None:
-    """Refuse a schema with keywords that ``violations`` would not enforce."""
+def check_schema(schema: Schema) -> Schema:
+    """The schema with exact numbers. One with keywords that ``violations`` would not enforce is refused."""
     if isinstance(schema, bool):
-        return
+        return schema
     if unknown := sorted(set(schema) - _KEYWORDS):
         raise ValueError(f"unsupported schema keywords: {', '.join(unknown)}")
     inner = [schema.get("items", True), schema.get("additionalProperties", True)]
     for part in (*inner, *schema.get("properties", {}).values()):
         check_schema(part)
+    return _read(json.dumps(schema, default=dict))
 
 
-def violations(value: Any, schema: Schema, path: str, unknown: Container[str] = ()) -> Iterator[str]:
+def violations(
+    value: Any, schema: Schema, path: str, is_placeholder: Callable[[Any], bool] = lambda _: False
+) -> Iterator[str]:
     """Each rule of a JSON Schema that the value breaks, as ``path:keyword``.
 
-    The values at the ``unknown`` paths are placeholders, which fit wherever a value may stand.
+    A placeholder fits wherever a value may stand. The check goes no deeper than the schema.
     """
     if schema is False:
         yield f"{path}:unexpected"
-    if isinstance(schema, bool) or path in unknown:
+    if isinstance(schema, bool) or is_placeholder(value):
         return
-    kinds, wanted = _TYPES[type(value)], schema.get("type")
+    kinds = _TYPES[int if isinstance(value, Decimal) and _is_whole(value) else type(value)]
+    wanted = schema.get("type")
     if wanted and kinds.isdisjoint([wanted] if isinstance(wanted, str) else wanted):
         yield f"{path}:type"
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield f"{path}:enum"
-    for keyword, (kind, measure, holds) in _LIMITS.items():
-        if keyword in schema and kind in kinds and not holds(measure(value), schema[keyword]):
+    for keyword, (kind, holds) in _LIMITS.items():
+        if keyword in schema and kind in kinds and not holds(value, schema[keyword]):
             yield f"{path}:{keyword}"
     if "object" in kinds:
-        missing = (key for key in schema.get("required", ()) if key not in value)
-        yield from (f"{path}.{key}:required" for key in missing)
-    declared = {f".{key}": part for key, part in schema.get("properties", {}).items()}
-    others = schema.get("items" if "array" in kinds else "additionalProperties", True)
-    for step, item in children(value):
-        yield from violations(item, declared.get(step, others), path + step, unknown)
-
-
-def _number(text: str) -> int | float:
-    value = float(text)
-    return int(value) if value.is_integer() and abs(value) <= 2**53 else value
-
-
-def _depth(value: Any) -> int:
-    return 1 + max((_depth(item) for _, item in children(value)), default=0)
+        yield from (f"{path}.{key}:required" for key in schema.get("required", ()) if key not in value)
+        declared, others = schema.get("properties", {}), schema.get("additionalProperties", True)
+        for key, item in value.items():
+            yield from violations(item, declared.get(key, others), f"{path}.{key}", is_placeholder)
+    if "array" in kinds:
+        for place, item in enumerate(value):
+            yield from violations(item, schema.get("items", True), f"{path}[{place}]", is_placeholder)
+
+
+def _places(value: Any) -> list[str] | range:
+    return list(value) if isinstance(value, dict) else range(len(value) if isinstance(value, list) else 0)
+
+
+def _read_inside_out(text: str) -> Any:
+    """Read each array or object when it closes, with ``[]`` standing in for those inside it."""
+
+    def read(pieces: list[str], inner: list) -> Any:
+        value = _read("".join(pieces))
+        stand_ins = [place for place in _places(value) if value[place] == []]
+        for place, nested in zip(stand_ins, inner, strict=True):
+            value[place] = nested
+        return value
+
+    unclosed: list[tuple[list[str], list]] = [(["["], [])]
+    for token in _TOKEN.findall(text):
+        if token in ("[", "{"):
+            unclosed[-1][0].append("[]")
+            unclosed.append(([], []))
+        unclosed[-1][0].append(token)
+        if token in ("]", "}") and len(unclosed) > 1:
+            closed = read(*unclosed.pop())
+            unclosed[-1][1].append(closed)
+    [(pieces, inner)] = unclosed
+    [value] = read([*pieces, "]"], inner)
+    return value
+
+
+def _pieces(value: Any) -> Iterator[str]:
+    """The canonical text, piece by piece. Punctuation waits on the stack as bytes."""
+    pending = [value]
+    while pending:
+        match value := pending.pop():
+            case bytes():
+                yield value.decode()
+            case Decimal():
+                yield format(value, "f" if 0 <= value.as_tuple().exponent <= _PLAIN_ZEROS else "g")
+            case dict():
+                parts = [part for key in sorted(value) for part in (b",", key, b":", value[key])]
+                pending += reversed([b"{", *parts[1:], b"}"])
+            case list():
+                parts = [part for item in value for part in (b",", item)]
+                pending += reversed([b"[", *parts[1:], b"]"])
+            case _:
+                yield _write(value)

@@ -5,16 +5,19 @@ An assistant's turn may hold calls, and a turn of the role ``tool`` results::
     <tool_call>{"id": "b", "name": "summarise", "arguments": {"text": {"$ref": "a"}}}</tool_call>
     <tool_result>{"id": "b", "content": "..."}</tool_result>
 
-``{"$ref": id}`` stands for the result of another call. Tags in other turns are plain text, so a
-user cannot forge a call. No conversation is ever gathered in one task: turns are parsed one by
-one, calls meet their results in a join, and the order comes from a range sort.
+``{"$ref": id}`` stands for the result of another call. An id is a string or a number, and 7 is the
+same as "7". Tags in other turns or inside JSON strings are plain text, so a user cannot forge a call.
+No conversation is ever gathered in one task: turns are parsed one by one, calls meet their results
+in a join, and the order comes from a range sort.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from decimal import Decimal
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -24,10 +27,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from duewatch.functions.expressions import named
 from duewatch.llm.json_values import (
+    WITHOUT_TAGS,
     Schema,
     canonical,
     check_schema,
-    children,
+    descendants,
     read_object,
     violations,
 )
@@ -38,6 +42,7 @@ from duewatch.sources.files import materialize, materialize_narrow
 TEXT, CALL, RESULT = "text", "call", "result"
 
 _TAGS = {"assistant": "tool_call", "tool": "tool_result"}
+_BLOCKS = {role: re.compile(f"<{tag}>({WITHOUT_TAGS})</{tag}>", re.DOTALL) for role, tag in _TAGS.items()}
 _CALL_KEY = ["conv_id", "call_id"]
 _EVENT = pa.struct(
     {
@@ -67,14 +72,14 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     sorted ``problems``. Positions number all messages, conversation by conversation. A turn's text
     comes first, each call comes after those it refers to, and each result directly after its call.
 
-    Nothing is dropped. Flaws are listed as ``malformed``, ``unknown_tool``, ``cycle``,
+    Nothing is dropped: a call keeps all its fields, a result has any further ones under ``details``,
+    and an unreadable block stays in the text. Flaws are listed as ``malformed``, ``unknown_tool``, ``cycle``,
     ``unresolved_reference``, ``repeated_id``, ``no_result``, ``no_call``, ``early_result``, or the
     path and keyword of a schema violation. Repeated rows count once, and other columns are ignored.
     Null texts and roles stay null, null turns come last, and rows without a ``conv_id`` form one
     conversation. Different rows of one turn are ordered by a hash of their content.
     """
-    for schema in tools.values():
-        check_schema(schema)
+    tools = {name: check_schema(schema) for name, schema in tools.items()}
     events = materialize(_parse_turns(turns, tools))
     exchanges = events.where("call_id IS NOT NULL")
     identifiers = materialize_narrow(
@@ -149,27 +154,28 @@ def _events(role: str | None, text: str | None, tools: Mapping[str, Schema]) ->
     """A turn's remaining text, if any, and then its calls in a valid order or its results."""
     blocks, problems = [], []
     if role in _TAGS and text:
-        opening, closing = f"<{_TAGS[role]}>", f"</{_TAGS[role]}>"
-        head, *tails = text.split(opening)
-        prose = [head]
-        for tail in tails:
-            inside, closed, after = tail.partition(closing)
-            block = read_object(inside) if closed else None
-            if block and isinstance(block.get("id"), str):
+        prose, passed = [], 0
+        for match in _BLOCKS[role].finditer(text):
+            block = read_object(match[1])
+            if block and _identifier(block.get("id")) is not None:
                 blocks.append(block)
-                prose.append(after)
-            else:
-                problems = ["malformed"]
-                prose.append(opening + tail)
-        text = "".join(prose).strip() if blocks else text
+                prose.append(text[passed : match.start()])
+                passed = match.end()
+        text = ("".join(prose) + text[passed:]).strip() if blocks else text
+        problems = ["malformed"] if f"<{_TAGS[role]}>" in text else []
     if text or not blocks:
         yield _Event(TEXT, canonical({"role": role, "content": text}), problems)
     if role == "assistant":
         yield from _ordered_calls(blocks, tools)
     else:
-        for block in blocks:
-            result = {"role": role, "tool_call_id": block["id"], "content": block.get("content")}
-            yield _Event(RESULT, canonical(result), call_id=block["id"])
+        yield from map(_result, blocks)
+
+
+def _result(block: dict) -> _Event:
+    message = {"role": "tool", "tool_call_id": block["id"], "content": block.get("content")}
+    if details := {key: value for key, value in block.items() if key not in ("id", "content")}:
+        message["details"] = details
+    return _Event(RESULT, canonical(message), call_id=_identifier(block["id"]))
 
 
 def _ordered_calls(blocks: list[dict], tools: Mapping[str, Schema]) -> Iterator[_Event]:
@@ -203,20 +209,21 @@ def _checked_call(block: dict, tools: Mapping[str, Schema]) -> _Event:
     name, arguments = block.get("name"), block.get("arguments", {})
     if isinstance(arguments, str) and (decoded := read_object(arguments)) is not None:
         arguments = decoded
-    references = dict(_references(arguments, "arguments"))
     if isinstance(name, str) and name in tools:
-        problems = list(violations(arguments, tools[name], "arguments", unknown=references))
+        problems = list(violations(arguments, tools[name], "arguments", _is_reference))
     else:
         problems = ["unknown_tool"]
-    call = {"id": block["id"], "name": name, "arguments": arguments}
-    message = canonical({"role": "assistant", "tool_call": call})
-    return _Event(CALL, message, problems, block["id"], sorted(set(references.values())))
+    message = canonical({"role": "assistant", "tool_call": {**block, "name": name, "arguments": arguments}})
+    needs = {_identifier(value["$ref"]) for value in descendants(arguments) if _is_reference(value)}
+    return _Event(CALL, message, problems, _identifier(block["id"]), sorted(needs))
 
 
-def _references(value: Any, path: str) -> Iterator[tuple[str, str]]:
-    """The path and the id of each reference in a call's arguments."""
-    if isinstance(value, dict) and list(value) == ["$ref"] and isinstance(value["$ref"], str):
-        yield path, value["$ref"]
-    else:
-        for step, child in children(value):
-            yield from _references(child, path + step)
+def _identifier(value: Any) -> str | None:
+    """The text by which an id is linked, or None for what cannot be an id."""
+    if type(value) in (int, Decimal):
+        return canonical(value)
+    return value if isinstance(value, str) else None
+
+
+def _is_reference(value: Any) -> bool:
+    return isinstance(value, dict) and len(value) == 1 and _identifier(value.get("$ref")) is not None

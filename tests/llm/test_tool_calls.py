@@ -105,6 +105,73 @@ def test_every_call_of_a_huge_conversation_follows_the_results_it_needs(spark):
     assert all(at["result", needed] < at["call", name] for name in needs for needed in needs[name])
 
 
+def test_every_field_survives_at_any_depth(spark):
+    deep = '[{"a":' * 50_000 + '[[],0.5,"]"]' + "}]" * 50_000
+    asked = {"id": 7, "name": "add", "arguments": {"terms": [1]}, "note": "</tool_call> <tool_call>{}"}
+    failed = {"id": "7", "is_error": True, "error": "disk full", "role": "system"}
+    turns = [
+        (1, 0, "assistant", call("b", {"$ref": 7}) + f"<tool_call>{json.dumps(asked)}</tool_call>"),
+        (1, 1, "tool", f"<tool_result>{json.dumps(failed)}</tool_result>"),
+        (1, 2, "tool", f'<tool_result>{{"id": "b", "content": {deep}}}</tool_result>'),
+    ]
+    rows = linked(spark, turns)
+    assert [(row.call_id, *row.problems) for row in rows] == [("7",), ("7",), ("b",), ("b",)]
+    assert json.loads(rows[0].message)["tool_call"] == asked
+    answer = json.loads(rows[1].message)
+    assert {"id": answer["tool_call_id"], **answer["details"]} == failed and answer["role"] == "tool"
+    assert rows[3].message == f'{{"content":{deep},"role":"tool","tool_call_id":"b"}}'
+
+
+def plainly_linked(turns: list[tuple[str, list]]) -> list[tuple]:
+    """One conversation's kinds, ids and problems. A call is its id and then the ids that it needs."""
+    events = []
+    for role, blocks in turns:
+        if role == "tool":
+            events += [("result", name, [], []) for name in blocks]
+            continue
+        names, left = [block[0] for block in blocks], list(range(len(blocks)))
+        while left:
+            ready = [n for n in left if not any(names.index(x) in left for x in blocks[n][1:] if x in names)]
+            for number in ready[:1] or list(left):
+                outside = [needed for needed in blocks[number][1:] if needed not in names]
+                events.append(("call", names[number], outside, [] if ready else ["cycle"]))
+                left.remove(number)
+    first = {event[:2]: place for place, event in reversed(list(enumerate(events)))}
+    placed = []
+    for place, (kind, name, needs, problems) in enumerate(events):
+        called = first.get(("call", name))
+        flaws = {
+            "repeated_id": first[kind, name] != place,
+            "no_result": ("result", name) not in first,
+            "no_call": called is None,
+            "early_result": place < (called or 0),
+        }
+        problems += [flaw for flaw, holds in flaws.items() if holds][:1]
+        if any(first.get(("call", needed), len(events)) > place for needed in needs):
+            problems.append("unresolved_reference")
+        slot = called if kind == "result" and called is not None else place
+        placed.append(((slot, kind, place), (kind, name, *sorted(problems))))
+    return [message for _, message in sorted(placed)]
+
+
+def test_random_conversations_match_a_plain_linker(spark):
+    rng = random.Random(2)
+    rows, expected = [], []
+    for conversation in range(150):
+        turns = []
+        for turn in range(rng.randint(1, 6)):
+            if rng.random() < 0.5:
+                blocks = [rng.choices("abcdefg", k=rng.randint(1, 3)) for _ in range(rng.randint(1, 4))]
+                role, text = "assistant", "".join(call(*block) for block in blocks)
+            else:
+                blocks = rng.choices("abcdefg", k=rng.randint(1, 4))
+                role, text = "tool", "".join(map(result, blocks))
+            turns.append((role, blocks))
+            rows.append((conversation, turn, role, text))
+        expected += plainly_linked(turns)
+    assert [(row.kind, row.call_id, *row.problems) for row in linked(spark, rows)] == expected
+
+
 def test_no_turns_give_no_messages(spark):
     assert linked(spark, []) == []
 
@@ -130,12 +197,37 @@ def test_a_schema_that_cannot_be_enforced_is_refused():
         check_schema({"properties": {"a": {"oneOf": []}}})
 
 
-@pytest.mark.parametrize(
-    "text", ["[]", '{"a":NaN}', '{"a":1e999}', r'{"a":"\ud800"}', '{"a":' + "[" * 200 + "]" * 200 + "}"]
-)
+@pytest.mark.parametrize("text", ["[]", '{"a":NaN}', r'{"a":"\ud800"}', '{"a":1,"a":2}', "{} {}", '{"a":"}'])
 def test_unusable_json_is_no_object(text):
     assert read_object(text) is None
 
 
+@pytest.mark.parametrize("inner", ["1,]", "]]", "[", '"', "1 2", "{]", '{"a":NaN}', '{[]:1}'])
+def test_a_flaw_is_found_however_deep_it_lies(inner):
+    assert read_object('{"a":' + "[" * 50_000 + inner + "]" * 50_000 + "}") is None
+
+
+@pytest.mark.parametrize(
+    ("written", "exact"),
+    [
+        ("9007199254740993.0", "9007199254740993"),
+        ("0.10000000000000000000000000000000000010", "0.1000000000000000000000000000000000001"),
+        ("-0.0", "0"),
+        ("15E-9", "1.5e-8"),
+        ("10e998", "1e+999"),
+        ("7" * 5000 + "00", "7" * 5000 + "00"),
+    ],
+    ids=range(6),
+)
+def test_numbers_keep_all_their_digits(written, exact):
+    assert canonical(read_object(f'{{"n": {written}}}')) == f'{{"n":{exact}}}'
+
+
+def test_limits_are_compared_exactly():
+    schema = check_schema({"items": {"minimum": 0.1, "enum": [0.1, 2.0]}})
+    values = read_object('{"v": [0.1, 2, 0.09999999999999999999999]}')["v"]
+    assert list(violations(values, schema, "v")) == ["v[2]:enum", "v[2]:minimum"]
+
+
 def test_spellings_of_one_value_have_one_text():
     assert canonical(read_object(r'{ "b": 1e2, "a": "\u00e9" }')) == '{"a":"é","b":100}'
