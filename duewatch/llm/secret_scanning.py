@@ -45,13 +45,20 @@ CHARACTER_CLASSES = (
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.75),
 )
 
-# Varied strings that are no secrets. Each expression must match a whole candidate.
+_SEPARATOR, _PART_ENDS = "[/_+-]", "(?![A-Za-z0-9])"
+_SHORT_NAME = r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)[0-9]*+|[0-9]++[a-z]*+)"
+_HUMP = r"(?:[AEIOU]|[A-Z](?=[a-z]{0,2}[aeiouy]))[a-z]{2,}+"
+_BETWEEN_HUMPS = r"(?:[A-Z]{2,5}(?![a-z]))?[0-9]{0,4}+(?:[AIO][a-z](?![a-z])|[A-Z][eoy](?![a-z]))?"
+
+# Varied strings that are no secrets. Each expression must match whole parts of a candidate, which
+# lie between slashes, dashes, plus signs and underscores. It clears those parts and no others.
 ALLOW_LIST = (
-    r"[/_+-]*+(?:(?:[A-Z]?[a-z]++|[A-Z]++|v?[0-9]++)(?:[/_+=-]++|$))++",  # words, numbers, paths
-    r"[a-z]*+(?:[A-Z][a-z]{2,}+)++[0-9]{0,4}=?",  # names in camel case
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
-    r"sha(?:256|384|512)-.*",  # integrity hashes of public files
-    r"(?i).*(?:example|placeholder|xxxxxx|abcdefgh|01234567).*",  # samples in documentation
+    r"sha(?:256|384|512)-[A-Za-z0-9+/]++",  # integrity hashes of public files
+    rf"{_SHORT_NAME}(?:{_SEPARATOR}++{_SHORT_NAME}{_PART_ENDS}){{2,}}+",  # paths and slugs
+    r"[A-Z]?[a-z]{4,}+[0-9]*+|[A-Z]{6,}+|[0-9]{4,}+",  # words and numbers
+    rf"(?:[a-z]{{2,}}+)?(?:{_BETWEEN_HUMPS}{_HUMP})++{_BETWEEN_HUMPS}",  # names in camel case
+    r"(?i)[a-z0-9]*?(?:example|placeholder|xxxxxx|abcdefgh|01234567)[a-z0-9]*+",  # samples in manuals
 )
 
 
@@ -63,8 +70,8 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``spans``, the secrets in each row's ``text``, replacing any column of that name.
 
-    Every match of a known format is a span. So is every candidate, a run of key characters, that
-    is not on the allow-list and has a random-looking window in one of the character classes.
+    Every match of a known format is a span. So is every candidate, a run of key characters without
+    its allowed parts, that has a random-looking window in one of the character classes.
     Null and empty texts have no spans, and repeated rows stay repeated.
     """
     patterns = [*formats, _random_strings(classes, allow_list)] if classes else formats
@@ -115,11 +122,15 @@ def _random_strings(classes: Sequence[CharacterClass], allow_list: Sequence[str]
         f"run -> {peak_entropy('run', alphabet, window)} >= {min_bits})"
         for alphabet, window, min_bits in classes
     )
-    allowed = literal("^(?:" + "|".join(f"(?:{regex})" for regex in allow_list) + ")$")
-    candidates = runs("".join(c.alphabet for c in classes), min(c.window for c in classes))
-    return Pattern(
-        HIGH_ENTROPY, candidates + "={0,2}", f"NOT found RLIKE {allowed} AND ({looks_random})"
-    )
+    characters = "".join(c.alphabet for c in classes)
+    key_character = f"[{_character_ranges(characters)}]"
+    choices = "|".join(f"(?:{regex})" for regex in allow_list) or "(?!)"
+    allowed = f"(?:{choices}){_PART_ENDS}{_SEPARATOR}?"
+    # Allowed parts are matched too, only to be dropped, so that the scan goes on behind them.
+    up_to_allowed = f"(?:(?!{_SEPARATOR}{allowed}){key_character})++={{0,2}}"
+    candidates = f"(?={key_character}{{{min(c.window for c in classes)}}})(?:{allowed}|{up_to_allowed})"
+    is_allowed = f"found RLIKE {literal(f'^{allowed}$')}"
+    return Pattern(HIGH_ENTROPY, candidates, f"NOT {is_allowed} AND ({looks_random})")
 
 
 def _character_ranges(alphabet: str) -> str:

@@ -56,6 +56,10 @@ def test_random_keys_are_found_and_harmless_strings_are_not(spark):
     harmless = [
         "Donaudampfschifffahrtsgesellschaft",
         "getPublicKeyFromBuildWorkspace",
+        "parseHTTPResponseWithXMLBody",
+        "convertUTF8ToBase64String",
+        "libx264-x86_64-linux-gnu-backup",
+        "wiki/2023_FIFA_U20_World_Cup_qualifying",
         "/usr/local/share/fixtures/v2/backup-2031",
         "3f2b8c1e-9d4a-4b7e-a6c5-0e1d2f3a4b5c",
         "sha256-" + KEY,
@@ -68,6 +72,35 @@ def test_random_keys_are_found_and_harmless_strings_are_not(spark):
     assert sum(map(bool, found[len(harmless) + 1 :])) >= 0.97 * len(keys)
 
 
+def test_an_allowed_part_does_not_clear_the_key_beside_it(spark):
+    texts = [
+        "https://h.io/example/{}",
+        "https://h.io/{}/example/page",
+        "hooks/v2/team_7/{}==",
+        "my_placeholder-{}",
+    ]
+    redacted = redact_secrets(find_secrets(documents(spark, [text.format(KEY) for text in texts])))
+    assert [row.redacted for row in by_id(redacted)] == [
+        "https://h.io/example/[SECRET]",
+        "https://h.[SECRET]/example/page",
+        "hooks/v2/team_7/[SECRET]",
+        "my_placeholder-[SECRET]",
+    ]
+
+
+@pytest.mark.parametrize("signs", ["", "+/", "-_"])
+def test_the_allow_list_spares_few_random_keys(spark, signs):
+    rng = random.Random(4)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits + signs, k=32)) for _ in range(2000)]
+    masked = [row.redacted for row in redact_secrets(find_secrets(documents(spark, keys))).collect()]
+    assert masked.count("[SECRET]") >= 0.97 * len(keys)
+
+
+def test_long_runs_of_parts_take_neither_quadratic_time_nor_stack(spark):
+    texts = ["ab-" * 100_000, "aB1-" * 20_000, "Word" * 100_000, "-" * 50_000]
+    assert [row.spans for row in find_secrets(documents(spark, texts)).collect()] == [[]] * len(texts)
+
+
 def test_the_allow_list_suppresses_entropy_findings_only(spark):
     docs = documents(spark, [f"use {KEY}", f"token={KEY}"])
     rows = by_id(find_secrets(docs, allow_list=[*ALLOW_LIST, KEY]))
