@@ -129,9 +129,10 @@ def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether to keep each page: by the URL rules, or else by what its host's pages are like."""
-    pages = read_table(spark, tables_dir, "pages")
-    return judge_urls(pages.select("page_id", "url"), screen_pages(pages), URL_RULES).drop("url")
+    """Whether to keep each page: by the URL rules, or else by the quality of its host's pages."""
+    pages, docs, labels = (read_table(spark, tables_dir, name) for name in ("pages", "documents", "labels"))
+    outcomes = screen_pages(pages, docs, labels)
+    return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
 
 
 def tokenised_documents(

@@ -16,19 +16,22 @@ from pyspark.sql import DataFrame
 
 from duewatch.functions.expressions import literal, named, one_of
 from duewatch.llm.columns import let, lower_ascii, set_aside, with_results
-from duewatch.operators.joins import lookup_join
+from duewatch.llm.quality import apply_rules, calibrate_rules, measure_quality
+from duewatch.operators.joins import broadcast_if_few, lookup_join
 from duewatch.sources.files import materialize, materialize_narrow
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of more than one label. Any last label is a suffix too.
+# Common public suffixes of more than one label: those of registries, then those of shared hosting,
+# where every subdomain has another owner. Any last label is a suffix too.
 LONG_SUFFIXES = (
     "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
     "com.cn", "com.co", "com.mx", "com.tr", "edu.co", "gov.co", "gov.uk", "org.uk",
+    "appspot.com", "azurewebsites.net", "blogspot.com", "cloudfront.net", "github.io", "gitlab.io",
+    "herokuapp.com", "netlify.app", "pages.dev", "readthedocs.io", "vercel.app", "web.app", "wordpress.com",
 )
-# Words that mark a page as gambling or pharmacy spam.
-SPAM_WORDS = ("bets", "betting", "casino", "cialis", "jackpot", "payday", "pills", "viagra")
 
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 _LEVELS = ("suffix", "domain", "site")
 # The weakest and the strongest prior, in pages. The weakest applies where none can be estimated.
 _MIN_STRENGTH, _MAX_STRENGTH = 2.0, 200.0
@@ -42,19 +45,20 @@ class Rule(NamedTuple):
     path: str
 
 
-def screen_pages(
-    pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS, max_symbol_share: float = 0.05
-) -> DataFrame:
+def screen_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Label pages by their visible text, as ``(url, bad)``, where no one has reviewed them.
 
-    A page is bad if it shows a spam word or is littered with symbols. Null ``html`` gives null.
+    A page is bad if the quality rules reject what it shows. Their cutoffs are calibrated on the
+    ``docs`` that have ``labels``, over all languages together, as a page's own is not known.
+    A page that shows next to nothing is bad, and null ``html`` gives no label.
     """
-    markup = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
-    spam = literal(r"(?i)\b(?:" + "|".join(rf"\Q{word}\E" for word in spam_words) + r")\b")
-    littered = f"regexp_count(shown, '[#*$%&|]') > {literal(max_symbol_share)} * length(shown)"
-    return pages.selectExpr(
-        "url", f"regexp_replace(html, {literal(markup)}, ' ') AS shown"
-    ).selectExpr("url", f"({littered}) OR ({bool(spam_words)} AND shown RLIKE {spam}) AS bad")
+    reviewed = docs.join(broadcast_if_few(labels.select("doc_id")), "doc_id", "left_semi")
+    calibration = calibrate_rules(measure_quality(reviewed, stratum="0"), labels)
+    shown = pages.where("html IS NOT NULL").selectExpr(
+        "url AS doc_id", f"regexp_replace(html, {literal(_MARKUP)}, ' ') AS text"
+    )
+    judged = apply_rules(measure_quality(shown, stratum="0"), calibration)
+    return judged.selectExpr("doc_id AS url", "NOT kept AS bad")
 
 
 def host_reputation(

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+from itertools import product
+
 import numpy as np
 import pytest
 
 from duewatch.llm.jobs import url_verdicts
-from duewatch.llm.url_filtering import Rule, beta_floor, host_reputation, judge_urls, screen_pages
+from duewatch.llm.url_filtering import Rule, beta_floor, host_reputation, judge_urls
 from tests.building import frame
-from tests.llm.corpus import by_id, write_corpus
+from tests.llm.corpus import by_id, numbered, prose, write_corpus
 
 OUTCOMES = "url STRING, bad BOOLEAN"
 
@@ -37,17 +41,69 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark, tmp_path):
     assert [row[1:5] for row in rows] == list(expected.values())
 
 
-def test_pages_are_screened_by_what_they_show(spark):
+def test_the_first_of_equally_long_rules_decides_however_long_the_url(spark):
+    urls = ["http://a.com/x/1", f"http://{'b.' * 100_000}a.com/x/{'y' * 500_000}"]
+    pages, nothing = frame(spark, "id INT, url STRING", enumerate(urls)), frame(spark, OUTCOMES, [])
+    rules = [Rule("allow", "a.com", "/"), Rule("block", "com", "/x/")]
+    for first, second in (rules, rules[::-1]):
+        judged = by_id(judge_urls(pages, nothing, [first, second]))
+        assert [(row.rule, row.verdict) for row in judged] == [(first.host + first.path, first.verdict)] * 2
+        assert [f"http://{row.host}{row.path}" for row in judged] == urls
+
+
+def test_pages_are_screened_by_what_they_show_and_what_the_labels_teach(spark, tmp_path):
+    rng = random.Random(1)
+    reviewed = [prose(rng, 60) if number % 4 else prose(rng, 60).upper() for number in range(600)]
+    hidden = f"<script>{'SHOUT(1);' * 99}'</p>'</script><!-- {'LOUD ' * 99} -->"
+    hidden += f"<a href='/{'A' * 999}'>&AMP;</a>"
     expected = {
-        "<p>Best CASINO here</p>": True,
-        "<p>buy### now$$$</p>": True,
-        "<script>casino('</p>')</script><!-- pills --><a href='/bets'>Alphabets &amp; more</a>": False,
-        "<" * 100_000: False,
-        "": False,
-        None: None,
+        ("loud.github.io", f"<p>{prose(rng, 60).upper()}</p>"): "block",
+        ("calm.github.io", f"{hidden}<p>{prose(rng, 60)}</p>"): "allow",
+        ("casino.net", f"<p>casino jackpot pills {prose(rng, 60)}</p>"): "allow",
+        ("broken.net", "<" * 100_000): "block",
+        ("blank.net", ""): "block",
+        ("unfetched.calm.github.io", None): "allow",
     }
-    pages = frame(spark, "url INT, html STRING", enumerate(expected))
-    assert [row.bad for row in by_id(screen_pages(pages))] == list(expected.values())
+    tables = write_corpus(
+        tmp_path,
+        pages=[(n, f"http://{host}/{n}", html) for n, (host, html) in enumerate([*expected] * 30)],
+        documents=numbered(reviewed),
+        labels=[(number, int(text.islower()), None) for number, text in enumerate(reviewed)],
+    )
+    assert [row.verdict for row in by_id(url_verdicts(spark, tables))] == [*expected.values()] * 30
+
+
+def plain_posteriors(counts: dict[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+    """From the bad and all pages of each (suffix, domain, site), the same two of its posterior."""
+    families = defaultdict(list)
+    for key, (bad, pages) in counts.items():
+        families[key[:-1]].append((bad / pages, pages))
+    between = within = typical = 0
+    for rates, sizes in (np.array(family).T for family in families.values()):
+        between += sizes @ (rates - np.average(rates, weights=sizes)) ** 2 / (len(counts) - len(families))
+        within += sizes @ (rates * (1 - rates)) / sum(pages - 1 for _, pages in counts.values())
+        typical += (sizes.sum() - sizes @ sizes / sizes.sum()) / (len(counts) - len(families))
+    strength = np.clip(typical * within / (between - within), 2, 200) if between > within else 200
+
+    told = {key: count * (strength + 1) / (strength + count[1]) for key, count in counts.items()}
+    pooled = {parent: sum(told[key] for key in told if key[:-1] == parent) for parent in families}
+    above = {(): pooled[()] + (0.5, 1)} if () in pooled else plain_posteriors(pooled)
+    others = {key: above[key[:-1]] - told[key] for key in counts}
+    return {key: count + strength * others[key] / others[key][1] for key, count in counts.items()}
+
+
+def test_posteriors_match_a_plain_walk_through_the_three_levels(spark):
+    rng, counts = np.random.default_rng(2), {}
+    for suffix, number in product(["com", "co.uk", "github.io", "io"], range(5)):
+        mean = rng.beta(len(suffix), 5)
+        for host in range(rng.integers(1, 6)):
+            pages, domain = rng.integers(1, 40), f"d{number}.{suffix}"
+            bad = rng.binomial(pages, rng.beta(20 * mean, 20 * (1 - mean)))
+            counts[suffix, domain, f"h{host}.{domain}"] = np.array([bad, pages])
+    labelled = [row for key, (bad, pages) in counts.items() for row in outcomes(key[2], bad, pages - bad)]
+    rows = host_reputation(frame(spark, OUTCOMES, labelled)).collect()
+    expected = {key: bad / mass for key, (bad, mass) in plain_posteriors(counts).items()}
+    assert {(row.suffix, row.domain, row.site): row.bad_rate for row in rows} == pytest.approx(expected)
 
 
 def test_hosts_with_few_labels_are_judged_by_their_domain(spark):
