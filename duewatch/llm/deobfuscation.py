@@ -4,6 +4,9 @@ The disguise is taken for a noisy channel. A suspicious stretch of text becomes
 each character may have been, and the Viterbi algorithm finds the reading that the channel and a
 character language model of the corpus together make likeliest. Leaving the stretch as it is
 competes on equal terms, so ``mp3`` stays ``mp3`` in a corpus that has it.
+
+The same model decides what is suspicious: it scores every gap and every repeated letter of a block
+at once, and only the stretches that surprise it, or that have a look-alike, need a lattice.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,11 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
 # Natural logarithms of the channel's chances: that a letter is written as its look-alike, that
-# such a sign is punctuation inside a word, that a letter is drawn out, and that a space is put in.
-_DISGUISED, _PUNCTUATION, _DRAWN_OUT, _SPACED = -2.0, -5.0, -2.0, -0.5
+# such a sign is punctuation inside a word, that a letter is drawn out, and that separators are put
+# in between single characters or between longer pieces of a word.
+_DISGUISED, _PUNCTUATION, _DRAWN_OUT, _SPACED, _SPLIT = -2.0, -5.0, -2.0, -0.5, -7.0
+# A doubled letter is suspicious if the model's log probability of the second one is below this.
+_SURPRISING = -5.0
 
 _ORDER = 4
 # The model's symbols: a word boundary, a to z, any digit, and any other letter.
@@ -38,7 +44,10 @@ _SYMBOL_OF = bytes(
     for code in range(256)
 )
 _CONTINUATIONS = bytes(range(0x80, 0xC0))
-_SEPARATORS = "".join(sign for sign in NOT_ALPHANUMERIC if sign not in LOOK_ALIKES)
+# Stands for a character without width, which may part two words or hide inside one.
+_INVISIBLE = "\x7f"
+_SEPARATORS = "".join(sign for sign in NOT_ALPHANUMERIC if sign not in (*LOOK_ALIKES, _INVISIBLE))
+_IS_SIGN = bytes(chr(code) in LOOK_ALIKES for code in range(256))
 # Signs beyond ASCII, and look-alikes where they can only be punctuation or decoration.
 _PLAIN_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7F]|[!|+]+(?:[\s.,;:?]|$)|[@$]{3,}(?:\s|$)"
 
@@ -74,9 +83,9 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts with disguises undone, in lower case, and with spaces for their punctuation."""
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts), _PLAIN_PUNCTUATION, " ")
-        words = split_words(plain, _SEPARATORS)
-        data, (starts, stops) = words.data.tobytes(), _suspicious_stretches(words)
+        marked = pc.replace_substring_regex(pc.utf8_lower(texts), r"\p{Cf}", _INVISIBLE)
+        words = split_words(pc.replace_substring_regex(marked, _PLAIN_PUNCTUATION, " "), _SEPARATORS)
+        data, (starts, stops) = words.data.tobytes(), self._suspicious_stretches(words)
         stretches = [data[start:stop] for start, stop in zip(starts, stops, strict=True)]
         decoded = {stretch: self._decode(stretch) for stretch in set(stretches)}
         readings = [decoded[stretch] for stretch in stretches]
@@ -87,6 +96,56 @@ class CharacterModel:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(restored)]
         return pc.ascii_trim(pa.Array.from_buffers(pa.string(), len(texts), buffers), " ")
 
+    def _suspicious_stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where stretches start and stop: odd words, and the words around gaps that may be closed.
+
+        A word is odd with a look-alike beside a letter, an invisible character, or a surprising repeat.
+        """
+        written = words.data.tobytes().translate(None, _CONTINUATIONS)
+        characters = np.frombuffer(written, np.uint8)
+        symbols = np.frombuffer(written.translate(_SYMBOL_OF), np.uint8)
+        ngrams, is_letter = _ngrams_of(symbols), (symbols != _BOUNDARY) & (symbols != _DIGIT)
+        starts, stops = np.flatnonzero(np.diff(characters != ord(" "), prepend=False)).reshape(-1, 2).T.copy()
+
+        signs = np.flatnonzero(np.frombuffer(written.translate(_IS_SIGN), bool))
+        repeats = np.flatnonzero((symbols == np.roll(symbols, 1)) & is_letter & (symbols != _OTHER))
+        is_drawn_out = (self.log_chances[ngrams[repeats]] < _SURPRISING) | (np.diff(repeats, prepend=-2) == 1)
+        invisible = np.flatnonzero(characters == ord(_INVISIBLE))
+        marks = [signs[is_letter[signs - 1] | is_letter[signs + 1]], repeats[is_drawn_out], invisible]
+        odd = np.zeros(len(starts), bool)
+        odd[np.searchsorted(stops, np.concatenate(marks), side="right")] = True
+
+        def between(is_such: np.ndarray) -> np.ndarray:
+            gaps = is_such & np.roll(is_such, -1)
+            gaps[words.first[words.first > 0] - 1] = False
+            return gaps
+
+        def beside(gaps: np.ndarray) -> np.ndarray:
+            return np.roll(gaps, 1) | np.roll(gaps, -1)
+
+        spaced, may_close = between(stops - starts == 1), between(odd | is_letter[starts])
+        relief = self._relief(symbols, ngrams, stops, np.roll(starts, -1))
+        # A word may be in three pieces, of which no two are likely without the third.
+        split = may_close & (relief > -_SPLIT)
+        joins_next = spaced & beside(spaced) | split | may_close & beside(split)
+        joins_previous = np.roll(joins_next, 1)
+        odd |= joins_next | joins_previous
+        return words.starts[odd & ~joins_previous], words.stops[odd & ~joins_next]
+
+    def _relief(
+        self, symbols: np.ndarray, ngrams: np.ndarray, gaps: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """For each gap, given by its start and its end, how much closing it raises the log probability."""
+        relief, joined = -self.log_chances[ngrams[gaps]], ngrams[gaps - 1]
+        in_word = np.ones(len(gaps), bool)
+        for ahead in range(_ORDER - 1):
+            following = symbols.take(ends + ahead, mode="clip")
+            joined = joined % _CONTEXTS * _SYMBOLS + following
+            rise = self.log_chances[joined] - self.log_chances[ngrams.take(ends + ahead, mode="clip")]
+            relief += in_word * np.where(following == _BOUNDARY, rise.clip(0), rise)
+            in_word &= following != _BOUNDARY
+        return relief
+
     def _decode(self, stretch: bytes) -> bytes:
         """The best path through a stretch's lattice. A state is the last three symbols."""
         log_chances = memoryview(self.log_chances)
@@ -114,7 +173,10 @@ class CharacterModel:
 def _ngrams(texts: pa.Array) -> np.ndarray:
     """The n-gram that ends at each character and each word's end. No context crosses a boundary."""
     data = split_words(texts, NOT_ALPHANUMERIC).data.tobytes()
-    symbols = np.frombuffer(data.translate(_SYMBOL_OF, _CONTINUATIONS), np.uint8)
+    return _ngrams_of(np.frombuffer(data.translate(_SYMBOL_OF, _CONTINUATIONS), np.uint8))
+
+
+def _ngrams_of(symbols: np.ndarray) -> np.ndarray:
     carried = (symbols != _BOUNDARY) * np.uint8(_SYMBOLS)
     ngrams = symbols.astype(np.int32)
     for _ in range(1, _ORDER):
@@ -134,37 +196,13 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return chances
 
 
-def _suspicious_stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Where stretches start and stop: words with a look-alike beside a letter or with a letter
-    three times running, and runs of three or more single characters."""
-    data, lengths = words.data, words.stops - words.starts
-
-    def is_letter(places: np.ndarray) -> np.ndarray:
-        return (data[places] >= ord("a")) & (data[places] <= ord("z")) | (data[places] > 127)
-
-    marks = data.tobytes().translate(bytes(chr(code) in LOOK_ALIKES for code in range(256)))
-    signs = np.flatnonzero(np.frombuffer(marks, bool))
-    signs = signs[is_letter(signs - 1) | is_letter(signs + 1)]
-    triples = np.flatnonzero((data[:-2] == data[1:-1]) & (data[:-2] == data[2:]))
-    suspicious = np.zeros(len(lengths), bool)
-    suspicious[np.searchsorted(words.stops, np.append(signs, triples[is_letter(triples)]))] = True
-
-    single = lengths == 1 + (data[words.starts] >= 0xC0)
-    # A pair is a single character and the next, one separator on and in the same text.
-    pairs = single & np.roll(single, -1) & (np.roll(words.starts, -1) == words.stops + 1)
-    pairs[words.first[words.first > 0] - 1] = False
-    joins_next = pairs & (np.roll(pairs, 1) | np.roll(pairs, -1))
-    joins_previous = np.roll(joins_next, 1)
-    suspicious |= joins_next | joins_previous
-    return words.starts[suspicious & ~joins_previous], words.stops[suspicious & ~joins_next]
-
-
 def _lattice(stretch: str) -> Iterator[_Step]:
     """For each run of one character, what it may have been, with the channel's log probability."""
+    gaps = (_SPACED if len(left + right) == 2 else _SPLIT for left, right in pairwise(stretch.split()))
     for sign, run in groupby(stretch):
         written = "".join(run)
-        if sign == " ":
-            readings = {" ": 0.0, "": _SPACED}
+        if sign in (" ", _INVISIBLE):
+            readings = {" ": 0.0, "": next(gaps) if sign == " " else 0.0}
         else:
             readings = {written: 0.0} if sign not in NOT_ALPHANUMERIC else {" ": _PUNCTUATION}
             for letter in LOOK_ALIKES.get(sign, sign if sign.isalpha() else ""):

@@ -57,7 +57,8 @@ class ToxicityModel:
 
         The classifier is fitted on up to ``max_examples`` labels, drawn by a hash of ``doc_id``,
         and weighs every term that passes the test of evidence. Null labels are ignored, and
-        copies of a text count once. Without a telling term, every text scores the toxic share.
+        copies of a text count once for each label that they have. Without a telling term, every
+        text scores the toxic share.
         """
         characters = CharacterModel.train(docs)
         drawn = (
@@ -81,7 +82,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance that each row's whole ``text`` is toxic, and the ``restored`` text.
 
-        They replace columns of those names. A null text is scored and restored as an empty one.
+        They replace columns of those names. A null text is scored and restored as an empty one, and
+        repeated rows stay repeated, with equal scores.
         """
 
         def chances(texts: pa.Array) -> pa.Array:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
+from duewatch.llm import deobfuscation
 from duewatch.llm.jobs import toxicity_scores
 from duewatch.llm.toxicity import ToxicityModel
 from tests.building import frame
@@ -20,6 +22,9 @@ TEXTS = [
     f"{prose(RNG, 15)} {RNG.choice(INSULTS) * toxic} {RNG.choice(FILLERS)}, {prose(RNG, 15)}."
     for toxic in TOXIC
 ]
+DISGUISES = [
+    "i. d. i. o. t.", "i - d - i - o - t", "i  d  i  o  t", "id iot", "iiddiioott", "i\u200bdiot", "st up id"
+]
 LABELS = [(number, None, toxic) for number, toxic in enumerate(TOXIC)]
 
 
@@ -41,6 +46,10 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
         "I M B É C I L": "imbécil",
         "“idiot”": "idiot",
         "he110": "hello",
+        **dict.fromkeys(DISGUISES[:-1], "idiot"),
+        "you are st up id hello": "you are stupid hello",
+        "you\u200bidiot fo\u00adol": "you idiot fool",
+        "\u200b": "",
         "a good mp3 2024": "a good mp3 2024",
         "i": "i",
         "d": "d",
@@ -60,6 +69,33 @@ def test_disguised_insults_score_like_plain_ones_anywhere_in_a_text(spark, model
     assert rows[1].restored == "ka idiot" and rows[-1].score == rows[-2].score > 0
 
 
+def test_any_separators_and_doubled_letters_are_seen_through(spark, model):
+    texts = [*DISGUISES, *(f"{prose(RNG, 9)} {disguise} {prose(RNG, 9)}" for disguise in DISGUISES)] * 2
+    scores = [row.score for row in by_id(model.score(documents(spark, texts)))]
+    assert min(scores) > 0.5 and scores[: len(texts) // 2] == scores[len(texts) // 2 :]
+
+
+def test_viterbi_finds_the_best_of_all_paths(model):
+    def log_chance(reading: bytes) -> float:
+        ngrams = deobfuscation._ngrams(pa.array([reading.decode()]))
+        return model.characters.log_chances[ngrams[ngrams > 0]].sum(dtype=float)
+
+    rng = random.Random(4)
+    for stretch in ("".join(rng.choices("iidoott10$!  é", k=rng.randint(1, 7))).strip() for _ in range(150)):
+        best = {}
+        for path in product(*deobfuscation._lattice(stretch)):
+            reading = b"".join(letters for letters, _ in path).strip()
+            score = log_chance(reading) + sum(cost for _, cost in path)
+            best[reading] = max(score, best.get(reading, score))
+        assert best[model.characters._decode(stretch.encode())] == pytest.approx(max(best.values()))
+
+
+def test_equal_texts_with_opposite_labels_count_once_for_each(spark):
+    docs = documents(spark, ["ka"] * 9)
+    model = ToxicityModel.train(docs, frame(spark, COLUMNS["labels"], [(n, 1, min(n, 1)) for n in range(9)]))
+    assert [row.score for row in model.score(docs).collect()] == pytest.approx([1.5 / 4] * 9)
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, tmp_path):
     docs = numbered([*TEXTS, *ODD_TEXTS])
     rows = by_id(toxicity_scores(spark, write_corpus(tmp_path / "true", documents=docs, labels=LABELS)))
