@@ -56,10 +56,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every time the mix takes it, numbered from 1 in ``epoch``."""
+    """Give each document once for every time the mix takes it, numbered from 1 in ``epoch``.
+
+    If the documents have a column of that name, it stays, and ``mix_`` goes before the new one's.
+    """
+    epoch = "epoch"
+    while epoch in map(str.lower, docs.columns):
+        epoch = f"mix_{epoch}"
     plan = production_mix(document_sizes(docs))
     taken = apply_mix(set_aside(docs, "doc_id", "source"), plan, MIX_BUDGET).where("copies > 0")
-    return with_results(taken.withColumn("epoch", F.expr("explode(sequence(1, copies))")), "epoch")
+    return with_results(taken.withColumn(epoch, F.expr("explode(sequence(1, copies))")), epoch)
 
 
 STAGES = [
