@@ -43,6 +43,14 @@ def test_the_production_mix_meets_its_targets(spark, tmp_path):
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
 
 
+def test_repeated_rows_count_each_time_and_a_very_long_text_is_taken_whole(spark, tmp_path):
+    docs = [(n, "w " * 10, None, "a", None) for n in range(100)] * 2
+    docs.append((100, "w " * 500_000, None, "b", None))
+    *repeated, long = by_id(source_mix(spark, write_corpus(tmp_path, documents=docs)))
+    assert {row[1:5] for row in repeated} == {(10, 2000, 4000, 20)} and len(repeated) == 200
+    assert long[1:5] == (500_000, 500_000, 749_000, 500_000)
+
+
 def test_histograms_find_the_cut_of_a_full_sort_and_budgets_nest(spark, monkeypatch):
     # Coarse buckets, so that every refinement has many documents to tell apart.
     monkeypatch.setattr(mixing, "_OPEN_BITS", (62, 60, 57, 0))

@@ -77,6 +77,14 @@ def test_later_stages_keep_odd_texts_as_they_are(spark, tmp_path):
         assert by_id(stage(spark, docs, tables)) == by_id(docs)
 
 
+def test_the_mix_takes_odd_texts_and_leaves_an_earlier_epoch_alone(spark, tmp_path):
+    tables = write_corpus(tmp_path, documents=numbered(ODD_TEXTS))
+    docs = jobs.read_table(spark, tables, "documents").selectExpr("*", "'own' AS Epoch", "7 AS mix_epoch")
+    mixed = corpus_pipeline.mix_sources(spark, docs, tables)
+    assert mixed.columns == [*docs.columns, "mix_mix_epoch"]
+    assert by_id(mixed.where("mix_mix_epoch = 1").drop("mix_mix_epoch")) == by_id(docs)
+
+
 def test_a_row_is_judged_by_its_own_text_whatever_its_id(spark, tmp_path):
     rng = random.Random(2)
     first, second, third = (prose(rng, 80) for _ in range(3))
