@@ -30,12 +30,13 @@ from duewatch.llm.batches import (
 from duewatch.llm.columns import set_aside, with_results
 from duewatch.llm.deobfuscation import CharacterModel
 from duewatch.session import releasing_shuffles
-from duewatch.sources.files import materialize
+from duewatch.sources.files import materialize, materialize_narrow
 
 # Roots differ in length, so a word offers all these beginnings and the regression picks among them.
 _STEM_BYTES = range(3, 9)
 # A term is considered once chance explains its toxic examples with a probability under e ** -5.
-_MIN_EVIDENCE = 5.0
+# The bar rises in steps until chance explains at most this share of the terms that clear it.
+_MIN_EVIDENCE, _MAX_EVIDENCE, _FALSE_DISCOVERIES = 5, 40, 0.5
 # The penalty on the weights, in units of one example's loss.
 _PENALTY = 0.5
 _EXAMPLES_PER_TASK = 25_000
@@ -123,7 +124,11 @@ def _terms_present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _telling_terms(examples: DataFrame, toxic_share: float) -> np.ndarray:
-    """All terms whose examples are improbably often toxic, by the Chernoff bound."""
+    """All terms whose examples are improbably often toxic, by the Chernoff bound.
+
+    The false discovery rate is controlled (Benjamini and Hochberg, 1995), so their number follows
+    the insults in the examples and not their whole vocabulary.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[rows] for batch in batches for rows in block_slices(batch["text"])):
@@ -138,12 +143,20 @@ def _telling_terms(examples: DataFrame, toxic_share: float) -> np.ndarray:
         f"toxic * ln(toxic / texts / {share})"
         f" + coalesce((texts - toxic) * ln((1 - toxic / texts) / (1 - {share})), 0)"
     )
-    telling = (
+    level = f"if(toxic > greatest(texts * {share}, 1), least(floor({evidence}), {_MAX_EVIDENCE}), 0)"
+    tested = materialize_narrow(
         examples.mapInArrow(count, "term BIGINT, texts BIGINT, toxic DOUBLE")
         .groupBy("term")
         .agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
-        .where(f"toxic > greatest(texts * {share}, 1) AND {evidence} >= {_MIN_EVIDENCE}")
+        .select("term", *named(level=level, ceiling=f"least(floor(-texts * ln({share})), {_MAX_EVIDENCE})"))
+        .where(f"ceiling >= {_MIN_EVIDENCE}")
     )
+    # A term that is too rare ever to clear a bar is no test of it (Tarone, 1990).
+    levels, ceilings, terms = map(np.array, tested.groupBy("level", "ceiling").count().toArrow().columns)
+    for bar in range(_MIN_EVIDENCE, _MAX_EVIDENCE + 1):
+        if terms[ceilings >= bar].sum() * math.exp(-bar) <= _FALSE_DISCOVERIES * terms[levels >= bar].sum():
+            break
+    telling = tested.where(f"level >= {bar}")
     return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 

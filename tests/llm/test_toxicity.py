@@ -135,3 +135,11 @@ def test_rare_insults_are_learned_beside_hundreds_of_commoner_ones(spark):
     unseen = [f"{prose(rng, 6)} {insult}" for insult in [*insults, *[""] * 200]]
     rows = by_id(model.score(documents(spark, unseen)))
     assert [row.score > 0.5 for row in rows] == [True] * 600 + [False] * 200
+
+
+def test_labels_that_mean_nothing_give_no_terms_however_many_are_tried(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 200, 300_000) for _ in range(3000)]
+    labels = [(number, None, int(rng.random() < 0.1)) for number in range(len(texts))]
+    model = ToxicityModel.train(documents(spark, texts), frame(spark, COLUMNS["labels"], labels))
+    assert not len(model.terms)
