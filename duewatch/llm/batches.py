@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 WHITESPACE = string.whitespace
 NOT_ALPHANUMERIC = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -136,7 +137,7 @@ def block_slices(texts: pa.Array, block_bytes: int = _BLOCK_BYTES) -> Iterator[s
 
 
 def text_function(
-    of_block: Callable[[pa.Array], pa.Array], returns: str, block_bytes: int = _BLOCK_BYTES
+    of_block: Callable[[pa.Array], pa.Array], returns: DataType | str, block_bytes: int = _BLOCK_BYTES
 ) -> Callable[..., Column]:
     """A column function that gives ``of_block`` the texts of each batch, block by block."""
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,12 +166,17 @@ def _fit_weights(examples: DataFrame, count: int, terms: np.ndarray) -> tuple[np
     def present(texts: pa.Array) -> pa.Array:
         owners, places = _terms_present(texts, terms)
         offsets = np.searchsorted(owners, range(len(texts) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(places).cast(pa.string()))
-
-    listed = examples.select("label", text_function(present, "ARRAY<STRING>")("text").alias("terms"))
-    listed = materialize(listed).coalesce(math.ceil(count / _EXAMPLES_PER_TASK))
-    vocabulary = [str(place) for place in range(len(terms))]
-    features = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(listed)
+        # The fields of a sparse vector, as Spark stores it.
+        fields = {
+            "type": np.zeros(len(texts), np.int8),
+            "size": np.full(len(texts), len(terms), np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, places.astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, np.ones(len(places))),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    vectors = examples.select("label", text_function(present, VectorUDT())("text").alias("features"))
+    features = materialize(vectors).coalesce(math.ceil(count / _EXAMPLES_PER_TASK))
     regression = LogisticRegression(
         regParam=_PENALTY / count, elasticNetParam=0.8, standardization=False, maxIter=50, tol=1e-5
     )
