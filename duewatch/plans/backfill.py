@@ -47,8 +47,8 @@ def inputs_by_day(
 ) -> ReportInputs:
     """From inputs with all their deliveries, what was known on each of ascending snapshot days.
 
-    ``tallies`` come from ``tally_by_day``, for these days and any others. A ledger row counts
-    from its ``added_on``, or on every day if that is null.
+    ``tallies`` come from ``tally_by_day``, for these days and any others, and take the place of the
+    log. A ledger row counts from its ``added_on``, or on every day if that is null.
     """
     daily = tallies.withColumn("report_date", dates_from("report_date", days))
     in_force = daily.where("next_date IS NULL OR report_date < next_date")
@@ -57,6 +57,7 @@ def inputs_by_day(
         inputs,
         portfolio=snapshots.withColumnRenamed("snapshot_date", "report_date"),
         ledger=inputs.ledger.withColumn("report_date", dates_from("added_on", days)),
+        contacts=inputs.contacts.limit(0),
         contact_summary=finish_tallies(in_force, settings.date_mode, "report_date"),
         **{name: rows_in_force(getattr(inputs, name), days) for name in DELIVERED_LOOKUPS},
     )
