@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,4 +46,9 @@ def stage_rows(spark: SparkSession, action: Callable[[], object]) -> list[tuple[
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in map(store.lastStageAttempt, ids)]
+    stages = []
+    for number in ids:
+        # A long session forgets skipped stages at once, and those that ran only after a thousand more.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(number))
+    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages]
