@@ -122,3 +122,9 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
     passages = [[row.text[span.start : span.stop] for span in row.spans] for row in rows]
     assert passages == [[], ["WHAT  is -- the tallest\ntree", "a REDWOOD"], ["año, nuevo"], []]
     assert [(row.scans, row.n_hit, row.items) for row in rows[1:3]] == [(1, 7, ["q1"]), (1, 2, [])]
+
+
+@pytest.mark.parametrize(("texts", "items"), [([None, "?"], ITEMS), (["one", ""], [(1, None), (2, "")])])
+def test_a_side_without_any_word_gives_no_hits(spark, texts, items):
+    rows = by_id(find_contamination(documents(spark, texts), frame(spark, COLUMNS["benchmark"], items)))
+    assert [(row.n_hit, row.spans, row.items) for row in rows] == [(0, [], [])] * len(texts)

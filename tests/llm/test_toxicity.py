@@ -143,3 +143,7 @@ def test_labels_that_mean_nothing_give_no_terms_however_many_are_tried(spark):
     labels = [(number, None, int(rng.random() < 0.1)) for number in range(len(texts))]
     model = ToxicityModel.train(documents(spark, texts), frame(spark, COLUMNS["labels"], labels))
     assert not len(model.terms)
+
+
+def test_a_block_without_any_word_is_restored_as_empty(model):
+    assert model.characters.restore(pa.array([None, "", " . "])).to_pylist() == [""] * 3
