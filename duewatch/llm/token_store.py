@@ -33,7 +33,8 @@ from duewatch.operators.ordering import ascending, running_totals
 from duewatch.session import releasing_shuffles, temporary_defaults
 from duewatch.sources.files import escape_glob, expecting
 
-_BLOCK_BYTES, _BATCH_SETTING = 10_000_000, "spark.sql.execution.arrow.maxBytesPerBatch"
+# A worker needs some 17 times a block's text while it splits and encodes it.
+_BLOCK_BYTES, _BATCH_SETTING = 2_000_000, "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a task may spend on remembering words and their ids.
 _MEMO_BYTES = 48_000_000
 _WORDS_PER_LINE = 64
