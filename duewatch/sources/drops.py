@@ -5,16 +5,19 @@ A delivery is a file, or a folder of parts. It holds one snapshot, and so has no
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch import schemas
+from duewatch.functions.expressions import literals, named
 from duewatch.functions.parsing import typed_values
 from duewatch.operators.columns import SchemaError
-from duewatch.sources.files import escape_glob, expecting, materialize
-from duewatch.sources.listing import PATH, has_extension, list_entries
+from duewatch.sources.files import escape_glob, exists, expecting, is_folder, materialize, qualified
+from duewatch.sources.listing import PATH, has_extension, is_open_to_tasks, list_entries, parquet_columns
 from duewatch.sources.tables import conform
 
 # RFC 4180 with either kind of line end. Every part must have the first one's headers, and a row
@@ -44,13 +47,18 @@ def newest_path(spark: SparkSession, folder: str, extension: str) -> str:
 def read_delivery(spark: SparkSession, path: str, table: str, headers: Mapping[str, str]) -> DataFrame:
     """A delivery's rows with the declared columns of a table, found by their names or ``headers``.
 
-    A missing column is an error. In CSV, empty text is null, as is a cell that is no value of its
-    column's type. A CSV part cannot be split or pruned, so the rows are parsed once and saved.
+    A missing column is an error, and so is a folder whose writer has not finished. In CSV, empty
+    text is null, as is a cell that is no value of its column's type. A CSV part cannot be split or
+    pruned, so the rows are parsed once and saved.
     """
     extension = path.rpartition(".")[2].lower()
     readers = {"csv": spark.read.options(**_CSV_OPTIONS).csv, "parquet": spark.read.parquet}
     if extension not in readers:
         raise ValueError(f"{path} is neither CSV nor Parquet")
+    has_parts = is_folder(spark, path)
+    # Spark and Hadoop keep this folder beside the finished parts until the last one is committed.
+    if has_parts and exists(spark, f"{path}/_temporary"):
+        raise FileNotFoundError(f"no complete delivery at {path}: its writer has not finished")
     with expecting(f"readable delivery at {path}"):
         stored = readers[extension](escape_glob(path))
 
@@ -63,4 +71,35 @@ def read_delivery(spark: SparkSession, path: str, table: str, headers: Mapping[s
         rows = conform(rows, table, without=["snapshot_date"])
     except SchemaError as error:
         raise SchemaError(f"{path}: {error}") from None
-    return materialize(rows) if extension == "csv" else rows
+    if extension == "csv":
+        return materialize(rows)
+    if has_parts and is_open_to_tasks(qualified(spark, path)):
+        needed = [column for column in stored.columns if names.get(column, column) in rows.columns]
+        _refuse_uneven_parts(stored, needed)
+    return rows
+
+
+def _refuse_uneven_parts(stored: DataFrame, needed: Sequence[str]) -> None:
+    """Have the executors compare the footers of all Parquet parts that hold rows.
+
+    Spark takes the columns from one part, and would fill those that another lacks with nulls.
+    A column that is in no footer comes from the names of partition folders.
+    """
+
+    @F.arrow_udf("ARRAY<STRING>")
+    def columns_of(parts: pa.Array) -> pa.Array:
+        return pa.array([parquet_columns(unquote(part)) for part in parts.to_pylist()], pa.list_(pa.string()))
+
+    parts = stored.selectExpr("_metadata.file_path AS part").distinct()
+    fault = (
+        parts.withColumn("held", columns_of("part"))
+        .selectExpr("*", f"explode(array({literals(needed)})) AS name")
+        .selectExpr("part", "name", "exists(held, own -> lower(own) = lower(name)) AS is_held")
+        .groupBy("name")
+        .agg(*named(is_stored="bool_or(is_held)", part="min(part) FILTER (WHERE NOT is_held)"))
+        .where("is_stored AND part IS NOT NULL")
+        .orderBy("name")
+        .first()
+    )
+    if fault:
+        raise SchemaError(f"{unquote(fault.part)} has no column {fault.name}, which other parts have")

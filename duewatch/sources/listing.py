@@ -17,6 +17,7 @@ from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -47,9 +48,7 @@ def list_entries(spark: SparkSession, pattern: str) -> DataFrame:
     lacks empty and hidden entries, has a folder once per file in it, and offers each ``content``.
     """
     location = qualified(spark, pattern)
-    try:
-        _store_of(location)
-    except (pa.ArrowException, OSError):
+    if not is_open_to_tasks(location):
         return _listed_by_spark(spark, location)
 
     origin, path = _LOCATION.fullmatch(location).groups()
@@ -76,6 +75,15 @@ def has_extension(extension: str) -> str:
     return f"file_name RLIKE {literal(pattern)}"
 
 
+def is_open_to_tasks(location: str) -> bool:
+    """Whether a qualified location is in a store that Arrow can open."""
+    try:
+        _store_of(location)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def read_bytes(location: str) -> bytes:
     """The content of a listed file, for the task that works on it."""
     store, path = _store_of(location)
@@ -83,6 +91,13 @@ def read_bytes(location: str) -> bytes:
         return stream.read()
 
 
+def parquet_columns(location: str) -> list[str]:
+    """The columns in the footer of a Parquet file, for the task that works on it."""
+    store, path = _store_of(location)
+    with store.open_input_file(path) as file:
+        return pq.read_schema(file).names
+
+
 def _listed(places: DataFrame, is_last_level: bool) -> DataFrame:
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         locations = (location for batch in batches for location in batch["path"].to_pylist())

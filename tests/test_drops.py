@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -63,6 +65,34 @@ def test_a_bad_or_missing_delivery_is_an_error(spark, tmp_path, files, error, me
         read_location(spark, f"{tmp_path}/in/*.csv", "cut_calendar", SETTINGS)
 
 
+@pytest.mark.parametrize("kind", ["csv", "parquet"])
+def test_a_delivery_whose_writer_has_not_finished_is_an_error(spark, tmp_path, kind):
+    first_part = frame(spark, "cut_calendar", [(5, 6)])
+    first_part.write.format(kind).option("header", "true").save(f"{tmp_path}/today.{kind}")
+    drop_files(tmp_path, {f"today.{kind}/_temporary/0/part-00001": b"half"})
+    with pytest.raises(FileNotFoundError, match=f"no complete delivery at .*today.{kind}"):
+        read_location(spark, f"{tmp_path}/*.{kind}", "cut_calendar", SETTINGS)
+
+
+@pytest.mark.parametrize("lacking", ["a", "c"])
+def test_a_parquet_part_without_a_needed_column_is_an_error(spark, tmp_path, lacking):
+    delivery = tmp_path / "año 1+1 100%.parquet"
+    delivery.mkdir()
+    pq.write_table(pa.table({"Dia_Corte": [5], "Caida": [6]}), delivery / "b")
+    pq.write_table(pa.table({"Dia_Corte": [10]}), delivery / lacking)
+    with pytest.raises(SchemaError, match="100%.parquet.*no column (Caida|fall_day)"):
+        read_location(spark, f"{tmp_path}/*.parquet", "cut_calendar", SETTINGS)
+
+
+def test_parquet_parts_may_be_partitioned_and_differ_in_columns_that_are_not_read(spark, tmp_path):
+    parts = {"risk=high": {"segment": ["a"], "note": ["x"]}, "risk=low": {"SEGMENT": ["b"]}}
+    for partition, columns in parts.items():
+        (tmp_path / "today.parquet" / partition).mkdir(parents=True)
+        pq.write_table(pa.table(columns), tmp_path / "today.parquet" / partition / "part")
+    risks = read_location(spark, f"{tmp_path}/*.parquet", "segment_risk", SETTINGS)
+    assert rows_of(risks) == [("a", "high"), ("b", "low")]
+
+
 @pytest.mark.parametrize(("kind", "options"), [("csv", CSV_OPTIONS), ("parquet", {})])
 def test_the_daily_job_takes_every_feed_from_a_drop_folder(spark, tmp_path, monkeypatch, kind, options):
     for name, rows in example.TABLES.items():
