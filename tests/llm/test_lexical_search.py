@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from duewatch.llm import lexical_search
 from duewatch.llm.jobs import benchmark_search, read_table
 from duewatch.llm.lexical_search import Bm25, rank_documents
@@ -50,8 +52,7 @@ def test_the_sample_corpus_is_ranked_as_by_scoring_every_pair(spark):
     assert rows_of(ranked) == plain_ranking(docs, items)
 
 
-def test_odd_rows_ties_and_clashing_columns(spark, monkeypatch):
-    monkeypatch.setattr(lexical_search, "_POSTINGS_AT_ONCE", 500)
+def test_odd_rows_ties_and_clashing_columns(spark):
     rng = random.Random(1)
     texts = [*(prose(rng, rng.randrange(60), 200) for _ in range(150)), *ODD_TEXTS, prose(rng, 300_000)]
     texts += ["Tied, tied; TIED"] * 80
@@ -65,6 +66,25 @@ def test_odd_rows_ties_and_clashing_columns(spark, monkeypatch):
     assert rows_of(ranked) == plain_ranking(docs, items, 4, 12, 75)
 
 
+def test_a_benchmark_so_large_that_a_block_is_scored_in_several_runs(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{number}" for number in range(3000)]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(30))) for _ in range(300)]
+    items = [(number, " ".join(rng.sample(vocabulary, 100))) for number in range(1000)]
+    assert len(texts) * len(items) * 100 > 5 * lexical_search._POSTINGS_AT_ONCE
+    ranked = rank_documents(documents(spark, texts).coalesce(1), frame(spark, COLUMNS["benchmark"], items))
+    assert rows_of(ranked) == plain_ranking(list(enumerate(texts)), items)
+
+
+def test_a_task_keeps_few_rows_however_many_documents_tie():
+    leaders, held = lexical_search._Leaders(items=3, top=2), []
+    for ids in np.split(np.arange(10_000)[::-1], 2500):
+        leaders.offer(ids, np.tile([7, 0, 9], (len(ids), 1)))
+        held.append(sum(entries.shape[1] for entries in leaders._entries))
+    assert max(held) <= 12
+    assert leaders.settle().T.tolist() == [[0, 0, 7], [0, 1, 7], [2, 0, 9], [2, 1, 9]]
+
+
 def test_only_whole_terms_match(spark):
     docs = documents(spark, ["cat", "cats concat caté", "a-CAT.cat", "ca", "t"])
     ranked = rank_documents(docs, frame(spark, "item_id STRING, text STRING", [("q", "Cat?")]))
