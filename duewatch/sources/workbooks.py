@@ -6,6 +6,7 @@ A workbook cannot be split, so the work scales with the number of files.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import batched, chain, islice
@@ -39,6 +40,8 @@ _DECODED = schemas.schema(
     data_rows=schemas.LONG,
 )
 _ROWS_PER_BATCH = 10_000
+# A task's share of listed workbooks, and what opening one costs on top of its own bytes.
+_BYTES_PER_TASK, _OPENING_BYTES = 32 << 20, 16 << 10
 
 Cells = list[str | None]
 
@@ -57,7 +60,7 @@ class SheetLayout:
 
 
 def scan_drop_folders(spark: SparkSession, folders: str, feed: str | None = None) -> DataFrame:
-    """The files at a glob of folders or files as ``workbooks`` rows, listed by the executors.
+    """The files at a glob of folders or files as ``workbooks`` rows with a ``size``, listed by the executors.
 
     No file is opened. The feed is by default the folder's name. A folder without files has a row
     with an empty file name, so that it is reported, and a glob that matches nothing is an error.
@@ -69,7 +72,7 @@ def scan_drop_folders(spark: SparkSession, folders: str, feed: str | None = None
         "if(is_folder, '', file_name) AS file_name",
         f"coalesce({literal(feed)}, substring_index(folder, '/', -1)) AS feed",
         "CAST(timestamp_micros(modified_micros) AS TIMESTAMP_NTZ) AS modified_at",
-        *(name for name in entries.columns if name == "content"),
+        *(name for name in entries.columns if name in ("size", "content")),
     )
 
 
@@ -119,7 +122,7 @@ def decode_workbooks(
         # Decoding costs far more per byte than a shuffle, so the files are dealt to all cores.
         dealt = workbooks.select("path", "feed", "modified_at", "content").repartition(cores)
     else:
-        dealt = workbooks.select("path", "feed", "modified_at").repartitionByRange(cores, "path")
+        dealt = _dealt_by_size(workbooks, cores).select("path", "feed", "modified_at")
     return dealt.mapInArrow(decode, _DECODED)
 
 
@@ -147,6 +150,20 @@ def placed_cells(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_by_size(listed: DataFrame, cores: int) -> DataFrame:
+    """Deal listed files to tasks of about equal work, whose number grows with their bytes.
+
+    Files are hashed into waves of one task per core, and dealt round a wave from the largest down.
+    One office's large exports are thus spread out, and a lost executor costs only short tasks.
+    """
+    [total] = listed.selectExpr(f"coalesce(sum(size + {_OPENING_BYTES}), 1)").first()
+    waves = math.ceil(total / (cores * _BYTES_PER_TASK))
+    wave = f"pmod(xxhash64(path), {waves})"
+    turn = f"row_number() OVER (PARTITION BY {wave} ORDER BY size DESC, path)"
+    tasks = listed.selectExpr("*", f"int({wave} * {cores} + {turn} % {cores}) AS task")
+    return tasks.repartitionById(waves * cores, "task")
+
+
 def _decode_file(file: dict, layout: SheetLayout, with_rows: bool) -> Iterator[dict]:
     content = file.pop("content") if "content" in file else read_bytes(file["path"])
     try:
