@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import batched
+from contextlib import suppress
+from functools import reduce
+from itertools import batched, pairwise
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -48,21 +50,13 @@ def list_entries(spark: SparkSession, pattern: str) -> DataFrame:
     lacks empty and hidden entries, has a folder once per file in it, and offers each ``content``.
     """
     location = qualified(spark, pattern)
+    globs = _alternatives(location)
     if not is_open_to_tasks(location):
-        return _listed_by_spark(spark, location)
+        return _listed_by_spark(spark, globs)
 
-    origin, path = _LOCATION.fullmatch(location).groups()
-    matches = spark.range(0, 1, 1, 1).selectExpr(f"{literal(origin)} AS path")
-    glob = spark._jvm.org.apache.hadoop.fs.GlobPattern
-    *parents, last = path.split("/")[1:]
-    for level, is_wanted in [*((parent, "is_folder") for parent in parents), (last, "file_name <> ''")]:
-        if glob(level).hasWildcard():
-            regex = literal(rf"(?s)\A(?:{glob.compile(level).pattern()})\z")
-            found = _listed(matches, is_last_level=False).where(f"{is_wanted} AND file_name RLIKE {regex}")
-            matches = found.selectExpr(f"{PATH} AS path").repartition(spark.sparkContext.defaultParallelism)
-        else:
-            name = re.sub(r"\\(.)", r"\1", level)
-            matches = matches.selectExpr(f"path || {literal('/' + name)} AS path")
+    matches = reduce(DataFrame.union, (_matches(spark, glob) for glob in globs))
+    if len(globs) > 1:
+        matches = matches.distinct().repartition(spark.sparkContext.defaultParallelism)
     entries = materialize(_listed(matches, is_last_level=True))
     if entries.isEmpty():
         raise FileNotFoundError(f"no files at {pattern}")
@@ -98,6 +92,40 @@ def parquet_columns(location: str) -> list[str]:
         return pq.read_schema(file).names
 
 
+def _alternatives(glob: str) -> list[str]:
+    """Write out braces that hold a slash, as in ``{north/acr,south}``, so that no level spans one."""
+    opened: list[list[int]] = []
+    for mark in re.finditer(r"(?s)\\.|[{,}]", glob):
+        if mark[0] == "{":
+            opened.append([mark.start()])
+        elif mark[0] == "," and opened:
+            opened[-1].append(mark.start())
+        elif mark[0] == "}" and opened:
+            cuts = [*opened.pop(), mark.start()]
+            if "/" in glob[cuts[0] : cuts[-1]]:
+                head, tail = glob[: cuts[0]], glob[mark.end() :]
+                written = (head + glob[start + 1 : stop] + tail for start, stop in pairwise(cuts))
+                return sorted({plain for choice in written for plain in _alternatives(choice)})
+    return [glob]
+
+
+def _matches(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path`` of all that a glob matches. Levels without a wildcard are taken on trust."""
+    origin, path = _LOCATION.fullmatch(location).groups()
+    matches = spark.range(0, 1, 1, 1).selectExpr(f"{literal(origin)} AS path")
+    glob = spark._jvm.org.apache.hadoop.fs.GlobPattern
+    *parents, last = path.split("/")[1:]
+    for level, is_wanted in [*((parent, "is_folder") for parent in parents), (last, "file_name <> ''")]:
+        if glob(level).hasWildcard():
+            regex = literal(rf"(?s)\A(?:{glob.compile(level).pattern()})\z")
+            found = _listed(matches, is_last_level=False).where(f"{is_wanted} AND file_name RLIKE {regex}")
+            matches = found.selectExpr(f"{PATH} AS path").repartition(spark.sparkContext.defaultParallelism)
+        else:
+            name = re.sub(r"\\(.)", r"\1", level)
+            matches = matches.selectExpr(f"path || {literal('/' + name)} AS path")
+    return matches
+
+
 def _listed(places: DataFrame, is_last_level: bool) -> DataFrame:
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         locations = (location for batch in batches for location in batch["path"].to_pylist())
@@ -147,7 +175,18 @@ def _store_of(location: str) -> tuple[fs.FileSystem, str]:
     return store, root.rstrip("/") + path
 
 
-def _listed_by_spark(spark: SparkSession, pattern: str) -> DataFrame:
+def _listed_by_spark(spark: SparkSession, globs: list[str]) -> DataFrame:
+    listings = []
+    for glob in globs:
+        with suppress(FileNotFoundError):
+            listings.append(_files_under(spark, glob))
+    if not listings:
+        raise FileNotFoundError(f"no files at {' or '.join(globs)}")
+    files = reduce(DataFrame.union, listings)
+    return (files.dropDuplicates(["folder", "path"]) if len(listings) > 1 else files).drop("path")
+
+
+def _files_under(spark: SparkSession, pattern: str) -> DataFrame:
     with expecting(f"files at {pattern}"):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
     depth = f"least(size(levels) - 1, {pattern.count('/') + 1})"
@@ -158,4 +197,5 @@ def _listed_by_spark(spark: SparkSession, pattern: str) -> DataFrame:
         "length AS size",
         "unix_micros(modificationTime) AS modified_micros",
         "content",
+        "path",
     )

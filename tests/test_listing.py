@@ -9,7 +9,7 @@ from pyarrow import fs
 
 from duewatch import Settings
 from duewatch.plans.ingestion import read_latest_snapshots
-from duewatch.sources import listing
+from duewatch.sources import listing, workbooks
 from duewatch.sources.drops import newest_path
 from duewatch.sources.files import escape_glob
 from duewatch.sources.listing import PATH, list_entries
@@ -37,6 +37,8 @@ def tree(tmp_path_factory) -> Path:
         (escape_glob("s [1] 100%") + "/*", [FILES[4]]),
         (escape_glob(FILES[4]), [FILES[4]]),
         ("[en]*", ["e", "north/acr"]),
+        ("{north/acr/parts,south/a*,south/acr,west/acr,e}", [*FILES[2:4], "e"]),
+        ("{" + escape_glob("s [1] 100%") + "/l,south/{acr,vacant}}", [*FILES[3:5], "south/vacant/"]),
     ],
 )
 def test_globs_find_hidden_names_empty_files_and_empty_folders(spark, tree, pattern, expected):
@@ -44,7 +46,7 @@ def test_globs_find_hidden_names_empty_files_and_empty_folders(spark, tree, patt
     assert listed == sorted((f"file:{tree}/{name}",) for name in expected)
 
 
-@pytest.mark.parametrize("pattern", ["west", "*/nothing", "e/*", "south/vacant/*"])
+@pytest.mark.parametrize("pattern", ["west", "*/nothing", "e/*", "south/vacant/*", "{west/acr,e/*}"])
 def test_a_glob_without_a_match_is_an_error(spark, tree, pattern):
     with pytest.raises(FileNotFoundError, match="no files at"):
         list_entries(spark, f"{tree}/{pattern}")
@@ -66,6 +68,26 @@ def test_a_store_that_only_hadoop_opens_is_read_through_spark(spark, tmp_path):
     snapshots = read_latest_snapshots(spark, "viewfs://offices/drops/*", Settings(TODAY))
     assert rows_of(snapshots, "member_id") == [(1,)]
     assert newest_path(spark, "viewfs://offices/drops/north", ".csv") == "viewfs://offices/drops/north/a.csv"
+    listed = list_entries(spark, "viewfs://offices/drops/{north/b*,north/b.csv,north/1.xlsx,west/acr}")
+    assert rows_of(listed, "file_name") == [("1.xlsx",), ("b.csv",)]
+
+
+def test_the_large_exports_of_one_office_are_decoded_by_different_tasks(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    large, small = portfolio_sheet(*map(account, range(50))), portfolio_sheet(account(1))
+    exports = {f"capital/{number}.xlsx": large for number in range(cores)}
+    drop_files(tmp_path, exports | {f"town {number}/a.xlsx": small for number in range(15 * cores)})
+
+    def rows_by_task() -> list[int]:
+        files = workbooks.scan_drop_folders(spark, f"{tmp_path}/*")
+        decoded = workbooks.verdicts(workbooks.decode_workbooks(files, {}, with_rows=False))
+        by_task = decoded.selectExpr("spark_partition_id() AS task", "data_rows").groupBy("task")
+        return [rows for _, rows in rows_of(by_task.sum("data_rows"))]
+
+    assert rows_by_task() == [50 + 15] * cores
+    monkeypatch.setattr(workbooks, "_BYTES_PER_TASK", 5 * workbooks._OPENING_BYTES)
+    shorter = rows_by_task()
+    assert len(shorter) >= 3 * cores and sum(shorter) == 65 * cores and max(shorter) < 2 * 50
 
 
 def test_more_folders_and_old_files_take_no_more_calls_into_the_jvm(spark, tmp_path, monkeypatch):
