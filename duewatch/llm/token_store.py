@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from duewatch.functions.expressions import literal, named, quoted
 from duewatch.llm.batches import block_slices
 from duewatch.operators.joins import broadcast_if_few
-from duewatch.operators.ordering import ascending, running_totals
+from duewatch.operators.ordering import ascending, running_totals, weighted_bounds
 from duewatch.session import releasing_shuffles, temporary_defaults
 from duewatch.sources.files import escape_glob, expecting
 
@@ -38,6 +38,7 @@ _BLOCK_BYTES, _BATCH_SETTING = 2_000_000, "spark.sql.execution.arrow.maxBytesPer
 # What a task may spend on remembering words and their ids.
 _MEMO_BYTES = 48_000_000
 _WORDS_PER_LINE = 64
+_SORT_KEYS = {"has_id": "int(doc_id IS NOT NULL)", "place": "coalesce(doc_id, 0)", "tie": "xxhash64(text)"}
 _SPACING_SAMPLE = " It's 12 o'clock,\tin the  CAFÉ \n\n- of the _end_ . "
 
 
@@ -117,16 +118,9 @@ class TokenStore:
         their texts only, and null ids first. No rows give an empty store.
         """
         spark = docs.sparkSession
-        [size] = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-        shards = max(-(-size // layout.text_bytes_per_shard), spark.sparkContext.defaultParallelism)
         kept = [f"struct({', '.join(map(quoted, metadata))}) AS metadata"] if metadata else []
-        ordered = (
-            docs.selectExpr("bigint(doc_id) AS doc_id", *kept, "text", "xxhash64(text) AS tie")
-            .repartitionByRange(shards, "doc_id", "tie")
-            .sortWithinPartitions("doc_id", "tie")
-            .drop("tie")
-            .withColumn("shard", F.spark_partition_id())
-        )
+        rows = docs.selectExpr("bigint(doc_id) AS doc_id", *kept, "text")
+        ordered = _sharded(rows, layout.text_bytes_per_shard)
         with releasing_shuffles(spark), temporary_defaults(spark, {_BATCH_SETTING: str(_BLOCK_BYTES)}):
             _encode(ordered, encoder).write.options(**layout.writer_options()).parquet(f"{folder}/tokens")
         store = cls(spark, folder)
@@ -195,6 +189,31 @@ def _placed(rows: DataFrame, shards: DataFrame) -> DataFrame:
     return placed.selectExpr("doc_id", "base + offset AS start", "n_tokens", "tokens", *metadata)
 
 
+def _sharded(rows: DataFrame, text_bytes: int) -> DataFrame:
+    """Sort rows into a partition per ``shard``, of equal text even where long ones have adjacent ids."""
+    keyed = rows.select("*", *named(**_SORT_KEYS))
+    with releasing_shuffles(rows.sparkSession):
+        # One row per shard is collected, and the last shard needs no bound.
+        ends = weighted_bounds(keyed, list(_SORT_KEYS), "octet_length(text)", text_bytes).toArrow()
+    bounds = np.sort(_records(*ends.columns))[:-1]
+
+    @F.arrow_udf("INT")
+    def shard_of(has_id: pa.Array, place: pa.Array, tie: pa.Array) -> pa.Array:
+        return pa.array(bounds.searchsorted(_records(has_id, place, tie)), pa.int32())
+
+    return (
+        keyed.withColumn("shard", shard_of(*_SORT_KEYS))
+        .repartitionById(len(bounds) + 1, "shard")
+        .sortWithinPartitions("doc_id", "tie")
+        .drop(*_SORT_KEYS)
+    )
+
+
+def _records(*columns: pa.Array) -> np.ndarray:
+    """Rows as single values, which compare column by column."""
+    return np.asarray(np.rec.fromarrays([column.to_numpy() for column in columns]))
+
+
 def _encode(ordered: DataFrame, encoder: Encoder) -> DataFrame:
     """Replace ``text`` by ``tokens``, their number, and their offsets within the partition."""
     definition = Path(encoder.path).read_text(encoding="utf-8")
