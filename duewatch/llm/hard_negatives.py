@@ -9,18 +9,19 @@ The search is an exact threshold join after L2AP (Anastasiu and Karypis, 2014):
 3. Thresholds start high, and are lowered for the anchors whose windows of scores are not yet full.
 
 Blocks of anchors meet shards of rows, both dealt by a hash of the id. A frequent label or vector
-thus weighs on no task, and a task returns a few rows per window however many pairs tie.
+thus weighs on no task, and a task returns a few rows per window however many pairs tie. Shards
+are searched in waves of growing size, and what one wave finds sets the thresholds of the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from duewatch.functions.expressions import named
 from duewatch.llm.batches import spread_ranges
@@ -31,13 +32,15 @@ from duewatch.sources.files import materialize
 
 _LARGEST = 2**63 - 1
 _WINDOW = "STRUCT<positive_id: BIGINT, floor: BIGINT, ceiling: BIGINT>"
-_FOUND = f"anchor_id BIGINT, window {_WINDOW}, vec_id BIGINT, score BIGINT"
+_FOUND = "anchor_id BIGINT, positive_id BIGINT, ceiling BIGINT, vec_id BIGINT, score BIGINT"
 
 # How far each pass puts the threshold under the best possible score, as a share of that score.
 _DROPS = (0.1, 0.4, 0.7, 0.85, 1.0)
 # So many neighbouring dimensions share a posting list, which makes accumulation a matrix product.
 _BAND = 8
 _PAIRS_AT_ONCE = 500_000
+# Each wave multiplies the shards searched so far by this.
+_WAVE_GROWTH = 8
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -91,10 +94,10 @@ def mine_hard_negatives(
         asking = materialize(anchors.join(windows.withColumnRenamed("anchor_id", "vec_id"), "vec_id"))
     return grid.fill_windows(asking, negatives, same_label=False).selectExpr(
         "anchor_id",
-        "window.positive_id",
+        "positive_id",
         "rank",
         "vec_id AS negative_id",
-        "window.ceiling AS positive_score",
+        "ceiling AS positive_score",
         "score AS negative_score",
     )
 
@@ -116,23 +119,59 @@ class _Grid(NamedTuple):
         return cls(rows, *rows.selectExpr(*parts).first())
 
     def fill_windows(self, anchors: DataFrame, size: int, same_label: bool) -> DataFrame:
-        """For each of an anchor's ``windows``, the first ``size`` rows that score within it."""
-
-        def dealt(frame: DataFrame, own: str, parts: int, other: str, others: int, *more: str) -> GroupedData:
+        """For each of an anchor's ``windows``, the first ``size`` rows that score within it.
+
+        The first wave has just enough shards to use all cores. A window that it fills can only be
+        improved on, so later ones need a single pass, from its last score up, and find few rows.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        wave = range(min(-(-cores // self.blocks), self.shards))
+        best = _best(self._meet(anchors, wave, size, same_label, _DROPS), size)
+        while wave.stop < self.shards:
+            wave, best = range(wave.stop, min(_WAVE_GROWTH * wave.stop, self.shards)), materialize(best)
+            found = self._meet(_narrowed(anchors, best, size), wave, size, same_label, drops=())
+            best = _best(found.unionByName(best.drop("rank")), size)
+        return best
+
+    def _meet(
+        self, anchors: DataFrame, wave: range, size: int, same_label: bool, drops: Sequence[float]
+    ) -> DataFrame:
+        def dealt(frame: DataFrame, own: str, parts: int, other: str, others: range, *more: str) -> DataFrame:
             # Both sides come from one table, and aliases tell their columns apart.
             return frame.selectExpr(
                 f"pmod(xxhash64(vec_id), {parts}L) AS {own}",
-                f"explode(sequence(0L, {others - 1}L)) AS {other}",
+                f"explode(sequence({others[0]}L, {others[-1]}L)) AS {other}",
                 *(f"{name} AS {name}" for name in ("vec_id", "label", "vector", *more)),
-            ).groupBy("block", "shard")
+            )
 
-        blocks = dealt(anchors, "block", self.blocks, "shard", self.shards, "windows")
-        shards = dealt(self.rows, "shard", self.shards, "block", self.blocks)
-        found = blocks.cogroup(shards).applyInArrow(
-            lambda block, shard: _search(block, shard, size, same_label), _FOUND
+        blocks = dealt(anchors, "block", self.blocks, "shard", wave, "windows").groupBy("block", "shard")
+        shards = (
+            dealt(self.rows, "shard", self.shards, "block", range(self.blocks))
+            .where(f"shard BETWEEN {wave[0]} AND {wave[-1]}")
+            .groupBy("block", "shard")
+        )
+        return blocks.cogroup(shards).applyInArrow(
+            lambda block, shard: _search(block, shard, size, same_label, drops), _FOUND
         )
-        best_first = [*descending("score"), *ascending("vec_id")]
-        return top_rows(found, ["anchor_id", "window"], best_first, size, "rank")
+
+
+def _best(found: DataFrame, size: int) -> DataFrame:
+    best_first = [*descending("score"), *ascending("vec_id")]
+    return top_rows(found, ["anchor_id", "positive_id"], best_first, size, "rank")
+
+
+def _narrowed(anchors: DataFrame, best: DataFrame, size: int) -> DataFrame:
+    """Raise the floor of each full window to its last score, which a smaller id may still tie."""
+    full = (
+        best.where(f"rank = {size}")
+        .groupBy(*named(vec_id="anchor_id"))
+        .agg(*named(reached="collect_list(struct(positive_id, score))"))
+    )
+    last_score = "get(filter(reached, own -> own.positive_id <=> each.positive_id), 0).score"
+    window = f"CAST(struct(each.positive_id, coalesce({last_score}, each.floor), each.ceiling) AS {_WINDOW})"
+    return anchors.join(full, "vec_id", "left").selectExpr(
+        "vec_id", "label", "vector", f"transform(windows, each -> {window}) AS windows"
+    )
 
 
 class Vectors(NamedTuple):
@@ -187,22 +226,24 @@ def threshold_join(
             yield places[order], scores[order]
 
 
-def _search(block: pa.Table, shard: pa.Table, size: int, same_label: bool) -> pa.Table:
+def _search(block: pa.Table, shard: pa.Table, size: int, same_label: bool, drops: Sequence[float]) -> pa.Table:
     """The first ``size`` rows of a shard in every window of a block of anchors."""
     shard, windows = shard.sort_by("vec_id"), block["windows"].combine_chunks()
-    filled = _fill(block, shard, size, same_label) if len(block) and len(shard) else ()
+    filled = _fill(block, shard, size, same_label, drops) if len(block) and len(shard) else ()
     window, place, score = np.fromiter(filled, np.dtype((np.int64, 3))).T
     return pa.table(
         {
             "anchor_id": block["vec_id"].take(windows.value_parent_indices().take(window)),
-            "window": windows.flatten().take(window),
+            **{name: windows.flatten().field(name).take(window) for name in ("positive_id", "ceiling")},
             "vec_id": shard["vec_id"].take(place),
             "score": score,
         }
     )
 
 
-def _fill(block: pa.Table, shard: pa.Table, size: int, same_label: bool) -> Iterator[tuple[int, int, int]]:
+def _fill(
+    block: pa.Table, shard: pa.Table, size: int, same_label: bool, drops: Sequence[float]
+) -> Iterator[tuple[int, int, int]]:
     """Lower thresholds until the windows are full; give each find's window, row and score."""
     anchors, rows = _aligned(block["vector"], shard["vector"])
     anchor_ids, row_ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
@@ -224,7 +265,7 @@ def _fill(block: pa.Table, shard: pa.Table, size: int, same_label: bool) -> Iter
         has_label = row_labels[places] == anchor_labels[anchor]
         return (has_label == same_label) & (row_ids[places] != anchor_ids[anchor])
 
-    lowered = (np.maximum(((1 - drop) * highest).astype(np.int64), lowest) for drop in _DROPS)
+    lowered = (np.maximum(((1 - drop) * highest).astype(np.int64), lowest) for drop in drops)
     for thresholds in (*lowered, lowest):
         joined = threshold_join(anchors.take(unfilled), thresholds[unfilled], rows, is_eligible)
         still_unfilled = []

@@ -10,6 +10,7 @@ from duewatch.llm.hard_negatives import Vectors, indexed_bands, mine_hard_negati
 from duewatch.llm.jobs import production_negatives, read_table
 from tests.building import frame
 from tests.comparing import ordered, rows_of, sample_tables
+from tests.plans import executed_nodes, metric
 
 VECTORS = "vec_id BIGINT, label INT, vector ARRAY<BIGINT>"
 EMBEDDINGS = "vec_id BIGINT, label INT, embedding ARRAY<FLOAT>"
@@ -59,6 +60,18 @@ def test_ties_copies_rare_labels_and_odd_lengths_over_many_blocks(spark, magnitu
     assert rows_of(mined) == plain_triples(rows, 5, 3, 4, 60)
 
 
+def test_later_waves_start_from_the_scores_found_and_lose_no_tie(spark):
+    rng = np.random.default_rng(3)
+    values, labels = rng.integers(0, 4, (6000, 8)).tolist(), rng.integers(0, 3, 6000).tolist()
+    rows = [(n, labels[n] if n % 2000 else 9, values[n]) for n in range(6000)]
+    mined = mine_hard_negatives(frame(spark, VECTORS, rows), "vec_id % 200 = 0", values_per_block=600)
+    expected = plain_triples(rows, 200, 5, 5, 80)
+    assert rows_of(mined) == expected
+    # On its own, each of the last wave's shards would return nearly as many rows as the result has.
+    searches = [node for node in executed_nodes(mined) if "CoGroups" in node.nodeName()]
+    assert 0 < sum(metric(node, "pythonNumRowsReceived") for node in searches) < 8 * len(expected)
+
+
 def test_unusable_rows_take_no_part_and_window_edges_count(spark):
     rows = [(0, 1, [1.0]), (1, 1, [100 / 256]), (2, 1, [-1.0]), (3, 1, [0.0]), (4, 2, [])]
     rows += [(10 + n, 2, [n / 256]) for n in (79, 80, 100, 101)]
