@@ -31,6 +31,8 @@ _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Bytes of memory for each byte of a term in the automaton, and for each term of an item.
 _TRIE_COST, _POSTING_COST = 70, 32
 _POSTINGS_AT_ONCE = 4_000_000
+# The terms that most items have are scored by a matrix product, for so many items at a time.
+_COMMON_TERMS, _ITEMS_AT_ONCE = 256, 512
 
 
 class Bm25(NamedTuple):
@@ -41,9 +43,14 @@ class Bm25(NamedTuple):
 
 
 class _Lexicon(NamedTuple):
-    """An automaton that reports terms by number. Term ``t`` is in ``items[first[t]:first[t + 1]]``."""
+    """An automaton that reports terms by number, from the one that most items have.
+
+    ``common`` has a row for each of the first terms, which marks its items. Any other term ``t``
+    is in ``items[first[t]:first[t + 1]]``.
+    """
 
     automaton: ahocorasick.Automaton
+    common: np.ndarray
     first: np.ndarray
     items: np.ndarray
     item_ids: pa.Array
@@ -105,7 +112,8 @@ def _groups_that_fit(postings: DataFrame, limit: int) -> list[DataFrame]:
         by_term = group.groupBy("term").agg(*named(items="count(*)"))
         cost = f"{_TRIE_COST} * (octet_length(term) + 1L) + {_POSTING_COST} * items"
         [size] = by_term.selectExpr(f"coalesce(sum({cost}), 0)").first()
-        if size <= limit or group.selectExpr("xxhash64(item_id)").distinct().count() == 1:
+        items = group.selectExpr("xxhash64(item_id)").distinct().count()
+        if size + _COMMON_TERMS * items <= limit or items == 1:
             return [group]
         halves = (group.where(f"bit_get(xxhash64(item_id), {bit}) = {half}") for half in (0, 1))
         return [part for half in halves for part in halved(half, bit + 1)]
@@ -136,14 +144,18 @@ def _build_lexicon(postings: pa.Table) -> _Lexicon:
         postings[name].combine_chunks().dictionary_encode(null_encoding="encode")
         for name in ("item_id", "term")
     )
+    by_use = np.argsort(-np.bincount(terms.indices.to_numpy()))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, term in enumerate(terms.dictionary.to_pylist()):
+    for number, term in enumerate(terms.dictionary.take(by_use).to_pylist()):
         # The automaton reads UTF-8 bytes as characters.
         automaton.add_word(f" {term} ".encode().decode("latin-1"), number)
     automaton.make_automaton()
-    numbers = terms.indices.to_numpy()
-    first = np.append(0, np.cumsum(np.bincount(numbers)))
-    return _Lexicon(automaton, first, items.indices.to_numpy()[np.argsort(numbers)], items.dictionary)
+    numbers, owners = np.argsort(by_use)[terms.indices.to_numpy()], items.indices.to_numpy()
+    common, is_common = np.zeros((_COMMON_TERMS, len(items.dictionary)), bool), numbers < _COMMON_TERMS
+    common[numbers[is_common], owners[is_common]] = True
+    numbers, owners = numbers[~is_common], owners[~is_common]
+    first = np.append(0, np.cumsum(np.bincount(numbers, minlength=len(by_use))))
+    return _Lexicon(automaton, common, first, owners[np.argsort(numbers)], items.dictionary)
 
 
 def _count_statistics(texts: DataFrame, lexicon: Broadcast[_Lexicon]) -> _Statistics:
@@ -195,15 +207,21 @@ def _score(
     gains = corpus.weights[counts.terms] * saturated
 
     items, texts = len(lexicon.item_ids), len(counts.lengths)
-    step = max(_POSTINGS_AT_ONCE // len(lexicon.items), 1)
-    for start, stop in pairwise([*range(0, texts, step), texts]):
+    work = items + np.bincount(counts.texts, np.diff(lexicon.first)[counts.terms], texts)
+    cuts = np.flatnonzero(np.diff(np.cumsum(work) // _POSTINGS_AT_ONCE)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), texts]):
         run = slice(*np.searchsorted(counts.texts, [start, stop]))
-        terms = counts.terms[run]
+        owners, terms, gained = counts.texts[run] - start, counts.terms[run], gains[run]
+        # A gain is under 2**36, so doubles hold every sum over the common terms exactly.
+        by_term, is_common = np.zeros((stop - start, _COMMON_TERMS)), terms < _COMMON_TERMS
+        by_term[owners[is_common], terms[is_common]] = gained[is_common]
+        scores = np.empty((stop - start, items), np.int64)
+        for first in range(0, items, _ITEMS_AT_ONCE):
+            tile = slice(first, first + _ITEMS_AT_ONCE)
+            scores[:, tile] = by_term @ lexicon.common[:, tile].astype(float)
         pair, posting = spread_ranges(lexicon.first[terms], lexicon.first[terms + 1])
-        cells = ((counts.texts[run] - start) * items)[pair] + lexicon.items[posting]
-        scores = np.zeros((stop - start) * items, np.int64)
-        np.add.at(scores, cells, gains[run][pair])
-        yield start, scores.reshape(-1, items)
+        np.add.at(scores.reshape(-1), (owners * items)[pair] + lexicon.items[posting], gained[pair])
+        yield start, scores
 
 
 class _Leaders:

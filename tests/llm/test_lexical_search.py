@@ -66,12 +66,25 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert rows_of(ranked) == plain_ranking(docs, items, 4, 12, 75)
 
 
-def test_a_benchmark_so_large_that_a_block_is_scored_in_several_runs(spark):
+def test_a_benchmark_of_several_tiles_with_common_and_rare_terms(spark):
     rng = random.Random(3)
     vocabulary = [f"w{number}" for number in range(3000)]
     texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(30))) for _ in range(300)]
     items = [(number, " ".join(rng.sample(vocabulary, 100))) for number in range(1000)]
-    assert len(texts) * len(items) * 100 > 5 * lexical_search._POSTINGS_AT_ONCE
+    assert len(items) > lexical_search._ITEMS_AT_ONCE and len(vocabulary) > lexical_search._COMMON_TERMS
+    ranked = rank_documents(documents(spark, texts).coalesce(1), frame(spark, COLUMNS["benchmark"], items))
+    assert rows_of(ranked) == plain_ranking(list(enumerate(texts)), items)
+
+
+def test_a_benchmark_so_large_that_a_block_is_scored_in_several_runs(spark):
+    rng = random.Random(4)
+    vocabulary = [f"w{number}" for number in range(1000)]
+    texts = [" ".join(rng.sample(vocabulary, 700)) if number % 9 else "" for number in range(200)]
+    items = [(number, " ".join(rng.sample(vocabulary, 500))) for number in range(200)]
+    holding = Counter(term for _, text in items for term in text.split())
+    rare = dict(holding.most_common()[lexical_search._COMMON_TERMS :])
+    postings = sum(rare.get(term, 0) for text in texts for term in text.split())
+    assert postings > 2 * lexical_search._POSTINGS_AT_ONCE
     ranked = rank_documents(documents(spark, texts).coalesce(1), frame(spark, COLUMNS["benchmark"], items))
     assert rows_of(ranked) == plain_ranking(list(enumerate(texts)), items)
 
