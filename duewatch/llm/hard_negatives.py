@@ -41,6 +41,8 @@ _BAND = 8
 _PAIRS_AT_ONCE = 500_000
 # Each wave multiplies the shards searched so far by this.
 _WAVE_GROWTH = 8
+# A smaller block would cost less to search than its shard costs to send.
+_FEWEST_ANCHORS = 128
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -103,9 +105,10 @@ def mine_hard_negatives(
 
 
 class _Grid(NamedTuple):
-    """The rows to search, and into how many blocks and shards anchors and rows are dealt."""
+    """The rows to search, the number of anchors, and the blocks and shards that they need to fit a task."""
 
     rows: DataFrame
+    anchors: int
     blocks: int
     shards: int
 
@@ -116,16 +119,15 @@ class _Grid(NamedTuple):
             f"greatest(ceil({count} * {width} / {values_per_block}), 1)"
             for count in ("count_if(is_anchor)", "count(*)")
         )
-        return cls(rows, *rows.selectExpr(*parts).first())
+        return cls(rows, *rows.selectExpr("count_if(is_anchor)", *parts).first())
 
     def fill_windows(self, anchors: DataFrame, size: int, same_label: bool) -> DataFrame:
         """For each of an anchor's ``windows``, the first ``size`` rows that score within it.
 
-        The first wave has just enough shards to use all cores. A window that it fills can only be
-        improved on, so later ones need a single pass, from its last score up, and find few rows.
+        The first wave is one shard. A window that it fills can only be improved on, so later
+        waves need a single pass, from its last score up, and find few rows.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        wave = range(min(-(-cores // self.blocks), self.shards))
+        wave = range(1)
         best = _best(self._meet(anchors, wave, size, same_label, _DROPS), size)
         while wave.stop < self.shards:
             wave, best = range(wave.stop, min(_WAVE_GROWTH * wave.stop, self.shards)), materialize(best)
@@ -144,9 +146,12 @@ class _Grid(NamedTuple):
                 *(f"{name} AS {name}" for name in ("vec_id", "label", "vector", *more)),
             )
 
-        blocks = dealt(anchors, "block", self.blocks, "shard", wave, "windows").groupBy("block", "shard")
+        # A wave of few shards takes smaller blocks, so that every core gets several meetings.
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        parts = max(self.blocks, min(4 * cores // len(wave), self.anchors // _FEWEST_ANCHORS))
+        blocks = dealt(anchors, "block", parts, "shard", wave, "windows").groupBy("block", "shard")
         shards = (
-            dealt(self.rows, "shard", self.shards, "block", range(self.blocks))
+            dealt(self.rows, "shard", self.shards, "block", range(parts))
             .where(f"shard BETWEEN {wave[0]} AND {wave[-1]}")
             .groupBy("block", "shard")
         )
