@@ -38,7 +38,13 @@ _BLOCK_BYTES, _BATCH_SETTING = 2_000_000, "spark.sql.execution.arrow.maxBytesPer
 # What a task may spend on remembering words and their ids.
 _MEMO_BYTES = 48_000_000
 _WORDS_PER_LINE = 64
-_SORT_KEYS = {"has_id": "int(doc_id IS NOT NULL)", "place": "coalesce(doc_id, 0)", "tie": "xxhash64(text)"}
+# Bytes that put null ids first, then go by the id with its sign bit flipped, then by a hash of the text.
+_SORT_KEY = """unhex(
+    if(doc_id IS NULL, '00', '01')
+    || lpad(hex(coalesce(doc_id, 0) ^ shiftleft(1L, 63)), 16, '0')
+    || lpad(hex(xxhash64(text)), 16, '0')
+)"""
+_KEY_BYTES = 17
 _SPACING_SAMPLE = " It's 12 o'clock,\tin the  CAFÉ \n\n- of the _end_ . "
 
 
@@ -191,27 +197,29 @@ def _placed(rows: DataFrame, shards: DataFrame) -> DataFrame:
 
 def _sharded(rows: DataFrame, text_bytes: int) -> DataFrame:
     """Sort rows into a partition per ``shard``, of equal text even where long ones have adjacent ids."""
-    keyed = rows.select("*", *named(**_SORT_KEYS))
+    keyed = rows.selectExpr("*", f"{_SORT_KEY} AS key")
     with releasing_shuffles(rows.sparkSession):
-        # One row per shard is collected, and the last shard needs no bound.
-        ends = weighted_bounds(keyed, list(_SORT_KEYS), "octet_length(text)", text_bytes).toArrow()
-    bounds = np.sort(_records(*ends.columns))[:-1]
-
-    @F.arrow_udf("INT")
-    def shard_of(has_id: pa.Array, place: pa.Array, tie: pa.Array) -> pa.Array:
-        return pa.array(bounds.searchsorted(_records(has_id, place, tie)), pa.int32())
-
+        # One key per shard is collected, and the last shard needs no bound.
+        ends = weighted_bounds(keyed, ["key"], "octet_length(text)", text_bytes).toArrow()
+    bounds = sorted(ends["key"].to_pylist())[:-1]
     return (
-        keyed.withColumn("shard", shard_of(*_SORT_KEYS))
+        keyed.withColumn("shard", _bounds_below(F.col("key"), bounds))
         .repartitionById(len(bounds) + 1, "shard")
-        .sortWithinPartitions("doc_id", "tie")
-        .drop(*_SORT_KEYS)
+        .sortWithinPartitions("doc_id", "key")
+        .drop("key")
     )
 
 
-def _records(*columns: pa.Array) -> np.ndarray:
-    """Rows as single values, which compare column by column."""
-    return np.asarray(np.rec.fromarrays([column.to_numpy() for column in columns]))
+def _bounds_below(key: Column, bounds: Sequence[bytes]) -> Column:
+    """Bisect sorted bounds in the JVM, where no text has to queue for a Python worker."""
+    steps = [2**bit for bit in reversed(range(max(len(bounds), 1).bit_length()))]
+    table = F.lit(b"".join(bounds).ljust(sum(steps) * _KEY_BYTES, b"\xff"))
+
+    def advance(passed: Column, step: Column) -> Column:
+        bound = F.substring(table, (passed + step - 1) * _KEY_BYTES + 1, _KEY_BYTES)
+        return F.when(bound < key, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _encode(ordered: DataFrame, encoder: Encoder) -> DataFrame:
