@@ -82,26 +82,6 @@ def running_totals(frame: DataFrame, order: Order, **weights: str) -> DataFrame:
     return ranged.selectExpr("*", *totals).drop("_range", "_place")
 
 
-def weighted_bounds(frame: DataFrame, columns: Sequence[str], weight: str, per_range: int) -> DataFrame:
-    """Cut the ascending values of ``columns`` into ranges of equal weight, and give each one's last.
-
-    Spark's own ranges have equal numbers of rows, however heavy these are. Here a range weighs
-    ``per_range`` at most, apart from its last value, and less if a core would otherwise get none.
-    A weight is a whole number, and counts as 1 if it is null or less. The frame is read once.
-    """
-    weighed = materialize(frame.selectExpr(*columns, f"greatest(bigint({weight}), 1) AS _weight"))
-    [total] = weighed.selectExpr("coalesce(sum(_weight), 1)").first()
-    ranges = max(-(-total // per_range), frame.sparkSession.sparkContext.defaultParallelism)
-    by_value = weighed.groupBy(*columns).agg(F.sum("_weight").alias("_weight"))
-    order = ascending(*columns)
-    return (
-        running_totals(by_value, order, _through="_weight")
-        .groupBy(F.expr(f"(_through - _weight) DIV {-(-total // ranges)}"))
-        .agg(F.expr(f"max({comparable_row(by_value, order)}) AS _last"))
-        .select(*(f"_last.{name}" for name in columns))
-    )
-
-
 def _sorted_ranges(frame: DataFrame, order: Order) -> DataFrame:
     """Sort into even ranges, which cut through hot keys, and number each range's rows from 1.
 

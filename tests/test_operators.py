@@ -180,14 +180,3 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
         list(range(1000, 1200)),
         [5000],
     ]
-
-
-def test_weighted_ranges_end_where_the_running_weight_passes_each_share(spark, many_ranges):
-    cores = spark.sparkContext.defaultParallelism
-    light = [(value, None) for value in range(10 * cores)]
-    rows = [(-3, 25), (-2, 2), (-2, 3), (-1, 10), *light, (None, 10)]
-    table = frame(spark, "value long, weight int", rows)
-    bounds = ordering.weighted_bounds(table, ["value"], "weight", per_range=10)
-    assert rows_of(bounds) == list(zip([-3, -2, -1, *range(9, 10 * cores, 10), None]))
-    assert ordering.weighted_bounds(table.where("value >= 0"), ["value"], "weight", 10**9).count() == cores
-    assert ordering.weighted_bounds(table.limit(0), ["value"], "weight", 10).isEmpty()
