@@ -4,6 +4,8 @@ A side whose size depends on the data is never hinted unchecked. Spark broadcast
 measures it to be small; otherwise it shuffles both, and adaptive execution splits the partition of
 a hot key. It can do that only when both sides come straight from a shuffle, which a null-safe key
 ensures even against an aggregate on the same column.
+
+That costs a shuffle per join. Wide rows without hot keys are gathered once instead, and stay in place.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from duewatch.functions.scalars import first_match
 _COPIES_PER_ROW = 1_000
 _MATCHES_PER_PIECE = 8
 _BROADCAST_ROWS = 1_000_000
+_GATHERED = "_gathered"
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -31,10 +34,37 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= _BROADCAST_ROWS else keys
 
 
+def gather(frame: DataFrame, key: str) -> DataFrame:
+    """Shuffle rows by a key once, for a ``distinct`` and for all of this module's joins on that key.
+
+    All rows of a key go to one task and are never split, so hot keys must be taken out first.
+    The rows gain a column that holds the key in a struct, where null equals null.
+    """
+    return frame.withColumn(_GATHERED, F.struct(key)).repartition(_GATHERED)
+
+
+def _gathered_key(frame: DataFrame, keys: Sequence[str]) -> str | None:
+    """The one of the keys by which the frame was gathered, if any."""
+    held = frame.schema[_GATHERED].dataType.names if _GATHERED in frame.columns else []
+    return next((key for key in keys if key in held), None)
+
+
 def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equally named keys, null matching null, and keep the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    matches = [f"{key} <=> {other}" for key, other in renamed.items()]
+    if gathered := _gathered_key(left, keys):
+        if not _gathered_key(right, [gathered]):
+            right = right.withColumn(_GATHERED, F.struct(gathered))
+        # Spark shuffles by every key that is tested for equality, but not by a range of one value.
+        matches = [
+            f"struct({key}) >= struct({other}) AND struct({key}) <= struct({other})"
+            for key, other in renamed.items()
+            if key != gathered
+        ]
+        renamed[_GATHERED] = f"_right{_GATHERED}"
+        matches.append(f"{_GATHERED} = {renamed[_GATHERED]}")
+    condition = F.expr(" AND ".join(matches))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -51,8 +81,10 @@ def lookup_join_split(
     Adaptive execution goes by the bytes that a task reads, not by the rows that it makes. So the
     rows of a key that is frequent in ``measured`` are dealt into pieces, and each of the frame's
     rows visits them all. ``measured`` has some or all of the keys, and is counted at once. It
-    decides only how work is spread, never the result.
+    decides only how work is spread, never the result. A gathered frame has no hot keys to split.
     """
+    if _gathered_key(frame, keys):
+        return lookup_join(frame, lookup, keys)
     split_on = [key for key in keys if key in measured.columns]
     hot = hot_keys(measured, split_on, _MATCHES_PER_PIECE).toArrow()
     if not len(hot):
@@ -91,6 +123,8 @@ def lookup_join_folded(frame: DataFrame, lookup: DataFrame, keys: Sequence[str])
     Equal rows cannot be dealt into pieces by a hash. So copies travel as numbered runs of bounded
     length, which can, and are unfolded after the join.
     """
+    if gathered := _gathered_key(frame, keys):
+        lookup = gather(lookup, gathered)
     folded = (
         lookup.groupBy(*lookup.columns)
         .agg(*named(_copies="count(*)"))

@@ -26,6 +26,7 @@ from duewatch.plans.report import (
     dated_reports,
     report_schema,
 )
+from duewatch.session import shuffles_sized_for
 from duewatch.sources.files import materialize, scratch_folder
 from duewatch.sources.tables import Tables
 
@@ -83,11 +84,11 @@ def run_backfill(
     if not pending:
         return reports.latest()
     reports.mark_outdated(pending)
-    tallies = tally_by_day(inputs, pending, settings)
-    for days in batched(pending, days_per_job):
-        rows = build_report(inputs_by_day(inputs, tallies, days, settings), settings)
-        # Otherwise every task would write a file for every day.
-        reports.publish(rows.hint("rebalance", "report_date"), days)
+    with shuffles_sized_for(spark, inputs.portfolio.where(one_of("snapshot_date", pending)).count()):
+        tallies = tally_by_day(inputs, pending, settings)
+        for days in batched(pending, days_per_job):
+            # Each task writes a file for every day. Fewer files would cost a shuffle of whole reports.
+            reports.publish(build_report(inputs_by_day(inputs, tallies, days, settings), settings), days)
     return reports.latest()
 
 

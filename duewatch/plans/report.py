@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duewatch import schemas
 from duewatch.config import DEFAULT_SETTINGS, DateMode, Settings
 from duewatch.functions import rules
 from duewatch.functions.expressions import literal, one_of
+from duewatch.functions.parsing import id_value
 from duewatch.functions.scalars import fill_blank, fill_null
 from duewatch.operators.columns import project
 from duewatch.operators.deliveries import current_rows, day_column
+from duewatch.operators.joins import broadcast_if_few, gather, hot_keys
 from duewatch.plans.accounts import (
     add_follow_up,
     add_offers,
@@ -37,6 +40,9 @@ from duewatch.sources.tables import Tables
 # Inputs that, like the portfolio, arrive as dated deliveries.
 DELIVERED_LOOKUPS = ("segment_risk", "list_revesta", "list_acr", "profiles")
 
+# A member's accounts, debtors and profiles multiply. This many in all make under 300,000 report rows.
+_ORDINARY_ROWS = 200
+
 
 @dataclass(frozen=True)
 class ReportInputs:
@@ -141,8 +147,55 @@ def reported_contacts(inputs: ReportInputs, settings: Settings) -> DataFrame:
 
 
 def build_report(inputs: ReportInputs, settings: Settings) -> DataFrame:
-    """The report, from current deliveries and an already extended ledger."""
-    report = reported_accounts(inputs, settings).distinct()
+    """The report, from current deliveries and an already extended ledger.
+
+    Accounts are wide, so they are shuffled once, by member, and the other inputs come to them.
+    Only the rows of hot members are shuffled for each join, which spreads them over many tasks.
+    """
+    inputs = inputs.summarised(settings)
+    hot = _hot_members(inputs, settings)
+    ordinary = _of_members(inputs, hot, listed=False) if hot else inputs
+    ordinary = replace(
+        ordinary,
+        cut_calendar=broadcast_if_few(ordinary.cut_calendar),
+        segment_risk=broadcast_if_few(ordinary.segment_risk),
+        contact_summary=gather(ordinary.contact_summary, "member_id"),
+    )
+    report = _report_of(gather(reported_accounts(ordinary, settings), "member_id"), ordinary, settings)
+    if not hot:
+        return report
+    crowded = _of_members(inputs, hot, listed=True)
+    return report.union(_report_of(reported_accounts(crowded, settings), crowded, settings))
+
+
+def _hot_members(inputs: ReportInputs, settings: Settings) -> list[int | None]:
+    """The ids with too many rows for one task. ``hot_keys`` bounds their number."""
+    ids = (
+        reported_accounts(inputs, settings)
+        .select("member_id")
+        .union(inputs.contact_summary.select("member_id"))
+        .union(inputs.profiles.select(id_value("member_id")))
+    )
+    return [row.member_id for row in hot_keys(ids, ["member_id"], _ORDINARY_ROWS).collect()]
+
+
+def _of_members(inputs: ReportInputs, members: Sequence[int | None], listed: bool) -> ReportInputs:
+    """The inputs with the rows of the listed members only, or of all others only."""
+    known = [member for member in members if member is not None]
+
+    def wanted(member: Column) -> Column:
+        return F.when(member.isNull(), None in members).otherwise(member.isin(known)) == listed
+
+    by_number, by_text = wanted(F.col("member_id")), wanted(id_value("member_id"))
+    conditions = {
+        **dict.fromkeys(["portfolio", "ledger", "contact_summary", "list_revesta", "list_acr"], by_number),
+        **dict.fromkeys(["enrolment", "profiles"], by_text),
+    }
+    return replace(inputs, **{name: getattr(inputs, name).where(test) for name, test in conditions.items()})
+
+
+def _report_of(accounts: DataFrame, inputs: ReportInputs, settings: Settings) -> DataFrame:
+    report = accounts.distinct()
     for stage in STAGES:
         report = stage(report, inputs, settings)
     return project(report, [*day_column(report), *report_schema(inputs).names])

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 # split a hot id's partition when the next join could reuse the partitioning.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+_ROWS_PER_PARTITION = 150_000
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -74,6 +76,19 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_defaults(spark, {setting: "true"})
 
 
+def shuffles_sized_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Start shuffles with enough partitions that a task sorts its share of the rows without spilling.
+
+    Adaptive execution merges small partitions by their compressed size, a fraction of that in memory.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // _ROWS_PER_PARTITION)
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    return temporary_defaults(spark, sizes)
+
+
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at once, so that each uses the cores that the others leave idle."""
     run = inheritable_thread_target(spark)(lambda step: step())

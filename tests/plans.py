@@ -37,6 +37,11 @@ def scan_metric(frame: DataFrame, column: str, name: str) -> int:
 
 def stage_rows(spark: SparkSession, action: Callable[[], object]) -> list[tuple[int, int]]:
     """The rows read from files and the rows shuffled, for each stage of all the action's jobs."""
+    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages_of(spark, action)]
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list[JavaObject]:
+    """Spark's totals for each stage of all the action's jobs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -51,4 +56,4 @@ def stage_rows(spark: SparkSession, action: Callable[[], object]) -> list[tuple[
         # A long session forgets skipped stages at once, and those that ran only after a thousand more.
         with suppress(Py4JJavaError):
             stages.append(store.lastStageAttempt(number))
-    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages]
+    return stages
